@@ -4,10 +4,12 @@ Running balances, "state before this row" and row numbers are order-dependent.
 plain window over ``partitionBy(key)``, every row of a key lands in one task, so a supplier or
 lot holding a third of all rows would stall one executor; a global ``row_number`` runs on a
 single partition.  The scans here range-partition on (key, order) instead, so a hot key is
-spread over many partitions in order.  Each partition computes its local scan, a small table
-of per-partition totals (at most one row per key and partition) gives every partition its carry
-from the partitions before it, and the carry is added back.  The shuffle output is a pure
-function of the input, so a lost executor recomputes the same partitions.
+spread over many partitions in order.  Each range partition is a *segment*: it computes its
+local scan and its segment total in one window pass, and the result is checkpointed to the
+shared checkpoint folder.  Range bounds come from sampling, so the checkpoint is what makes
+every later read see the same segments (and makes a lost executor's work recomputable without
+re-sampling).  A small table with one row per (key, segment) then gives each segment its carry
+from the segments before it, and the carry is added back.
 """
 
 from __future__ import annotations
@@ -17,17 +19,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bobbin.session import shuffle_partitions
+from bobbin.session import ensure_checkpoint_dir, shuffle_partitions
 
 PART = "_scan_part"
 
 ColumnLike = Column | str
 
 
-def _range_parted(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                  partitions: int | None) -> DataFrame:
+def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
+              partitions: int | None) -> DataFrame:
     if not keys and not order:
         raise ValueError("an ordered scan needs at least one key or order column")
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or shuffle_partitions(df.sparkSession)
     return df.repartitionByRange(n, *keys, *order).withColumn(PART, F.spark_partition_id())
 
@@ -39,7 +42,7 @@ def _carry_join(x: DataFrame, carries: DataFrame, keys: Sequence[str]) -> DataFr
         *[c for c in carries.columns if c not in keys and c != PART],
     )
     if not keys:
-        # One row per partition at most: bounded by the partition count, safe to broadcast.
+        # One row per segment: bounded by the partition count, safe to broadcast.
         renamed = F.broadcast(renamed)
     cond = [x[PART] == F.col("_cp")] + [x[k].eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
     joined = x.join(renamed, on=cond, how="left")
@@ -54,20 +57,22 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
     ``order`` must be unique within a key for the result to be deterministic.  With
     ``inclusive`` the row's own value is included.  Null values count as nothing.
     """
-    x = _range_parted(df, keys, order, partitions)
+    x = _segments(df, keys, order, partitions)
     end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*keys, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    x = x.select("*", *[F.sum(e).over(local_w).alias(f"_loc_{n}") for n, e in sums.items()])
-    totals = x.groupBy(*keys, PART).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in sums.items()])
+    seg = Window.partitionBy(*keys, PART)
+    local_w = seg.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    x = x.select("*",
+                 *[F.sum(e).over(local_w).alias(f"_loc_{n}") for n, e in sums.items()],
+                 *[F.sum(e).over(seg).alias(f"_tot_{n}") for n, e in sums.items()]).checkpoint()
+    totals = x.select(*keys, PART, *[f"_tot_{n}" for n in sums]).dropDuplicates([*keys, PART])
     carry_w = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select(
-        *keys, PART, *[F.sum(f"_tot_{n}").over(carry_w).alias(f"_car_{n}") for n in sums]
-    )
+        *keys, PART, *[F.sum(f"_tot_{n}").over(carry_w).alias(f"_car_{n}") for n in sums])
     out = _carry_join(x, carries, keys)
-    for n, e in sums.items():
+    for n in sums:
         zero = F.lit(0)
         out = out.withColumn(n, F.coalesce(F.col(f"_loc_{n}"), zero) + F.coalesce(F.col(f"_car_{n}"), zero))
-    return out.drop(PART, *[f"_loc_{n}" for n in sums], *[f"_car_{n}" for n in sums])
+    return out.drop(PART, *[f"_{p}_{n}" for n in sums for p in ("loc", "tot", "car")])
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnLike], out: str, *,
@@ -84,7 +89,7 @@ def previous_state(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     Rows whose own ``state`` is null leave the state unchanged, so this is the value a
     sequential pass would hold just before reaching each row.
     """
-    x = _range_parted(df, keys, order, partitions).withColumn("_st", state)
+    x = _segments(df, keys, order, partitions).withColumn("_st", state)
     spec = Window.partitionBy(*keys, PART).orderBy(*order)
     before = spec.rowsBetween(Window.unboundedPreceding, -1)
     whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,10 +97,10 @@ def previous_state(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
         "*",
         F.last("_st", ignorenulls=True).over(before).alias("_before"),
         F.last("_st", ignorenulls=True).over(whole).alias("_seg_last"),
-    )
-    segs = x.groupBy(*keys, PART).agg(F.first("_seg_last").alias("_seg_last_v"))
+    ).checkpoint()
+    segs = x.select(*keys, PART, "_seg_last").dropDuplicates([*keys, PART])
     carry_w = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carries = segs.select(*keys, PART, F.last("_seg_last_v", ignorenulls=True).over(carry_w).alias("_carry"))
+    carries = segs.select(*keys, PART, F.last("_seg_last", ignorenulls=True).over(carry_w).alias("_carry"))
     res = _carry_join(x, carries, keys)
     res = res.withColumn(out, F.coalesce(F.col("_before"), F.col("_carry")))
     return res.drop(PART, "_st", "_before", "_seg_last", "_carry")

@@ -81,7 +81,7 @@ def supplier_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 SUPPLIER_NAMES_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY supplier COLLATE binary) AS INTEGER) AS pos, supplier
+SELECT CAST(row_number() OVER (ORDER BY supplier) AS INTEGER) AS pos, supplier
 FROM (SELECT DISTINCT supplier FROM supplier_ledger WHERE supplier IS NOT NULL)
 """
 
@@ -162,7 +162,7 @@ base AS (
   WHERE type IN ('Payment', 'Debit Note') GROUP BY 1)
 SELECT seq AS purchase_seq,
   'PAY-' || strftime(pays.day, '%Y%m%d') || '-' ||
-  lpad(CAST(coalesce(base.base, 0) + row_number() OVER (PARTITION BY pays.day ORDER BY created_at, seq) AS VARCHAR), 3, '0')
+  printf('%03d', coalesce(base.base, 0) + row_number() OVER (PARTITION BY pays.day ORDER BY created_at, seq))
   AS reference
 FROM pays LEFT JOIN base ON pays.day = base.day
 """
@@ -180,7 +180,7 @@ def receive_purchase_rolls(spark: SparkSession, base: str) -> DataFrame:
 RECEIVE_PURCHASE_ROLLS_SQL = f"""
 WITH fab AS (
   SELECT seq, supplier, bill_no, created_at, stock_data,
-    list_filter(stock_data.rolls, w -> w > 0) AS ws
+    list_filter(stock_data.rolls, lambda w: w > 0) AS ws
   FROM purchases WHERE {_ACCEPTED} AND stock_type = 'Fabric' AND stock_data IS NOT NULL),
 x AS (SELECT *, CAST(generate_subscripts(ws, 1) AS INTEGER) AS roll_pos, unnest(ws) AS w FROM fab)
 SELECT seq AS purchase_seq, roll_pos, CAST(seq AS VARCHAR) || '-' || CAST(roll_pos AS VARCHAR) AS roll_id,

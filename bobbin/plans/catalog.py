@@ -71,7 +71,7 @@ def feed_variant_rows(spark: SparkSession, base: str) -> DataFrame:
 FEED_VARIANT_ROWS_SQL = f"""
 WITH r AS (
   SELECT feed_file, row_no, {token('sku_code')} AS sku,
-    list_filter(list_transform(string_split(coalesce(variation, ''), ','), p -> {trim('p')}), p -> p <> '') AS parts
+    list_filter(list_transform(string_split(coalesce(variation, ''), ','), lambda p: {trim('p')}), lambda p: p <> '') AS parts
   FROM catalog_feed WHERE {_CLASS} = 'insert'),
 s AS (SELECT feed_file, row_no, sku, CASE WHEN len(parts) > 0 THEN parts ELSE ['Free'] END AS sizes FROM r),
 x AS (SELECT feed_file, row_no, sku, CAST(len(sizes) AS INTEGER) AS size_count,

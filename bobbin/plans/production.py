@@ -163,7 +163,7 @@ ASSIGN_LOT_NUMBERS_SQL = f"""
 WITH n0 AS (SELECT coalesce((SELECT TRY_CAST(regexp_extract(lot_no, '[0-9]+') AS BIGINT) FROM lots
                              ORDER BY date_created DESC, seq DESC LIMIT 1), 0) AS n)
 SELECT seq AS request_seq,
-  'LOT' || lpad(CAST((SELECT n FROM n0) + row_number() OVER (ORDER BY created_at, seq) AS VARCHAR), 3, '0') AS lot_no
+  'LOT' || printf('%03d', (SELECT n FROM n0) + row_number() OVER (ORDER BY created_at, seq)) AS lot_no
 FROM lot_requests WHERE ({_REQ_REASON}) IS NULL
 """
 

@@ -70,7 +70,7 @@ x AS (SELECT o.*, coalesce(l.item_name, 'Unknown') AS item,
         CASE WHEN strpos(to_stage, ' - ') > 0 THEN substr(to_stage, 1, strpos(to_stage, ' - ') - 1)
              ELSE to_stage END AS process
       FROM o LEFT JOIN l ON o.lot_no = l.lot_no)
-SELECT karigar AS staff, x.lot_no, to_stage, item, x.process, qty,
+SELECT karigar AS staff, x.lot_no, to_stage, x.item, x.process, qty,
   CAST(coalesce(r.rate, 0) AS DECIMAL(14,2)) AS rate,
   CAST(qty * coalesce(r.rate, 0) AS DECIMAL(24,2)) AS total_pay
 FROM x LEFT JOIN r ON x.item = r.item AND x.process = r.process
