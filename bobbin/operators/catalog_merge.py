@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bobbin.functions.numbers import clean_amount, clean_count
@@ -51,6 +51,9 @@ NEW_SKU_LABEL = "New"
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
+# Row numbers of one feed file stay below this bound (sheets hold far fewer rows).
+ROWS_PER_FILE = 1 << 32
+
 
 class UploadDidNotSettle(RuntimeError):
     """The fixed-point iteration hit its round limit (only possible with very long chains of
@@ -84,16 +87,24 @@ class UploadResult:
 
 
 def _feed_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows with their parsed fields and ``i``, a bigint that sorts like (feed_file, row_no).
+
+    Files are numbered by a window over the distinct file names (one row per uploaded file,
+    a small table), and ``i`` packs the file number above the row number.
+    """
     rows = feed.dropDuplicates(cat.FEED_ORDER)
-    rows = rows.select(
+    files = rows.select("feed_file").distinct()
+    files = files.select("feed_file", F.row_number().over(Window.orderBy("feed_file")).alias("_file_no"))
+    rows = rows.join(F.broadcast(files), "feed_file")
+    return rows.select(
         "*",
+        (F.col("_file_no").cast("bigint") * F.lit(ROWS_PER_FILE) + F.col("row_no")).alias("i"),
         cat.action_class().alias("cls"),
         present_token("sku_code").alias("sku"),
         present_token("image_link_1").isNotNull().alias("has_image"),
         present_token("group_id").alias("given_group"),
         cat.size_list().alias("sizes"),
-    ).withColumn("size_count", F.size("sizes"))
-    return number_rows(rows, cat.FEED_ORDER, "i").withColumn("i", F.col("i").cast("bigint"))
+    ).withColumn("size_count", F.size("sizes")).drop("_file_no")
 
 
 def _variants(rows: DataFrame, accepted: DataFrame, groups: DataFrame) -> DataFrame:
@@ -160,10 +171,9 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, free: DataFrame, max_rounds
                    .where(F.col("accepted") != F.col("was")).limit(1).count())
         accepted = nxt
         if changed == 0:
-            groups = groups.checkpoint()
-            variants = _variants(rows, accepted, groups).checkpoint()
-            ev = _existence(rows, variants, catalog_skus).checkpoint()
-            return accepted, groups, variants, ev, rnd
+            # This round started from the same acceptance it produced, so its groups,
+            # variants and events are the final ones.
+            return accepted, groups.checkpoint(), variants.checkpoint(), ev.checkpoint(), rnd
     raise UploadDidNotSettle(f"upload did not settle in {max_rounds} rounds")
 
 

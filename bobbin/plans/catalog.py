@@ -224,26 +224,40 @@ def run_catalog_upload(spark: SparkSession, base: str, out_dir: str,
     return out
 
 
+# Outputs of the upload already run in this Spark application, per warehouse folder.  The
+# reports below read the outputs of one run instead of solving the same upload again; the
+# warehouse tables are treated as a snapshot for the life of the application.
+_UPLOAD_RUNS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
+def upload_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The written outputs of the upload of ``base``, running it once per application."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _UPLOAD_RUNS:
+        _UPLOAD_RUNS[key] = run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))
+    return _UPLOAD_RUNS[key]
+
+
 def catalog_upload(spark: SparkSession, base: str) -> DataFrame:
     """The new catalog after applying all feeds in order."""
-    return run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))["catalog"]
+    return upload_outputs(spark, base)["catalog"]
 
 
 def upload_error_report(spark: SparkSession, base: str) -> DataFrame:
     """Each failed feed row or variant with its error."""
-    return run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))["errors"]
+    return upload_outputs(spark, base)["errors"]
 
 
 def upload_summary(spark: SparkSession, base: str) -> DataFrame:
     """Successes per feed file: deletes, updates and inserted variants."""
-    return run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))["summary"]
+    return upload_outputs(spark, base)["summary"]
 
 
 def allocate_group_ids(spark: SparkSession, base: str) -> DataFrame:
     """The recycled group number each accepted insert without a group received."""
-    return run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))["allocations"]
+    return upload_outputs(spark, base)["allocations"]
 
 
 def detect_sku_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Variants rejected because the generated SKU already existed."""
-    return run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))["collisions"]
+    return upload_outputs(spark, base)["collisions"]
