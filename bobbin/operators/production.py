@@ -26,16 +26,25 @@ LOT_COLUMNS = ["lot_no", "seq", "item_name", "item_code", "color", "total_qty",
 STOCK_KEY = ["lot_no", "stage", "variant"]
 
 
-def resolved_lots(lots: DataFrame) -> DataFrame:
-    """One row per lot number: the lots row with the lowest seq."""
-    rest = [c for c in LOT_COLUMNS if c != "lot_no"]
-    best = F.min_by(F.struct(*rest), F.col("seq"))
-    return lots.groupBy("lot_no").agg(best.alias("_r")).select("lot_no", *[F.col(f"_r.{c}").alias(c) for c in rest])
+def resolved_lots(lots: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per lot number: the lots row with the lowest seq (only ``columns`` of it)."""
+    rest = [c for c in (columns or LOT_COLUMNS) if c not in ("lot_no", "seq")]
+    best = F.min_by(F.struct("seq", *rest), F.col("seq"))
+    return lots.groupBy("lot_no").agg(best.alias("_r")).select(
+        "lot_no", *[F.col(f"_r.{c}").alias(c) for c in ["seq", *rest]])
 
 
-def unique_moves(moves: DataFrame) -> DataFrame:
-    """Repeated rows of one move (same seq) count once."""
-    return moves.dropDuplicates(["seq"])
+MOVE_COLUMNS = ["seq", "lot_no", "from_stage", "to_stage", "karigar", "qty", "variant", "timestamp"]
+DELTA_COLUMNS = ["seq", "lot_no", "from_stage", "to_stage", "qty", "variant"]
+
+
+def unique_moves(moves: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Repeated rows of one move (same seq) count once.
+
+    Rows with the same seq are whole copies, so a ``distinct`` over the needed columns drops
+    them: a hash aggregate with map-side partial de-duplication, on the projected columns only.
+    """
+    return moves.select(*(columns or MOVE_COLUMNS)).distinct()
 
 
 def opening_stock(lots_r: DataFrame) -> DataFrame:
@@ -61,14 +70,18 @@ def move_deltas(moves: DataFrame) -> DataFrame:
 
 
 def stage_stock_from(lots_r: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Opening stock plus move deltas of lots that resolve; cells netting to 0 remain."""
+    """Opening stock plus move deltas of lots that resolve; cells netting to 0 remain.
+
+    ``lots_r`` needs lot_no and size_breakdown of each resolved lot.
+    """
     known = deltas.join(lots_r.select("lot_no"), "lot_no", "left_semi")
     both = opening_stock(lots_r).unionByName(known.select(*STOCK_KEY, "qty"))
     return both.groupBy(*STOCK_KEY).agg(F.sum("qty").cast("bigint").alias("qty"))
 
 
 def lot_stage_stock(lots: DataFrame, moves: DataFrame) -> DataFrame:
-    return stage_stock_from(resolved_lots(lots), move_deltas(unique_moves(moves)))
+    return stage_stock_from(resolved_lots(lots, ["size_breakdown"]),
+                            move_deltas(unique_moves(moves, DELTA_COLUMNS)))
 
 
 def active_lots(lots_r: DataFrame) -> DataFrame:
@@ -77,7 +90,7 @@ def active_lots(lots_r: DataFrame) -> DataFrame:
 
 def movable_stock(lots: DataFrame, moves: DataFrame) -> DataFrame:
     """Stages of active lots holding pieces, and within them the variants with pieces."""
-    lots_r = resolved_lots(lots)
+    lots_r = resolved_lots(lots, ["status"])
     stock = lot_stage_stock(lots, moves).join(active_lots(lots_r).select("lot_no"), "lot_no", "left_semi")
     stage_tot = stock.groupBy("lot_no", "stage").agg(F.sum("qty").alias("_stage_total"))
     return (stock.join(stage_tot.where(F.col("_stage_total") > 0), ["lot_no", "stage"], "left_semi")
@@ -90,7 +103,7 @@ def _bucket(pred: Column) -> Column:
 
 def wip_by_lot(lots: DataFrame, moves: DataFrame) -> DataFrame:
     """Per active lot: pieces at Cutting, at any Stitching stage and at any Finishing stage."""
-    lots_r = resolved_lots(lots)
+    lots_r = resolved_lots(lots, ["item_name", "color", "total_qty", "status"])
     stock = lot_stage_stock(lots, moves)
     buckets = stock.groupBy("lot_no").agg(
         _bucket(F.col("stage") == CUTTING).alias("cut"),
@@ -137,7 +150,7 @@ def lot_stock_grid(stock: DataFrame, lot_no: str) -> DataFrame:
 
 def lot_history(moves: DataFrame) -> DataFrame:
     """Every move, numbered newest first within its lot ('05-Mar 09:07' time text)."""
-    m = unique_moves(moves)
+    m = unique_moves(moves, ["seq", "lot_no", "timestamp", "from_stage", "to_stage", "karigar", "qty"])
     ranked = number_rows(m, [F.col("timestamp").desc(), F.col("seq").desc()], "recency", keys=["lot_no"])
     return ranked.select(
         "lot_no", "recency", "seq",

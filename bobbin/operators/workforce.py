@@ -22,7 +22,8 @@ PRESENT = "Present"
 def monthly_output(moves: DataFrame, year: int, month: int) -> DataFrame:
     """Pieces received per (worker, lot, destination stage) within one calendar month."""
     start, end = dates.month_window(year, month)
-    m = unique_moves(moves.where(dates.in_window("timestamp", start, end)))
+    m = unique_moves(moves.where(dates.in_window("timestamp", start, end)),
+                     ["seq", "karigar", "lot_no", "to_stage", "qty"])
     return m.groupBy("karigar", "lot_no", "to_stage").agg(F.sum("qty").cast("bigint").alias("qty"))
 
 
@@ -48,7 +49,7 @@ def piece_rate_payout(moves: DataFrame, lots: DataFrame, rate_updates: DataFrame
     per group rather than one per move.
     """
     out = monthly_output(moves, year, month)
-    items = resolved_lots(lots).select("lot_no", F.col("item_name").alias("_item"))
+    items = resolved_lots(lots, ["item_name"]).select("lot_no", F.col("item_name").alias("_item"))
     rates = current_piece_rates(rate_updates).select(
         F.col("item").alias("_ri"), F.col("process").alias("_rp"), F.col("rate").alias("_rate"))
     x = (out.join(items, "lot_no", "left")

@@ -50,7 +50,7 @@ def post_lot_moves(spark: SparkSession, base: str) -> DataFrame:
     """
     folder = run_folder(spark, "post_lot_moves")
     history = write_and_reload(prod.unique_moves(_moves(spark, base)), folder + "/lot_moves")
-    lots_r = prod.resolved_lots(_lots(spark, base))
+    lots_r = prod.resolved_lots(_lots(spark, base), ["size_breakdown"])
     st = prod.stage_stock_from(lots_r, prod.move_deltas(history))
     return write_and_reload(st, folder + "/stage_stock")
 

@@ -31,7 +31,7 @@ def keep_stage_stock(spark: SparkSession, lots: DataFrame, moves_folder: str, ou
     Repeated copies of a move are dropped by a stateful de-duplication on seq that lives in
     the stream checkpoint, so a copy arriving batches (or restarts) later is still dropped.
     """
-    lots_r = production.resolved_lots(lots)
+    lots_r = production.resolved_lots(lots, ["size_breakdown"])
     table = VersionedTable(spark, out_dir + "/stage_stock")
     moves = table_stream(spark, moves_folder, moves_name, max_files).dropDuplicates(["seq"])
 
