@@ -14,6 +14,7 @@ from bobbin.functions import dates
 from bobbin.functions.formatting import money_text, serial
 from bobbin.functions.text import is_blank
 from bobbin.operators.sequence import number_rows, running_sums
+from bobbin.operators.stock import ROLL_COLUMNS
 
 # Ledger entry types as written by the purchase and payment forms.
 BILL = "Bill"
@@ -175,47 +176,87 @@ def gst_slab_list(purchases: DataFrame) -> DataFrame:
     return found.unionByName(fallback)
 
 
-def payment_refs(purchases: DataFrame, ledger: DataFrame, prefix: str = PAYMENT_PREFIX) -> DataFrame:
-    """Numbers the payments attached to accepted purchases, per calendar day of creation.
+def number_payments(new: DataFrame, ledger: DataFrame, id_col: str,
+                    prefix: str = PAYMENT_PREFIX) -> DataFrame:
+    """References '<prefix>-<yyyyMMdd>-<nnn>' for new payments (``id_col``, created_at).
 
-    The day's count starts after the ledger's existing payments and debit notes of that day,
-    and new payments are ranked by (created_at, seq).
+    Per calendar day of creation, the count continues after the ledger's existing payments and
+    debit notes of that day (all suppliers), and new payments are ranked by (created_at, id).
     """
-    pays = (accepted_purchases(purchases)
-            .where(F.col("payment").isNotNull() & (F.col("payment.amount") > 0))
-            .select(F.col("seq").alias("purchase_seq"), "created_at",
-                    dates.day_of("created_at").alias("day")))
+    pays = new.select(id_col, "created_at", dates.day_of("created_at").alias("day"))
     base = (ledger.where(F.col("type").isin(DEBIT_TYPES))
             .groupBy(dates.day_of("created_at").alias("day")).agg(F.count(F.lit(1)).alias("base")))
-    ranked = number_rows(pays, ["created_at", "purchase_seq"], "rank", keys=["day"])
+    ranked = number_rows(pays, ["created_at", id_col], "rank", keys=["day"])
     out = ranked.join(base, "day", "left")
     n = F.coalesce(F.col("base"), F.lit(0)) + F.col("rank")
-    return out.select("purchase_seq",
-                      serial(prefix, F.date_format("day", dates.DAY_STAMP), n).alias("reference"))
+    return out.select(id_col, serial(prefix, F.date_format("day", dates.DAY_STAMP), n).alias("reference"))
+
+
+def payment_refs(purchases: DataFrame, ledger: DataFrame, prefix: str = PAYMENT_PREFIX) -> DataFrame:
+    """Numbers the payments attached to accepted purchases (amount > 0)."""
+    pays = (accepted_purchases(purchases)
+            .where(F.col("payment").isNotNull() & (F.col("payment.amount") > 0))
+            .select(F.col("seq").alias("purchase_seq"), "created_at"))
+    return number_payments(pays, ledger, "purchase_seq", prefix)
+
+
+def post_payments(payments: DataFrame, ledger: DataFrame, prefix: str = PAYMENT_PREFIX) -> DataFrame:
+    """Ledger entries for a batch of manual payments (seq, supplier, date, amount, mode, note,
+    created_at): type Payment, a continuing daily reference, remarks '<mode> - <note>'.
+
+    The amount is not checked, as on the payment form.
+    """
+    refs = number_payments(payments.select(F.col("seq").alias("payment_seq"), "created_at"),
+                           ledger, "payment_seq", prefix)
+    x = payments.join(refs, payments["seq"] == refs["payment_seq"])
+    return x.select(
+        "payment_seq", F.lit(PAYMENT).alias("type"), "supplier", "date",
+        F.col("amount").cast(AMOUNT).alias("amount"), "reference",
+        F.concat_ws(" - ", F.coalesce("mode", F.lit("")), F.coalesce("note", F.lit(""))).alias("remarks"),
+        "created_at")
+
+
+def upsert_gst_slabs(slabs: DataFrame, new_rates: DataFrame) -> DataFrame:
+    """The slab list with new rates added; a rate already present is kept once."""
+    return slabs.select("rate").unionByName(new_rates.select("rate")).distinct()
 
 
 def received_rolls(purchases: DataFrame) -> DataFrame:
-    """One Available roll per positive weight of accepted fabric purchases."""
+    """One Available roll per positive weight of accepted fabric purchases (unit Kg)."""
     fab = accepted_purchases(purchases).where(
         (F.col("stock_type") == "Fabric") & F.col("stock_data").isNotNull())
-    weights = F.filter("stock_data.rolls", lambda w: w > 0)
-    x = fab.select("seq", "stock_data", "supplier", "bill_no", "created_at",
-                   F.posexplode(weights).alias("pos", "weight"))
-    batch = F.date_format("created_at", dates.RECEIPT_MINUTE)
-    roll_pos = (F.col("pos") + 1).cast("int")
+    receipts = fab.select(
+        F.col("seq").cast("string").alias("receipt_id"),
+        F.col("stock_data.name").alias("fabric_name"), F.col("stock_data.color").alias("color"),
+        F.col("stock_data.rolls").alias("weights"), F.lit("Kg").alias("uom"),
+        "supplier", "bill_no", F.col("created_at").alias("received_at"), F.col("seq").alias("purchase_seq"))
+    return rolls_from_receipts(receipts).select(
+        "purchase_seq", "roll_pos", *ROLL_COLUMNS)
+
+
+def rolls_from_receipts(receipts: DataFrame) -> DataFrame:
+    """Fabric receipts (receipt_id, fabric_name, color, weights, uom, supplier, bill_no,
+    received_at) -> one Available roll per positive weight, numbered from 1 after dropping the
+    others.  Batch is the receipt minute; two receipts in one minute share roll numbers, so the
+    key is roll_id = receipt_id + position.  Other columns of ``receipts`` are kept.
+    """
+    weights = F.filter("weights", lambda w: w > 0)
+    x = receipts.select("*", F.posexplode(weights).alias("_pos", "_weight"))
+    batch = F.date_format("received_at", dates.RECEIPT_MINUTE)
+    roll_pos = (F.col("_pos") + 1).cast("int")
+    extra = [c for c in receipts.columns if c not in (
+        "receipt_id", "fabric_name", "color", "weights", "uom", "supplier", "bill_no", "received_at")]
     return x.select(
-        F.col("seq").alias("purchase_seq"),
+        *extra,
         roll_pos.alias("roll_pos"),
-        F.concat_ws("-", F.col("seq").cast("string"), roll_pos.cast("string")).alias("roll_id"),
-        F.col("stock_data.name").alias("fabric_name"),
-        F.col("stock_data.color").alias("color"),
+        F.concat_ws("-", F.col("receipt_id"), roll_pos.cast("string")).alias("roll_id"),
+        "fabric_name", "color",
         batch.alias("batch_id"),
         F.concat_ws("-", batch, roll_pos.cast("string")).alias("roll_no"),
-        F.col("weight").cast("decimal(14,3)").alias("quantity"),
-        F.lit("Kg").alias("uom"),
-        "supplier", "bill_no",
+        F.col("_weight").cast("decimal(14,3)").alias("quantity"),
+        "uom", "supplier", "bill_no",
         F.lit("Available").alias("status"),
-        F.col("created_at").alias("date_added"),
+        F.col("received_at").alias("date_added"),
     )
 
 

@@ -38,6 +38,18 @@ MOVE_COLUMNS = ["seq", "lot_no", "from_stage", "to_stage", "karigar", "qty", "va
 DELTA_COLUMNS = ["seq", "lot_no", "from_stage", "to_stage", "qty", "variant"]
 
 
+def conform_moves(moves: DataFrame) -> DataFrame:
+    """Move logs written by older versions name the stages ``from`` and ``to``; map them to
+    ``from_stage`` and ``to_stage`` (taking the new name where a row has both)."""
+    for old, new in (("from", "from_stage"), ("to", "to_stage")):
+        if old in moves.columns:
+            moves = (moves.withColumn(new, F.coalesce(F.col(new), F.col(f"`{old}`")))
+                     if new in moves.columns else moves.withColumnRenamed(old, new))
+            if old in moves.columns:
+                moves = moves.drop(old)
+    return moves
+
+
 def unique_moves(moves: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Repeated rows of one move (same seq) count once.
 

@@ -29,6 +29,12 @@ def available_rolls(rolls: DataFrame) -> DataFrame:
     return available(rolls).select("roll_id", "fabric_name", "color", "roll_no", "quantity")
 
 
+def available_rolls_for(rolls: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Available rolls of the (fabric_name, color) pairs asked for, for many pairs at once."""
+    return available(rolls).join(pairs.select("fabric_name", "color").distinct(),
+                                 ["fabric_name", "color"], "left_semi")
+
+
 def fabric_stock_summary(rolls: DataFrame) -> DataFrame:
     """Available weight and roll count per (fabric, colour) as stored; the unit is ignored."""
     return (available(rolls).groupBy("fabric_name", "color")

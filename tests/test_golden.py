@@ -175,3 +175,39 @@ def test_feed_variants(spark):
                  for r in catalog.feed_variant_rows(feed).collect())
     assert got == [(2, 1, "S", 2, "A-S"), (2, 2, "M", 2, "A-M"), (4, 1, "Free", 1, None),
                    (5, 1, "L", 2, "C-L"), (5, 2, "L", 2, "C-L")]
+
+
+def test_manual_payments_and_slabs(spark):
+    ledger = spark.createDataFrame(
+        [(9, "Old", dt.date(2025, 3, 5), "Debit Note", D("1"), "x", "y", dt.datetime(2025, 3, 5, 8, 0))],
+        "seq long, supplier string, date date, type string, amount decimal(18,2), reference string, "
+        "remarks string, created_at timestamp_ntz")
+    pays = spark.createDataFrame(
+        [(1, "Acme", dt.date(2025, 3, 5), D("250"), "Cash", "advance", dt.datetime(2025, 3, 5, 10, 0)),
+         (2, "Acme", dt.date(2025, 3, 5), D("-5"), "UPI", None, dt.datetime(2025, 3, 5, 9, 0)),
+         (3, "Beta", dt.date(2025, 3, 6), D("10"), "Bank", "x", dt.datetime(2025, 3, 6, 9, 0))],
+        "seq long, supplier string, date date, amount decimal(18,2), mode string, note string, "
+        "created_at timestamp_ntz")
+    got = {r.payment_seq: (r.reference, r.remarks) for r in accounts.post_payments(pays, ledger).collect()}
+    assert got == {1: ("PAY-20250305-003", "Cash - advance"), 2: ("PAY-20250305-002", "UPI - "),
+                   3: ("PAY-20250306-001", "Bank - x")}
+    slabs = spark.createDataFrame([(D("5"),), (D("12"),)], "rate decimal(5,2)")
+    new = spark.createDataFrame([(D("12"),), (D("18"),)], "rate decimal(5,2)")
+    assert sorted(r.rate for r in accounts.upsert_gst_slabs(slabs, new).collect()) == [D("5"), D("12"), D("18")]
+
+
+def test_roll_receipts_and_legacy_moves(spark):
+    rec = spark.createDataFrame(
+        [("R9", "Cotton", "Red", [D("0"), D("12.5"), None, D("3")], "Kg", "Acme", "B1", dt.datetime(2025, 3, 5, 9, 7))],
+        "receipt_id string, fabric_name string, color string, weights array<decimal(14,3)>, uom string, "
+        "supplier string, bill_no string, received_at timestamp_ntz")
+    rolls = sorted((r.roll_id, r.roll_no, r.quantity) for r in accounts.rolls_from_receipts(rec).collect())
+    assert rolls == [("R9-1", "202503050907-1", D("12.5")), ("R9-2", "202503050907-2", D("3"))]
+    legacy = spark.createDataFrame([(1, "Cutting", "Stitching - W1")], "seq long, `from` string, `to` string")
+    assert production.conform_moves(legacy).columns == ["seq", "from_stage", "to_stage"]
+    picked = stock.available_rolls_for(
+        spark.createDataFrame([("R1", "Cotton", "Red", "Available"), ("R2", "Cotton", "Red", "Consumed"),
+                               ("R3", "Silk", "Red", "Available")],
+                              "roll_id string, fabric_name string, color string, status string"),
+        spark.createDataFrame([("Cotton", "Red")], "fabric_name string, color string"))
+    assert [r.roll_id for r in picked.collect()] == ["R1"]
