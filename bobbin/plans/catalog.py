@@ -202,6 +202,19 @@ def export_meesho(spark: SparkSession, base: str) -> DataFrame:
     return _export(spark, cat.export_meesho(_catalog(spark, base)), "export_meesho")
 
 
+def _meesho_sql() -> str:
+    maker = cat.MakerProfile()
+    constants = {"Country Origin": maker.country_origin, "Manufacturer Name": maker.manufacturer_name,
+                 "Manufacturer Address": maker.manufacturer_address,
+                 "Manufacturer Pin Code": maker.manufacturer_pincode}
+    cols = [f'{src} AS "{head}"' if src else f"'{constants[head]}' AS \"{head}\""
+            for head, src in cat.MEESHO_COLUMNS]
+    return f"SELECT {', '.join(cols)} FROM catalog_products"
+
+
+EXPORT_MEESHO_SQL = _meesho_sql()
+
+
 # ---------------------------------------------------------------- the ordered upload
 
 def run_catalog_upload(spark: SparkSession, base: str, out_dir: str,

@@ -187,3 +187,18 @@ def launch_lots(spark: SparkSession, base: str) -> DataFrame:
     rolls = read_table(spark, base, "fabric_rolls")
     stock.consume_rolls(rolls, new).write.mode("overwrite").parquet(folder + "/fabric_rolls")
     return new
+
+
+LAUNCH_LOTS_SQL = f"""
+WITH acc AS (SELECT * FROM lot_requests WHERE ({_REQ_REASON}) IS NULL),
+n AS ({ASSIGN_LOT_NUMBERS_SQL}),
+e AS (SELECT seq, color, unnest(sizes) AS s, generate_subscripts(sizes, 1) AS i FROM acc),
+last AS (SELECT seq, color || '_' || s.size AS k, arg_max(coalesce(s.qty, 0), i) AS v
+         FROM e WHERE s.size IS NOT NULL GROUP BY seq, color, s.size),
+m AS (SELECT seq, map_from_entries(list({{'key': k, 'value': v}})) AS brk, sum(v) AS total
+      FROM last GROUP BY seq)
+SELECT acc.seq AS request_seq, n.lot_no, item_name, item_code, acc.color,
+  CAST(coalesce(m.total, 0) AS BIGINT) AS total_qty, coalesce(m.brk, MAP {{}}) AS size_breakdown,
+  'Active' AS status, created_by, roll_ids AS consumed_rolls, created_at AS date_created
+FROM acc JOIN n ON n.request_seq = acc.seq LEFT JOIN m ON m.seq = acc.seq
+"""

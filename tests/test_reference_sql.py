@@ -32,6 +32,7 @@ CASES = [
     (catalog.export_flipkart, catalog.EXPORT_FLIPKART_SQL),
     (catalog.export_amazon, catalog.EXPORT_AMAZON_SQL),
     (catalog.export_generic, catalog.EXPORT_GENERIC_SQL),
+    (catalog.export_meesho, catalog.EXPORT_MEESHO_SQL),
     (production.lot_stage_stock, production.LOT_STAGE_STOCK_SQL),
     (production.post_lot_moves, production.POST_LOT_MOVES_SQL),
     (production.movable_stock, production.MOVABLE_STOCK_SQL),
@@ -42,6 +43,7 @@ CASES = [
     (production.list_lots, production.LIST_LOTS_SQL),
     (production.validate_lot_requests, production.VALIDATE_LOT_REQUESTS_SQL),
     (production.assign_lot_numbers, production.ASSIGN_LOT_NUMBERS_SQL),
+    (production.launch_lots, production.LAUNCH_LOTS_SQL),
     (stock.fabric_stock_summary, stock.FABRIC_STOCK_SUMMARY_SQL),
     (stock.available_rolls, stock.AVAILABLE_ROLLS_SQL),
     (stock.consume_rolls, stock.CONSUME_ROLLS_SQL),
