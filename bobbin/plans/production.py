@@ -9,7 +9,7 @@ from bobbin.operators import production as prod
 from bobbin.operators import stock
 from bobbin.operators.sequence import number_rows
 from bobbin.plans.sql import blank
-from bobbin.session import run_folder
+from bobbin.session import ensure_checkpoint_dir, run_folder
 from bobbin.sources.tables import read_table, write_and_reload
 
 
@@ -101,8 +101,14 @@ FROM ({WIP_BY_LOT_SQL})
 
 
 def lot_stock_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Variant x stage grid of each lot's current pieces (sorted stage list and quantities)."""
-    return prod.lot_stock_matrix(prod.lot_stage_stock(_lots(spark, base), _moves(spark, base)))
+    """Variant x stage grid of each lot's current pieces (sorted stage list and quantities).
+
+    The stage stock feeds two aggregations, so it is checkpointed once rather than computed
+    from the move log twice.
+    """
+    ensure_checkpoint_dir(spark)
+    stock_now = prod.lot_stage_stock(_lots(spark, base), _moves(spark, base)).checkpoint()
+    return prod.lot_stock_matrix(stock_now)
 
 
 def lot_history(spark: SparkSession, base: str) -> DataFrame:
