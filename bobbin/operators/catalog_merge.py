@@ -210,17 +210,46 @@ def _product_rows(rows: DataFrame, inserted: DataFrame, groups: DataFrame, as_of
     return x.select("i", *[cols[c].alias(c) for c in cat.CATALOG_COLUMNS])
 
 
+# A generated SKU: DRC<n>-<size>.
+GENERATED_SKU = r"^DRC([0-9]+)-(.+)$"
+
+
+def _relevant_catalog_skus(catalog: DataFrame, rows: DataFrame, free: DataFrame) -> DataFrame:
+    """Catalog SKUs any event of this upload can touch, with ``in_catalog`` = true.
+
+    Events name feed SKUs, '<sku>-<size>' and '<given group>-<size>' (all known from the feed)
+    or 'DRC<n>-<size>' with n from the free list.  Restricting the catalog's SKU set to those
+    keeps every round of the solve at feed size, however large the catalog is.
+    """
+    ins = rows.where(F.col("cls") == cat.INSERT)
+    exploded = ins.select("sku", "given_group", "size_count", F.explode("sizes").alias("size"))
+    static = (rows.select(F.col("sku").alias("key"))
+              .unionByName(exploded.where(F.col("sku").isNotNull()).select(
+                  cat.variant_sku(F.col("sku"), F.col("size"), F.col("size_count")).alias("key")))
+              .unionByName(exploded.where(F.col("given_group").isNotNull()).select(
+                  F.concat("given_group", F.lit("-"), "size").alias("key")))
+              .where(F.col("key").isNotNull()).distinct())
+    skus = catalog.select(F.col("sku").alias("key")).where(F.col("key").isNotNull())
+    by_feed = skus.join(static, "key", "left_semi")
+    sizes = exploded.where(F.col("given_group").isNull()).select("size").distinct()
+    parsed = skus.select(
+        "key",
+        F.regexp_extract("key", GENERATED_SKU, 1).try_cast("bigint").alias("group_number"),
+        F.regexp_extract("key", GENERATED_SKU, 2).alias("size")).where(F.col("key").rlike(GENERATED_SKU))
+    generated = (parsed.join(free.select("group_number"), "group_number", "left_semi")
+                 .join(sizes, "size", "left_semi").select("key"))
+    return by_feed.unionByName(generated).distinct().withColumn("in_catalog", F.lit(True))
+
+
 def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
                   maker: cat.MakerProfile = cat.MakerProfile(), max_rounds: int = 64) -> UploadResult:
     """Apply one upload (all rows of ``feed``, in feed order) to ``catalog``."""
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
     rows = _feed_rows(feed).checkpoint()
-    catalog_skus = (catalog.select(F.col("sku").alias("key")).where(F.col("key").isNotNull())
-                    .distinct().withColumn("in_catalog", F.lit(True)))
-    catalog_skus = catalog_skus.repartition(shuffle_partitions(spark), "key").checkpoint()
     wanting = rows.where((F.col("cls") == cat.INSERT) & F.col("given_group").isNull()).count()
     free = free_group_numbers(catalog, max(wanting, 1)).checkpoint()
+    catalog_skus = _relevant_catalog_skus(catalog, rows, free).checkpoint()
 
     accepted, groups, variants, ev, rounds = _solve(rows, catalog_skus, free, max_rounds)
 
