@@ -60,3 +60,31 @@ def test_lot_grid_matches_stage_stock(spark, data_root):
     for r in grid:
         assert list(r.stages) == sorted(stages[r.lot_no])
         assert list(r.quantities) == [cells.get((r.lot_no, s, r.variant), 0) for s in r.stages]
+
+
+def test_feed_stream_applies_each_file_as_one_upload(spark, data_root, scratch):
+    base = _folder(data_root, "odd")
+    catalog = spark.read.parquet(os.path.join(base, "catalog_products.parquet"))
+    feed = spark.read.parquet(os.path.join(base, "catalog_feed.parquet")).dropDuplicates(["feed_file", "row_no"])
+    files = sorted(r.feed_file for r in feed.select("feed_file").distinct().collect())
+    incoming = os.path.join(scratch, "feeds_by_file")
+    for i, name in enumerate(files):
+        feed.where(feed.feed_file == name).coalesce(1).write.parquet(os.path.join(incoming, f"{i:03d}"))
+    flat = os.path.join(scratch, "feeds_flat")
+    os.makedirs(flat)
+    for i in range(len(files)):
+        part = os.path.join(incoming, f"{i:03d}")
+        for f in sorted(os.listdir(part)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(flat, f"{i:03d}-{f}"))
+                os.utime(os.path.join(flat, f"{i:03d}-{f}"), (1_000_000 + i, 1_000_000 + i))
+    out = os.path.join(scratch, "feed_stream_files")
+    t = jobs.keep_catalog(spark, catalog, flat, out, out + "/ckpt", feed_name=None, max_files=1)
+    rows = [r.asDict() for r in catalog.collect()]
+    for name in files:
+        batch = [r.asDict() for r in feed.where(feed.feed_file == name).select(
+            "feed_file", "row_no", *FEED_COLUMNS).collect()]
+        tuples, _ = catalog_model.upload(rows, batch, merge.DEFAULT_AS_OF)
+        rows = [dict(zip(CATALOG_COLUMNS, r)) for r in tuples]
+    want = [tuple(r[c] for c in CATALOG_COLUMNS) for r in rows]
+    assert rows_of(t.read().select(*CATALOG_COLUMNS).collect()) == rows_of(want)
