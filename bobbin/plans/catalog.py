@@ -9,7 +9,7 @@ from bobbin.operators import catalog as cat
 from bobbin.operators import catalog_merge as merge
 from bobbin.plans.sql import token, trim
 from bobbin.session import run_folder
-from bobbin.sources.csv import write_csv_export
+from bobbin.sources.csv import read_catalog_feed, write_csv_export
 from bobbin.sources.tables import read_table, write_and_reload
 
 FREE_NUMBERS_WANTED = 1000
@@ -251,6 +251,25 @@ def upload_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return _UPLOAD_RUNS[key]
 
 
+def run_csv_upload(spark: SparkSession, catalog: DataFrame, csv_paths: str | list[str], out_dir: str,
+                   as_of=merge.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Apply uploaded feed CSV files (in file-name, then row order) to ``catalog``.
+
+    Accepts the upload template and re-uploaded edit exports alike (``sku``, ``category`` and
+    ``description`` headers are read as their feed columns).  Writes the new catalog and the
+    outcomes under ``out_dir`` and returns them.
+    """
+    feed = read_catalog_feed(spark, csv_paths)
+    res = merge.catalog_merge(catalog, feed, as_of=as_of)
+    outcomes = write_and_reload(res.outcomes, out_dir + "/outcomes")
+    return {
+        "catalog": write_and_reload(res.catalog, out_dir + "/catalog_products"),
+        "outcomes": outcomes,
+        "errors": merge.error_report(outcomes),
+        "summary": merge.upload_summary(outcomes),
+    }
+
+
 def catalog_upload(spark: SparkSession, base: str) -> DataFrame:
     """The new catalog after applying all feeds in order."""
     return upload_outputs(spark, base)["catalog"]

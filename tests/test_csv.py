@@ -33,3 +33,44 @@ def test_feed_headers_and_row_numbers(spark, scratch):
     got = sorted((r.row_no, r.action, r.sku_code, r.variation, r.gst_rate) for r in feed.collect())
     assert got == [(2, None, "A", "S, M", "5%"), (3, "Update", "B", None, None), (4, "Delete", "C\nD", None, None)]
     assert feed.columns == ["feed_file", "row_no", *catalog.FEED_COLUMNS]
+
+
+def test_edited_export_reimports(spark, scratch):
+    from decimal import Decimal
+
+    from bobbin.operators.catalog import CATALOG_COLUMNS
+    from bobbin.plans.catalog import run_csv_upload
+    from tests.test_catalog_upload import CATALOG_SCHEMA, product
+
+    rows = [product("TEE-S", 0, "G1", mrp=Decimal("500.00")), product("TEE-M", 0, "G1"), product("OLD", 0, "G2")]
+    cat = spark.createDataFrame([tuple(d[c] for c in CATALOG_COLUMNS) for d in rows], CATALOG_SCHEMA)
+    exported = catalog.catalog_edit_export(cat)
+    edits = os.path.join(scratch, "edit_export")
+    write_csv_export(exported, edits)
+    # Edit the sheet as a user would: set actions and a new price, add a new product row.
+    import csv
+    import glob
+    sheet = []
+    for part in sorted(glob.glob(os.path.join(edits, "*.csv"))):
+        with open(part, encoding="utf-8") as f:
+            sheet.extend(csv.DictReader(f))
+    for r in sheet:
+        if r["sku"] == "TEE-S":
+            r["Action"], r["mrp"] = "Update", "₹1,299"
+        elif r["sku"] == "OLD":
+            r["Action"] = "Delete"
+        else:
+            r["Action"] = "Update"
+    sheet.append({**{k: "" for k in sheet[0]}, "sku": "CAP", "image_link_1": "http://i/cap", "variation": "S, M"})
+    feed_dir = os.path.join(scratch, "edited")
+    os.makedirs(feed_dir)
+    with open(os.path.join(feed_dir, "edited.csv"), "w", encoding="utf-8", newline="") as f:
+        w = csv.DictWriter(f, fieldnames=list(sheet[0]))
+        w.writeheader()
+        w.writerows(sheet)
+    out = run_csv_upload(spark, cat, feed_dir, os.path.join(scratch, "reimport"))
+    new = {r.sku: r for r in out["catalog"].collect()}
+    assert sorted(new) == ["CAP-M", "CAP-S", "TEE-M", "TEE-S"]
+    assert new["TEE-S"].mrp == Decimal("1299.00")
+    assert out["errors"].count() == 0
+    assert out["summary"].collect()[0].success_count == 5
