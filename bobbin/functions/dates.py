@@ -27,12 +27,15 @@ def month_window(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal with exactly this wall-clock time (no time-zone conversion)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_window(c: Column | str, start: dt.datetime, end: dt.datetime) -> Column:
     """Half-open time window test on a timestamp_ntz column; pushes down to Parquet."""
     c = col_of(c)
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    return (c >= lo) & (c < hi)
+    return (c >= wall_clock(start)) & (c < wall_clock(end))
 
 
 def day_of(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bobbin.functions.dates import wall_clock
 from bobbin.functions.numbers import clean_amount, clean_count
 from bobbin.functions.text import filled, present_token, trim_ws
 
@@ -146,7 +147,7 @@ def apply_patches(catalog: DataFrame, patches: DataFrame, as_of) -> DataFrame:
         if c in fields:
             cols.append(F.coalesce(F.col(f"_p_{c}"), F.col(c)).alias(c))
         elif c == "last_updated":
-            cols.append(F.when(F.col("_hit"), F.lit(as_of).cast("timestamp_ntz"))
+            cols.append(F.when(F.col("_hit"), wall_clock(as_of))
                         .otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))

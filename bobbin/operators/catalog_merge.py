@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bobbin.functions.dates import wall_clock
 from bobbin.functions.numbers import clean_amount, clean_count
 from bobbin.functions.text import present_token
 from bobbin.operators import catalog as cat
@@ -205,7 +206,7 @@ def _product_rows(rows: DataFrame, inserted: DataFrame, groups: DataFrame, as_of
         "manufacturer_name": F.lit(maker.manufacturer_name),
         "manufacturer_address": F.lit(maker.manufacturer_address),
         "manufacturer_pincode": F.lit(maker.manufacturer_pincode),
-        "last_updated": F.lit(as_of).cast("timestamp_ntz"),
+        "last_updated": wall_clock(as_of),
     }
     return x.select("i", *[cols[c].alias(c) for c in cat.CATALOG_COLUMNS])
 
