@@ -12,10 +12,11 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "4")
          .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.checkpoint.dir", scratch + "/checkpoints")
          .config("spark.sql.warehouse.dir", scratch + "/warehouse")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield s
     s.stop()
 
