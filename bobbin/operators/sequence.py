@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bobbin.session import ensure_checkpoint_dir, shuffle_partitions
+from bobbin.session import ensure_checkpoint_dir
 
 PART = "_scan_part"
 
@@ -31,8 +31,13 @@ def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     if not keys and not order:
         raise ValueError("an ordered scan needs at least one key or order column")
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or shuffle_partitions(df.sparkSession)
-    return df.repartitionByRange(n, *keys, *order).withColumn(PART, F.spark_partition_id())
+    if partitions:
+        parted = df.repartitionByRange(partitions, *keys, *order)
+    else:
+        # Without a fixed count, adaptive execution may merge neighbouring ranges up to the
+        # advisory partition size: fewer, fuller segments for small inputs, and still in order.
+        parted = df.repartitionByRange(*keys, *order)
+    return parted.withColumn(PART, F.spark_partition_id())
 
 
 def _carry_join(x: DataFrame, carries: DataFrame, keys: Sequence[str]) -> DataFrame:
