@@ -163,18 +163,26 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, free: DataFrame, max_rounds
     accepted = ins.select(
         "i", ((F.col("in_catalog").isNull() | F.col("sku").isNull()) & F.col("has_image")).alias("accepted")
     ).checkpoint()
+    groups = None
     for rnd in range(1, max_rounds + 1):
-        groups = _allocations(rows, accepted, free)
+        if groups is None:
+            groups = _allocations(rows, accepted, free).checkpoint()
         variants = _variants(rows, accepted, groups)
         ev = _existence(rows, variants, catalog_skus)
         nxt = _acceptance(rows, ev).checkpoint()
-        changed = (nxt.join(accepted.withColumnRenamed("accepted", "was"), "i")
-                   .where(F.col("accepted") != F.col("was")).limit(1).count())
+        flips = (nxt.join(accepted.withColumnRenamed("accepted", "was"), "i")
+                 .where(F.col("accepted") != F.col("was"))
+                 .join(rows.select("i", "given_group"), "i")
+                 .agg(F.count(F.lit(1)).alias("all"),
+                      F.count_if(F.col("given_group").isNull()).alias("numbered")).first())
         accepted = nxt
-        if changed == 0:
+        if flips["all"] == 0:
             # This round started from the same acceptance it produced, so its groups,
             # variants and events are the final ones.
-            return accepted, groups.checkpoint(), variants.checkpoint(), ev.checkpoint(), rnd
+            return accepted, groups, variants.checkpoint(), ev.checkpoint(), rnd
+        if flips["numbered"] > 0:
+            # Rows that draw a group number changed, so the numbering must be redone.
+            groups = None
     raise UploadDidNotSettle(f"upload did not settle in {max_rounds} rounds")
 
 
