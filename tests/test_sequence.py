@@ -42,3 +42,11 @@ def test_previous_state(spark):
         if s is not None:
             last[k] = s
     assert {r.id: r.before for r in got} == want
+
+
+def test_hot_key_is_split_over_segments(spark):
+    from bobbin.operators.sequence import PART, _segments
+    rows = [(i, "hot" if i % 3 else f"k{i}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, k string, t long")
+    parts = _segments(df, ["k"], ["t"], 8).where("k = 'hot'").select(PART).distinct().count()
+    assert parts >= 4
