@@ -88,3 +88,19 @@ def test_feed_stream_applies_each_file_as_one_upload(spark, data_root, scratch):
         rows = [dict(zip(CATALOG_COLUMNS, r)) for r in tuples]
     want = [tuple(r[c] for c in CATALOG_COLUMNS) for r in rows]
     assert rows_of(t.read().select(*CATALOG_COLUMNS).collect()) == rows_of(want)
+
+
+def test_feed_stream_per_sheet(spark, data_root, scratch):
+    base = _folder(data_root, "odd")
+    catalog = spark.read.parquet(os.path.join(base, "catalog_products.parquet"))
+    feed = spark.read.parquet(os.path.join(base, "catalog_feed.parquet")).dropDuplicates(["feed_file", "row_no"])
+    out = os.path.join(scratch, "feed_stream_sheets")
+    t = jobs.keep_catalog(spark, catalog, base, out, out + "/ckpt", per_feed_file=True)
+    rows = [r.asDict() for r in catalog.collect()]
+    for name in sorted(r.feed_file for r in feed.select("feed_file").distinct().collect()):
+        batch = [r.asDict() for r in feed.where(feed.feed_file == name).select(
+            "feed_file", "row_no", *FEED_COLUMNS).collect()]
+        tuples, _ = catalog_model.upload(rows, batch, merge.DEFAULT_AS_OF)
+        rows = [dict(zip(CATALOG_COLUMNS, r)) for r in tuples]
+    want = [tuple(r[c] for c in CATALOG_COLUMNS) for r in rows]
+    assert rows_of(t.read().select(*CATALOG_COLUMNS).collect()) == rows_of(want)
