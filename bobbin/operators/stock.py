@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bobbin.operators.sequence import number_rows
 
 AVAILABLE = "Available"
 CONSUMED = "Consumed"
@@ -99,11 +98,11 @@ def accessory_balances(moves: DataFrame) -> DataFrame:
 def append_accessory_log(moves: DataFrame, inward: DataFrame) -> DataFrame:
     """The accessory move log with the purchase inward rows appended after the existing ones.
 
-    New rows are numbered after the log's highest seq, in purchase order.
+    New rows get seq = (the log's highest seq) + (purchase seq): unique, after every existing
+    row and in purchase order, without a numbering pass.
     """
     top = moves.agg(F.max("seq")).first()[0] or 0
-    numbered = number_rows(inward, ["purchase_seq"], "_n")
-    new_rows = numbered.select(
-        (F.lit(top) + F.col("_n")).cast("bigint").alias("seq"),
+    new_rows = inward.select(
+        (F.lit(top) + F.col("purchase_seq")).cast("bigint").alias("seq"),
         "name", "type", "qty", "uom", "remarks", "date")
     return moves.select("seq", "name", "type", "qty", "uom", "remarks", "date").unionByName(new_rows)

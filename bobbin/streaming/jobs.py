@@ -181,9 +181,10 @@ def keep_catalog(spark: SparkSession, catalog: DataFrame, feed_folder: str, out_
         else:
             uploads = [batch]
         results = []
-        for upload in uploads:
+        for k, upload in enumerate(uploads):
             res = merge.catalog_merge(current, upload, as_of=as_of)
-            current = res.catalog.checkpoint()
+            # The next sheet starts from this result: cut the lineage between uploads.
+            current = res.catalog.checkpoint() if k + 1 < len(uploads) else res.catalog
             results.append(res.outcomes)
         all_outcomes = results[0]
         for o in results[1:]:
