@@ -13,7 +13,7 @@ CELL = st.one_of(
 )
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=3, deadline=None)
 @given(st.lists(CELL, min_size=200, max_size=200))
 def test_cells_parse_like_the_rules(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "t string")

@@ -6,6 +6,7 @@ and the stream is stopped and restarted on the same checkpoint part way through.
 
 import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,16 +44,16 @@ def _stage(spark, folder, paths, upto):
     return src
 
 
-@pytest.fixture
-def small(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(params=["sf0.001", "odd"])
+def small(request, data_root):
+    base = os.path.join(data_root, request.param)
+    return base if os.path.isdir(base) else os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
 
 
 def test_stage_stock_stream_with_restart_and_repeats(spark, small, scratch):
     lots = spark.read.parquet(os.path.join(small, "lots.parquet"))
     moves = spark.read.parquet(os.path.join(small, "lot_moves.parquet"))
-    folder = os.path.join(scratch, "stage")
-    os.makedirs(folder)
+    folder = tempfile.mkdtemp(prefix="stage-", dir=scratch)
     paths = _split_into_files(moves, folder, 4, seed=1, repeat_fraction=0.05)
     ckpt = os.path.join(folder, "ckpt")
     src = _stage(spark, folder, paths, 2)
@@ -64,8 +65,7 @@ def test_stage_stock_stream_with_restart_and_repeats(spark, small, scratch):
 
 def test_supplier_balance_stream(spark, small, scratch):
     ledger = spark.read.parquet(os.path.join(small, "supplier_ledger.parquet"))
-    folder = os.path.join(scratch, "ledger")
-    os.makedirs(folder)
+    folder = tempfile.mkdtemp(prefix="ledger-", dir=scratch)
     paths = _split_into_files(ledger, folder, 3, seed=2)
     ckpt = os.path.join(folder, "ckpt")
     jobs.keep_supplier_balances(spark, _stage(spark, folder, paths, 1), folder + "/out", ckpt,
@@ -78,8 +78,7 @@ def test_supplier_balance_stream(spark, small, scratch):
 
 def test_attendance_stream_with_late_and_repeated_punches(spark, small, scratch):
     punches = spark.read.parquet(os.path.join(small, "punches.parquet"))
-    folder = os.path.join(scratch, "punch")
-    os.makedirs(folder)
+    folder = tempfile.mkdtemp(prefix="punch-", dir=scratch)
     paths = _split_into_files(punches, folder, 4, seed=3, repeat_fraction=0.1)
     ckpt = os.path.join(folder, "ckpt")
     jobs.keep_attendance(spark, _stage(spark, folder, paths, 2), folder + "/out", ckpt,
@@ -92,8 +91,7 @@ def test_attendance_stream_with_late_and_repeated_punches(spark, small, scratch)
 
 def test_accessory_balance_stream(spark, small, scratch):
     moves = spark.read.parquet(os.path.join(small, "accessory_moves.parquet"))
-    folder = os.path.join(scratch, "acc")
-    os.makedirs(folder)
+    folder = tempfile.mkdtemp(prefix="acc-", dir=scratch)
     paths = _split_into_files(moves, folder, 3, seed=4)
     t = jobs.keep_accessory_balances(spark, _stage(spark, folder, paths, 3), folder + "/out",
                                      folder + "/ckpt", moves_name=None, max_files=1)
