@@ -155,6 +155,14 @@ def _bill_total(lines: Column) -> Column:
     return F.when(F.size(known) > 0, F.round(total, 2).cast(AMOUNT))
 
 
+def priced_items(lines: Column, amount_type: str = EXACT) -> Column:
+    """A bill's lines with their tax and amount, nested as the ledger stores them on a Bill."""
+    return F.transform(lines, lambda ln: F.struct(
+        ln["item"].alias("item"), ln["qty"].alias("qty"), ln["rate"].alias("rate"),
+        ln["gst"].alias("gst"), _line_tax(ln).cast(amount_type).alias("tax"),
+        (_line_taxable(ln) + _line_tax(ln)).cast(amount_type).alias("amt")))
+
+
 def bill_totals(purchases: DataFrame) -> DataFrame:
     """Grand total per bill with at least one line, computed row-locally."""
     return purchases.where(F.size("lines") > 0).select(

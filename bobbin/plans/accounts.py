@@ -216,9 +216,18 @@ def post_purchases(spark: SparkSession, base: str) -> DataFrame:
     ledger = _ledger(spark, base)
     folder = run_folder(spark, "post_purchases")
     entries = write_and_reload(acc.ledger_entries(purchases, ledger), folder + "/entries")
-    new_rows = entries.select(
-        F.col("purchase_seq").alias("seq"), "supplier", "date", "type", "amount", "reference",
-        "remarks", "created_at")
+    # Bill entries carry their priced lines, in the number type the ledger table stores.
+    item_type = dict(ledger.dtypes).get("items", "array<struct<tax:double>>")
+    amount_type = "double" if "tax:double" in item_type else acc.EXACT
+    lines = purchases.select(F.col("seq").alias("_pseq"), acc.priced_items(F.col("lines"), amount_type).alias("items"))
+    top = ledger.agg(F.max("seq")).first()[0] or 0
+    new_rows = entries.join(lines, entries["purchase_seq"] == lines["_pseq"], "left").select(
+        # New entries follow the existing ones: seq = highest seq + purchase seq, and a
+        # Payment sorts right after its Bill.
+        (F.lit(top) + F.col("purchase_seq") * 2 + F.when(F.col("type") == "Payment", 1).otherwise(0))
+        .cast("bigint").alias("seq"),
+        "supplier", "date", "type", "amount", "reference", "remarks",
+        F.when(F.col("type") == "Bill", F.col("items")).alias("items"), "created_at")
     ledger.unionByName(new_rows, allowMissingColumns=True).write.mode("overwrite").parquet(
         folder + "/supplier_ledger")
     rolls = acc.received_rolls(purchases)

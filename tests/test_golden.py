@@ -211,3 +211,18 @@ def test_roll_receipts_and_legacy_moves(spark):
                               "roll_id string, fabric_name string, color string, status string"),
         spark.createDataFrame([("Cotton", "Red")], "fabric_name string, color string"))
     assert [r.roll_id for r in picked.collect()] == ["R1"]
+
+
+def test_posted_ledger_keeps_bill_lines(spark, data_root):
+    import os
+
+    from bobbin.plans import accounts as plans
+    base = os.path.join(data_root, "sf0.001")
+    entries = plans.post_purchases(spark, base)
+    folder = entries.inputFiles()[0].rsplit("/entries/", 1)[0]
+    ledger = spark.read.parquet(folder + "/supplier_ledger")
+    old = spark.read.parquet(os.path.join(base, "supplier_ledger.parquet"))
+    assert ledger.count() == old.count() + entries.count()
+    assert ledger.select("seq").distinct().count() == ledger.count()
+    bills = ledger.join(old.select("seq"), "seq", "left_anti").where("type = 'Bill'")
+    assert bills.where(F.size("items") > 0).count() == bills.count()
