@@ -157,19 +157,24 @@ def _acceptance(rows: DataFrame, ev: DataFrame) -> DataFrame:
     return x.select("i", ok.alias("accepted"))
 
 
-def _solve(rows: DataFrame, catalog_skus: DataFrame, free: DataFrame, max_rounds: int):
+def _by_row(df: DataFrame, n: int) -> DataFrame:
+    """Hash-partition on ``i`` and checkpoint, so every later join on ``i`` between checkpointed
+    frames is co-partitioned and moves no data."""
+    return df.repartition(n, "i").checkpoint()
+
+
+def _solve(rows: DataFrame, catalog_skus: DataFrame, free: DataFrame, max_rounds: int, n: int):
     # First guess: only the old catalog matters.
     ins = rows.where(F.col("cls") == cat.INSERT).join(catalog_skus, rows["sku"] == catalog_skus["key"], "left")
-    accepted = ins.select(
-        "i", ((F.col("in_catalog").isNull() | F.col("sku").isNull()) & F.col("has_image")).alias("accepted")
-    ).checkpoint()
+    accepted = _by_row(ins.select(
+        "i", ((F.col("in_catalog").isNull() | F.col("sku").isNull()) & F.col("has_image")).alias("accepted")), n)
     groups = None
     for rnd in range(1, max_rounds + 1):
         if groups is None:
             groups = _allocations(rows, accepted, free).checkpoint()
         variants = _variants(rows, accepted, groups)
         ev = _existence(rows, variants, catalog_skus)
-        nxt = _acceptance(rows, ev).checkpoint()
+        nxt = _by_row(_acceptance(rows, ev), n)
         flips = (nxt.join(accepted.withColumnRenamed("accepted", "was"), "i")
                  .where(F.col("accepted") != F.col("was"))
                  .join(rows.select("i", "given_group"), "i")
@@ -255,12 +260,13 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     """Apply one upload (all rows of ``feed``, in feed order) to ``catalog``."""
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = _feed_rows(feed).checkpoint()
+    n = shuffle_partitions(spark)
+    rows = _by_row(_feed_rows(feed), n)
     wanting = rows.where((F.col("cls") == cat.INSERT) & F.col("given_group").isNull()).count()
     free = free_group_numbers(catalog, max(wanting, 1)).checkpoint()
     catalog_skus = _relevant_catalog_skus(catalog, rows, free).checkpoint()
 
-    accepted, groups, variants, ev, rounds = _solve(rows, catalog_skus, free, max_rounds)
+    accepted, groups, variants, ev, rounds = _solve(rows, catalog_skus, free, max_rounds, n)
 
     # -- outcomes
     row_ev = ev.where(F.col("sub") == 0)
