@@ -126,6 +126,9 @@ def test_lot_flow_stock_wip_and_payout(lot_flow):
     assert grid["Red_M"] == {"Cutting": 15, "Finishing - W2": 0, "Stitching - W1": 5, "Washing - W2": 0}
     hist = [r.seq for r in production.lot_history(moves).where("lot_no = 'LOT001'").orderBy("recency").collect()]
     assert hist == [5, 4, 2, 1]
+    wide = production.lot_stock_grid(production.lot_stage_stock(lots, moves), "LOT001")
+    assert wide.columns == ["Size", "Cutting", "Finishing - W2", "Stitching - W1", "Washing - W2"]
+    assert [tuple(r) for r in wide.collect()] == [("Red_M", 15, 0, 5, 0), ("Red_S", 4, 1, 2, 3)]
 
 
 def test_attendance_fold(spark):
