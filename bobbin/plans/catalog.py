@@ -290,6 +290,12 @@ def allocate_group_ids(spark: SparkSession, base: str) -> DataFrame:
     return upload_outputs(spark, base)["allocations"]
 
 
+def upload_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome of every feed row and attempted variant: deleted, updated, accepted,
+    inserted or error, with the SKU, group and error text."""
+    return upload_outputs(spark, base)["outcomes"]
+
+
 def detect_sku_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Variants rejected because the generated SKU already existed."""
     return upload_outputs(spark, base)["collisions"]
