@@ -20,7 +20,9 @@ Two things cross SKUs: a row's duplicate check reads its own SKU while its varia
 Both only look backwards in feed order, so the upload is solved by iterating: guess which
 insert rows pass, derive groups and events, recompute which pass, and stop when nothing
 changes.  Each round fixes at least the next row whose inputs were all settled, and in
-practice two or three rounds suffice.  Numbers freed by a delete become reusable from the next
+practice two or three rounds suffice.  A feed with a longer chain of dependent rows is cut
+into an earlier and a later part, applied one after the other with the same reserved group
+numbers, so every upload finishes with the one-pass result.  Numbers freed by a delete become reusable from the next
 upload; numbers handed out in an upload stay reserved for it even if all its variants collide.
 """
 
@@ -61,15 +63,21 @@ class UploadDidNotSettle(RuntimeError):
     rows that each depend on the previous one)."""
 
 
-def free_group_numbers(catalog: DataFrame, k: int) -> DataFrame:
+def used_group_numbers(catalog: DataFrame) -> DataFrame:
+    """Distinct group numbers (sort_index >= 101) in use by catalog rows, as ``id``."""
+    return (catalog.select(F.col("sort_index").alias("id"))
+            .where(F.col("id") >= FIRST_GROUP_NUMBER).distinct())
+
+
+def free_group_numbers(catalog: DataFrame, k: int, used: DataFrame | None = None) -> DataFrame:
     """The ``k`` smallest integers >= 101 that no catalog row uses as sort_index, ranked.
 
-    Only numbers below 101 + (numbers in use) + k can be among them, so a range of that
-    length minus the used set holds every answer; ranks come from a gap-free numbering.
+    ``used`` (column ``id``) replaces the catalog's numbers when given.  Only numbers below
+    101 + (numbers in use) + k can be among the answers, so a range of that length minus the
+    used set holds all of them; ranks come from a gap-free numbering.
     """
     spark = catalog.sparkSession
-    used = (catalog.select(F.col("sort_index").alias("id"))
-            .where(F.col("id") >= FIRST_GROUP_NUMBER).distinct())
+    used = used_group_numbers(catalog) if used is None else used.select("id").distinct()
     n_used = used.count()
     span = spark.range(FIRST_GROUP_NUMBER, FIRST_GROUP_NUMBER + n_used + k,
                        numPartitions=max(1, shuffle_partitions(spark)))
@@ -256,17 +264,29 @@ def _relevant_catalog_skus(catalog: DataFrame, rows: DataFrame, free: DataFrame)
 
 
 def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
-                  maker: cat.MakerProfile = cat.MakerProfile(), max_rounds: int = 64) -> UploadResult:
-    """Apply one upload (all rows of ``feed``, in feed order) to ``catalog``."""
+                  maker: cat.MakerProfile = cat.MakerProfile(), max_rounds: int = 16,
+                  used_numbers: DataFrame | None = None) -> UploadResult:
+    """Apply one upload (all rows of ``feed``, in feed order) to ``catalog``.
+
+    ``used_numbers`` (column ``id``) are the group numbers unavailable to this upload; by
+    default those the catalog uses.  When the solve has not settled after ``max_rounds``
+    rounds, the feed is cut into an earlier and a later part which are applied one after
+    the other, the later part seeing the earlier part's catalog and treating its handed-out
+    numbers as reserved: the same result as one pass, reached in more, shorter solves.
+    """
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
     n = shuffle_partitions(spark)
+    used = (used_group_numbers(catalog) if used_numbers is None else used_numbers).checkpoint()
     rows = _by_row(_feed_rows(feed), n)
     wanting = rows.where((F.col("cls") == cat.INSERT) & F.col("given_group").isNull()).count()
-    free = free_group_numbers(catalog, max(wanting, 1)).checkpoint()
+    free = free_group_numbers(catalog, max(wanting, 1), used).checkpoint()
     catalog_skus = _relevant_catalog_skus(catalog, rows, free).checkpoint()
 
-    accepted, groups, variants, ev, rounds = _solve(rows, catalog_skus, free, max_rounds, n)
+    try:
+        accepted, groups, variants, ev, rounds = _solve(rows, catalog_skus, free, max_rounds, n)
+    except UploadDidNotSettle:
+        return _merge_in_parts(catalog, feed, rows, used, as_of=as_of, maker=maker, max_rounds=max_rounds)
 
     # -- outcomes
     row_ev = ev.where(F.col("sub") == 0)
@@ -319,6 +339,26 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     return UploadResult(catalog=new_catalog, outcomes=outcomes, allocations=allocations, rounds=rounds)
 
 
+def _merge_in_parts(catalog: DataFrame, feed: DataFrame, rows: DataFrame, used: DataFrame, *,
+                    as_of, maker: cat.MakerProfile, max_rounds: int) -> UploadResult:
+    """Apply the earlier half of the feed, then the later half on its result."""
+    lo, hi = rows.agg(F.min("i"), F.max("i")).first()
+    if lo == hi:
+        raise UploadDidNotSettle("a single feed row did not settle")
+    cut = rows.approxQuantile("i", [0.5], 0.0)[0]
+    cut = cut if lo <= cut < hi else lo
+    keys = rows.select(*cat.FEED_ORDER, "i")
+    first = feed.join(keys.where(F.col("i") <= cut).drop("i"), cat.FEED_ORDER, "left_semi")
+    second = feed.join(keys.where(F.col("i") > cut).drop("i"), cat.FEED_ORDER, "left_semi")
+    a = catalog_merge(catalog, first, as_of=as_of, maker=maker, max_rounds=max_rounds, used_numbers=used)
+    taken = used.unionByName(a.allocations.select(F.col("group_number").alias("id")))
+    b = catalog_merge(a.catalog.checkpoint(), second, as_of=as_of, maker=maker, max_rounds=max_rounds,
+                      used_numbers=taken)
+    return UploadResult(catalog=b.catalog, outcomes=a.outcomes.unionByName(b.outcomes),
+                        allocations=a.allocations.unionByName(b.allocations),
+                        rounds=max(a.rounds, b.rounds))
+
+
 def error_report(outcomes: DataFrame) -> DataFrame:
     """(feed_file, Row, SKU, Error) for each failed row or variant; Row is the sheet row."""
     return outcomes.where(F.col("error").isNotNull()).select(

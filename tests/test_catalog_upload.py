@@ -126,3 +126,20 @@ def test_matches_row_at_a_time_model(spark, seed):
     want_rows, want_outs = catalog_model.upload(catalog, feed, AS_OF)
     assert rows == sorted(want_rows, key=repr)
     assert outs == sorted(want_outs, key=repr)
+
+
+def test_unsettled_upload_is_applied_in_parts(spark):
+    # A chain where each row's acceptance depends on the previous one: more rounds than allowed.
+    catalog = [product("Z", 0, "G9")]
+    feed = [feed_row(2, sku="A", variation="S,M"), feed_row(3, sku="A-S", variation="X,Y"),
+            feed_row(4, sku="A-S-X", variation="P,Q"), feed_row(5, sku="A-S-X-P", variation="S"),
+            feed_row(6, variation="S"), feed_row(7, action="delete", sku="A-M"), feed_row(8, variation="S")]
+    cat_df = spark.createDataFrame([tuple(d[c] for c in CATALOG_COLUMNS) for d in catalog], CATALOG_SCHEMA)
+    feed_df = spark.createDataFrame(
+        [tuple(d[c] for c in ["feed_file", "row_no", *FEED_COLUMNS]) for d in feed], FEED_SCHEMA)
+    res = merge.catalog_merge(cat_df, feed_df, as_of=AS_OF, max_rounds=1)
+    want_rows, want_outs = catalog_model.upload(catalog, feed, AS_OF)
+    assert sorted((tuple(r) for r in res.catalog.collect()), key=repr) == sorted(want_rows, key=repr)
+    outs = sorted(((r.feed_file, r.row_no, r.size_pos, r.outcome, r.error, r.sku)
+                   for r in res.outcomes.collect()), key=repr)
+    assert outs == sorted(want_outs, key=repr)
