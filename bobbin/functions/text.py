@@ -33,12 +33,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (trim_ws(c) == "")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Trimmed text, or null when it is blank."""
-    t = trim_ws(c)
-    return F.when(t != "", t)
-
-
 def present_token(c: Column | str) -> Column:
     """Trimmed text, or null when blank or the spreadsheet placeholder ``nan`` in any case."""
     t = trim_ws(c)

@@ -18,7 +18,7 @@ def _lots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _moves(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "lot_moves")
+    return prod.conform_moves(read_table(spark, base, "lot_moves"))
 
 
 # Lots resolved to their lowest-seq row, and moves with repeated copies removed.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bobbin.functions.dates import in_window
 from bobbin.operators import workforce as wf
 from bobbin.operators.accounts import sorted_names
+from bobbin.operators.production import conform_moves
 from bobbin.session import run_folder
 from bobbin.sources.tables import read_table, write_and_reload
 
@@ -21,7 +22,7 @@ REPORT_DAY = dt.date(2025, 6, 2)
 
 
 def _moves(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "lot_moves")
+    return conform_moves(read_table(spark, base, "lot_moves"))
 
 
 def monthly_output(spark: SparkSession, base: str, year: int = PAY_YEAR, month: int = PAY_MONTH) -> DataFrame:

@@ -14,10 +14,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the written table: the result is computed once and
     later readers start from the files, not from the lineage."""
