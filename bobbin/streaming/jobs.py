@@ -2,8 +2,10 @@
 and the catalog current as their logs stream in.
 
 Each job reads its log as a stream; every micro-batch folds its rows into the current table
-(``VersionedTable``) and writes the new version.  The stream checkpoint keeps progress and
-operator state (the moves already seen), so a restart neither loses nor repeats rows.
+(``VersionedTable``) and writes the new version.  By default a job consumes what has
+arrived and stops; with ``every`` it keeps running, one micro-batch per interval.  The
+stream checkpoint keeps progress and operator state (the moves already seen), so a restart
+neither loses nor repeats rows.
 Arrival order and batch boundaries do not matter: every fold is a sum, min, max or
 latest-by-seq, which give the same table in any order.
 """
@@ -25,7 +27,7 @@ from bobbin.streaming.runner import run_until_caught_up, table_stream
 
 def keep_stage_stock(spark: SparkSession, lots: DataFrame, moves_folder: str, out_dir: str,
                      checkpoint: str, *, moves_name: str | None = "lot_moves",
-                     max_files: int | None = None) -> VersionedTable:
+                     max_files: int | None = None, every: str | None = None) -> VersionedTable:
     """Keep (lot, stage, variant) stock current as moves arrive.
 
     Repeated copies of a move are dropped by a stateful de-duplication on seq that lives in
@@ -44,7 +46,7 @@ def keep_stage_stock(spark: SparkSession, lots: DataFrame, moves_folder: str, ou
                .groupBy(*production.STOCK_KEY).agg(F.sum("qty").cast("bigint").alias("qty")))
         table.commit(new, batch_id)
 
-    run_until_caught_up(moves, fold, checkpoint)
+    run_until_caught_up(moves, fold, checkpoint, every=every)
     return table
 
 
@@ -59,7 +61,7 @@ def stage_stock_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_supplier_balances(spark: SparkSession, ledger_folder: str, out_dir: str, checkpoint: str,
                            *, ledger_name: str | None = "supplier_ledger",
-                           max_files: int | None = None) -> VersionedTable:
+                           max_files: int | None = None, every: str | None = None) -> VersionedTable:
     """Keep per-supplier credit and debit totals current as ledger entries arrive."""
     table = VersionedTable(spark, out_dir + "/supplier_totals")
     entries = table_stream(spark, ledger_folder, ledger_name, max_files)
@@ -74,7 +76,7 @@ def keep_supplier_balances(spark: SparkSession, ledger_folder: str, out_dir: str
             F.sum("total_debit").cast("decimal(28,2)").alias("total_debit"))
         table.commit(new, batch_id)
 
-    run_until_caught_up(entries, fold, checkpoint)
+    run_until_caught_up(entries, fold, checkpoint, every=every)
     return table
 
 
@@ -89,7 +91,7 @@ def supplier_balance_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_attendance(spark: SparkSession, punches_folder: str, out_dir: str, checkpoint: str,
                     *, punches_name: str | None = "punches",
-                    max_files: int | None = None) -> VersionedTable:
+                    max_files: int | None = None, every: str | None = None) -> VersionedTable:
     """Keep per-(staff, day) first In, last In and last Out current as punches arrive.
 
     min and max ignore repeated copies, so no de-duplication state is needed.
@@ -111,7 +113,7 @@ def keep_attendance(spark: SparkSession, punches_folder: str, out_dir: str, chec
             F.max("last_out").alias("last_out"))
         table.commit(new, batch_id)
 
-    run_until_caught_up(punches, fold, checkpoint)
+    run_until_caught_up(punches, fold, checkpoint, every=every)
     return table
 
 
@@ -126,7 +128,7 @@ def attendance_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_accessory_balances(spark: SparkSession, moves_folder: str, out_dir: str, checkpoint: str,
                             *, moves_name: str | None = "accessory_moves",
-                            max_files: int | None = None) -> VersionedTable:
+                            max_files: int | None = None, every: str | None = None) -> VersionedTable:
     """Keep accessory balances and units current as stock moves arrive."""
     table = VersionedTable(spark, out_dir + "/accessories")
     moves = table_stream(spark, moves_folder, moves_name, max_files)
@@ -142,7 +144,7 @@ def keep_accessory_balances(spark: SparkSession, moves_folder: str, out_dir: str
             F.max_by("uom", "uom_seq").alias("uom"), F.max("uom_seq").alias("uom_seq"))
         table.commit(new, batch_id)
 
-    run_until_caught_up(moves, fold, checkpoint)
+    run_until_caught_up(moves, fold, checkpoint, every=every)
     return table
 
 
@@ -158,7 +160,7 @@ def accessory_balance_stream(spark: SparkSession, base: str) -> DataFrame:
 def keep_catalog(spark: SparkSession, catalog: DataFrame, feed_folder: str, out_dir: str,
                  checkpoint: str, *, feed_name: str | None = "catalog_feed",
                  max_files: int | None = 1, per_feed_file: bool = False,
-                 as_of=merge.DEFAULT_AS_OF) -> VersionedTable:
+                 as_of=merge.DEFAULT_AS_OF, every: str | None = None) -> VersionedTable:
     """Apply feed files to the catalog as they arrive.
 
     Each micro-batch is one upload; with one file per trigger, each arriving file is one
@@ -192,7 +194,7 @@ def keep_catalog(spark: SparkSession, catalog: DataFrame, feed_folder: str, out_
         outcomes.commit(all_outcomes, batch_id)
         table.commit(current, batch_id)
 
-    run_until_caught_up(feed, fold, checkpoint)
+    run_until_caught_up(feed, fold, checkpoint, every=every)
     return table
 
 

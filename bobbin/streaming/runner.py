@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -24,12 +25,17 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                        checkpoint: str, *, output_mode: str = "append") -> None:
+                        checkpoint: str, *, output_mode: str = "append",
+                        every: str | None = None) -> StreamingQuery | None:
     """Process everything available now in micro-batches, then stop.
 
     Progress and operator state live under ``checkpoint``; rerunning with the same
-    checkpoint resumes after the last committed batch.
+    checkpoint resumes after the last committed batch.  With ``every`` (for example
+    "1 minute") the query keeps running, one micro-batch per interval, and is returned.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
