@@ -111,3 +111,15 @@ def test_replayed_batch_rebuilds_the_same_version(spark, scratch):
     t.commit(step(t.read(below=1)), 1)
     t.commit(step(t.read(below=1)), 1)  # batch 1 replayed after a stop
     assert t.read().collect()[0]["v"] == 2
+
+
+def test_stream_keeps_running_on_an_interval(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    ledger = spark.read.parquet(os.path.join(base, "supplier_ledger.parquet"))
+    folder = tempfile.mkdtemp(prefix="every-", dir=scratch)
+    t = jobs.keep_supplier_balances(spark, base, folder + "/out", folder + "/ckpt", every="1 second")
+    for q in spark.streams.active:
+        q.processAllAvailable()
+        q.stop()
+    got = accounts.balance_side(t.read())
+    assert rows_of(got.collect()) == rows_of(accounts.supplier_balance_summary(ledger).collect())
