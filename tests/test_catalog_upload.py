@@ -88,6 +88,7 @@ def test_worked_example(spark):
     assert alloc == [(2, 102), (10, 104), (11, 105)]
 
 
+# Feed cells made up for the test, dirty on purpose.
 SKUS = ["A", "B", "A-S", "A-M", "DRC101-S", "DRC102-Free", "DRC103-S", "G1-S", "nan", " A ", None, ""]
 ACTIONS = [None, "", "update", "Delete", "add", " UPDATE ", "delete", "new"]
 SIZES = ["S", "S,M", "M, S", "", None, " , ", "S,S", "Free"]

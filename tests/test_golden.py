@@ -13,6 +13,7 @@ from bobbin.operators import catalog_merge as merge
 
 
 def test_number_cleaning(spark):
+    # Dirty cells made up for the test.
     cases = [("₹1,299.50", D("1299.50"), 0), ("1,200.75", D("1200.75"), 1200), ("18%", D("18.00"), 0),
              ("-3.9", D("-3.90"), -3), (".5", D("0.50"), 0), ("1e3", D("1000.00"), 0),
              ("5f", D("0.00"), 0), ("abc", D("0.00"), 0), ("", D("0.00"), 0), (None, D("0.00"), 0),

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from bobbin.functions.numbers import clean_amount, clean_count
 from tests.catalog_model import amount, count
 
+# Generated dirty cells, made up for the test.
 CELL = st.one_of(
     st.none(),
     st.text(alphabet="0123456789.,-+eE%₹ _abcinf\t", max_size=12),
