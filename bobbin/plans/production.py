@@ -111,6 +111,17 @@ def lot_stock_matrix(spark: SparkSession, base: str) -> DataFrame:
     return prod.lot_stock_matrix(stock_now)
 
 
+LOT_STOCK_MATRIX_SQL = f"""
+WITH s AS ({LOT_STAGE_STOCK_SQL}),
+st AS (SELECT lot_no, list_sort(list_distinct(list(stage))) AS stages FROM s GROUP BY lot_no),
+c AS (SELECT lot_no, variant, map_from_entries(list({{'key': stage, 'value': qty}})) AS cells
+      FROM s GROUP BY lot_no, variant)
+SELECT c.lot_no, c.variant, st.stages,
+  list_transform(st.stages, lambda x: CAST(coalesce(c.cells[x], 0) AS BIGINT)) AS quantities
+FROM c JOIN st ON c.lot_no = st.lot_no
+"""
+
+
 def lot_history(spark: SparkSession, base: str) -> DataFrame:
     """Every move, newest first per lot, with short time text."""
     return prod.lot_history(_moves(spark, base))

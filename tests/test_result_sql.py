@@ -38,6 +38,7 @@ CASES = [
     (production.movable_stock, production.MOVABLE_STOCK_SQL),
     (production.wip_by_lot, production.WIP_BY_LOT_SQL),
     (production.wip_totals, production.WIP_TOTALS_SQL),
+    (production.lot_stock_matrix, production.LOT_STOCK_MATRIX_SQL),
     (production.lot_history, production.LOT_HISTORY_SQL),
     (production.lot_details, production.LOT_DETAILS_SQL),
     (production.list_lots, production.LIST_LOTS_SQL),
