@@ -1,0 +1,47 @@
+"""Content-defined stretches that bring equal passages together without comparing all of them.
+
+Every window of ``length`` symbols is given to the run of symbols in it with the smallest hash, its
+anchor.  Neighbouring windows with one anchor form a stretch.  Equal windows choose equal anchors, so a
+repeat can only lie in stretches that share an anchor, and each window is in exactly one stretch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from bobbin.llm.arrow_text import _BASE, _INVERSE, _powers, gram_hashes, mix
+
+
+def spans_hash(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of symbols."""
+    total = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(symbols * _powers(_BASE, len(symbols)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(symbols) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
+def stretches(symbols: np.ndarray, first: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Row, start, number of windows, anchor and content hash of every stretch.
+
+    ``symbols`` holds 64-bit values of all rows' symbols, ``first`` each row's first symbol and the end.
+    """
+    lows = gram_hashes(symbols, gram)
+    n = len(symbols) - length + 1
+    if n <= 0:
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    lows, place, seen = lows.copy(), np.arange(len(lows)), 1
+    want = length - gram + 1
+    while seen < want:  # the smallest hash of ever longer runs, the leftmost where equal
+        step = min(seen, want - seen)
+        better = lows[step:] < lows[:-step]
+        lows = np.where(better, lows[step:], lows[:-step])
+        place = np.where(better, place[step:], place[:-step])
+        seen += step
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
+    whole = np.arange(n) + length <= first[1:][row]
+    new = np.ones(n, dtype=bool)
+    new[1:] = (place[1:n] != place[:n - 1]) | (row[1:] != row[:-1]) | ~whole[:-1]
+    starts = np.flatnonzero(new & whole)
+    borders = np.flatnonzero(new | ~whole)
+    after = np.append(borders, n)[np.searchsorted(borders, starts, side="right")]
+    return row[starts], starts - first[:-1][row[starts]], after - starts, lows[starts], spans_hash(
+        symbols, starts, after + length - 1)
