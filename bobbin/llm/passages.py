@@ -16,28 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobbin.llm.arrow_text import slices, split_words, word_hashes
-from bobbin.llm.stretches import spans_hash, stretches
-from bobbin.session import run_folder
-from bobbin.sources.tables import read_table, write_and_reload
+from bobbin.llm.repeats import Repeats, Shard, kept_symbols, repeated_spans
+from bobbin.sources.tables import read_table
 
 WINDOW = 50
 ANCHOR = 6
-# A shard with more distinct stretches than this is too large for one automaton; each of its windows
-# then has a key of its own.
-LARGEST_SHARD = 500
 
 
 class SuffixAutomaton:
-    """All word runs of the texts added so far, each with the first document that has it."""
+    """All word runs of the texts added so far, each with the first text that has it."""
 
     def __init__(self):
         self.length, self.link, self.next, self.first = [0], [-1], [{}], [None]
 
-    def _state(self, length: int, link: int, following: dict, doc: int) -> int:
+    def _state(self, length: int, link: int, following: dict, text: int) -> int:
         self.length.append(length)
         self.link.append(link)
         self.next.append(following)
-        self.first.append(doc)
+        self.first.append(text)
         return len(self.length) - 1
 
     def _split(self, before: int, symbol: int) -> int:
@@ -52,17 +48,14 @@ class SuffixAutomaton:
             before = self.link[before]
         return copy
 
-    def add(self, words: list[int], doc: int, window: int) -> list[int]:
-        """Add a text whose document is no smaller than any before it.
-
-        Returns, for each window of the text, the first document that has its words.
-        """
+    def add(self, words: list[int], text: int, window: int) -> list[int]:
+        """Add a text and return, for each of its windows, the first text that has its words."""
         last, found = 0, []
         for at, symbol in enumerate(words, 1):
             if symbol in self.next[last]:
                 last = self._split(last, symbol)
             else:
-                new, before = self._state(self.length[last] + 1, 0, {}, doc), last
+                new, before = self._state(self.length[last] + 1, 0, {}, text), last
                 while before >= 0 and symbol not in self.next[before]:
                     self.next[before][symbol] = new
                     before = self.link[before]
@@ -77,105 +70,44 @@ class SuffixAutomaton:
         return found
 
 
-def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     for row, data, offsets in slices(column):
         starts, ends, first = split_words(data, offsets)
-        yield row, word_hashes(data, starts, ends), first, data, starts, ends
+        hashes = word_hashes(data, starts, ends)
+        yield row, hashes.astype(np.uint32), hashes, first
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at, words, first, *_ in _words(batch.column(1)):
-            row, start, windows, anchor, content = stretches(words, first, WINDOW, ANCHOR)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at + row)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                names=["doc_id", "start", "windows", "anchor", "content"])
+def first_documents(shards: list[Shard], window: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """One automaton for each shard, read by the stretches in document order.
+
+    Only the document of a window's first occurrence counts here, so places follow the reader's own.
+    """
+    for shard in shards:
+        automaton, found = SuffixAutomaton(), []
+        for i, words in enumerate(shard.texts):
+            firsts = np.array(automaton.add(words.tolist(), i, window))
+            found.append((np.array(shard.docs)[firsts], np.arange(len(firsts))))
+        yield found
 
 
-def _shard_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of the wanted stretches, or the hash of each window where the shard is crowded."""
-    for batch in batches:
-        wanted = batch.column(2).to_pylist()
-        for at, words, first, *_ in _words(batch.column(1)):
-            out = []
-            for i in range(len(first) - 1):
-                doc, own = batch.column(0)[at + i].as_py(), words[first[i]:first[i + 1]]
-                for x in wanted[at + i]:
-                    part = own[x["start"]:x["start"] + x["windows"] + WINDOW - 1]
-                    if x["crowded"]:
-                        begin = np.arange(x["windows"])
-                        keys = spans_hash(part, begin, begin + WINDOW).tobytes()
-                    else:
-                        keys = part.astype(np.uint32).tobytes()
-                    out.append((doc, x["anchor"], x["content"], x["crowded"], keys))
-            columns = zip(*out) if out else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["doc_id", "anchor", "content", "crowded", "keys"])
-
-
-def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One automaton for each anchor of a partition sorted by anchor and document."""
-    shard, automaton = None, None
-    for batch in batches:
-        anchors, contents, firsts = batch.column(0).to_pylist(), batch.column(1), []
-        for anchor, doc, keys in zip(anchors, batch.column(2).to_pylist(), batch.column(3)):
-            if anchor != shard:
-                shard, automaton = anchor, SuffixAutomaton()
-            firsts.append(automaton.add(np.frombuffer(keys.as_buffer(), dtype=np.uint32).tolist(), doc, WINDOW))
-        yield pa.RecordBatch.from_arrays([batch.column(0), contents, pa.array(firsts, pa.list_(pa.int64()))],
-                                         names=["anchor", "content", "firsts"])
-
-
-def first_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """For every repeated stretch, (anchor, content, firsts): the first document of each of its windows."""
-    spark, key = docs.sparkSession, ["anchor", "content"]
-    contents = write_and_reload(found.groupBy(*key).agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.count("*").alias("n")), run_folder(spark, "stretches"))
-    shards = contents.groupBy("anchor").agg(F.count("*").alias("size"), F.sum("n").alias("n_all")).where("n_all > 1")
-    repeated = contents.drop("n").join(shards, "anchor")
-    alone = repeated.where("size = 1").select(*key, F.array_repeat("at.doc_id", F.col("at.windows")).alias("firsts"))
-    wanted = repeated.where("size > 1").select(F.col("at.doc_id").alias("doc_id"), F.struct(
-        "at.start", "at.windows", *key, (F.col("size") > LARGEST_SHARD).alias("crowded")).alias("x"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("x").alias("wanted"))
-    texts = write_and_reload(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        _shard_texts, "doc_id long, anchor long, content long, crowded boolean, keys binary"),
-        run_folder(spark, "shard_texts"))
-    small = texts.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id").select(
-        *key, "doc_id", "keys").mapInArrow(_first_documents, "anchor long, content long, firsts array<long>")
-    places = F.transform(F.sequence(F.lit(0), (F.length("keys") / 8).cast("int") - 1), lambda i: F.struct(
-        i.alias("place"), F.substring("keys", i * 8 + 1, F.lit(8)).alias("window")))
-    windows = texts.where("crowded").select(*key, "doc_id", F.inline(places))
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
-    large = windows.join(first, "window").groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("place", "first"))).alias("x")).select(*key, F.col("x.first").alias("firsts"))
-    return alone.union(small).union(large)
+REPEATED_PASSAGES = Repeats(WINDOW, ANCHOR, _words, first_documents)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the words of their spans; the words kept are joined by one space."""
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
     for batch in batches:
-        spans = batch.column(2).to_pylist()
-        for at, _, first, data, starts, ends in _words(batch.column(1)):
-            rows = []
-            for i in range(len(first) - 1):
-                a, b = int(first[i]), int(first[i + 1])
-                text = batch.column(1)[at + i].as_py()
-                gone = np.zeros(b - a + 1, dtype=np.int32)
-                for s in spans[at + i] or ():
-                    gone[s["start"]] += 1
-                    gone[s["end"]] -= 1
-                kept = np.cumsum(gone)[:-1] == 0
+        for at in range(0, batch.num_rows, 256):
+            part, rows = batch.slice(at, 256), []
+            for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
                 words = (text or "").encode().split()
-                if not kept.all():
-                    words = [words[k] for k in np.flatnonzero(kept)]
+                n = len(words)
+                if spans:
+                    words = [words[k] for k in np.flatnonzero(kept_symbols(n, spans))]
                     text = b" ".join(words).decode()
-                rows.append((text, b - a, b - a - len(words), hashlib.sha256(b" ".join(words)).hexdigest()))
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, len(rows)), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+                rows.append((text, n, n - len(words), hashlib.sha256(b" ".join(words)).hexdigest()))
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
+                                             names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -185,21 +117,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Windows are judged on the input.  Texts that lose nothing stay as they are; others are their remaining
     words joined by a space.  Null text has no words and stays null.  Rows with one id do not cut each other.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = write_and_reload(docs.mapInArrow(
-        _stretches, "doc_id long, start int, windows int, anchor long, content long"), run_folder(spark, "found"))
-    firsts = write_and_reload(first_documents(docs, found), run_folder(spark, "first_documents"))
-    # Windows in a row make one span, from the first one's start to the last one's end.
-    late = F.transform("firsts", lambda first: first < F.col("doc_id"))
-    spans = found.join(firsts, ["anchor", "content"]).select("doc_id", "start", late.alias("late")).where(
-        F.array_contains("late", True))
-    edge = lambda i, step: F.get("late", i) & ~F.coalesce(F.get("late", i + step), F.lit(False))
-    edges = lambda step: F.filter(F.sequence(F.lit(0), F.size("late") - 1), lambda i: edge(i, step))
-    spans = spans.select("doc_id", "start", F.explode(F.arrays_zip(edges(-1).alias("a"), edges(1).alias("b"))).alias("x"))
-    spans = spans.select("doc_id", F.struct((F.col("start") + F.col("x.a")).alias("start"),
-                                            (F.col("start") + F.col("x.b") + WINDOW).alias("end")).alias("span"))
-    spans = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = repeated_spans(docs, REPEATED_PASSAGES, np.uint32, within=False)
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
 
