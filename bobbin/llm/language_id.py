@@ -8,13 +8,14 @@ to its pooling, it is applied as sums of per-byte tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from bobbin.llm.arrow_text import slices
 from bobbin.sources.tables import read_table
@@ -165,18 +166,19 @@ def _predicted(batches: Iterator[pa.RecordBatch], network: ByteNetwork) -> Itera
                 names=[*batch.schema.names, "lang_pred", "score"])
 
 
-def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """doc_id, text, lang_pred and score (0 to 1) of every row of ``docs``.
+def identify_languages(docs: DataFrame, network: ByteNetwork | None, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, text, the columns of ``keep``, lang_pred and score (0 to 1) of every row of ``docs``.
 
-    Text that is null or has no letter is ``und`` with score 0, as is all text without a network.
+    Text that is null or has no letter is ``und`` with score 0, as is all text without a network.  Columns
+    of ``docs`` that are not asked for are ignored, whatever their names.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *keep)
     if network is None:
         return docs.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = docs.mapInArrow(lambda batches: _predicted(batches, network),
-                            "doc_id long, text string, lang_pred string, score double")
+    result = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    found = docs.mapInArrow(lambda batches: _predicted(batches, network), result)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.select("doc_id", "text", F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+    return found.select(*docs.columns, F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
                         F.when(lettered, F.col("score")).otherwise(0.0).alias("score"))
 
 

@@ -8,12 +8,13 @@ that has it; the windows that an earlier document has are then cut from each tex
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bobbin.llm.arrow_text import slices, split_words, word_hashes
 from bobbin.llm.repeats import Repeats, Shard, kept_symbols, repeated_spans
@@ -106,21 +107,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     words = [words[k] for k in np.flatnonzero(kept_symbols(n, spans))]
                     text = b" ".join(words).decode()
                 rows.append((text, n, n - len(words), hashlib.sha256(b" ".join(words)).hexdigest()))
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                                             names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds)), *part.columns[3:]],
+                names=["doc_id", "text", "n_words", "n_removed", "kept_sha256", *part.schema.names[3:]])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, text, n_words, n_removed and kept_sha256 for every row of ``docs`` (doc_id, text).
+def remove_repeated_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, text, n_words, n_removed, kept_sha256 and the columns of ``keep`` for every row of ``docs``.
 
     A word goes where a window of 50 consecutive words around it also starts in a document with a smaller id.
     Windows are judged on the input.  Texts that lose nothing stay as they are; others are their remaining
     words joined by a space.  Null text has no words and stays null.  Rows with one id do not cut each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = repeated_spans(docs, REPEATED_PASSAGES, np.uint32, within=False)
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
+    spans = repeated_spans(docs.select("doc_id", "text"), REPEATED_PASSAGES, np.uint32, within=False)
+    result = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans", *keep).mapInArrow(
+        _cut, StructType([*result, *docs.select(*keep).schema]))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
