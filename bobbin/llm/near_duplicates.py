@@ -169,7 +169,8 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 
 def confirm_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets overlap by at least ``percent`` of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the corpus, so they are merged at every size and never broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     sets = write_and_reload(
         docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"),
         run_folder(docs.sparkSession, "shingle_sets")).dropDuplicates(["doc_id"])

@@ -122,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
     spans = repeated_spans(docs.select("doc_id", "text"), REPEATED_PASSAGES, np.uint32, within=False)
     result = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans", *keep).mapInArrow(
+    return docs.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans", *keep).mapInArrow(
         _cut, StructType([*result, *docs.select(*keep).schema]))
 
 

@@ -147,7 +147,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = repeated_spans(docs, REPEATED_BYTES, np.uint8, within=True)
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return docs.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, kept_bytes binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

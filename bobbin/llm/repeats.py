@@ -167,7 +167,7 @@ def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol:
     sizes = contents.where("not alone").groupBy("anchor").agg((F.count("*") > kind.largest_shard).alias("crowded"))
     wanted = contents.where("not alone").join(sizes, "anchor").select("doc_id", F.struct(
         "start", "windows", *key, "crowded").alias("x")).groupBy("doc_id").agg(F.collect_list("x").alias("wanted"))
-    texts = write_and_reload(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+    texts = write_and_reload(docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         lambda batches: _shard_texts(batches, kind),
         "doc_id long, start int, anchor long, content long, crowded boolean, keys binary"), run_folder(spark, "shard_texts"))
     small = texts.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").select(
