@@ -18,21 +18,18 @@ RECEIPT_MINUTE = "yyyyMMddHHmm"
 DAY_STAMP = "yyyyMMdd"
 
 
-def month_window(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
-    """[first day of month 00:00, first day of next month 00:00); December rolls into January."""
-    if not 1 <= month <= 12:
-        raise ValueError(f"month must be 1..12, got {month}")
-    start = dt.datetime(year, month, 1)
-    end = dt.datetime(year + 1, 1, 1) if month == 12 else dt.datetime(year, month + 1, 1)
-    return start, end
+def month_window(year: int, month: int) -> tuple[Column, Column]:
+    """A month's first midnight and the next month's, which the optimiser folds into literals."""
+    first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+    return first.cast("timestamp_ntz"), F.add_months(first, 1).cast("timestamp_ntz")
 
 
-def wall_clock(value: dt.datetime) -> Column:
+def wall_clock(value: dt.datetime | Column) -> Column:
     """A timestamp_ntz literal with exactly this wall-clock time (no time-zone conversion)."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return value if isinstance(value, Column) else F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def in_window(c: Column | str, start: dt.datetime, end: dt.datetime) -> Column:
+def in_window(c: Column | str, start: dt.datetime | Column, end: dt.datetime | Column) -> Column:
     """Half-open time window test on a timestamp_ntz column; pushes down to Parquet."""
     c = col_of(c)
     return (c >= wall_clock(start)) & (c < wall_clock(end))

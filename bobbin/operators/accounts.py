@@ -29,6 +29,8 @@ PAYMENT_PREFIX = "PAY"
 
 AMOUNT = "decimal(18,2)"
 EXACT = "decimal(38,9)"
+# Adding two decimal(38,9) would give up a fraction digit; two of these give decimal(38,9).
+ADDEND = "decimal(37,9)"
 
 
 def credit_debit(ledger: DataFrame) -> DataFrame:
@@ -132,6 +134,10 @@ def _line_tax(line: Column) -> Column:
     return (line["qty"] * line["rate"] * line["gst"] * F.lit(0.01).cast("decimal(2,2)")).cast(EXACT)
 
 
+def _line_amount(line: Column) -> Column:
+    return _line_taxable(line).cast(ADDEND) + _line_tax(line).cast(ADDEND)
+
+
 def price_bill_lines(purchases: DataFrame) -> DataFrame:
     """One row per bill line: taxable = qty x rate, tax = taxable x gst / 100, amt = sum."""
     lines = purchases.select("seq", F.posexplode("lines").alias("pos", "line"))
@@ -143,15 +149,15 @@ def price_bill_lines(purchases: DataFrame) -> DataFrame:
         line["rate"].alias("rate"), line["gst"].alias("gst"),
         _line_taxable(line).alias("taxable"),
         _line_tax(line).alias("tax"),
-        (_line_taxable(line) + _line_tax(line)).cast(EXACT).alias("amt"),
+        _line_amount(line).alias("amt"),
     )
 
 
 def _bill_total(lines: Column) -> Column:
     """Exact sum of line amounts inside the row (no shuffle), rounded once half-up."""
-    amts = F.transform(lines, lambda ln: (_line_taxable(ln) + _line_tax(ln)).cast(EXACT))
+    amts = F.transform(lines, _line_amount)
     known = F.filter(amts, lambda a: a.isNotNull())
-    total = F.aggregate(known, F.lit(0).cast(EXACT), lambda acc, a: (acc + a).cast(EXACT))
+    total = F.aggregate(known, F.lit(0).cast(EXACT), lambda acc, a: acc.cast(ADDEND) + a.cast(ADDEND))
     return F.when(F.size(known) > 0, F.round(total, 2).cast(AMOUNT))
 
 
@@ -160,7 +166,7 @@ def priced_items(lines: Column, amount_type: str = EXACT) -> Column:
     return F.transform(lines, lambda ln: F.struct(
         ln["item"].alias("item"), ln["qty"].alias("qty"), ln["rate"].alias("rate"),
         ln["gst"].alias("gst"), _line_tax(ln).cast(amount_type).alias("tax"),
-        (_line_taxable(ln) + _line_tax(ln)).cast(amount_type).alias("amt")))
+        _line_amount(ln).cast(amount_type).alias("amt")))
 
 
 def bill_totals(purchases: DataFrame) -> DataFrame:
@@ -173,7 +179,7 @@ def bill_totals(purchases: DataFrame) -> DataFrame:
 
 
 def gst_slab_list(purchases: DataFrame) -> DataFrame:
-    """Distinct GST rates used on purchase lines, or the default slabs when there are none."""
+    """Distinct GST rates used on purchase lines, or the default slabs when there are none, ascending."""
     spark = purchases.sparkSession
     found = (purchases.select(F.explode("lines").alias("line"))
              .select(F.col("line.gst").alias("rate")).where(F.col("rate").isNotNull()).distinct())
@@ -181,7 +187,7 @@ def gst_slab_list(purchases: DataFrame) -> DataFrame:
         F.col("rate").cast("decimal(5,2)").alias("rate"))
     any_found = found.select(F.lit(1).alias("_k")).limit(1)
     fallback = defaults.withColumn("_k", F.lit(1)).join(any_found, "_k", "left_anti").drop("_k")
-    return found.unionByName(fallback)
+    return found.unionByName(fallback).orderBy("rate")
 
 
 def number_payments(new: DataFrame, ledger: DataFrame, id_col: str,
@@ -225,8 +231,21 @@ def post_payments(payments: DataFrame, ledger: DataFrame, prefix: str = PAYMENT_
 
 
 def upsert_gst_slabs(slabs: DataFrame, new_rates: DataFrame) -> DataFrame:
-    """The slab list with new rates added; a rate already present is kept once."""
-    return slabs.select("rate").unionByName(new_rates.select("rate")).distinct()
+    """The slab list with new rates added; a rate already present is kept once, null rates are ignored."""
+    return slabs.select("rate").unionByName(new_rates.select("rate")).where("rate is not null").distinct()
+
+
+def purchase_tax_summary(purchases: DataFrame) -> DataFrame:
+    """GST paid on accepted purchases per month and rate; sums are exact and rounded once."""
+    lines = accepted_purchases(purchases).select(
+        "seq", F.trunc("date", "month").alias("month"), F.explode("lines").alias("line"))
+    line = F.col("line")
+    total = lambda value: F.coalesce(F.round(F.sum(value), 2), F.lit(0)).cast("decimal(28,2)")
+    # One row per bill first, so that bills are counted without gathering their lines.
+    bills = lines.groupBy("month", line["gst"].alias("gst"), "seq").agg(
+        F.sum(_line_taxable(line)).alias("taxable"), F.sum(_line_tax(line)).alias("tax"))
+    return bills.groupBy("month", "gst").agg(
+        F.count("*").alias("bills"), total("taxable").alias("taxable"), total("tax").alias("tax"))
 
 
 def received_rolls(purchases: DataFrame) -> DataFrame:

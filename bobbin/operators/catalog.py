@@ -221,3 +221,8 @@ def export_meesho(catalog: DataFrame, maker: MakerProfile = MakerProfile()) -> D
 def export_generic(catalog: DataFrame) -> DataFrame:
     """Every stored column, for any other marketplace."""
     return catalog.select(*CATALOG_COLUMNS)
+
+
+def conform_catalog(catalog: DataFrame) -> DataFrame:
+    """A catalog stored with fewer columns in the present layout; absent columns hold empty text."""
+    return catalog.select(*(F.col(c) if c in catalog.columns else F.lit("").alias(c) for c in CATALOG_COLUMNS))

@@ -6,7 +6,7 @@ balance per name: ``Inward`` moves add, every other move type subtracts, with no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,6 @@ CONSUMED = "Consumed"
 ROLL_COLUMNS = ["roll_id", "fabric_name", "color", "batch_id", "roll_no", "quantity", "uom",
                 "supplier", "bill_no", "status", "date_added"]
 
-# A picked roll label as shown on the lot form: '<roll_no> (<qty>kg)'.
-ROLL_LABEL = r"^(.*) \(([^()]*)kg\)$"
 
 
 def available(rolls: DataFrame) -> DataFrame:
@@ -59,27 +57,23 @@ def consume_rolls(rolls: DataFrame, lots: DataFrame) -> DataFrame:
     ])
 
 
+def roll_label() -> Column:
+    """'<roll_no> (<weight>kg)' as picked on forms: no trailing zeros, but one decimal at least."""
+    weight = F.regexp_replace(F.col("quantity").cast("decimal(14,3)").cast("string"), "(\\.\\d+?)0+$", "$1")
+    return F.concat("roll_no", F.lit(" ("), weight, F.lit("kg)"))
+
+
 def resolve_roll_picks(rolls: DataFrame, picks: DataFrame) -> DataFrame:
-    """Match picked labels to available rolls and gather the roll ids per pick group.
+    """Match picked labels to available rolls and gather the roll ids per form.
 
-    ``picks`` holds (pick_group, fabric_name, color, label).  A label matches every available
-    roll of that fabric and colour with the same roll number and weight; the weight is
-    compared as a number, so '20.0kg' matches 20.000.  Two receipts in one minute share roll
-    numbers, so one label can match more than one roll.  Groups whose labels match nothing
-    keep an empty list.
+    ``picks`` holds (form_id, fabric_name, color, labels).  A label matches every available roll of that fabric and
+    colour with the same label text; two receipts in one minute share roll numbers, so that can be several.  Forms
+    whose labels match nothing keep an empty list.
     """
-    parsed = picks.select(
-        "pick_group", "fabric_name", "color", "label",
-        F.regexp_extract("label", ROLL_LABEL, 1).alias("roll_no"),
-        F.regexp_extract("label", ROLL_LABEL, 2).try_cast("decimal(14,3)").alias("quantity"),
-    )
-    avail = available(rolls).select("roll_id", "fabric_name", "color", "roll_no", "quantity")
-    matched = parsed.join(avail, ["fabric_name", "color", "roll_no", "quantity"], "left")
-    return matched.groupBy("pick_group").agg(
-        F.sort_array(F.collect_set("roll_id")).alias("roll_ids"),
-        F.count_distinct("label").alias("labels"),
-        F.sum(F.when(F.col("roll_id").isNull(), 1).otherwise(0)).alias("unmatched_labels"),
-    )
+    picked = picks.select("form_id", "fabric_name", "color", F.explode_outer("labels").alias("label")).distinct()
+    offered = available(rolls).select("roll_id", "fabric_name", "color", roll_label().alias("label"))
+    return picked.join(offered, ["fabric_name", "color", "label"], "left").groupBy("form_id").agg(
+        F.sort_array(F.collect_set("roll_id")).alias("roll_ids"))
 
 
 def accessory_balances(moves: DataFrame) -> DataFrame:

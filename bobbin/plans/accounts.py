@@ -87,8 +87,15 @@ FROM (SELECT DISTINCT supplier FROM supplier_ledger WHERE supplier IS NOT NULL)
 
 
 def validate_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted or rejected per purchase bill, with the first reason for rejection."""
-    return acc.validate_purchases(_purchases(spark, base))
+    """Accepted or rejected per purchase bill, with the first reason for rejection.
+
+    Rejected bills are also kept apart, whole and with their reason, under a fresh run folder.
+    """
+    purchases = _purchases(spark, base)
+    verdicts = acc.validate_purchases(purchases)
+    rejected = verdicts.where("not accepted").select("seq", "reason")
+    purchases.join(rejected, "seq").write.parquet(run_folder(spark, "validate_purchases") + "/rejected_purchases")
+    return verdicts
 
 
 _REASON = f"""CASE WHEN {blank('supplier')} THEN 'missing supplier'
@@ -145,6 +152,34 @@ SELECT rate FROM found
 UNION ALL
 SELECT CAST(r AS DECIMAL(5,2)) FROM (VALUES ('0'), ('2.5'), ('3'), ('5'), ('12'), ('18'), ('28')) d(r)
 WHERE NOT EXISTS (SELECT 1 FROM found)
+ORDER BY rate
+"""
+
+
+def upsert_gst_slabs(spark: SparkSession, base: str) -> DataFrame:
+    """The slabs in use with those keyed in added; writes and returns the slab list table."""
+    used = _purchases(spark, base).select(F.explode("lines.gst").alias("rate"))
+    slabs = acc.upsert_gst_slabs(used, read_table(spark, base, "gst_slab_entries"))
+    return write_and_reload(slabs, run_folder(spark, "upsert_gst_slabs") + "/gst_slabs")
+
+
+UPSERT_GST_SLABS_SQL = f"""
+SELECT l.gst AS rate FROM ({_LINES}) WHERE l.gst IS NOT NULL
+UNION SELECT rate FROM gst_slab_entries WHERE rate IS NOT NULL
+"""
+
+
+def purchase_tax_summary(spark: SparkSession, base: str) -> DataFrame:
+    """GST paid per month and tax rate, for the tax return."""
+    return acc.purchase_tax_summary(_purchases(spark, base))
+
+
+PURCHASE_TAX_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, x.gst AS gst, count(DISTINCT x.seq) AS bills,
+  CAST(coalesce(round(sum(taxable), 2), 0) AS DECIMAL(28,2)) AS taxable,
+  CAST(coalesce(round(sum(tax), 2), 0) AS DECIMAL(28,2)) AS tax
+FROM ({PRICE_BILL_LINES_SQL}) x JOIN purchases p ON x.seq = p.seq
+WHERE {_ACCEPTED} GROUP BY 1, 2
 """
 
 
@@ -168,6 +203,28 @@ FROM pays LEFT JOIN base ON pays.day = base.day
 """
 
 
+def post_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Post manual payments: the new entries are appended to the ledger as files of their own, and returned."""
+    ledger, folder = _ledger(spark, base), run_folder(spark, "post_payments")
+    entries = write_and_reload(acc.post_payments(read_table(spark, base, "payments"), ledger), folder + "/entries")
+    top = ledger.agg(F.max("seq")).first()[0] or 0
+    entries.select((F.lit(top) + F.col("payment_seq")).alias("seq"), "supplier", "date", "type", "amount", "reference",
+                   "remarks", "created_at").write.mode("append").parquet(folder + "/supplier_ledger")
+    return entries
+
+
+POST_PAYMENTS_SQL = """
+WITH base AS (
+  SELECT CAST(created_at AS DATE) AS day, count(*) AS base FROM supplier_ledger
+  WHERE type IN ('Payment', 'Debit Note') GROUP BY 1)
+SELECT seq AS payment_seq, 'Payment' AS type, supplier, date, amount,
+  'PAY-' || strftime(created_at, '%Y%m%d') || '-' || printf('%03d', coalesce(base.base, 0) + row_number() OVER (
+    PARTITION BY CAST(created_at AS DATE) ORDER BY created_at, seq)) AS reference,
+  coalesce(mode, '') || ' - ' || coalesce(note, '') AS remarks, created_at
+FROM payments LEFT JOIN base ON CAST(created_at AS DATE) = base.day
+"""
+
+
 def receive_purchase_rolls(spark: SparkSession, base: str) -> DataFrame:
     """Fabric rolls received with accepted fabric purchases; also appended to the roll table."""
     rolls = acc.received_rolls(_purchases(spark, base))
@@ -194,8 +251,10 @@ FROM x
 
 
 def accessory_inward_from_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Inward accessory log rows from accepted accessory purchases."""
-    return acc.accessory_inward(_purchases(spark, base))
+    """Inward accessory log rows from accepted accessory purchases, also appended to the accessory move log."""
+    inward, folder = acc.accessory_inward(_purchases(spark, base)), run_folder(spark, "accessory_inward")
+    stock.append_accessory_log(read_table(spark, base, "accessory_moves"), inward).write.parquet(folder + "/accessory_moves")
+    return inward
 
 
 ACCESSORY_INWARD_FROM_PURCHASES_SQL = f"""

@@ -237,18 +237,8 @@ def run_catalog_upload(spark: SparkSession, base: str, out_dir: str,
     return out
 
 
-# Outputs of the upload already run in this Spark application, per warehouse folder.  The
-# reports below read the outputs of one run instead of solving the same upload again; the
-# warehouse tables are treated as a snapshot for the life of the application.
-_UPLOAD_RUNS: dict[tuple[str, str], dict[str, DataFrame]] = {}
-
-
-def upload_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The written outputs of the upload of ``base``, running it once per application."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _UPLOAD_RUNS:
-        _UPLOAD_RUNS[key] = run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))
-    return _UPLOAD_RUNS[key]
+def _outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return merge.catalog_merge(_catalog(spark, base), _feed(spark, base)).outcomes
 
 
 def run_csv_upload(spark: SparkSession, catalog: DataFrame, csv_paths: str | list[str], out_dir: str,
@@ -271,31 +261,31 @@ def run_csv_upload(spark: SparkSession, catalog: DataFrame, csv_paths: str | lis
 
 
 def catalog_upload(spark: SparkSession, base: str) -> DataFrame:
-    """The new catalog after applying all feeds in order."""
-    return upload_outputs(spark, base)["catalog"]
+    """The new catalog after applying all feeds in order; also written, with the upload's reports."""
+    return run_catalog_upload(spark, base, run_folder(spark, "catalog_upload"))["catalog"]
 
 
 def upload_error_report(spark: SparkSession, base: str) -> DataFrame:
     """Each failed feed row or variant with its error."""
-    return upload_outputs(spark, base)["errors"]
+    return merge.error_report(_outcomes(spark, base))
 
 
 def upload_summary(spark: SparkSession, base: str) -> DataFrame:
     """Successes per feed file: deletes, updates and inserted variants."""
-    return upload_outputs(spark, base)["summary"]
+    return merge.upload_summary(_outcomes(spark, base))
 
 
 def allocate_group_ids(spark: SparkSession, base: str) -> DataFrame:
     """The recycled group number each accepted insert without a group received."""
-    return upload_outputs(spark, base)["allocations"]
+    return merge.catalog_merge(_catalog(spark, base), _feed(spark, base)).allocations
 
 
 def upload_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """The outcome of every feed row and attempted variant: deleted, updated, accepted,
     inserted or error, with the SKU, group and error text."""
-    return upload_outputs(spark, base)["outcomes"]
+    return _outcomes(spark, base)
 
 
 def detect_sku_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Variants rejected because the generated SKU already existed."""
-    return upload_outputs(spark, base)["collisions"]
+    return merge.sku_collisions(_outcomes(spark, base))

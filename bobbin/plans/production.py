@@ -153,13 +153,30 @@ def list_lots(spark: SparkSession, base: str) -> DataFrame:
 LIST_LOTS_SQL = "SELECT lot_no, coalesce(status = 'Active', false) AS active FROM lots"
 
 
+def lot_stock_grid(spark: SparkSession, base: str, lot_no: str | None = None) -> DataFrame:
+    """Current pieces of one lot, a row per variant and a column per stage; by default the newest lot with moves."""
+    lots, moves = _lots(spark, base), _moves(spark, base)
+    if lot_no is None:
+        newest = lots.join(moves, "lot_no", "left_semi").agg(F.max_by("lot_no", F.struct("date_created", "seq"))).first()
+        lot_no = newest[0]
+    own = F.col("lot_no") == lot_no
+    return prod.lot_stock_grid(prod.lot_stage_stock(lots.where(own), moves.where(own)), lot_no)
+
+
 def _requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "lot_requests")
 
 
 def validate_lot_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted or rejected per lot launch request, with the first reason."""
-    return prod.validate_lot_requests(_requests(spark, base))
+    """Accepted or rejected per lot launch request, with the first reason.
+
+    Rejected requests are also kept apart, whole and with their reason, under a fresh run folder.
+    """
+    requests = _requests(spark, base)
+    verdicts = prod.validate_lot_requests(requests)
+    rejected = verdicts.where("not accepted").select("seq", "reason")
+    requests.join(rejected, "seq").write.parquet(run_folder(spark, "validate_lot_requests") + "/rejected_requests")
+    return verdicts
 
 
 _REQ_REASON = f"""CASE WHEN {blank('item_name')} THEN 'missing item' WHEN {blank('item_code')} THEN 'missing code'

@@ -77,6 +77,16 @@ FROM (SELECT DISTINCT name FROM accessory_moves WHERE name IS NOT NULL)
 """
 
 
-def resolve_roll_picks(rolls: DataFrame, picks: DataFrame) -> DataFrame:
-    """Roll ids per pick group for picked labels '<roll_no> (<qty>kg)'."""
-    return stock.resolve_roll_picks(rolls, picks)
+def resolve_roll_picks(spark: SparkSession, base: str) -> DataFrame:
+    """Roll ids per lot form for its picked labels '<roll_no> (<weight>kg)'."""
+    return stock.resolve_roll_picks(_rolls(spark, base), read_table(spark, base, "roll_picks"))
+
+
+RESOLVE_ROLL_PICKS_SQL = """
+WITH p AS (SELECT form_id, fabric_name, color, unnest(labels) AS label FROM roll_picks),
+r AS (SELECT *, roll_no || ' (' || regexp_replace(CAST(quantity AS VARCHAR), '(\\.\\d+?)0+$', '\\1') || 'kg)' AS label
+  FROM fabric_rolls WHERE status = 'Available')
+SELECT f.form_id, coalesce(m.ids, []) AS roll_ids FROM (SELECT DISTINCT form_id FROM roll_picks) f LEFT JOIN (
+  SELECT form_id, list_sort(list(DISTINCT roll_id)) AS ids
+  FROM p JOIN r USING (fabric_name, color, label) GROUP BY form_id) m ON f.form_id = m.form_id
+"""

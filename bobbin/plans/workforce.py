@@ -164,6 +164,9 @@ SELECT (SELECT count(*) FROM lots WHERE status = 'Active') AS active_lots,
 """
 
 
-def staff_by_role(staff: DataFrame, role: str) -> DataFrame:
-    """Names of staff holding ``role``, from a staff master (name, role)."""
-    return wf.staff_by_role(staff, role)
+def staff_by_role(spark: SparkSession, base: str, role: str = "Stitching Karigar") -> DataFrame:
+    """Names of the staff holding ``role`` exactly, as entered."""
+    return wf.staff_by_role(read_table(spark, base, "staff"), role)
+
+
+STAFF_BY_ROLE_SQL = "SELECT name FROM staff WHERE role = 'Stitching Karigar'"

@@ -8,45 +8,41 @@ should arrive as many files, which are read in parallel.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bobbin.operators.catalog import FEED_COLUMNS
 
-# Header names written by older exports, and the feed column each stands for.
-HEADER_ALIASES = {"sku": "sku_code", "category": "categories", "description": "product_description"}
+# Other headings under which a feed column is accepted; the edit export writes these.
+OTHER_HEADINGS = {"sku_code": ["sku"], "categories": ["category"], "product_description": ["description"]}
+# Sheets are read with so many columns; a wider sheet's further columns are not read.
+MAX_COLUMNS = 100
 
 
-def normalize_header(name: str) -> str:
-    """'GST Rate %' -> 'gst_rate', ' Image Link 1 ' -> 'image_link_1'."""
-    n = str(name).strip().lower().replace(" ", "_").replace(".", "").replace("%", "")
-    n = re.sub(r"_+$", "", n)
-    return HEADER_ALIASES.get(n, n)
+def _letters(name: Column) -> Column:
+    """A heading without case, spacing and signs."""
+    return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
 
 
 def read_catalog_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read uploaded feed CSVs into the feed table shape: feed_file, row_no, 29 text columns.
 
-    ``row_no`` is the spreadsheet row (the header is row 1).  Missing feed columns are null.
+    Each sheet's own first row says which feed column a cell belongs to, whatever the order, case or spacing
+    of its headings; the first of equal headings counts.  ``feed_file`` is the sheet's path and ``row_no`` the
+    spreadsheet row (the headings are row 1).  Missing feed columns are null.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).csv(paths))
-    names = [normalize_header(c) for c in raw.columns]
-    df = raw.toDF(*names)
-    keep = []
-    for c in FEED_COLUMNS:
-        if c in names:
-            # the first column of that name wins when a sheet repeats a header
-            keep.append(df[names.index(c)].alias(c) if names.count(c) > 1 else F.col(f"`{c}`"))
-        else:
-            keep.append(F.lit(None).cast("string").alias(c))
-    df = df.select(F.col("_metadata.file_name").alias("feed_file"),
-                   F.monotonically_increasing_id().alias("_at"), *keep)
-    order = Window.partitionBy("feed_file").orderBy("_at")
-    return df.select("feed_file", (F.row_number().over(order) + 1).cast("bigint").alias("row_no"),
-                     *FEED_COLUMNS)
+    cells = [f"c{i}" for i in range(MAX_COLUMNS)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in cells)).option("header", False)
+           .option("multiLine", True).option("escape", '"').csv(paths))
+    rows = raw.select(F.col("_metadata.file_path").alias("feed_file"), F.monotonically_increasing_id().alias("at"),
+                      F.array(*cells).alias("cells"))
+    order = Window.partitionBy("feed_file").orderBy("at")
+    rows = rows.withColumn("row_no", F.row_number().over(order).cast("bigint"))
+    headings = rows.where("row_no = 1").select("feed_file", F.transform("cells", _letters).alias("headings"))
+    place = lambda c: F.coalesce(*(F.nullif(F.array_position("headings", x.replace("_", "")), F.lit(0))
+                                   for x in [c, *OTHER_HEADINGS.get(c, [])]))
+    return rows.where("row_no > 1").join(headings, "feed_file").select(
+        "feed_file", "row_no", *(F.get("cells", (place(c) - 1).cast("int")).alias(c) for c in FEED_COLUMNS))
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:

@@ -3,7 +3,7 @@
 import os
 
 from bobbin.operators import catalog
-from bobbin.sources.csv import normalize_header, read_catalog_feed, read_csv_export, write_csv_export
+from bobbin.sources.csv import read_catalog_feed, read_csv_export, write_csv_export
 
 
 def test_export_round_trip(spark, scratch):
@@ -18,10 +18,6 @@ def test_export_round_trip(spark, scratch):
 
 
 def test_feed_headers_and_row_numbers(spark, scratch):
-    assert normalize_header(" GST Rate % ") == "gst_rate"
-    assert normalize_header("SKU Code") == "sku_code"
-    assert normalize_header("sku") == "sku_code"
-    assert normalize_header("Product Description") == "product_description"
     folder = os.path.join(scratch, "feeds")
     os.makedirs(folder)
     with open(os.path.join(folder, "upload1.csv"), "w", encoding="utf-8") as f:
@@ -35,6 +31,20 @@ def test_feed_headers_and_row_numbers(spark, scratch):
     assert feed.columns == ["feed_file", "row_no", *catalog.FEED_COLUMNS]
 
 
+def test_each_sheet_is_read_by_its_own_headings(spark, scratch):
+    sheets = {"first/up.csv": "Action,SKU Code,Product Name,Image Link 1\n,A,Kurta,http://i/a\n",
+              "second/up.csv": "image_link_1, PRODUCT name ,sku,unknown\nhttp://i/b,Top,B,x\n"}
+    for name, text in sheets.items():
+        path = os.path.join(scratch, "mixed", name)
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+    feed = read_catalog_feed(spark, [os.path.join(scratch, "mixed", d) for d in ("first", "second")])
+    got = sorted((r.row_no, r.sku_code, r.product_name, r.image_link_1) for r in feed.collect())
+    assert got == [(2, "A", "Kurta", "http://i/a"), (2, "B", "Top", "http://i/b")]
+    assert feed.select("feed_file").distinct().count() == 2
+
+
 def test_edited_export_reimports(spark, scratch):
     from decimal import Decimal
 
