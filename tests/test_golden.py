@@ -83,6 +83,20 @@ def test_purchase_posting(spark):
     assert entries[(1, "Payment")].remarks == "Auto-Payment for Bill B-1 (UPI)"
 
 
+def test_bill_amounts_keep_nine_fraction_digits(spark):
+    from bobbin.operators import accounts
+    lines = [(1, "s", "b", [("x", D("1.001"), D("1.01"), D("0.25"))]),
+             (2, "s", "b", [("x", D("1792.099"), D("1.01"), D("0.05"))])]
+    bills = spark.createDataFrame(lines, "seq long, supplier string, bill_no string, lines array<struct<"
+                                  "item:string,qty:decimal(14,3),rate:decimal(14,2),gst:decimal(5,2)>>")
+    amounts = {r.seq: r.amt for r in accounts.price_bill_lines(bills).collect()}
+    assert amounts == {1: D("1.013537525"), 2: D("1810.924999995")}
+    # Rounded once: rounding to eight digits first would give a paisa more.
+    totals = {r.seq: r.grand_total for r in accounts.bill_totals(bills).collect()}
+    assert totals == {1: D("1.01"), 2: D("1810.92")}
+    assert [r.rate for r in accounts.gst_slab_list(bills).collect()] == [D("0.05"), D("0.25")]
+
+
 MOVE_SCHEMA = ("seq long, lot_no string, from_stage string, to_stage string, karigar string, qty long, "
                "variant string, timestamp timestamp_ntz")
 LOT_SCHEMA = ("seq long, lot_no string, item_name string, item_code string, color string, total_qty long, "
