@@ -175,10 +175,21 @@ def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol:
         lambda batches: _resolved(batches, kind, symbol), f"anchor long, content long, runs {RUNS}")
     places = F.transform(F.sequence(F.lit(0), (F.length("keys") / 8).cast("int") - 1), lambda i: F.struct(
         i.alias("place"), F.substring("keys", i * 8 + 1, F.lit(8)).alias("window")))
-    windows = texts.where("crowded").select(*key, "doc_id", "start", F.inline(places))
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", F.col("start") + F.col("place"))).alias("first"))
-    large = windows.join(first, "window").groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(
-        "place", F.col("first.doc_id").alias("doc"), F.col("first.col2").alias("at")))).cast(RUNS).alias("runs"))
+    # In crowded shards only the windows that occur earlier elsewhere are carried on; the rest are a stretch's own.
+    own = F.struct(F.col("doc_id").alias("doc"), F.col("start").alias("at"))
+    windows = texts.where("crowded").select(*key, own.alias("own"), F.inline(places)).select(
+        *key, "window", "place", F.struct("own.doc", (F.col("own.at") + F.col("place")).alias("at")).alias("here"))
+    first = windows.groupBy(F.col("window").alias("same")).agg(F.min("here").alias("first"), F.count("*").alias("n")).where("n > 1")
+    earlier = windows.join(first, (F.col("window") == F.col("same")) & (F.col("first") < F.col("here"))).groupBy(*key).agg(
+        F.collect_list(F.struct("place", "first.doc", "first.at")).alias("earlier"))
+    crowded = texts.where("crowded").select(*key, own.alias("own"), (F.length("keys") / 8).cast("int").alias("windows"))
+    own_at = lambda place: F.struct(place.alias("place"), F.col("own.doc"), (F.col("own.at") + place).alias("at"))
+    taken = F.coalesce(F.col("earlier.place"), F.array().cast("array<int>"))
+    # A stretch's own windows begin at its start and after each run of earlier ones.
+    begins = F.filter(F.array_distinct(F.concat(F.array(F.lit(0)), F.transform(taken, lambda i: i + 1))),
+                      lambda i: (i < F.col("windows")) & ~F.array_contains(taken, i))
+    large = crowded.join(earlier, key, "left").select(*key, F.array_sort(F.concat(
+        F.coalesce("earlier", F.array().cast(RUNS)), F.transform(begins, own_at).cast(RUNS))).alias("runs"))
     return alone.union(small).union(large)
 
 
