@@ -7,7 +7,6 @@ the session; this module never picks a machine-local path on its own.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,16 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
-    On a cluster an unset folder is an error.  In local mode every executor runs in this one
-    process, so a fresh folder on this machine is shared by all of them and is used instead.
+    An unset folder is an error.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = sc.getCheckpointDir()
-    if not folder and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors, "
