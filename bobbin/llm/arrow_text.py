@@ -88,7 +88,6 @@ def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     n = len(symbols) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    total = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        total = total * np.uint64(_BASE) + symbols[k:n + k]
-    return mix(total)
+    total = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(symbols * _powers(_BASE, len(symbols)), out=total[1:])
+    return mix((total[size:] - total[:-size]) * _powers(_INVERSE, n))

@@ -21,7 +21,7 @@ from bobbin.llm.repeats import Repeats, Shard, kept_symbols, repeated_spans
 from bobbin.sources.tables import read_table
 
 WINDOW = 50
-ANCHOR = 6
+ANCHOR = 12
 
 
 class SuffixAutomaton:

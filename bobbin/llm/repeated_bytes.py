@@ -22,24 +22,16 @@ from bobbin.llm.repeats import Repeats, Shard, kept_symbols, repeated_spans
 from bobbin.sources.tables import read_table
 
 WINDOW = 100
-ANCHOR = 16
-# Counts of each symbol are kept for every so many rows of the transform.
-STRIDE = 256
-_END = 256
-
-
-def _earlier_equals(transform: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, how many rows before it hold its symbol; and how many rows hold each symbol."""
-    blocks = -(-len(transform) // STRIDE)
-    padded = np.full(blocks * STRIDE + STRIDE, _END, dtype=np.uint16)
-    padded[:len(transform)] = transform
-    cells = np.repeat(np.arange(blocks, dtype=np.int64) * (_END + 1), STRIDE) + padded[:blocks * STRIDE]
-    counts = np.bincount(cells, minlength=blocks * (_END + 1)).reshape(blocks, _END + 1)
-    before = np.cumsum(counts, axis=0) - counts
-    block = rows // STRIDE
-    near = padded.reshape(-1, STRIDE)[block] == symbols[:, None]
-    near &= np.arange(STRIDE) < (rows % STRIDE)[:, None]
-    return before[block, symbols] + near.sum(axis=1), counts.sum(axis=0)
+ANCHOR = 32
+# No byte of UTF-8 text has this value.
+_END = 255
+
+
+def _longer_places(transform: np.ndarray) -> np.ndarray:
+    """For each row, how many rows hold a smaller symbol, or the same one further up."""
+    places = np.empty(len(transform), dtype=np.int64)
+    places[np.argsort(transform, kind="stable")] = np.arange(len(transform))
+    return places
 
 
 def suffix_order(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +45,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
     end_of = np.append(np.repeat(ends, ends - begins), len(text))
     padded = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(window, text.dtype)]), window)
     starts, shared = ends.copy(), np.zeros(n, dtype=np.uint8)
-    transform = np.full(n, _END, dtype=np.uint16)
+    transform = np.full(n, _END, dtype=np.uint8)
     going, rows = np.arange(n), np.arange(n)
     stops = np.ones(n, dtype=bool)  # rows of empty suffixes, which share nothing
     column = 0
@@ -64,10 +56,8 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
         if not len(going):
             return starts[~stops], shared[~stops]
         at = ends[going] - column
-        symbols = text[at].astype(np.int64)
-        transform[rows] = symbols
-        before, totals = _earlier_equals(transform, rows, symbols)
-        rows = n + (np.cumsum(totals) - totals)[symbols] + before
+        transform[rows] = text[at]
+        rows = n + _longer_places(transform)[rows]
         old = np.ones(len(starts) + len(rows), dtype=bool)
         old[rows] = False
         grown = []
@@ -77,11 +67,11 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
             into[rows] = new
             grown.append(into)
         starts, shared, transform, stops = grown
-        changed = np.unique(np.concatenate([rows, rows[rows + 1 < len(starts)] + 1]))
-        changed = changed[changed > n]
+        changed = np.flatnonzero(~old[n + 1:] | ~old[n:-1]) + n + 1
         a, b = starts[changed - 1], starts[changed]
         unlike = padded[a] != padded[b]
-        same = np.where(unlike.any(axis=1), unlike.argmax(axis=1), window)
+        same = unlike.argmax(axis=1)
+        same[~unlike[np.arange(len(same)), same]] = window
         shared[changed] = np.minimum(same, np.minimum(end_of[a] - a, end_of[b] - b))
 
 

@@ -3,8 +3,9 @@
 Every window of consecutive symbols is given to the run of symbols in it with the smallest hash, its
 anchor.  Neighbouring windows with one anchor form a stretch.  Equal windows choose equal anchors, so a
 repeat can only lie in stretches that share an anchor, and each window is in exactly one stretch.  The
-distinct stretches of an anchor are a shard of bounded size, which a string index in one task resolves;
-equal stretches enter it once, however many there are.
+distinct stretches of an anchor are a shard, which a string index in one task resolves; equal stretches
+enter it once, however many there are.  Where a shard has too many of them, they are cut into parts whose
+windows lie alike around the anchor, and longer text that all windows of a part share takes the anchor's place.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ class Repeats:
     anchor: int
     symbols: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]
     resolve: Callable[[list[Shard], int], Iterator[list[tuple[np.ndarray, np.ndarray]]]]
-    # A shard with more distinct stretches is too large for one index; its windows then get keys of their own.
+    # A shard with more distinct stretches is too large for one index and is cut into parts.
     largest_shard: int = 500
+    # How many windows a part may have, cut after cut; parts of one window that share a key are equal.
+    part_windows: tuple[int, ...] = (16, 4, 1)
     # Shards are resolved together up to so many symbols.
     batch: int = 1 << 19
 
@@ -98,27 +101,45 @@ def _found(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.Reco
                 names=["doc_id", "start", "windows", "anchor", "content"])
 
 
+def _parts(batches: Iterator[pa.RecordBatch], kind: Repeats, width: int) -> Iterator[pa.RecordBatch]:
+    """Cut the wanted stretches where the anchor's place in the window passes a multiple of ``width``."""
+    for batch in batches:
+        wanted = batch.column(2).to_pylist()
+        for at, _, values, first in kind.symbols(batch.column(1)):
+            cut = []
+            for i in range(len(first) - 1):
+                for x in wanted[at + i]:
+                    begin = first[i] + x["start"]
+                    anchor = begin + int(gram_hashes(values[begin:begin + kind.window], kind.anchor).argmin())
+                    block = (anchor - np.arange(begin, begin + x["windows"])) // width
+                    starts = np.flatnonzero(np.diff(block, prepend=-1))
+                    shared = anchor - block[starts] * width
+                    cut.append(np.stack([np.full(len(starts), i), begin + starts, np.diff(starts, append=len(block)), shared]))
+            row, start, windows, shared = np.concatenate(cut, axis=1) if cut else np.zeros((4, 0), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(at + row)), pa.array((start - first[row]).astype(np.int32)),
+                 pa.array(windows.astype(np.int32)),
+                 pa.array(spans_hash(values, shared, shared + kind.window - width + 1).view(np.int64)),
+                 pa.array(spans_hash(values, start, start + windows + kind.window - 1).view(np.int64))],
+                names=["doc_id", "start", "windows", "anchor", "content"])
+
+
 def _shard_texts(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
-    """Symbols of the wanted stretches, or the hash of each window where the shard is crowded."""
-    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+    """Symbols of the wanted stretches."""
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
     for batch in batches:
         wanted = batch.column(2).to_pylist()
-        for at, symbols, values, first in kind.symbols(batch.column(1)):
+        for at, symbols, _, first in kind.symbols(batch.column(1)):
             out = []
             for i in range(len(first) - 1):
                 doc = batch.column(0)[at + i].as_py()
                 for x in wanted[at + i]:
                     a = first[i] + x["start"]
-                    b = a + x["windows"] + kind.window - 1
-                    if x["crowded"]:
-                        begin = np.arange(x["windows"])
-                        keys = spans_hash(values[a:b], begin, begin + kind.window).tobytes()
-                    else:
-                        keys = symbols[a:b].tobytes()
-                    out.append((doc, x["start"], x["anchor"], x["content"], x["crowded"], keys))
-            columns = zip(*out) if out else [[]] * 6
+                    text = symbols[a:a + x["windows"] + kind.window - 1].tobytes()
+                    out.append((doc, x["start"], x["anchor"], x["content"], text))
+            columns = zip(*out) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["doc_id", "start", "anchor", "content", "crowded", "keys"])
+                                             names=["doc_id", "start", "anchor", "content", "symbols"])
 
 
 def _runs(docs: np.ndarray, at: np.ndarray) -> list[dict]:
@@ -140,13 +161,13 @@ def _resolved(batches: Iterator[pa.RecordBatch], kind: Repeats, symbol: np.dtype
                 [("place", pa.int32()), ("doc", pa.int64()), ("at", pa.int32())])))], names=["anchor", "content", "runs"])
 
     for batch in batches:
-        for anchor, content, doc, start, keys in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, content, doc, start, text in zip(*(c.to_pylist() for c in batch.columns)):
             if not shards or shards[-1].anchor != anchor:
                 if size >= kind.batch:
                     yield results()
                     shards, contents, size = [], [], 0
                 shards.append(Shard(anchor, [], [], []))
-            text = np.frombuffer(keys, dtype=symbol)
+            text = np.frombuffer(text, dtype=symbol)
             for held, x in ((shards[-1].docs, doc), (shards[-1].starts, start), (shards[-1].texts, text), (contents, content)):
                 held.append(x)
             size += len(text)
@@ -154,8 +175,18 @@ def _resolved(batches: Iterator[pa.RecordBatch], kind: Repeats, symbol: np.dtype
         yield results()
 
 
-def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol: np.dtype) -> DataFrame:
-    """For every repeated stretch, (anchor, content, runs): where its windows occur first."""
+def _of_documents(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """doc_id, text and the list of stretches of every document that has any."""
+    wanted = stretches.groupBy("doc_id").agg(
+        F.collect_list(F.struct(*(c for c in stretches.columns if c != "doc_id"))).alias("wanted"))
+    return docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted")
+
+
+def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol: np.dtype) -> tuple[DataFrame, DataFrame]:
+    """Where the windows of repeated stretches occur first, and the anchors of shards that are too large for that.
+
+    The first table has (anchor, content, runs), the second (anchor).
+    """
     spark, key = docs.sparkSession, ["anchor", "content"]
     shards = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
     shards = write_and_reload(shards.where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alone")),
@@ -164,33 +195,15 @@ def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol:
         F.min(F.struct("doc_id", "start", "windows")).alias("at")).select(*key, "alone", "at.*"), run_folder(spark, "stretches"))
     alone = contents.where("alone").select(*key, F.array(F.struct(
         F.lit(0).alias("place"), F.col("doc_id").alias("doc"), F.col("start").alias("at"))).cast(RUNS).alias("runs"))
-    sizes = contents.where("not alone").groupBy("anchor").agg((F.count("*") > kind.largest_shard).alias("crowded"))
-    wanted = contents.where("not alone").join(sizes, "anchor").select("doc_id", F.struct(
-        "start", "windows", *key, "crowded").alias("x")).groupBy("doc_id").agg(F.collect_list("x").alias("wanted"))
-    texts = write_and_reload(docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        lambda batches: _shard_texts(batches, kind),
-        "doc_id long, start int, anchor long, content long, crowded boolean, keys binary"), run_folder(spark, "shard_texts"))
-    small = texts.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").select(
-        *key, "doc_id", "start", "keys").mapInArrow(
+    shared = contents.where("not alone").drop("alone")
+    crowded = write_and_reload(shared.groupBy("anchor").count().where(F.col("count") > kind.largest_shard).select("anchor"),
+                               run_folder(spark, "crowded"))
+    texts = _of_documents(docs, shared.join(crowded, "anchor", "left_anti")).mapInArrow(
+        lambda batches: _shard_texts(batches, kind), "doc_id long, start int, anchor long, content long, symbols binary")
+    resolved = texts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").select(
+        *key, "doc_id", "start", "symbols").mapInArrow(
         lambda batches: _resolved(batches, kind, symbol), f"anchor long, content long, runs {RUNS}")
-    places = F.transform(F.sequence(F.lit(0), (F.length("keys") / 8).cast("int") - 1), lambda i: F.struct(
-        i.alias("place"), F.substring("keys", i * 8 + 1, F.lit(8)).alias("window")))
-    # In crowded shards only the windows that occur earlier elsewhere are carried on; the rest are a stretch's own.
-    own = F.struct(F.col("doc_id").alias("doc"), F.col("start").alias("at"))
-    windows = texts.where("crowded").select(*key, own.alias("own"), F.inline(places)).select(
-        *key, "window", "place", F.struct("own.doc", (F.col("own.at") + F.col("place")).alias("at")).alias("here"))
-    first = windows.groupBy(F.col("window").alias("same")).agg(F.min("here").alias("first"), F.count("*").alias("n")).where("n > 1")
-    earlier = windows.join(first, (F.col("window") == F.col("same")) & (F.col("first") < F.col("here"))).groupBy(*key).agg(
-        F.collect_list(F.struct("place", "first.doc", "first.at")).alias("earlier"))
-    crowded = texts.where("crowded").select(*key, own.alias("own"), (F.length("keys") / 8).cast("int").alias("windows"))
-    own_at = lambda place: F.struct(place.alias("place"), F.col("own.doc"), (F.col("own.at") + place).alias("at"))
-    taken = F.coalesce(F.col("earlier.place"), F.array().cast("array<int>"))
-    # A stretch's own windows begin at its start and after each run of earlier ones.
-    begins = F.filter(F.array_distinct(F.concat(F.array(F.lit(0)), F.transform(taken, lambda i: i + 1))),
-                      lambda i: (i < F.col("windows")) & ~F.array_contains(taken, i))
-    large = crowded.join(earlier, key, "left").select(*key, F.array_sort(F.concat(
-        F.coalesce("earlier", F.array().cast(RUNS)), F.transform(begins, own_at).cast(RUNS))).alias("runs"))
-    return alone.union(small).union(large)
+    return write_and_reload(alone.union(resolved), run_folder(spark, "first_occurrences")), crowded
 
 
 def repeated_spans(docs: DataFrame, kind: Repeats, symbol: type, within: bool) -> DataFrame:
@@ -200,17 +213,24 @@ def repeated_spans(docs: DataFrame, kind: Repeats, symbol: type, within: bool) -
     set, also the same document before.  Spans hold start and end, may overlap, and come for documents that have any.
     """
     spark, symbol = docs.sparkSession, np.dtype(symbol)
-    found = write_and_reload(docs.mapInArrow(
-        lambda batches: _found(batches, kind), "doc_id long, start int, windows int, anchor long, content long"),
-        run_folder(spark, "found"))
-    firsts = write_and_reload(first_occurrences(docs, found, kind, symbol), run_folder(spark, "first_occurrences"))
+    columns = "doc_id long, start int, windows int, anchor long, content long"
+    found = write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind), columns), run_folder(spark, "found"))
+    firsts, crowded = first_occurrences(docs, found, kind, symbol)
+    placed = found.join(firsts, ["anchor", "content"])
+    for width in kind.part_windows:
+        if crowded.isEmpty():
+            break
+        large = found.join(crowded, "anchor", "left_semi").select("doc_id", "start", "windows")
+        found = write_and_reload(_of_documents(docs, large).mapInArrow(
+            lambda batches, width=width: _parts(batches, kind, width), columns), run_folder(spark, "parts"))
+        firsts, crowded = first_occurrences(docs, found, kind, symbol)
+        placed = placed.union(found.join(firsts, ["anchor", "content"]))
     ends = F.transform("runs", lambda run, i: F.struct(
         (F.col("start") + run["place"]).alias("start"),
         (F.col("start") + F.coalesce(F.get("runs", i + 1)["place"], F.col("windows")) + kind.window - 1).alias("end"),
         ((run["doc"] < F.col("doc_id")) | (F.lit(within) & (run["doc"] == F.col("doc_id"))
                                            & (run["at"] < F.col("start") + run["place"]))).alias("late")))
-    spans = found.join(firsts, ["anchor", "content"]).select(
-        "doc_id", F.explode(F.filter(ends, lambda x: x["late"])).alias("span"))
+    spans = placed.select("doc_id", F.explode(F.filter(ends, lambda x: x["late"])).alias("span"))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("span.start", "span.end")).alias("spans"))
 
 
