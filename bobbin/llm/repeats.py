@@ -22,6 +22,7 @@ from bobbin.llm.arrow_text import _BASE, _INVERSE, _powers, gram_hashes, mix
 from bobbin.session import run_folder
 from bobbin.sources.tables import write_and_reload
 
+STRETCH = "doc_id long, start int, windows int, anchor long, content long"
 RUNS = "array<struct<place:int,doc:long,at:int>>"
 
 
@@ -101,27 +102,42 @@ def _found(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.Reco
                 names=["doc_id", "start", "windows", "anchor", "content"])
 
 
+def _present(wanted: list[list[dict]], values: np.ndarray, first: np.ndarray, kind: Repeats) -> list[tuple[int, int, dict]]:
+    """Row, first symbol and entry of each wanted stretch.
+
+    Rows that share a document's id but not its text are passed over.
+    """
+    rows = np.repeat(np.arange(len(wanted)), [len(x) for x in wanted])
+    wholes = [x for row in wanted for x in row]
+    start, windows, content = (np.array([x[c] for x in wholes], dtype=np.int64) for c in ("start", "windows", "content"))
+    begin = first[rows] + start
+    end = begin + windows + kind.window - 1
+    there = np.flatnonzero(end <= first[rows + 1])
+    there = there[spans_hash(values, begin[there], end[there]).view(np.int64) == content[there]]
+    return [(int(rows[k]), int(begin[k]), wholes[k]) for k in there]
+
+
 def _parts(batches: Iterator[pa.RecordBatch], kind: Repeats, width: int) -> Iterator[pa.RecordBatch]:
     """Cut the wanted stretches where the anchor's place in the window passes a multiple of ``width``."""
     for batch in batches:
         wanted = batch.column(2).to_pylist()
         for at, _, values, first in kind.symbols(batch.column(1)):
-            cut = []
-            for i in range(len(first) - 1):
-                for x in wanted[at + i]:
-                    begin = first[i] + x["start"]
-                    anchor = begin + int(gram_hashes(values[begin:begin + kind.window], kind.anchor).argmin())
-                    block = (anchor - np.arange(begin, begin + x["windows"])) // width
-                    starts = np.flatnonzero(np.diff(block, prepend=-1))
-                    shared = anchor - block[starts] * width
-                    cut.append(np.stack([np.full(len(starts), i), begin + starts, np.diff(starts, append=len(block)), shared]))
-            row, start, windows, shared = np.concatenate(cut, axis=1) if cut else np.zeros((4, 0), dtype=np.int64)
+            cut, present = [], _present(wanted[at:at + len(first) - 1], values, first, kind)
+            for number, (i, begin, x) in enumerate(present):
+                anchor = begin + int(gram_hashes(values[begin:begin + kind.window], kind.anchor).argmin())
+                block = (anchor - np.arange(begin, begin + x["windows"])) // width
+                starts = np.flatnonzero(np.diff(block, prepend=-1))
+                cut.append(np.stack([np.full(len(starts), i), begin + starts, np.diff(starts, append=len(block)),
+                                     anchor - block[starts] * width, np.full(len(starts), number), starts]))
+            row, start, windows, shared, whole, place = np.concatenate(cut, axis=1) if cut else np.zeros((6, 0), dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at + row)), pa.array((start - first[row]).astype(np.int32)),
                  pa.array(windows.astype(np.int32)),
                  pa.array(spans_hash(values, shared, shared + kind.window - width + 1).view(np.int64)),
-                 pa.array(spans_hash(values, start, start + windows + kind.window - 1).view(np.int64))],
-                names=["doc_id", "start", "windows", "anchor", "content"])
+                 pa.array(spans_hash(values, start, start + windows + kind.window - 1).view(np.int64)),
+                 *(pa.array([x[c] for _, _, x in present], pa.int64()).take(pa.array(whole)) for c in ("anchor", "content")),
+                 pa.array(place.astype(np.int32))],
+                names=["doc_id", "start", "windows", "anchor", "content", "whole_anchor", "whole_content", "place"])
 
 
 def _shard_texts(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
@@ -129,14 +145,10 @@ def _shard_texts(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[p
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
     for batch in batches:
         wanted = batch.column(2).to_pylist()
-        for at, symbols, _, first in kind.symbols(batch.column(1)):
-            out = []
-            for i in range(len(first) - 1):
-                doc = batch.column(0)[at + i].as_py()
-                for x in wanted[at + i]:
-                    a = first[i] + x["start"]
-                    text = symbols[a:a + x["windows"] + kind.window - 1].tobytes()
-                    out.append((doc, x["start"], x["anchor"], x["content"], text))
+        for at, symbols, values, first in kind.symbols(batch.column(1)):
+            out = [(batch.column(0)[at + i].as_py(), x["start"], x["anchor"], x["content"],
+                    symbols[begin:begin + x["windows"] + kind.window - 1].tobytes())
+                   for i, begin, x in _present(wanted[at:at + len(first) - 1], values, first, kind)]
             columns = zip(*out) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
                                              names=["doc_id", "start", "anchor", "content", "symbols"])
@@ -182,11 +194,9 @@ def _of_documents(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     return docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted")
 
 
-def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol: np.dtype) -> tuple[DataFrame, DataFrame]:
-    """Where the windows of repeated stretches occur first, and the anchors of shards that are too large for that.
-
-    The first table has (anchor, content, runs), the second (anchor).
-    """
+def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol: np.dtype,
+                      part_windows: tuple[int, ...]) -> DataFrame:
+    """For every stretch whose anchor is repeated, (anchor, content, runs): where its windows occur first."""
     spark, key = docs.sparkSession, ["anchor", "content"]
     shards = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
     shards = write_and_reload(shards.where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alone")),
@@ -203,7 +213,21 @@ def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol:
     resolved = texts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").select(
         *key, "doc_id", "start", "symbols").mapInArrow(
         lambda batches: _resolved(batches, kind, symbol), f"anchor long, content long, runs {RUNS}")
-    return write_and_reload(alone.union(resolved), run_folder(spark, "first_occurrences")), crowded
+    firsts = alone.union(resolved)
+    if part_windows and not crowded.isEmpty():
+        large = shared.join(crowded, "anchor", "left_semi")
+        parts = write_and_reload(_of_documents(docs, large).mapInArrow(
+            lambda batches: _parts(batches, kind, part_windows[0]),
+            f"{STRETCH}, whole_anchor long, whole_content long, place int"), run_folder(spark, "parts"))
+        # A part that meets no other is itself where its windows occur first.
+        own = F.array(F.struct(F.lit(0).alias("place"), F.col("doc_id").alias("doc"), F.col("start").alias("at"))).cast(RUNS)
+        placed = parts.withColumnRenamed("place", "part_place").join(
+            first_occurrences(docs, parts, kind, symbol, part_windows[1:]), key, "left").select(
+            "whole_anchor", "whole_content", F.transform(F.coalesce("runs", own), lambda run: F.struct(
+                (F.col("part_place") + run["place"]).alias("place"), run["doc"].alias("doc"), run["at"].alias("at"))).alias("runs"))
+        firsts = firsts.union(placed.groupBy("whole_anchor", "whole_content").agg(
+            F.array_sort(F.flatten(F.collect_list("runs")))))
+    return write_and_reload(firsts, run_folder(spark, "first_occurrences"))
 
 
 def repeated_spans(docs: DataFrame, kind: Repeats, symbol: type, within: bool) -> DataFrame:
@@ -213,24 +237,15 @@ def repeated_spans(docs: DataFrame, kind: Repeats, symbol: type, within: bool) -
     set, also the same document before.  Spans hold start and end, may overlap, and come for documents that have any.
     """
     spark, symbol = docs.sparkSession, np.dtype(symbol)
-    columns = "doc_id long, start int, windows int, anchor long, content long"
-    found = write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind), columns), run_folder(spark, "found"))
-    firsts, crowded = first_occurrences(docs, found, kind, symbol)
-    placed = found.join(firsts, ["anchor", "content"])
-    for width in kind.part_windows:
-        if crowded.isEmpty():
-            break
-        large = found.join(crowded, "anchor", "left_semi").select("doc_id", "start", "windows")
-        found = write_and_reload(_of_documents(docs, large).mapInArrow(
-            lambda batches, width=width: _parts(batches, kind, width), columns), run_folder(spark, "parts"))
-        firsts, crowded = first_occurrences(docs, found, kind, symbol)
-        placed = placed.union(found.join(firsts, ["anchor", "content"]))
+    found = write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind), STRETCH), run_folder(spark, "found"))
+    firsts = first_occurrences(docs, found, kind, symbol, kind.part_windows)
     ends = F.transform("runs", lambda run, i: F.struct(
         (F.col("start") + run["place"]).alias("start"),
         (F.col("start") + F.coalesce(F.get("runs", i + 1)["place"], F.col("windows")) + kind.window - 1).alias("end"),
         ((run["doc"] < F.col("doc_id")) | (F.lit(within) & (run["doc"] == F.col("doc_id"))
                                            & (run["at"] < F.col("start") + run["place"]))).alias("late")))
-    spans = placed.select("doc_id", F.explode(F.filter(ends, lambda x: x["late"])).alias("span"))
+    spans = found.join(firsts, ["anchor", "content"]).select(
+        "doc_id", F.explode(F.filter(ends, lambda x: x["late"])).alias("span"))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("span.start", "span.end")).alias("spans"))
 
 
