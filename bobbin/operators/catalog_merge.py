@@ -354,7 +354,12 @@ def _merge_in_parts(catalog: DataFrame, feed: DataFrame, rows: DataFrame, used:
     taken = used.unionByName(a.allocations.select(F.col("group_number").alias("id")))
     b = catalog_merge(a.catalog.checkpoint(), second, as_of=as_of, maker=maker, max_rounds=max_rounds,
                       used_numbers=taken)
-    return UploadResult(catalog=b.catalog, outcomes=a.outcomes.unionByName(b.outcomes),
+    # What the later part found in the catalog may be there only since the earlier part tried to insert it.
+    tried = (a.outcomes.where(F.col("size_pos").isNotNull()).select("sku").distinct()
+             .withColumn("_tried", F.lit("upload")))
+    later = (b.outcomes.join(tried, "sku", "left")
+             .withColumn("found_in", F.when(F.col("found_in").isNotNull(), F.coalesce("_tried", "found_in"))))
+    return UploadResult(catalog=b.catalog, outcomes=a.outcomes.unionByName(later.select(*a.outcomes.columns)),
                         allocations=a.allocations.unionByName(b.allocations),
                         rounds=max(a.rounds, b.rounds))
 

@@ -11,7 +11,9 @@ of one move; moves naming no lot are kept in the history but change no stock.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bobbin.functions import dates
@@ -102,31 +104,36 @@ def active_lots(lots_r: DataFrame) -> DataFrame:
 
 def movable_stock(lots: DataFrame, moves: DataFrame) -> DataFrame:
     """Stages of active lots holding pieces, and within them the variants with pieces."""
-    lots_r = resolved_lots(lots, ["status"])
-    stock = lot_stage_stock(lots, moves).join(active_lots(lots_r).select("lot_no"), "lot_no", "left_semi")
-    stage_tot = stock.groupBy("lot_no", "stage").agg(F.sum("qty").alias("_stage_total"))
-    return (stock.join(stage_tot.where(F.col("_stage_total") > 0), ["lot_no", "stage"], "left_semi")
-            .where(F.col("qty") > 0).select(*STOCK_KEY, "qty"))
+    active = active_lots(resolved_lots(lots, ["status", "size_breakdown"]))
+    stock = stage_stock_from(active, move_deltas(unique_moves(moves, DELTA_COLUMNS)))
+    at_stage = F.sum("qty").over(Window.partitionBy("lot_no", "stage"))
+    return (stock.withColumn("_stage_total", at_stage)
+            .where((F.col("_stage_total") > 0) & (F.col("qty") > 0)).select(*STOCK_KEY, "qty"))
 
 
-def _bucket(pred: Column) -> Column:
-    return F.sum(F.when(pred, F.col("qty")).otherwise(F.lit(0)))
+def _moved(pred: Callable[[Column], Column]) -> Column:
+    """Pieces moved into the stages of ``pred`` less those moved out of them."""
+    into, out = (F.when(pred(F.col(c)), F.col("qty")).otherwise(0) for c in ("to_stage", "from_stage"))
+    return F.sum(into - out)
 
 
 def wip_by_lot(lots: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per active lot: pieces at Cutting, at any Stitching stage and at any Finishing stage."""
-    lots_r = resolved_lots(lots, ["item_name", "color", "total_qty", "status"])
-    stock = lot_stage_stock(lots, moves)
-    buckets = stock.groupBy("lot_no").agg(
-        _bucket(F.col("stage") == CUTTING).alias("cut"),
-        _bucket(F.col("stage").contains("Stitching")).alias("stitch"),
-        _bucket(F.col("stage").contains("Finishing")).alias("finish"),
-    )
-    act = active_lots(lots_r).select("lot_no", "item_name", "color", "total_qty")
-    x = act.join(buckets, "lot_no", "left")
-    zero = F.lit(0).cast("bigint")
-    return x.select("lot_no", "item_name", "color", "total_qty",
-                    *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("cut", "stitch", "finish")])
+    """Per active lot: pieces at Cutting, at any Stitching stage and at any Finishing stage.
+
+    All pieces start at Cutting, so each figure is a net of moves per lot, plus the cut pieces for Cutting:
+    the lots are read once and no stock per variant is built.
+    """
+    net = unique_moves(moves, DELTA_COLUMNS).groupBy("lot_no").agg(
+        _moved(lambda stage: stage == CUTTING).alias("cut"),
+        _moved(lambda stage: stage.contains("Stitching")).alias("stitch"),
+        _moved(lambda stage: stage.contains("Finishing")).alias("finish"))
+    lots_r = active_lots(resolved_lots(lots, ["item_name", "color", "total_qty", "status", "size_breakdown"]))
+    opening = F.aggregate(F.coalesce(F.map_values("size_breakdown"), F.array().cast("array<bigint>")),
+                          F.lit(0).cast("bigint"), lambda total, qty: total + F.coalesce(qty, F.lit(0)))
+    at = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("cut", "stitch", "finish")}
+    at["cut"] += opening
+    return lots_r.join(net, "lot_no", "left").select(
+        "lot_no", "item_name", "color", "total_qty", *(v.cast("bigint").alias(c) for c, v in at.items()))
 
 
 def wip_totals(wip: DataFrame) -> DataFrame:
@@ -242,3 +249,37 @@ def launch_lots(requests: DataFrame, lots: DataFrame) -> DataFrame:
         F.lit(ACTIVE).alias("status"), "created_by",
         F.col("roll_ids").alias("consumed_rolls"),
         F.col("created_at").alias("date_created"))
+
+
+def _finding(df: DataFrame, kind: str | Column, **columns: str) -> DataFrame:
+    """Findings of one kind; the columns not given are null."""
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    text = (F.col(columns[c]) if c in columns else F.lit(None).cast("string")
+            for c in ("lot_no", "stage", "variant", "roll_id"))
+    return df.select(kind.alias("kind"), *(v.alias(c) for v, c in zip(text, ("lot_no", "stage", "variant", "roll_id"))),
+                     F.col("qty").cast("bigint").alias("qty"))
+
+
+def production_audit(lots: DataFrame, moves: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Records of lots, moves and fabric rolls that disagree, one row per finding.
+
+    ``qty`` is the pieces moved for an unknown lot, the number of lots rows for a repeated lot, the stock below
+    zero, and for rolls the number of lots rows that list the roll.  Moves and roll lists are totalled before
+    they meet another table, so a lot with a large share of the moves costs no more than others.
+    """
+    moved = unique_moves(moves, ["seq", "lot_no", "qty"]).groupBy("lot_no").agg(F.sum("qty").alias("qty"))
+    unknown = moved.join(lots.select("lot_no"), "lot_no", "left_anti")
+    repeated = lots.groupBy("lot_no").agg(F.count(F.lit(1)).alias("qty")).where("qty > 1")
+    negative = lot_stage_stock(lots, moves).where("qty < 0")
+    listed = (lots.select(F.explode(F.array_distinct("consumed_rolls")).alias("roll_id"))
+              .where("roll_id IS NOT NULL").groupBy("roll_id").agg(F.count(F.lit(1)).alias("qty")))
+    known = rolls.select("roll_id", "status", F.lit(True).alias("known"))
+    wrong = F.array_compact(F.array(
+        F.when(F.col("known").isNull(), "unknown roll"),
+        F.when(F.col("qty") > 1, "shared roll"),
+        F.when(F.col("known") & ~F.col("status").eqNullSafe("Consumed"), "unconsumed roll")))
+    by_roll = listed.join(known, "roll_id", "left").select("roll_id", "qty", F.explode(wrong).alias("kind"))
+    return (_finding(unknown, "unknown lot", lot_no="lot_no")
+            .unionByName(_finding(repeated, "repeated lot", lot_no="lot_no"))
+            .unionByName(_finding(negative, "negative stock", lot_no="lot_no", stage="stage", variant="variant"))
+            .unionByName(_finding(by_roll, F.col("kind"), roll_id="roll_id")))

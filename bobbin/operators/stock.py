@@ -100,3 +100,22 @@ def append_accessory_log(moves: DataFrame, inward: DataFrame) -> DataFrame:
         (F.lit(top) + F.col("purchase_seq")).cast("bigint").alias("seq"),
         "name", "type", "qty", "uom", "remarks", "date")
     return moves.select("seq", "name", "type", "qty", "uom", "remarks", "date").unionByName(new_rows)
+
+
+def fabric_use_by_style(lots: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Fabric used per style code and fabric: rolls, weight, pieces cut, and weight per piece.
+
+    A roll is used whole, once, by the earliest lot that lists it.  ``pieces`` counts each lot that used the
+    fabric once; ``per_piece`` is null where no piece was cut.
+    """
+    lot = F.struct("date_created", "seq", "item_code", "total_qty")
+    owners = (lots.select(F.explode("consumed_rolls").alias("roll_id"), lot.alias("lot"))
+              .where("roll_id IS NOT NULL").groupBy("roll_id").agg(F.min("lot").alias("lot")))
+    by_lot = (owners.join(rolls.select("roll_id", "fabric_name", "quantity"), "roll_id")
+              .groupBy("lot.item_code", "fabric_name", "lot.seq")
+              .agg(F.count(F.lit(1)).alias("rolls"), F.sum("quantity").alias("quantity"),
+                   F.max("lot.total_qty").alias("pieces")))
+    used = by_lot.groupBy("item_code", "fabric_name").agg(
+        F.sum("rolls").alias("rolls"), F.sum("quantity").cast("decimal(28,3)").alias("quantity"),
+        F.coalesce(F.sum("pieces"), F.lit(0)).alias("pieces"))
+    return used.withColumn("per_piece", F.col("quantity").cast("double") / F.nullif("pieces", F.lit(0)))

@@ -236,3 +236,23 @@ SELECT acc.seq AS request_seq, n.lot_no, item_name, item_code, acc.color,
   'Active' AS status, created_by, roll_ids AS consumed_rolls, created_at AS date_created
 FROM acc JOIN n ON n.request_seq = acc.seq LEFT JOIN m ON m.seq = acc.seq
 """
+
+
+def production_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Lots, moves and fabric rolls whose records disagree, so that stock can be put right."""
+    return prod.production_audit(_lots(spark, base), _moves(spark, base), read_table(spark, base, "fabric_rolls"))
+
+
+PRODUCTION_AUDIT_SQL = f"""
+WITH listed AS (SELECT roll_id, count(DISTINCT seq) AS qty
+                FROM (SELECT seq, unnest(consumed_rolls) AS roll_id FROM lots) WHERE roll_id IS NOT NULL GROUP BY ALL)
+SELECT 'unknown lot' AS kind, lot_no, NULL AS stage, NULL AS variant, NULL AS roll_id, CAST(sum(qty) AS BIGINT) AS qty
+FROM {_MOVES} WHERE lot_no NOT IN (SELECT lot_no FROM lots) GROUP BY lot_no
+UNION ALL SELECT 'repeated lot', lot_no, NULL, NULL, NULL, count(*) FROM lots GROUP BY lot_no HAVING count(*) > 1
+UNION ALL SELECT 'negative stock', lot_no, stage, variant, NULL, qty FROM ({LOT_STAGE_STOCK_SQL}) WHERE qty < 0
+UNION ALL SELECT 'unknown roll', NULL, NULL, NULL, roll_id, qty FROM listed
+  WHERE roll_id NOT IN (SELECT roll_id FROM fabric_rolls)
+UNION ALL SELECT 'shared roll', NULL, NULL, NULL, roll_id, qty FROM listed WHERE qty > 1
+UNION ALL SELECT 'unconsumed roll', NULL, NULL, NULL, roll_id, qty FROM listed
+  WHERE roll_id IN (SELECT roll_id FROM fabric_rolls WHERE status IS DISTINCT FROM 'Consumed')
+"""

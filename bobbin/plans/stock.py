@@ -48,6 +48,24 @@ SELECT roll_id, fabric_name, color, batch_id, roll_no, quantity, uom, supplier,
 """
 
 
+def fabric_use_by_style(spark: SparkSession, base: str) -> DataFrame:
+    """Fabric used per style code and fabric, in total and per piece cut, for costing."""
+    return stock.fabric_use_by_style(read_table(spark, base, "lots"), _rolls(spark, base))
+
+
+FABRIC_USE_BY_STYLE_SQL = """
+WITH listed AS (SELECT seq, item_code, total_qty, date_created, unnest(consumed_rolls) AS roll_id FROM lots),
+owner AS (SELECT * FROM listed QUALIFY row_number() OVER (PARTITION BY roll_id ORDER BY date_created, seq) = 1),
+used AS (SELECT o.*, r.fabric_name, r.quantity FROM owner o JOIN fabric_rolls r USING (roll_id)),
+cut AS (SELECT item_code, fabric_name, sum(total_qty) AS pieces
+        FROM (SELECT DISTINCT item_code, fabric_name, seq, total_qty FROM used) GROUP BY ALL)
+SELECT item_code, fabric_name, count(*) AS rolls, CAST(sum(quantity) AS DECIMAL(28,3)) AS quantity,
+  CAST(any_value(pieces) AS BIGINT) AS pieces,
+  CAST(sum(quantity) AS DOUBLE) / nullif(any_value(pieces), 0) AS per_piece
+FROM used JOIN cut USING (item_code, fabric_name) GROUP BY ALL
+"""
+
+
 def _moves(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "accessory_moves")
 

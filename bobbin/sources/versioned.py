@@ -45,3 +45,8 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode(
             "append").json(self.path + "/_commits")
         return self.spark.read.parquet(target)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version: for tables derived from others, which a replay may write again."""
+        last = self.latest_version()
+        return self.commit(df, 0 if last is None else last + 1)

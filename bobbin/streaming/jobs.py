@@ -12,6 +12,8 @@ latest-by-seq, which give the same table in any order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,35 +27,45 @@ from bobbin.streaming.runner import run_until_caught_up, table_stream
 
 # ---------------------------------------------------------------- stage stock
 
-def keep_stage_stock(spark: SparkSession, lots: DataFrame, moves_folder: str, out_dir: str,
+def keep_stage_stock(spark: SparkSession, read_lots: Callable[[], DataFrame], moves_folder: str, out_dir: str,
                      checkpoint: str, *, moves_name: str | None = "lot_moves",
                      max_files: int | None = None, every: str | None = None) -> VersionedTable:
     """Keep (lot, stage, variant) stock current as moves arrive.
 
     Repeated copies of a move are dropped by a stateful de-duplication on seq that lives in
     the stream checkpoint, so a copy arriving batches (or restarts) later is still dropped.
+    Net moves are kept for every lot number, known or not, and meet the lots as ``read_lots``
+    finds them when the stock is written: lots may be added at any time, also after their moves.
     """
-    lots_r = production.resolved_lots(lots, ["size_breakdown"])
+    nets = VersionedTable(spark, out_dir + "/net_moves")
     table = VersionedTable(spark, out_dir + "/stage_stock")
     moves = table_stream(spark, moves_folder, moves_name, max_files).dropDuplicates(["seq"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(below=batch_id)
-        if prev is None:
-            prev = production.stage_stock_from(lots_r, production.move_deltas(batch.limit(0)))
-        deltas = production.move_deltas(batch).join(lots_r.select("lot_no"), "lot_no", "left_semi")
-        new = (prev.unionByName(deltas.select(*production.STOCK_KEY, "qty"))
-               .groupBy(*production.STOCK_KEY).agg(F.sum("qty").cast("bigint").alias("qty")))
-        table.commit(new, batch_id)
+        prev = nets.read(below=batch_id)
+        deltas = production.move_deltas(batch)
+        both = deltas if prev is None else prev.unionByName(deltas)
+        nets.commit(both.groupBy(*production.STOCK_KEY).agg(F.sum("qty").alias("qty")), batch_id)
+        if every:
+            write_stock()
+
+    def write_stock() -> None:
+        net = nets.read()
+        if net is None:
+            net = spark.createDataFrame([], "lot_no string, stage string, variant string, qty bigint")
+        lots = production.resolved_lots(read_lots(), ["size_breakdown"])
+        table.replace(production.stage_stock_from(lots, net))
 
     run_until_caught_up(moves, fold, checkpoint, every=every)
+    if not every:
+        write_stock()
     return table
 
 
 def stage_stock_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stage stock kept current by streaming the move log."""
     folder = run_folder(spark, "stage_stock_stream")
-    t = keep_stage_stock(spark, read_table(spark, base, "lots"), base, folder, folder + "/checkpoint")
+    t = keep_stage_stock(spark, lambda: read_table(spark, base, "lots"), base, folder, folder + "/checkpoint")
     return t.read()
 
 
@@ -62,7 +74,7 @@ def stage_stock_stream(spark: SparkSession, base: str) -> DataFrame:
 def keep_supplier_balances(spark: SparkSession, ledger_folder: str, out_dir: str, checkpoint: str,
                            *, ledger_name: str | None = "supplier_ledger",
                            max_files: int | None = None, every: str | None = None) -> VersionedTable:
-    """Keep per-supplier credit and debit totals current as ledger entries arrive."""
+    """Keep per-supplier totals, closing balance and side current as ledger entries arrive."""
     table = VersionedTable(spark, out_dir + "/supplier_totals")
     entries = table_stream(spark, ledger_folder, ledger_name, max_files)
 
@@ -70,11 +82,11 @@ def keep_supplier_balances(spark: SparkSession, ledger_folder: str, out_dir: str
         sums = accounts.credit_debit(batch).groupBy("supplier").agg(
             F.sum("credit").alias("total_credit"), F.sum("debit").alias("total_debit"))
         prev = table.read(below=batch_id)
-        both = sums if prev is None else prev.unionByName(sums)
+        both = sums if prev is None else prev.select(*sums.columns).unionByName(sums)
         new = both.groupBy("supplier").agg(
             F.sum("total_credit").cast("decimal(28,2)").alias("total_credit"),
             F.sum("total_debit").cast("decimal(28,2)").alias("total_debit"))
-        table.commit(new, batch_id)
+        table.commit(accounts.balance_side(new), batch_id)
 
     run_until_caught_up(entries, fold, checkpoint, every=every)
     return table
@@ -84,7 +96,7 @@ def supplier_balance_stream(spark: SparkSession, base: str) -> DataFrame:
     """Supplier balances kept current by streaming the ledger."""
     folder = run_folder(spark, "supplier_balance_stream")
     t = keep_supplier_balances(spark, base, folder, folder + "/checkpoint")
-    return accounts.balance_side(t.read())
+    return t.read()
 
 
 # ---------------------------------------------------------------- attendance
@@ -92,11 +104,12 @@ def supplier_balance_stream(spark: SparkSession, base: str) -> DataFrame:
 def keep_attendance(spark: SparkSession, punches_folder: str, out_dir: str, checkpoint: str,
                     *, punches_name: str | None = "punches",
                     max_files: int | None = None, every: str | None = None) -> VersionedTable:
-    """Keep per-(staff, day) first In, last In and last Out current as punches arrive.
+    """Keep the attendance table current as punches arrive, from first In, last In and last Out per (staff, day).
 
     min and max ignore repeated copies, so no de-duplication state is needed.
     """
-    table = VersionedTable(spark, out_dir + "/attendance_folds")
+    folds = VersionedTable(spark, out_dir + "/attendance_folds")
+    table = VersionedTable(spark, out_dir + "/attendance")
     punches = table_stream(spark, punches_folder, punches_name, max_files)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -106,12 +119,12 @@ def keep_attendance(spark: SparkSession, punches_folder: str, out_dir: str, chec
             F.min(F.when(F.col("action") == "In", at)).alias("first_in"),
             F.max(F.when(F.col("action") == "In", at)).alias("last_in"),
             F.max(F.when(F.col("action") == "Out", at)).alias("last_out"))
-        prev = table.read(below=batch_id)
+        prev = folds.read(below=batch_id)
         both = g if prev is None else prev.unionByName(g)
         new = both.groupBy("staff", "day").agg(
             F.min("first_in").alias("first_in"), F.max("last_in").alias("last_in"),
             F.max("last_out").alias("last_out"))
-        table.commit(new, batch_id)
+        table.commit(workforce.attendance_rows(folds.commit(new, batch_id)), batch_id)
 
     run_until_caught_up(punches, fold, checkpoint, every=every)
     return table
@@ -121,7 +134,7 @@ def attendance_stream(spark: SparkSession, base: str) -> DataFrame:
     """The attendance table kept current by streaming punches."""
     folder = run_folder(spark, "attendance_stream")
     t = keep_attendance(spark, base, folder, folder + "/checkpoint")
-    return workforce.attendance_rows(t.read())
+    return t.read()
 
 
 # ---------------------------------------------------------------- accessory balances

@@ -9,6 +9,7 @@ import pytest
 from bobbin.operators import catalog_merge as merge
 from bobbin.operators.catalog import CATALOG_COLUMNS, FEED_COLUMNS
 from tests import catalog_model
+from tests.support import rows_of
 
 AS_OF = dt.datetime(2025, 5, 1, 12, 0)
 CATALOG_SCHEMA = (
@@ -134,11 +135,14 @@ def test_unsettled_upload_is_applied_in_parts(spark):
     catalog = [product("Z", 0, "G9")]
     feed = [feed_row(2, sku="A", variation="S,M"), feed_row(3, sku="A-S", variation="X,Y"),
             feed_row(4, sku="A-S-X", variation="P,Q"), feed_row(5, sku="A-S-X-P", variation="S"),
-            feed_row(6, variation="S"), feed_row(7, action="delete", sku="A-M"), feed_row(8, variation="S")]
+            feed_row(6, variation="S"), feed_row(7, action="delete", sku="A-M"), feed_row(8, variation="S"),
+            feed_row(9, sku="A", variation="S,L")]
     cat_df = spark.createDataFrame([tuple(d[c] for c in CATALOG_COLUMNS) for d in catalog], CATALOG_SCHEMA)
     feed_df = spark.createDataFrame(
         [tuple(d[c] for c in ["feed_file", "row_no", *FEED_COLUMNS]) for d in feed], FEED_SCHEMA)
     res = merge.catalog_merge(cat_df, feed_df, as_of=AS_OF, max_rounds=1)
+    whole = merge.catalog_merge(cat_df, feed_df, as_of=AS_OF)
+    assert rows_of(res.outcomes.collect()) == rows_of(whole.outcomes.collect())
     want_rows, want_outs = catalog_model.upload(catalog, feed, AS_OF)
     assert sorted((tuple(r) for r in res.catalog.collect()), key=repr) == sorted(want_rows, key=repr)
     outs = sorted(((r.feed_file, r.row_no, r.size_pos, r.outcome, r.error, r.sku)

@@ -45,6 +45,8 @@ CASES = [
     (production.validate_lot_requests, production.VALIDATE_LOT_REQUESTS_SQL),
     (production.assign_lot_numbers, production.ASSIGN_LOT_NUMBERS_SQL),
     (production.launch_lots, production.LAUNCH_LOTS_SQL),
+    (production.production_audit, production.PRODUCTION_AUDIT_SQL),
+    (stock.fabric_use_by_style, stock.FABRIC_USE_BY_STYLE_SQL),
     (stock.fabric_stock_summary, stock.FABRIC_STOCK_SUMMARY_SQL),
     (stock.available_rolls, stock.AVAILABLE_ROLLS_SQL),
     (stock.consume_rolls, stock.CONSUME_ROLLS_SQL),

@@ -57,9 +57,11 @@ def test_stage_stock_stream_with_restart_and_repeats(spark, small, scratch):
     paths = _split_into_files(moves, folder, 4, seed=1, repeat_fraction=0.05)
     ckpt = os.path.join(folder, "ckpt")
     src = _stage(spark, folder, paths, 2)
-    jobs.keep_stage_stock(spark, lots, src, folder + "/out", ckpt, moves_name=None, max_files=1)
+    # Half of the lots are entered only after the first moves have arrived.
+    jobs.keep_stage_stock(spark, lambda: lots.where("seq % 2 = 0"), src, folder + "/out", ckpt, moves_name=None,
+                          max_files=1)
     src = _stage(spark, folder, paths, 4)
-    t = jobs.keep_stage_stock(spark, lots, src, folder + "/out", ckpt, moves_name=None, max_files=1)
+    t = jobs.keep_stage_stock(spark, lambda: lots, src, folder + "/out", ckpt, moves_name=None, max_files=1)
     assert rows_of(t.read().collect()) == rows_of(production.lot_stage_stock(lots, moves).collect())
 
 
@@ -72,7 +74,7 @@ def test_supplier_balance_stream(spark, small, scratch):
                                 ledger_name=None, max_files=1)
     t = jobs.keep_supplier_balances(spark, _stage(spark, folder, paths, 3), folder + "/out", ckpt,
                                     ledger_name=None, max_files=1)
-    got = accounts.balance_side(t.read())
+    got = t.read()
     assert rows_of(got.collect()) == rows_of(accounts.supplier_balance_summary(ledger).collect())
 
 
@@ -85,7 +87,7 @@ def test_attendance_stream_with_late_and_repeated_punches(spark, small, scratch)
                          punches_name=None, max_files=2)
     t = jobs.keep_attendance(spark, _stage(spark, folder, paths, 4), folder + "/out", ckpt,
                              punches_name=None, max_files=2)
-    got = workforce.attendance_rows(t.read())
+    got = t.read()
     assert rows_of(got.collect()) == rows_of(workforce.fold_attendance(punches).collect())
 
 
@@ -121,5 +123,5 @@ def test_stream_keeps_running_on_an_interval(spark, data_root, scratch):
     for q in spark.streams.active:
         q.processAllAvailable()
         q.stop()
-    got = accounts.balance_side(t.read())
+    got = t.read()
     assert rows_of(got.collect()) == rows_of(accounts.supplier_balance_summary(ledger).collect())
