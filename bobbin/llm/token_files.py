@@ -25,6 +25,7 @@ from bobbin.sources.tables import read_table
 END_OF_TEXT = 2
 # A worker forgets the words it has encoded once it holds so many.
 WORDS_KEPT = 300_000
+WORDS_PER_TEXT = 1000
 
 # A single space between two words always starts a new token of the byte-level splitter.
 _WORD_BORDER = re.compile(r"(?<=\S)(?= \S)")
@@ -44,11 +45,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes | None] = {}  # by the word after a space; None: not a plain word
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # by id: the token begins with a space
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word after a space; many words go to the tokenizer as one text, which costs less."""
+        out = []
+        for at in range(0, len(words), WORDS_PER_TEXT):
+            ids = self._encode([" " + " ".join(words[at:at + WORDS_PER_TEXT])])[0]
+            values = np.frombuffer(ids, dtype="<u4")
+            starts = np.flatnonzero(self.starts_word[values]) * 4
+            out += [ids[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)])]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if len(self.known) > WORDS_KEPT:
@@ -57,7 +71,7 @@ class WordEncoder:
         new = set().union(*split).difference(self.known)
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.known.update(zip(plain, self._encode_words(plain), strict=True))
         heads = self._encode([words[0] for words in split])
         out = []
         for text, words, head in zip(texts, split, heads):
