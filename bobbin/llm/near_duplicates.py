@@ -5,6 +5,11 @@ prefixes in some order, so a document's neighbours there are its candidates: in
 that reaches down to the shortest useful prefix, in a crowded one it stays with the longest.
 Crowded regions also compare every member with their most typical one, which finds the original
 among its copies without listing pairs of copies.  Links are confirmed on the full shingle sets.
+
+Texts made from one template crowd together without being near duplicates, and a true pair among
+them can lie far apart in every order.  So a crowded region whose members are not all linked yet is
+compared in full: its members are dealt to blocks, every two blocks meet in one task, and matrix
+products count the shingles that each two members share.
 """
 
 from __future__ import annotations
@@ -30,6 +35,10 @@ NEIGHBOURS = 4
 # Pairs are compared in full where two bits of every hash put the similarity above this; for a true
 # similarity of 0.85 the estimate is lower about once in ten million pairs.
 LEAST_ESTIMATE = 0.65
+# Bounds of a block of a crowded region, and how many shingles a matrix product counts at once.
+BLOCK_DOCUMENTS = 2048
+BLOCK_SHINGLES = 2_000_000
+COUNTED_AT_ONCE = 2048
 
 _HASHES = TREES * DEPTH
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, size=_HASHES, dtype=np.uint64) | np.uint64(1)
@@ -90,8 +99,11 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the next rows of a sorted order, and the rows of crowded regions."""
-    last = None
+    """Candidate pairs among the next rows of a sorted order, and the rows of crowded regions.
+
+    The first and last rows count as crowded, since their region may go on in another task.
+    """
+    last, begun = None, 0
     for batch in batches:
         tree, key, sketch = batch.column(0).to_numpy(), _rows(batch.column(1), _KEY_BYTES), _rows(batch.column(2), _HASHES // 4)
         doc = batch.column(3).to_numpy()
@@ -114,19 +126,30 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # How many rows nearby have the same whole key: the original of many copies has the most.
         whole = mix(np.ascontiguousarray(key[:, 2 * SHORTEST_PREFIX:]).view(np.uint64)[:, 0] + region)
         _, group, counts = np.unique(whole, return_inverse=True, return_counts=True)
-        crowded[:fresh] = False
+        crowded[fresh:fresh + max(0, NEIGHBOURS - begun)] = True
+        begun += len(doc) - fresh
         some = np.flatnonzero(crowded)
-        n, m = len(pairs), len(some)
-        none = lambda k: pa.nulls(k, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([pairs[:, 0], doc[some]])), pa.concat_arrays([pa.array(pairs[:, 1]), none(m)]),
-             pa.concat_arrays([none(n), pa.array(region[some].view(np.int64))]),
-             pa.concat_arrays([none(n), pa.array(counts[group[some]].astype(np.int64))])],
-            names=["a", "b", "region", "crowd"])
+        yield _found(pairs, doc[some], region[some], counts[group[some]])
+        end = doc[-NEIGHBOURS:], region[-NEIGHBOURS:], counts[group[-NEIGHBOURS:]]
+    if last is not None:
+        yield _found(np.zeros((0, 2), dtype=np.int64), *end)
+
 
+def _found(pairs: np.ndarray, doc: np.ndarray, region: np.ndarray, crowd: np.ndarray) -> pa.RecordBatch:
+    n, m = len(pairs), len(doc)
+    none = lambda k: pa.nulls(k, pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([pairs[:, 0], doc])), pa.concat_arrays([pa.array(pairs[:, 1]), none(m)]),
+         pa.concat_arrays([none(n), pa.array(region.view(np.int64))]),
+         pa.concat_arrays([none(n), pa.array(crowd.astype(np.int64))])],
+        names=["a", "b", "region", "crowd"])
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of document ids worth comparing, from rows of (doc_id, keys, sketch)."""
+
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of document ids worth comparing, and the members (region, doc_id) of crowded regions.
+
+    ``classes`` has doc_id, keys and sketch.
+    """
     spark = classes.sparkSession
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
         t.alias("tree"), F.substring("keys", t * _KEY_BYTES + 1, F.lit(_KEY_BYTES)).alias("key")))
@@ -135,13 +158,15 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
         "tree", "key", "doc_id")
     found = write_and_reload(orders.mapInArrow(_neighbours, "a long, b long, region long, crowd long"),
                              run_folder(spark, "forest"))
-    crowded = found.where("region is not null").select(F.col("a").alias("doc_id"), "region", "crowd")
+    # A row that two batches or tasks saw comes from each of them.
+    crowded = found.where("region is not null").groupBy("region", F.col("a").alias("doc_id")).agg(F.max("crowd").alias("crowd"))
     typical = crowded.groupBy("doc_id").agg(F.sum("crowd").alias("typical"))
     hubs = crowded.join(typical, "doc_id").groupBy("region").agg(
         F.max(F.struct("typical", -F.col("doc_id"))).alias("best")).select("region", (-F.col("best.col2")).alias("hub"))
     spokes = crowded.join(hubs, "region").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    return found.where("region is null").select("a", "b").union(spokes).where("a != b").select(
+    pairs = found.where("region is null").select("a", "b").union(spokes).where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs, crowded.select("region", "doc_id")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,18 +192,78 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays(kept.columns[:2], names=["a", "b"])
 
 
-def confirm_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets overlap by at least ``percent`` of their union."""
+def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and shingles (the sorted hashes as bytes) of the documents whose ids ``wanted`` lists."""
     # The ids grow with the corpus, so they are merged at every size and never broadcast.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
-    sets = write_and_reload(
+    wanted = wanted.distinct().hint("merge")
+    return write_and_reload(
         docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"),
         run_folder(docs.sparkSession, "shingle_sets")).dropDuplicates(["doc_id"])
+
+
+def confirm_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingle sets overlap by at least ``percent`` of their union."""
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(
         lambda batches: _confirmed(batches, percent), "a long, b long")
 
 
+def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many members each set numbered in ``left`` shares with each one in ``right``."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, member, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = uses > 1
+    row, member = row[common[member]], (np.cumsum(common) - 1)[member[common[member]]]
+    order = np.argsort(member, kind="stable")
+    row, member = row[order], member[order]
+    counts = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, int(common.sum()), COUNTED_AT_ONCE):
+        a, b = np.searchsorted(member, [start, start + COUNTED_AT_ONCE])
+        has = np.zeros((len(sets), COUNTED_AT_ONCE), dtype=np.float32)
+        has[row[a:b], member[a:b] - start] = 1
+        counts += has[left] @ has[right].T
+    return counts.astype(np.int64)
+
+
+def _block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between two blocks, or within one: enough of them to join all that belongs together."""
+    doc, component, block = (table.column(c).to_numpy() for c in ("doc_id", "component", "block"))
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for chunk in table.column("shingles").chunks for s in chunk]
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    if table.column("low")[0].as_py() != table.column("high")[0].as_py() and block.min() == block.max():
+        left = left[:0]  # the other block is empty
+    sizes = np.array([len(s) for s in sets])
+    shared = shared_counts(sets, left, right)
+    alike = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+    alike &= component[left][:, None] != component[right]
+    _, tree = np.unique(component[right], return_inverse=True)
+    links = [np.zeros((0, 2), dtype=np.int64)]
+    for i in np.flatnonzero(alike.any(axis=1)):
+        near = np.flatnonzero(alike[i])
+        trees, first = np.unique(tree[near], return_index=True)
+        links.append(np.column_stack([np.full(len(first), doc[left[i]]), doc[right[near[first]]]]))
+        tree[np.isin(tree, trees)] = trees[0]
+    links = np.concatenate(links)
+    return pa.table({"a": pa.array(links[:, 0]), "b": pa.array(links[:, 1])})
+
+
+def region_links(sets: DataFrame, members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that are still missing between ``members`` (region, doc_id) of one region.
+
+    ``joined`` has the component of every doc_id that is linked already; regions within one component are done.
+    """
+    members = members.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).join(
+        sets.select("doc_id", (F.length("shingles") / 8).alias("size")), "doc_id")
+    blocks = members.groupBy("region").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)).alias("n_blocks")).where("least < most")
+    dealt = members.join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    met = dealt.select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                       "block", "doc_id", "component").join(sets, "doc_id")
+    return met.groupBy("region", "low", "high").applyInArrow(lambda table: _block_links(table, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
@@ -196,8 +281,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(
         F.min(F.struct("doc_id", "keys", "sketch")).alias("first")).select(*same, "first.*")
     classes = write_and_reload(classes, run_folder(spark, "shingle_classes"))
-    pairs = write_and_reload(candidate_pairs(classes.select("doc_id", "keys", "sketch")), run_folder(spark, "pairs"))
-    joined = components(confirm_pairs(docs, pairs, percent)).withColumnRenamed("node", "doc_id")
+    pairs, members = candidate_pairs(classes.select("doc_id", "keys", "sketch"))
+    pairs = write_and_reload(pairs, run_folder(spark, "pairs"))
+    sets = shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("doc_id")))
+    joined = components(confirm_pairs(sets, pairs, percent)).withColumnRenamed("node", "doc_id")
+    missing = write_and_reload(region_links(sets, members, joined, percent), run_folder(spark, "region_links"))
+    if not missing.isEmpty():
+        joined = components(joined.union(missing)).withColumnRenamed("node", "doc_id")
     named = classes.select(*same, "doc_id").join(joined, "doc_id", "left").select(
         *same, F.coalesce("component", "doc_id").alias("component"))
     return signed.select("doc_id", *same).join(named, same, "left").select(

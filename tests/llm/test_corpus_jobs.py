@@ -127,6 +127,35 @@ def test_an_original_is_found_among_many_unlike_copies(spark):
     assert near_duplicates.near_duplicates(docs, 85).select("component_id").distinct().count() == 1
 
 
+def test_true_pairs_are_found_in_a_large_template_family(spark, monkeypatch):
+    # The texts share a template that is not among them, and most are less alike than the threshold.
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 300)
+    template, rng, texts = prose(11, 600).split(), random.Random(12), []
+    for i in range(600):
+        copy = list(template)
+        for at in rng.sample(range(5, 595), 6):
+            copy[at] = f"new{i}x{at}"
+        texts.append(copy)
+    for i in range(100):  # partners that keep most of a text's own words
+        copy = list(texts[i])
+        for at in rng.sample(range(5, 595), 9):
+            copy[at] = f"more{i}x{at}"
+        texts.append(copy)
+    rng.shuffle(texts)
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if 100 * shared >= 85 * (len(a) + len(sets[j]) - shared) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 85).collect()}
+    assert 100 < len(set(component)) < 600
+    assert found == dict(enumerate(component))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 200 + i) for i in range(50)] + [(7, 3), (5, 5)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
