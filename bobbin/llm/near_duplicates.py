@@ -15,6 +15,7 @@ products count the shingles that each two members share.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,9 @@ DEPTH = 8
 # Documents are alike enough to compare once they share so many hashes of a tree's order.
 SHORTEST_PREFIX = 4
 NEIGHBOURS = 4
-# Pairs are compared in full where two bits of every hash put the similarity above this; for a true
-# similarity of 0.85 the estimate is lower about once in ten million pairs.
-LEAST_ESTIMATE = 0.65
+# Pairs are compared in full unless two bits of every hash put their similarity so low that at most this
+# share of the pairs at the threshold is estimated lower.
+MISSED_SHARE = 1e-9
 # Bounds of a block of a crowded region, and how many shingles a matrix product counts at once.
 BLOCK_DOCUMENTS = 2048
 BLOCK_SHINGLES = 2_000_000
@@ -98,7 +99,17 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - np.bitwise_count(unlike).sum(axis=1) / _HASHES * 4 / 3
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def least_estimate(percent: int) -> float:
+    """The lowest estimate at which a pair may still be ``percent`` per cent alike."""
+    agree, n = (1 + 3 * percent / 100) / 4, 0
+    below = (1 - agree) ** _HASHES
+    while below <= MISSED_SHARE and n < _HASHES:
+        n += 1
+        below += comb(_HASHES, n) * agree ** n * (1 - agree) ** (_HASHES - n)
+    return 1 - (_HASHES - n) / _HASHES * 4 / 3
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Candidate pairs among the next rows of a sorted order, and the rows of crowded regions.
 
     The first and last rows count as crowded, since their region may go on in another task.
@@ -120,7 +131,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if lag == NEIGHBOURS:
                 crowded[i], crowded[i + lag] = True, True
             i = i[i + lag >= fresh]
-            i = i[estimate(sketch[i], sketch[i + lag]) >= LEAST_ESTIMATE]
+            i = i[estimate(sketch[i], sketch[i + lag]) >= least]
             pairs.append(np.column_stack([doc[i], doc[i + lag]]))
         pairs = np.concatenate(pairs)
         # How many rows nearby have the same whole key: the original of many copies has the most.
@@ -145,8 +156,8 @@ def _found(pairs: np.ndarray, doc: np.ndarray, region: np.ndarray, crowd: np.nda
         names=["a", "b", "region", "crowd"])
 
 
-def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of document ids worth comparing, and the members (region, doc_id) of crowded regions.
+def candidate_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of document ids that may be ``percent`` per cent alike, and the members (region, doc_id) of crowded regions.
 
     ``classes`` has doc_id, keys and sketch.
     """
@@ -156,8 +167,9 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     orders = classes.select("doc_id", "sketch", F.inline(trees)).select("tree", "key", "sketch", "doc_id")
     orders = orders.repartitionByRange(shuffle_partitions(spark), "tree", "key", "doc_id").sortWithinPartitions(
         "tree", "key", "doc_id")
-    found = write_and_reload(orders.mapInArrow(_neighbours, "a long, b long, region long, crowd long"),
-                             run_folder(spark, "forest"))
+    least = least_estimate(percent)
+    found = write_and_reload(orders.mapInArrow(
+        lambda batches: _neighbours(batches, least), "a long, b long, region long, crowd long"), run_folder(spark, "forest"))
     # A row that two batches or tasks saw comes from each of them.
     crowded = found.where("region is not null").groupBy("region", F.col("a").alias("doc_id")).agg(F.max("crowd").alias("crowd"))
     typical = crowded.groupBy("doc_id").agg(F.sum("crowd").alias("typical"))
@@ -281,7 +293,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(
         F.min(F.struct("doc_id", "keys", "sketch")).alias("first")).select(*same, "first.*")
     classes = write_and_reload(classes, run_folder(spark, "shingle_classes"))
-    pairs, members = candidate_pairs(classes.select("doc_id", "keys", "sketch"))
+    pairs, members = candidate_pairs(classes.select("doc_id", "keys", "sketch"), percent)
     pairs = write_and_reload(pairs, run_folder(spark, "pairs"))
     sets = shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("doc_id")))
     joined = components(confirm_pairs(sets, pairs, percent)).withColumnRenamed("node", "doc_id")

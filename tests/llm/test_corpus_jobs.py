@@ -156,6 +156,14 @@ def test_true_pairs_are_found_in_a_large_template_family(spark, monkeypatch):
     assert found == dict(enumerate(component))
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_pairs_at_the_threshold_pass_the_estimate(percent):
+    # Unlike sets agree on two bits of a hash in a quarter of the cases.
+    agreeing = np.random.default_rng(13).binomial(128, percent / 100 + (1 - percent / 100) / 4, 1_000_000)
+    least = near_duplicates.least_estimate(percent)
+    assert 1 - (128 - agreeing.min()) / 128 * 4 / 3 >= least > percent / 100 - 0.4
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 200 + i) for i in range(50)] + [(7, 3), (5, 5)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
