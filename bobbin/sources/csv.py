@@ -15,8 +15,6 @@ from bobbin.operators.catalog import FEED_COLUMNS
 
 # Other headings under which a feed column is accepted; the edit export writes these.
 OTHER_HEADINGS = {"sku_code": ["sku"], "categories": ["category"], "product_description": ["description"]}
-# Sheets are read with so many columns; a wider sheet's further columns are not read.
-MAX_COLUMNS = 100
 
 
 def _letters(name: Column) -> Column:
@@ -24,6 +22,17 @@ def _letters(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
 
 
+def _most_columns(spark: SparkSession, paths: str | list[str]) -> int:
+    """At least as many columns as the widest sheet's first row has."""
+    # A row that does not fit the one column is kept as its text, where every comma may part two cells.
+    rows = (spark.read.schema("cell string, record string").option("columnNameOfCorruptRecord", "record")
+            .option("header", False).option("multiLine", True).option("escape", '"').csv(paths))
+    commas = rows.select(F.col("_metadata.file_path").alias("feed_file"), F.monotonically_increasing_id().alias("at"),
+                         F.length(F.regexp_replace(F.coalesce("record", "cell", F.lit("")), "[^,]", "")).alias("commas"))
+    first = commas.groupBy("feed_file").agg(F.min_by("commas", "at").alias("commas"))
+    return (first.agg(F.max("commas")).first()[0] or 0) + 1
+
+
 def read_catalog_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read uploaded feed CSVs into the feed table shape: feed_file, row_no, 29 text columns.
 
@@ -31,7 +40,7 @@ def read_catalog_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     of its headings; the first of equal headings counts.  ``feed_file`` is the sheet's path and ``row_no`` the
     spreadsheet row (the headings are row 1).  Missing feed columns are null.
     """
-    cells = [f"c{i}" for i in range(MAX_COLUMNS)]
+    cells = [f"c{i}" for i in range(_most_columns(spark, paths))]
     raw = (spark.read.schema(", ".join(f"{c} string" for c in cells)).option("header", False)
            .option("multiLine", True).option("escape", '"').csv(paths))
     rows = raw.select(F.col("_metadata.file_path").alias("feed_file"), F.monotonically_increasing_id().alias("at"),

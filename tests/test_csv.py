@@ -45,6 +45,18 @@ def test_each_sheet_is_read_by_its_own_headings(spark, scratch):
     assert feed.select("feed_file").distinct().count() == 2
 
 
+def test_wide_sheets_are_read_to_their_last_column(spark, scratch):
+    folder = os.path.join(scratch, "wide")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "narrow.csv"), "w", encoding="utf-8") as f:
+        f.write("SKU\nA\n")
+    with open(os.path.join(folder, "wide.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(['"note,\nold"', *(f"extra {i}" for i in range(150)), "SKU", "Product Name"]) + "\n")
+        f.write("," * 151 + "B,Kurta\n")
+    got = sorted((r.row_no, r.sku_code, r.product_name) for r in read_catalog_feed(spark, folder).collect())
+    assert got == [(2, "A", None), (2, "B", "Kurta")]
+
+
 def test_edited_export_reimports(spark, scratch):
     from decimal import Decimal
 
