@@ -21,23 +21,24 @@ from bobbin.sources.tables import read_table
 SCALE = 256
 CANDIDATES_PER_BLOCK = 2048
 QUERIES_PER_BLOCK = 512
-# Shares of the lists that are read before the bounds are looked at again.
-DEPTHS = (1 / 8, 1 / 3)
+# Shares of the lists that are read before the bounds are looked at again.  Vectors without a few large
+# components are told apart only near the ends of the lists.
+DEPTHS = (1 / 8, 1 / 3, 9 / 10)
 # Reading stops when the share of pairs still open is at most this.
 OPEN_SHARE = 0.05
 
 
-def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                     k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, candidate row and score of each query's ``k`` best candidates, ties to smaller ids."""
-    n = len(ids)
-    values = vectors.astype(np.float64)
+def still_open(values: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Which candidates (rows) can be among each query's ``k`` best, by what was read of the lists.
+
+    ``own`` marks the pairs of a query with itself, which do not count.
+    """
+    n = len(values)
     up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
     order = np.argsort(-values, axis=0, kind="stable")
     place = np.empty_like(order)
     np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
     highest, lowest = values.max(axis=0), values.min(axis=0)
-    own = ids[:, None] == query_ids[None, :]
     open_pairs = ~own
     for share in DEPTHS:
         depth = int(n * share)
@@ -55,6 +56,16 @@ def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
         open_pairs = ~own & (most >= bar - slack)
         if open_pairs.mean() <= OPEN_SHARE:
             break
+    return open_pairs
+
+
+def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+                     k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query number, candidate row and score of each query's ``k`` best candidates, ties to smaller ids."""
+    n = len(ids)
+    values = vectors.astype(np.float64)
+    own = ids[:, None] == query_ids[None, :]
+    open_pairs = still_open(values, queries, own, k)
     if open_pairs.mean() <= OPEN_SHARE:
         row, query = np.nonzero(open_pairs)
         score = np.einsum("ij,ij->i", vectors[row], queries[query])

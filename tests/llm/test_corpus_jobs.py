@@ -197,6 +197,15 @@ def test_nearest_vectors(spark):
     assert vector_search.top_k(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_the_lists_rule_out_most_vectors():
+    vectors = np.floor(256 * np.random.default_rng(2).normal(size=(2000, 64)))
+    queries, own = vectors[::50], np.arange(2000)[:, None] == np.arange(0, 2000, 50)
+    left = vector_search.still_open(vectors, queries, own, 5)
+    scores = np.where(own, -np.inf, vectors @ queries.T)
+    assert left.mean() <= vector_search.OPEN_SHARE
+    assert np.take_along_axis(left, np.argsort(-scores, axis=0)[:5], axis=0).all()
+
+
 def test_packing_keeps_every_token_once(docs, no_docs, rows):
     pieces = packing.pack_sequences(docs).collect()
     lengths, filled = {}, {}
