@@ -46,14 +46,12 @@ def credit_debit(ledger: DataFrame) -> DataFrame:
 def ledger_statement(ledger: DataFrame) -> DataFrame:
     """Running balance per supplier in (date, seq) order, plus the line number in the statement.
 
-    The running sum is a skew-tolerant ordered scan (one supplier may own a large share of
-    all entries).
+    Months are summed apart and carried on, since one supplier may own a large share of all entries.
     """
     x = credit_debit(ledger.select("seq", "supplier", "date", "type", "amount", "reference", "remarks"))
     x = running_sums(
         x, ["supplier"], ["date", "seq"],
-        {"balance": F.col("credit") - F.col("debit"), "line_no": F.lit(1)},
-    )
+        {"balance": F.col("credit") - F.col("debit"), "line_no": F.lit(1)}, period=F.trunc("date", "month"))
     return x.select(
         "seq", "supplier", "date", "type",
         F.coalesce("reference", F.lit("-")).alias("reference"),
@@ -200,7 +198,7 @@ def number_payments(new: DataFrame, ledger: DataFrame, id_col: str,
     pays = new.select(id_col, "created_at", dates.day_of("created_at").alias("day"))
     base = (ledger.where(F.col("type").isin(DEBIT_TYPES))
             .groupBy(dates.day_of("created_at").alias("day")).agg(F.count(F.lit(1)).alias("base")))
-    ranked = number_rows(pays, ["created_at", id_col], "rank", keys=["day"])
+    ranked = number_rows(pays, ["created_at", id_col], "rank", keys=["day"], period=F.hour("created_at"))
     out = ranked.join(base, "day", "left")
     n = F.coalesce(F.col("base"), F.lit(0)) + F.col("rank")
     return out.select(id_col, serial(prefix, F.date_format("day", dates.DAY_STAMP), n).alias("reference"))

@@ -1,42 +1,42 @@
 """Ordered catalog upload: deletes, patches, inserts with size explosion and recycled groups.
 
-An upload applies feed rows in order (``feed_file``, then ``row_no``), and each row sees the
-effect of the rows before it:
+Feed rows are applied in order (``feed_file``, then ``row_no``), and each row sees the effect of all rows before it:
 
 * a delete removes the SKU if it exists, else fails ("not found");
 * an update patches the SKU's ten editable fields if it exists, else fails;
 * any other action inserts: it fails if its SKU already exists (duplicate) or it has no image;
-  otherwise it takes its group (the one given, or the next free number ``DRC<n>``) and inserts
+  otherwise it takes its group (the one given, or the lowest free number as ``DRC<n>``) and inserts
   one product per listed size, each failing if that generated SKU already exists.
 
+A number is free when no product has it, so a delete frees it at once; a number that an insert took stays taken for the
+rest of its sheet, even if all its sizes failed.
+
 Doing that row by row does not scale.  Here every row becomes events keyed by SKU, ordered by
 (row, size position).  After an insert attempt the SKU exists (it was inserted, or it collided
 with an existing one); after a delete it does not; other events change nothing.  So whether a
 SKU exists just before an event is the last insert/delete state among earlier events on that
 SKU, else whether the old catalog holds it: an ordered scan per SKU.
 
-Two things cross SKUs: a row's duplicate check reads its own SKU while its variants write
-``<sku>-<size>``, and generated SKUs depend on how many earlier rows took a group number.
-Both only look backwards in feed order, so the upload is solved by iterating: guess which
-insert rows pass, derive groups and events, recompute which pass, and stop when nothing
-changes.  Each round fixes at least the next row whose inputs were all settled, and in
-practice two or three rounds suffice.  A feed with a longer chain of dependent rows is cut
-into an earlier and a later part, applied one after the other with the same reserved group
-numbers, so every upload finishes with the one-pass result.  Numbers freed by a delete become reusable from the next
-upload; numbers handed out in an upload stay reserved for it even if all its variants collide.
+Two things cross SKUs: a row's duplicate check reads its own SKU while its variants write ``<sku>-<size>``, and
+generated SKUs depend on the group numbers taken.  Both only look backwards in feed order, so the upload is solved by
+iterating: guess which insert rows pass and their numbers, derive the events, work both out again, and stop when
+nothing changes.  Each round fixes at least the next row whose inputs were all settled, so the rounds end; in practice
+a few suffice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bobbin.functions.dates import wall_clock
 from bobbin.functions.numbers import clean_amount, clean_count
-from bobbin.functions.text import present_token
+from bobbin.functions.text import filled, present_token
 from bobbin.operators import catalog as cat
 from bobbin.operators.sequence import number_rows, previous_state
 from bobbin.session import ensure_checkpoint_dir, shuffle_partitions
@@ -54,13 +54,11 @@ NEW_SKU_LABEL = "New"
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
-# Row numbers of one feed file stay below this bound (sheets hold far fewer rows).
-ROWS_PER_FILE = 1 << 32
-
-
-class UploadDidNotSettle(RuntimeError):
-    """The fixed-point iteration hit its round limit (only possible with very long chains of
-    rows that each depend on the previous one)."""
+# Row numbers of one feed file stay below this bound; larger ones are an error.
+ROWS_PER_FILE = 1 << 40
+# SKU scans are cut into blocks of so many sheet rows, group numbers are dealt in blocks of so many.
+ROWS_PER_SCAN = 1 << 12
+NUMBERS_PER_BLOCK = 1 << 16
 
 
 def used_group_numbers(catalog: DataFrame) -> DataFrame:
@@ -107,7 +105,8 @@ def _feed_rows(feed: DataFrame) -> DataFrame:
     rows = rows.join(F.broadcast(files), "feed_file")
     return rows.select(
         "*",
-        (F.col("_file_no").cast("bigint") * F.lit(ROWS_PER_FILE) + F.col("row_no")).alias("i"),
+        (F.col("_file_no").cast("bigint") * F.lit(ROWS_PER_FILE) + F.when(F.col("row_no") < ROWS_PER_FILE, F.col("row_no"))
+         .otherwise(F.raise_error(F.lit("a sheet row number is too large")).cast("bigint"))).alias("i"),
         cat.action_class().alias("cls"),
         present_token("sku_code").alias("sku"),
         present_token("image_link_1").isNotNull().alias("has_image"),
@@ -116,25 +115,16 @@ def _feed_rows(feed: DataFrame) -> DataFrame:
     ).withColumn("size_count", F.size("sizes")).drop("_file_no")
 
 
-def _variants(rows: DataFrame, accepted: DataFrame, groups: DataFrame) -> DataFrame:
+def _variants(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Insert attempts of accepted rows, one per size, with the SKU each would get."""
-    a = rows.join(accepted.where("accepted").select("i"), "i", "left_semi")
-    a = a.join(groups, "i", "left")
+    a = rows.join(accepted.where("accepted").drop("accepted"), "i")
     group = F.coalesce(F.col("given_group"),
                        F.concat(F.lit(GROUP_PREFIX), F.col("group_number").cast("string")))
-    x = a.select("i", "sku", "size_count", group.alias("group_id"),
+    x = a.select("i", "sku", "size_count", "group_number", group.alias("group_id"),
                  F.posexplode("sizes").alias("p", "size"))
     vsku = F.when(F.col("sku").isNotNull(), cat.variant_sku(F.col("sku"), F.col("size"), F.col("size_count"))) \
         .otherwise(F.concat(F.col("group_id"), F.lit("-"), F.col("size")))
-    return x.select("i", (F.col("p") + 1).cast("int").alias("sub"), "size", "group_id", vsku.alias("key"))
-
-
-def _allocations(rows: DataFrame, accepted: DataFrame, free: DataFrame) -> DataFrame:
-    """k-th accepted insert row without a given group gets the k-th free number."""
-    wanting = (rows.where(F.col("given_group").isNull())
-               .join(accepted.where("accepted").select("i"), "i", "left_semi").select("i"))
-    ranked = number_rows(wanting, ["i"], "rank")
-    return ranked.join(free, "rank", "left").select("i", "group_number")
+    return x.select("i", (F.col("p") + 1).cast("int").alias("sub"), "size", "group_id", "group_number", vsku.alias("key"))
 
 
 def _existence(rows: DataFrame, variants: DataFrame, catalog_skus: DataFrame) -> DataFrame:
@@ -143,26 +133,27 @@ def _existence(rows: DataFrame, variants: DataFrame, catalog_skus: DataFrame) ->
         "i", F.lit(0).alias("sub"), F.col("sku").alias("key"),
         F.when(F.col("cls") == cat.DELETE, "D").when(F.col("cls") == cat.UPDATE, "U")
         .otherwise("C").alias("kind"))
-    ins = variants.select("i", "sub", "key", F.lit("I").alias("kind"))
-    ev = row_events.unionByName(ins)
-    # state set by an event: (exists after it, the row that set it)
-    state = (F.when(F.col("kind") == "I", F.struct(F.lit(True).alias("on"), F.col("i").alias("by")))
-             .when(F.col("kind") == "D", F.struct(F.lit(False).alias("on"), F.col("i").alias("by"))))
-    ev = previous_state(ev, ["key"], ["i", "sub"], state, "before")
-    ev = ev.join(catalog_skus, "key", "left")
+    ins = variants.select("i", "sub", "key", F.lit("I").alias("kind"), "group_number")
+    # The catalog's SKUs come before all rows.
+    stored = catalog_skus.select(F.lit(0).cast("long").alias("i"), F.lit(0).alias("sub"), "key", F.lit("K").alias("kind"))
+    ev = row_events.unionByName(ins, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
+    setter = F.when(F.col("kind").isin("I", "D", "K"), F.col("kind"))
+    ev = previous_state(ev, ["key"], ["i", "sub"], setter, "before", period=_scan_block()).where("kind <> 'K'")
     return ev.select(
-        "i", "sub", "key", "kind",
-        F.coalesce(F.col("before.on"), F.col("in_catalog"), F.lit(False)).alias("exists"),
-        F.when(F.col("before").isNotNull(), F.lit("upload"))
-        .when(F.col("in_catalog"), F.lit("catalog")).alias("found_in"))
+        "i", "sub", "key", "kind", "group_number",
+        F.coalesce(F.col("before") != "D", F.lit(False)).alias("exists"),
+        F.when(F.col("before") == "K", "catalog").when(F.col("before").isNotNull(), "upload").alias("found_in"))
+
+
+def _scan_block() -> Column:
+    return F.expr(f"i div {ROWS_PER_SCAN}")
 
 
 def _acceptance(rows: DataFrame, ev: DataFrame) -> DataFrame:
     dup = ev.where(F.col("kind") == "C").select("i", F.col("exists").alias("dup"))
-    ins = rows.where(F.col("cls") == cat.INSERT).select("i", "sku", "has_image")
-    x = ins.join(dup, "i", "left")
+    ins = rows.where(F.col("cls") == cat.INSERT).select("i", "given_group", "has_image")
     ok = F.coalesce(~F.col("dup"), F.lit(True)) & F.col("has_image")
-    return x.select("i", ok.alias("accepted"))
+    return ins.join(dup, "i", "left").select("i", "given_group", ok.alias("accepted"))
 
 
 def _by_row(df: DataFrame, n: int) -> DataFrame:
@@ -171,42 +162,108 @@ def _by_row(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n, "i").checkpoint()
 
 
-def _solve(rows: DataFrame, catalog_skus: DataFrame, free: DataFrame, max_rounds: int, n: int):
-    # First guess: only the old catalog matters.
-    ins = rows.where(F.col("cls") == cat.INSERT).join(catalog_skus, rows["sku"] == catalog_skus["key"], "left")
-    accepted = _by_row(ins.select(
-        "i", ((F.col("in_catalog").isNull() | F.col("sku").isNull()) & F.col("has_image")).alias("accepted")), n)
-    groups = None
-    for rnd in range(1, max_rounds + 1):
-        if groups is None:
-            groups = _allocations(rows, accepted, free).checkpoint()
-        variants = _variants(rows, accepted, groups)
-        ev = _existence(rows, variants, catalog_skus)
-        nxt = _by_row(_acceptance(rows, ev), n)
-        flips = (nxt.join(accepted.withColumnRenamed("accepted", "was"), "i")
-                 .where(F.col("accepted") != F.col("was"))
-                 .join(rows.select("i", "given_group"), "i")
-                 .agg(F.count(F.lit(1)).alias("all"),
-                      F.count_if(F.col("given_group").isNull()).alias("numbered")).first())
-        accepted = nxt
-        if flips["all"] == 0:
-            # This round started from the same acceptance it produced, so its groups,
-            # variants and events are the final ones.
-            return accepted, groups, variants.checkpoint(), ev.checkpoint(), rnd
-        if flips["numbered"] > 0:
-            # Rows that draw a group number changed, so the numbering must be redone.
-            groups = None
-    raise UploadDidNotSettle(f"upload did not settle in {max_rounds} rounds")
-
-
-def _product_rows(rows: DataFrame, inserted: DataFrame, groups: DataFrame, as_of,
-                  maker: cat.MakerProfile) -> DataFrame:
-    x = inserted.join(rows, "i").join(groups, "i", "left")
+# ---------------------------------------------------------------- group numbers
+
+def _stored_numbers(catalog: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Group numbers of catalog rows and, once feed rows delete all of a number's rows, since when it is free."""
+    first = deletes.groupBy(F.col("key").alias("sku")).agg(F.min("i").alias("gone"))
+    held = catalog.where(F.col("sort_index") >= FIRST_GROUP_NUMBER).select(F.col("sort_index").alias("number"), "sku")
+    return held.join(first, "sku", "left").groupBy("number").agg(
+        F.when(F.count("gone") == F.count(F.lit(1)), F.max("gone")).alias("since"))
+
+
+def _released(ev: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Inserts whose number gets free again, and from which row on: no product has it and their sheet has ended."""
+    taken = ev.where((F.col("kind") == "I") & F.col("group_number").isNotNull()).select(
+        "i", "sub", "key", "group_number", (~F.col("exists")).alias("inserted"))
+    may_go = taken.join(deletes.select("key").distinct(), "key", "left_semi")
+    passes = may_go.unionByName(deletes.select("i", "key", F.lit(0).alias("sub")), allowMissingColumns=True)
+    gone = previous_state(passes, ["key"], ["i", "sub"], F.when(F.col("inserted").isNull(), F.col("i")), "gone",
+                          period=_scan_block(), latest_first=True).where("inserted").select("i", "sub", "gone")
+    sheet_end = (F.expr(f"i div {ROWS_PER_FILE}") + 1) * ROWS_PER_FILE
+    return taken.join(gone, ["i", "sub"], "left").groupBy("i", "group_number").agg(
+        F.bool_or(F.col("inserted") & F.col("gone").isNull()).alias("stays"), F.max("gone").alias("gone")).where(
+        "NOT stays").select("i", F.greatest("gone", sheet_end).alias("again"), F.col("group_number").alias("number"))
+
+
+def _deal(events: pa.Table) -> pa.Table:
+    """Give each insert the lowest number free at its row; rows without a number are inserts."""
+    free, later, dealt = [], [], []
+    for i, number, again in zip(*(c.to_pylist() for c in events.select(["i", "number", "again"]).sort_by(
+            [("i", "ascending"), ("number", "ascending")]).columns)):
+        if number is not None:
+            heapq.heappush(free, number)
+            continue
+        while later and later[0][0] < i:
+            heapq.heappush(free, heapq.heappop(later)[1])
+        if free:  # always, once the blocks are settled
+            dealt.append((i, heapq.heappop(free)))
+            if again is not None:
+                heapq.heappush(later, (again, dealt[-1][1]))
+    rows, numbers = zip(*dealt) if dealt else ((), ())
+    return pa.table({"i": pa.array(rows, pa.int64()), "group_number": pa.array(numbers, pa.int64())})
+
+
+def deal_numbers(inserts: DataFrame, free: DataFrame, top: int, block: int = NUMBERS_PER_BLOCK) -> DataFrame:
+    """i and group_number: each insert, in order, takes the lowest number free just before it.
+
+    ``free`` holds number (up to ``top``) and since, the row from which it is free.  ``inserts`` holds i and, where the
+    number it takes gets free again, again (from which row) and number (the last one known, which tells the block).
+    Numbers are dealt block by block in parallel.  Blocks up to a bound serve an insert unless there the numbers freed
+    so far, less the inserts so far, fall to a new low; the first bound that serves it names its block.
+    """
+    last = top // block
+    block_of = F.expr(f"number div {block}").alias("block")
+    free = free.select(F.col("since").alias("i"), "number", block_of)
+    if last:
+        bounds = lambda first: F.explode(F.sequence(first, F.lit(last).cast("long"))).alias("bound")
+        freed = free.select("i", "block").unionByName(inserts.where("again IS NOT NULL").select(F.col("again").alias("i"), block_of))
+        steps = inserts.select("i", F.lit(-1).alias("step"), bounds(F.lit(0).cast("long"))).unionByName(
+            freed.select("i", F.lit(1).alias("step"), bounds(F.col("block"))))
+        order = Window.partitionBy("bound").orderBy("i", F.desc("step"))
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        steps = steps.withColumn("left", F.sum("step").over(so_far))
+        steps = steps.withColumn("low", F.least(F.lit(0), F.min("left").over(before)))
+        served = steps.where("step < 0 AND left >= low").groupBy("i").agg(F.min("bound").alias("block"))
+        inserts = inserts.select("i", "again").join(served, "i")
+    else:
+        inserts = inserts.select("i", "again", F.lit(0).cast("long").alias("block"))
+    return free.unionByName(inserts, allowMissingColumns=True).groupBy("block").applyInArrow(
+        _deal, "i long, group_number long")
+
+
+def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: DataFrame, top: int, n: int):
+    """Which insert rows pass and the numbers they take, with the variants and events that follow from them."""
+    def numbered(accepted: DataFrame, released: DataFrame) -> DataFrame:
+        wanting = accepted.where("accepted AND given_group IS NULL").select("i").join(released, "i", "left")
+        return _by_row(accepted.join(deal_numbers(wanting, free, top), "i", "left").select("i", "accepted", "group_number"), n)
+
+    # First guess: only the old catalog matters, and no number gets free again.
+    known = catalog_skus.withColumnRenamed("key", "sku")
+    ins = rows.where(F.col("cls") == cat.INSERT).join(known, "sku", "left")
+    accepted = numbered(ins.select("i", "given_group", (F.col("in_catalog").isNull() & F.col("has_image")).alias("accepted")),
+                        rows.sparkSession.createDataFrame([], "i long, again long, number long"))
+    rounds = 0
+    while True:
+        rounds += 1
+        variants = _variants(rows, accepted)
+        ev = _existence(rows, variants, catalog_skus).checkpoint()
+        found = numbered(_acceptance(rows, ev), _released(ev, deletes))
+        was = accepted.select("i", F.struct("accepted", "group_number").alias("was"))
+        if found.join(was, "i").where(~F.struct("accepted", "group_number").eqNullSafe(F.col("was"))).isEmpty():
+            # This round started from what it found, so its variants and events are the final ones.
+            return accepted, variants, ev, rounds
+        accepted = found
+
+
+def _product_rows(rows: DataFrame, inserted: DataFrame, as_of, maker: cat.MakerProfile) -> DataFrame:
+    """New products: text as it stands in the sheet, null where the cell is blank and has no default."""
+    x = inserted.join(rows, "i")
     sort_index = F.when(F.col("given_group").isNotNull(), F.lit(0)).otherwise(F.col("group_number"))
 
     def tok(c: str, default: str | None = None) -> Column:
-        t = present_token(c)
-        return F.coalesce(t, F.lit(default)) if default is not None else t
+        return F.when(filled(c), F.col(c)).otherwise(F.lit(default))
 
     cols = {
         "sku": F.col("key"), "group_id": F.col("v_group_id"), "sort_index": sort_index.cast("bigint"),
@@ -236,11 +293,11 @@ def _product_rows(rows: DataFrame, inserted: DataFrame, groups: DataFrame, as_of
 GENERATED_SKU = r"^DRC([0-9]+)-(.+)$"
 
 
-def _relevant_catalog_skus(catalog: DataFrame, rows: DataFrame, free: DataFrame) -> DataFrame:
+def _relevant_catalog_skus(catalog: DataFrame, rows: DataFrame, top: int) -> DataFrame:
     """Catalog SKUs any event of this upload can touch, with ``in_catalog`` = true.
 
     Events name feed SKUs, '<sku>-<size>' and '<given group>-<size>' (all known from the feed)
-    or 'DRC<n>-<size>' with n from the free list.  Restricting the catalog's SKU set to those
+    or 'DRC<n>-<size>' with n up to ``top``.  Restricting the catalog's SKU set to those
     keeps every round of the solve at feed size, however large the catalog is.
     """
     ins = rows.where(F.col("cls") == cat.INSERT)
@@ -258,35 +315,28 @@ def _relevant_catalog_skus(catalog: DataFrame, rows: DataFrame, free: DataFrame)
         "key",
         F.regexp_extract("key", GENERATED_SKU, 1).try_cast("bigint").alias("group_number"),
         F.regexp_extract("key", GENERATED_SKU, 2).alias("size")).where(F.col("key").rlike(GENERATED_SKU))
-    generated = (parsed.join(free.select("group_number"), "group_number", "left_semi")
+    generated = (parsed.where(F.col("group_number").between(FIRST_GROUP_NUMBER, top))
                  .join(sizes, "size", "left_semi").select("key"))
     return by_feed.unionByName(generated).distinct().withColumn("in_catalog", F.lit(True))
 
 
 def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
-                  maker: cat.MakerProfile = cat.MakerProfile(), max_rounds: int = 16,
-                  used_numbers: DataFrame | None = None) -> UploadResult:
-    """Apply one upload (all rows of ``feed``, in feed order) to ``catalog``.
-
-    ``used_numbers`` (column ``id``) are the group numbers unavailable to this upload; by
-    default those the catalog uses.  When the solve has not settled after ``max_rounds``
-    rounds, the feed is cut into an earlier and a later part which are applied one after
-    the other, the later part seeing the earlier part's catalog and treating its handed-out
-    numbers as reserved: the same result as one pass, reached in more, shorter solves.
-    """
+                  maker: cat.MakerProfile = cat.MakerProfile()) -> UploadResult:
+    """Apply all rows of ``feed``, in feed order, to ``catalog``; each ``feed_file`` is one uploaded sheet."""
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
     n = shuffle_partitions(spark)
-    used = (used_group_numbers(catalog) if used_numbers is None else used_numbers).checkpoint()
     rows = _by_row(_feed_rows(feed), n)
+    deletes = rows.where((F.col("cls") == cat.DELETE) & F.col("sku").isNotNull()).select("i", F.col("sku").alias("key"))
+    stored = _stored_numbers(catalog, deletes).checkpoint()
     wanting = rows.where((F.col("cls") == cat.INSERT) & F.col("given_group").isNull()).count()
-    free = free_group_numbers(catalog, max(wanting, 1), used).checkpoint()
-    catalog_skus = _relevant_catalog_skus(catalog, rows, free).checkpoint()
-
-    try:
-        accepted, groups, variants, ev, rounds = _solve(rows, catalog_skus, free, max_rounds, n)
-    except UploadDidNotSettle:
-        return _merge_in_parts(catalog, feed, rows, used, as_of=as_of, maker=maker, max_rounds=max_rounds)
+    # Each number below the lowest free one is in use or taken by one of the inserts.
+    top = FIRST_GROUP_NUMBER + stored.count() + wanting
+    span = spark.range(FIRST_GROUP_NUMBER, top + 1, numPartitions=n).withColumnRenamed("id", "number")
+    free = span.join(stored.withColumn("stored", F.lit(True)), "number", "left").where(
+        "stored IS NULL OR since IS NOT NULL").select("number", F.coalesce("since", F.lit(0)).alias("since")).checkpoint()
+    catalog_skus = _relevant_catalog_skus(catalog, rows, top).checkpoint()
+    accepted, variants, ev, rounds = _solve(rows, catalog_skus, deletes, free, top, n)
 
     # -- outcomes
     row_ev = ev.where(F.col("sub") == 0)
@@ -319,11 +369,11 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     # -- new catalog
     deletes = ev.where(F.col("kind") == "D").groupBy("key").agg(F.max("i").alias("last_delete"))
     old = catalog.join(deletes.select(F.col("key").alias("sku")), "sku", "left_anti")
-    made = ins_ev.where(~e).select("i", "sub", "key", "size", "v_group_id")
+    made = ins_ev.where(~e).select("i", "sub", "key", "size", "v_group_id", "group_number")
     made = (made.join(deletes, "key", "left")
             .where(F.col("last_delete").isNull() | (F.col("last_delete") < F.col("i")))
             .drop("last_delete"))
-    created = _product_rows(rows, made, groups, as_of, maker)
+    created = _product_rows(rows, made, as_of, maker)
     # Patches: successful updates after the surviving row was created (old rows: all of them).
     born = made.select(F.col("key").alias("sku"), F.col("i").alias("born"))
     ups = (row_ev.where((F.col("kind") == "U") & e).select("i", F.col("key").alias("sku"))
@@ -333,37 +383,12 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     patches = cat.patch_values(ups, F.col("i"))
     new_catalog = cat.apply_patches(old.select(*cat.CATALOG_COLUMNS).unionByName(
         created.select(*cat.CATALOG_COLUMNS)), patches, as_of)
-    allocations = groups.join(base.select("i", "feed_file", "row_no"), "i").select(
+    allocations = accepted.where("group_number IS NOT NULL").join(base.select("i", "feed_file", "row_no"), "i").select(
         "feed_file", "row_no", "group_number",
         F.concat(F.lit(GROUP_PREFIX), F.col("group_number").cast("string")).alias("group_id"))
     return UploadResult(catalog=new_catalog, outcomes=outcomes, allocations=allocations, rounds=rounds)
 
 
-def _merge_in_parts(catalog: DataFrame, feed: DataFrame, rows: DataFrame, used: DataFrame, *,
-                    as_of, maker: cat.MakerProfile, max_rounds: int) -> UploadResult:
-    """Apply the earlier half of the feed, then the later half on its result."""
-    lo, hi = rows.agg(F.min("i"), F.max("i")).first()
-    if lo == hi:
-        raise UploadDidNotSettle("a single feed row did not settle")
-    cut = rows.approxQuantile("i", [0.5], 0.0)[0]
-    cut = cut if lo <= cut < hi else lo
-    keys = rows.select(*cat.FEED_ORDER, "i")
-    first = feed.join(keys.where(F.col("i") <= cut).drop("i"), cat.FEED_ORDER, "left_semi")
-    second = feed.join(keys.where(F.col("i") > cut).drop("i"), cat.FEED_ORDER, "left_semi")
-    a = catalog_merge(catalog, first, as_of=as_of, maker=maker, max_rounds=max_rounds, used_numbers=used)
-    taken = used.unionByName(a.allocations.select(F.col("group_number").alias("id")))
-    b = catalog_merge(a.catalog.checkpoint(), second, as_of=as_of, maker=maker, max_rounds=max_rounds,
-                      used_numbers=taken)
-    # What the later part found in the catalog may be there only since the earlier part tried to insert it.
-    tried = (a.outcomes.where(F.col("size_pos").isNotNull()).select("sku").distinct()
-             .withColumn("_tried", F.lit("upload")))
-    later = (b.outcomes.join(tried, "sku", "left")
-             .withColumn("found_in", F.when(F.col("found_in").isNotNull(), F.coalesce("_tried", "found_in"))))
-    return UploadResult(catalog=b.catalog, outcomes=a.outcomes.unionByName(later.select(*a.outcomes.columns)),
-                        allocations=a.allocations.unionByName(b.allocations),
-                        rounds=max(a.rounds, b.rounds))
-
-
 def error_report(outcomes: DataFrame) -> DataFrame:
     """(feed_file, Row, SKU, Error) for each failed row or variant; Row is the sheet row."""
     return outcomes.where(F.col("error").isNotNull()).select(

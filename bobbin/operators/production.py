@@ -170,7 +170,8 @@ def lot_stock_grid(stock: DataFrame, lot_no: str) -> DataFrame:
 def lot_history(moves: DataFrame) -> DataFrame:
     """Every move, numbered newest first within its lot ('05-Mar 09:07' time text)."""
     m = unique_moves(moves, ["seq", "lot_no", "timestamp", "from_stage", "to_stage", "karigar", "qty"])
-    ranked = number_rows(m, [F.col("timestamp").desc(), F.col("seq").desc()], "recency", keys=["lot_no"])
+    ranked = number_rows(m, [F.col("timestamp").desc(), F.col("seq").desc()], "recency", keys=["lot_no"],
+                         period=F.to_date("timestamp"), latest_first=True)
     return ranked.select(
         "lot_no", "recency", "seq",
         F.date_format("timestamp", dates.MOVE_TIME).alias("time_text"),

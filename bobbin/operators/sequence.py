@@ -10,13 +10,17 @@ shared checkpoint folder.  Range bounds come from sampling, so the checkpoint is
 every later read see the same segments (and makes a lost executor's work recomputable without
 re-sampling).  A small table with one row per (key, segment) then gives each segment its carry
 from the segments before it, and the carry is added back.
+
+Where the order starts with a date, a time or a row number, a ``period`` of it (a month, a day, a block of rows)
+cuts the segments instead.  They are then the same on every read, so nothing is sampled or checkpointed, and a
+key that owns a large share of all rows is spread over its periods.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bobbin.session import ensure_checkpoint_dir
@@ -54,14 +58,40 @@ def _carry_join(x: DataFrame, carries: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("_cp", *[f"_ck{i}" for i in range(len(keys))])
 
 
+def _by_period(df: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:
+    """``df`` with its segment in one column, which also joins rows whose keys are null."""
+    return df.withColumn(PART, F.struct(*keys, period.alias("_period")))
+
+
+def _earlier_periods(keys: Sequence[str], latest_first: bool) -> WindowSpec:
+    period = F.col(f"{PART}._period")
+    return (Window.partitionBy(*[F.col(f"{PART}.{k}") for k in keys]).orderBy(period.desc() if latest_first else period)
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _sums_by_period(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], sums: Mapping[str, Column],
+                    period: Column, latest_first: bool) -> DataFrame:
+    x = _by_period(df, keys, period)
+    local = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _earlier_periods(keys, latest_first)
+    carries = x.groupBy(PART).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in sums.items()]).select(
+        PART, *[F.sum(f"_tot_{n}").over(before).alias(f"_car_{n}") for n in sums])
+    out = x.withColumns({f"_loc_{n}": F.sum(e).over(local) for n, e in sums.items()}).join(carries, PART)
+    return out.select(*df.columns, *[
+        (F.coalesce(f"_loc_{n}", F.lit(0)) + F.coalesce(f"_car_{n}", F.lit(0))).alias(n) for n in sums])
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                 sums: Mapping[str, Column], *, inclusive: bool = True,
-                 partitions: int | None = None) -> DataFrame:
+                 sums: Mapping[str, Column], *, inclusive: bool = True, partitions: int | None = None,
+                 period: Column | None = None, latest_first: bool = False) -> DataFrame:
     """Add one running-sum column per entry of ``sums``, per ``keys`` in ``order``.
 
     ``order`` must be unique within a key for the result to be deterministic.  With
-    ``inclusive`` the row's own value is included.  Null values count as nothing.
+    ``inclusive`` the row's own value is included.  Null values count as nothing.  ``period``, where given, never
+    falls along ``order`` (never rises with ``latest_first``); such sums include the row's own value.
     """
+    if period is not None:
+        return _sums_by_period(df, keys, order, sums, period, latest_first)
     x = _segments(df, keys, order, partitions)
     end = Window.currentRow if inclusive else -1
     seg = Window.partitionBy(*keys, PART)
@@ -81,31 +111,26 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnLike], out: str, *,
-                keys: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+                keys: Sequence[str] = (), partitions: int | None = None,
+                period: Column | None = None, latest_first: bool = False) -> DataFrame:
     """Gap-free 1, 2, 3, ... per ``keys`` (or over the whole frame) in ``order``, as int."""
-    res = running_sums(df, keys, order, {out: F.lit(1)}, partitions=partitions)
+    res = running_sums(df, keys, order, {out: F.lit(1)}, partitions=partitions, period=period, latest_first=latest_first)
     return res.withColumn(out, F.col(out).cast("int"))
 
 
-def previous_state(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                   state: Column, out: str, *, partitions: int | None = None) -> DataFrame:
+def previous_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column, out: str, *,
+                   period: Column, latest_first: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``state`` among strictly earlier rows of the same key.
 
-    Rows whose own ``state`` is null leave the state unchanged, so this is the value a
-    sequential pass would hold just before reaching each row.
+    Rows whose own ``state`` is null leave the state unchanged, so this is the value a sequential pass would hold
+    just before reaching each row.  With ``latest_first`` the pass runs backwards: the next state after each row.
     """
-    x = _segments(df, keys, order, partitions).withColumn("_st", state)
-    spec = Window.partitionBy(*keys, PART).orderBy(*order)
-    before = spec.rowsBetween(Window.unboundedPreceding, -1)
-    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    x = x.select(
-        "*",
-        F.last("_st", ignorenulls=True).over(before).alias("_before"),
-        F.last("_st", ignorenulls=True).over(whole).alias("_seg_last"),
-    ).checkpoint()
-    segs = x.select(*keys, PART, "_seg_last").dropDuplicates([*keys, PART])
-    carry_w = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carries = segs.select(*keys, PART, F.last("_seg_last", ignorenulls=True).over(carry_w).alias("_carry"))
-    res = _carry_join(x, carries, keys)
-    res = res.withColumn(out, F.coalesce(F.col("_before"), F.col("_carry")))
-    return res.drop(PART, "_st", "_before", "_seg_last", "_carry")
+    x = _by_period(df.withColumn("_state", state), keys, period)
+    place = [F.col(c).desc() if latest_first else F.col(c) for c in order]
+    before = Window.partitionBy(PART).orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.min_by if latest_first else F.max_by
+    # Rows without a state have no place among those a period's last state is taken from.
+    carries = x.groupBy(PART).agg(last("_state", F.when(F.col("_state").isNotNull(), F.struct(*order))).alias("_last")).select(
+        PART, F.last("_last", ignorenulls=True).over(_earlier_periods(keys, latest_first)).alias("_carry"))
+    found = x.withColumn("_before", F.last("_state", ignorenulls=True).over(before)).join(carries, PART)
+    return found.select(*df.columns, F.coalesce("_before", "_carry").alias(out))

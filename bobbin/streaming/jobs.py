@@ -172,15 +172,10 @@ def accessory_balance_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_catalog(spark: SparkSession, catalog: DataFrame, feed_folder: str, out_dir: str,
                  checkpoint: str, *, feed_name: str | None = "catalog_feed",
-                 max_files: int | None = 1, per_feed_file: bool = False,
-                 as_of=merge.DEFAULT_AS_OF, every: str | None = None) -> VersionedTable:
+                 max_files: int | None = 1, as_of=merge.DEFAULT_AS_OF, every: str | None = None) -> VersionedTable:
     """Apply feed files to the catalog as they arrive.
 
-    Each micro-batch is one upload; with one file per trigger, each arriving file is one
-    upload, applied in arrival order.  When one stored file holds several uploaded sheets,
-    ``per_feed_file`` applies each ``feed_file`` of the batch as its own upload, in name
-    order (group numbers freed by one sheet are then reusable by the next).  The outcome of
-    every row is kept beside the catalog.
+    The sheets of a micro-batch are applied in name order.  The outcome of every row is kept beside the catalog.
     """
     table = VersionedTable(spark, out_dir + "/catalog_products")
     outcomes = VersionedTable(spark, out_dir + "/upload_outcomes")
@@ -188,24 +183,9 @@ def keep_catalog(spark: SparkSession, catalog: DataFrame, feed_folder: str, out_
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         current = table.read(below=batch_id)
-        current = catalog if current is None else current
-        if per_feed_file:
-            # The sheet names of one batch: a short list of uploaded file names.
-            names = sorted(r[0] for r in batch.select("feed_file").distinct().collect())
-            uploads = [batch.where(F.col("feed_file") == n) for n in names]
-        else:
-            uploads = [batch]
-        results = []
-        for k, upload in enumerate(uploads):
-            res = merge.catalog_merge(current, upload, as_of=as_of)
-            # The next sheet starts from this result: cut the lineage between uploads.
-            current = res.catalog.checkpoint() if k + 1 < len(uploads) else res.catalog
-            results.append(res.outcomes)
-        all_outcomes = results[0]
-        for o in results[1:]:
-            all_outcomes = all_outcomes.unionByName(o)
-        outcomes.commit(all_outcomes, batch_id)
-        table.commit(current, batch_id)
+        res = merge.catalog_merge(catalog if current is None else current, batch, as_of=as_of)
+        outcomes.commit(res.outcomes, batch_id)
+        table.commit(res.catalog, batch_id)
 
     run_until_caught_up(feed, fold, checkpoint, every=every)
     return table

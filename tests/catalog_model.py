@@ -68,23 +68,21 @@ def _exists(docs, x):
 
 def upload(catalog: list[dict], feed: list[dict], as_of, maker: MakerProfile = MakerProfile()):
     docs = [dict(d) for d in catalog]
-    used = {d["sort_index"] for d in docs if d["sort_index"] is not None}
-    reserved = set()
-    touched = {}  # sku -> True after an insert attempt, False after a delete, in this upload
+    sheet, reserved = None, set()
     outcomes = []
     for r in sorted(feed, key=lambda r: (r["feed_file"], r["row_no"])):
         a = strip(r["action"] or "").lower()
         cls = a if a in ("delete", "update") else "insert"
         sku = token(r["sku_code"])
         key = (r["feed_file"], r["row_no"])
+        if r["feed_file"] != sheet:
+            sheet, reserved = r["feed_file"], set()
         if cls == "delete":
             if sku is not None and _exists(docs, sku):
                 docs = [d for d in docs if d["sku"] != sku]
                 outcomes.append((*key, None, "deleted", None, sku))
             else:
                 outcomes.append((*key, None, "error", merge.ERR_DELETE, sku))
-            if sku is not None:
-                touched[sku] = False
             continue
         if cls == "update":
             if sku is not None and _exists(docs, sku):
@@ -115,7 +113,7 @@ def upload(catalog: list[dict], feed: list[dict], as_of, maker: MakerProfile = M
             group, sort_index = g, 0
         else:
             n = 101
-            while n in used or n in reserved:
+            while n in reserved or any(d["sort_index"] == n for d in docs):
                 n += 1
             reserved.add(n)
             group, sort_index = f"DRC{n}", n
@@ -127,11 +125,9 @@ def upload(catalog: list[dict], feed: list[dict], as_of, maker: MakerProfile = M
                 vsku = f"{group}-{size}"
             if _exists(docs, vsku):
                 outcomes.append((*key, pos, "error", merge.ERR_COLLISION, vsku))
-                touched[vsku] = True
                 continue
             def t(c, default=None, r=r):
-                v = token(r[c])
-                return v if v is not None else default
+                return r[c] if filled(r[c]) else default
             docs.append({
                 "sku": vsku, "group_id": group, "sort_index": sort_index,
                 "product_name": t("product_name"), "image_link_1": t("image_link_1"),
@@ -150,6 +146,5 @@ def upload(catalog: list[dict], feed: list[dict], as_of, maker: MakerProfile = M
                 "manufacturer_address": maker.manufacturer_address,
                 "manufacturer_pincode": maker.manufacturer_pincode, "last_updated": as_of,
             })
-            touched[vsku] = True
             outcomes.append((*key, pos, "inserted", None, vsku))
     return [tuple(d[c] for c in CATALOG_COLUMNS) for d in docs], outcomes

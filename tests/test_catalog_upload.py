@@ -9,7 +9,6 @@ import pytest
 from bobbin.operators import catalog_merge as merge
 from bobbin.operators.catalog import CATALOG_COLUMNS, FEED_COLUMNS
 from tests import catalog_model
-from tests.support import rows_of
 
 AS_OF = dt.datetime(2025, 5, 1, 12, 0)
 CATALOG_SCHEMA = (
@@ -130,21 +129,40 @@ def test_matches_row_at_a_time_model(spark, seed):
     assert outs == sorted(want_outs, key=repr)
 
 
-def test_unsettled_upload_is_applied_in_parts(spark):
-    # A chain where each row's acceptance depends on the previous one: more rounds than allowed.
+def test_chains_of_dependent_rows(spark):
+    # Whether each row is accepted depends on the one before it.
     catalog = [product("Z", 0, "G9")]
     feed = [feed_row(2, sku="A", variation="S,M"), feed_row(3, sku="A-S", variation="X,Y"),
             feed_row(4, sku="A-S-X", variation="P,Q"), feed_row(5, sku="A-S-X-P", variation="S"),
             feed_row(6, variation="S"), feed_row(7, action="delete", sku="A-M"), feed_row(8, variation="S"),
             feed_row(9, sku="A", variation="S,L")]
-    cat_df = spark.createDataFrame([tuple(d[c] for c in CATALOG_COLUMNS) for d in catalog], CATALOG_SCHEMA)
-    feed_df = spark.createDataFrame(
-        [tuple(d[c] for c in ["feed_file", "row_no", *FEED_COLUMNS]) for d in feed], FEED_SCHEMA)
-    res = merge.catalog_merge(cat_df, feed_df, as_of=AS_OF, max_rounds=1)
-    whole = merge.catalog_merge(cat_df, feed_df, as_of=AS_OF)
-    assert rows_of(res.outcomes.collect()) == rows_of(whole.outcomes.collect())
+    rows, outs, _ = run(spark, catalog, feed)
     want_rows, want_outs = catalog_model.upload(catalog, feed, AS_OF)
-    assert sorted((tuple(r) for r in res.catalog.collect()), key=repr) == sorted(want_rows, key=repr)
-    outs = sorted(((r.feed_file, r.row_no, r.size_pos, r.outcome, r.error, r.sku)
-                   for r in res.outcomes.collect()), key=repr)
+    assert rows == sorted(want_rows, key=repr)
     assert outs == sorted(want_outs, key=repr)
+
+
+def test_a_delete_frees_its_number_at_once(spark):
+    catalog = [product("A", 101), product("B", 102), product("C", 102), product("D", 104)]
+    feed = [feed_row(2, variation="S"), feed_row(3, action="delete", sku="B"), feed_row(4, variation="S"),
+            feed_row(5, action="delete", sku="C"), feed_row(6, variation="S"), feed_row(7, action="delete", sku="DRC103-S"),
+            feed_row(8, variation="S"), feed_row(2, variation="S", file="f2.csv")]
+    _, _, res = run(spark, catalog, feed)
+    # 103 is taken by the first row and stays so until its sheet ends.
+    assert sorted((r.feed_file, r.row_no, r.group_number) for r in res.allocations.collect()) == [
+        ("f1.csv", 2, 103), ("f1.csv", 4, 105), ("f1.csv", 6, 102), ("f1.csv", 8, 106), ("f2.csv", 2, 103)]
+
+
+@pytest.mark.parametrize("block", [1, 3, 8, 1000])
+def test_numbers_are_dealt_alike_in_blocks(spark, block):
+    draw = random.Random(block)
+    free = [(n, 0) for n in range(40, 80)] + [(n, draw.randrange(1, 200, 2)) for n in range(40)]
+    have, want, again = list(free), {}, {}
+    for i in sorted(draw.sample(range(2, 200, 2), 40)):
+        number = min(n for n, since in have if since < i)
+        have.remove(next(x for x in have if x[0] == number and x[1] < i))
+        want[i], again[i] = number, i + 11 if draw.random() < 0.5 else None
+        have += [(number, again[i])] if again[i] else []
+    inserts = spark.createDataFrame([(i, again[i], want[i]) for i in want], "i long, again long, number long")
+    got = merge.deal_numbers(inserts, spark.createDataFrame(free, "number long, since long"), 79, block)
+    assert {r.i: r.group_number for r in got.collect()} == want

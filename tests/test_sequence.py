@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from bobbin.operators.sequence import number_rows, previous_state, running_sums
+from tests.support import rows_of
 
 
 def _rows(seed, n=400):
@@ -32,12 +34,26 @@ def test_running_sums_and_numbers(spark):
     assert {r.id: r.pos for r in glob} == {r[0]: i + 1 for i, r in enumerate(order)}
 
 
-def test_previous_state(spark):
+def test_sums_by_period_equal_those_over_ranges(spark):
+    df = spark.createDataFrame(_rows(3), "id long, k string, t int, v long, s boolean")
+    sums = {"run": F.col("v"), "n": F.lit(1)}
+    whole = running_sums(df, ["k"], ["t", "id"], sums, partitions=3)
+    for period in (F.col("t"), F.col("t") > 2, F.lit(0)):
+        assert rows_of(running_sums(df, ["k"], ["t", "id"], sums, period=period).collect()) == rows_of(whole.collect())
+    back = [F.col("t").desc(), F.col("id").desc()]
+    assert rows_of(number_rows(df, back, "n", keys=["k"], period=F.col("t"), latest_first=True).collect()) == rows_of(
+        number_rows(df, back, "n", keys=["k"], partitions=3).collect())
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
+@pytest.mark.parametrize("width", [1, 3, 100])
+def test_previous_state(spark, width, latest_first):
     data = _rows(2)
     df = spark.createDataFrame(data, "id long, k string, t int, v long, s boolean")
-    got = previous_state(df, ["k"], ["t", "id"], F.col("s"), "before", partitions=6).collect()
+    got = previous_state(df, ["k"], ["t", "id"], F.col("s"), "before", period=F.expr(f"t div {width}"),
+                         latest_first=latest_first).collect()
     want, last = {}, {}
-    for i, k, t, v, s in sorted(data, key=lambda r: (r[2], r[0])):
+    for i, k, t, v, s in sorted(data, key=lambda r: (r[2], r[0]), reverse=latest_first):
         want[i] = last.get(k)
         if s is not None:
             last[k] = s
