@@ -242,21 +242,20 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_csv_upload(spark: SparkSession, catalog: DataFrame, csv_paths: str | list[str], out_dir: str,
-                   as_of=merge.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Apply uploaded feed CSV files (in file-name, then row order) to ``catalog``.
+                   as_of=merge.DEFAULT_AS_OF, maker: cat.MakerProfile = cat.MakerProfile()) -> dict[str, DataFrame]:
+    """Apply uploaded feed CSV files (in path, then row order) to ``catalog``.
 
     Accepts the upload template and re-uploaded edit exports alike (``sku``, ``category`` and
-    ``description`` headers are read as their feed columns).  Writes the new catalog and the
-    outcomes under ``out_dir`` and returns them.
+    ``description`` headers are read as their feed columns).  Writes the new catalog, the outcome of every row and
+    the failed ones with their reason under ``out_dir`` and returns them as written.
     """
-    feed = read_catalog_feed(spark, csv_paths)
-    res = merge.catalog_merge(catalog, feed, as_of=as_of)
+    res = merge.catalog_merge(catalog, read_catalog_feed(spark, csv_paths), as_of=as_of, maker=maker)
     outcomes = write_and_reload(res.outcomes, out_dir + "/outcomes")
     return {
         "catalog": write_and_reload(res.catalog, out_dir + "/catalog_products"),
         "outcomes": outcomes,
-        "errors": merge.error_report(outcomes),
-        "summary": merge.upload_summary(outcomes),
+        "errors": write_and_reload(merge.error_report(outcomes), out_dir + "/errors"),
+        "summary": write_and_reload(merge.upload_summary(outcomes), out_dir + "/summary"),
     }
 
 

@@ -8,6 +8,8 @@ should arrive as many files, which are read in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,12 +56,13 @@ def read_catalog_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "feed_file", "row_no", *(F.get("cells", (place(c) - 1).cast("int")).alias(c) for c in FEED_COLUMNS))
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
+def write_csv_export(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """UTF-8 CSV with a header and no index; null and empty text both read back blank.
 
-    Cells are written as given: no trimming, quotes escaped by doubling.
+    Cells are written as given: no trimming, quotes escaped by doubling.  ``by`` names columns that get a folder for
+    each value instead of a column.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite").partitionBy(*by)
      .option("header", True).option("encoding", "UTF-8")
      .option("escape", '"').option("quoteAll", False)
      .option("emptyValue", "").option("nullValue", "")
