@@ -188,38 +188,52 @@ def gst_slab_list(purchases: DataFrame) -> DataFrame:
     return found.unionByName(fallback).orderBy("rate")
 
 
-def number_payments(new: DataFrame, ledger: DataFrame, id_col: str,
-                    prefix: str = PAYMENT_PREFIX) -> DataFrame:
-    """References '<prefix>-<yyyyMMdd>-<nnn>' for new payments (``id_col``, created_at).
+def number_payments(new: DataFrame, ledger: DataFrame, *ids: str, prefix: str = PAYMENT_PREFIX) -> DataFrame:
+    """References '<prefix>-<yyyyMMdd>-<nnn>' for new payments (``ids``, created_at).
 
     Per calendar day of creation, the count continues after the ledger's existing payments and
-    debit notes of that day (all suppliers), and new payments are ranked by (created_at, id).
+    debit notes of that day (all suppliers), and new payments are ranked by created_at, then ``ids``.
     """
-    pays = new.select(id_col, "created_at", dates.day_of("created_at").alias("day"))
+    pays = new.select(*ids, "created_at", dates.day_of("created_at").alias("day"))
     base = (ledger.where(F.col("type").isin(DEBIT_TYPES))
             .groupBy(dates.day_of("created_at").alias("day")).agg(F.count(F.lit(1)).alias("base")))
-    ranked = number_rows(pays, ["created_at", id_col], "rank", keys=["day"], period=F.hour("created_at"))
+    ranked = number_rows(pays, ["created_at", *ids], "rank", keys=["day"], period=F.hour("created_at"))
     out = ranked.join(base, "day", "left")
     n = F.coalesce(F.col("base"), F.lit(0)) + F.col("rank")
-    return out.select(id_col, serial(prefix, F.date_format("day", dates.DAY_STAMP), n).alias("reference"))
+    return out.select(*ids, serial(prefix, F.date_format("day", dates.DAY_STAMP), n).alias("reference"))
+
+
+def attached_payments(purchases: DataFrame) -> DataFrame:
+    """Accepted purchases that come with a payment above 0."""
+    return accepted_purchases(purchases).where(F.col("payment").isNotNull() & (F.col("payment.amount") > 0))
 
 
 def payment_refs(purchases: DataFrame, ledger: DataFrame, prefix: str = PAYMENT_PREFIX) -> DataFrame:
     """Numbers the payments attached to accepted purchases (amount > 0)."""
-    pays = (accepted_purchases(purchases)
-            .where(F.col("payment").isNotNull() & (F.col("payment.amount") > 0))
-            .select(F.col("seq").alias("purchase_seq"), "created_at"))
-    return number_payments(pays, ledger, "purchase_seq", prefix)
+    pays = attached_payments(purchases).select(F.col("seq").alias("purchase_seq"), "created_at")
+    return number_payments(pays, ledger, "purchase_seq", prefix=prefix)
+
+
+def joint_payment_refs(purchases: DataFrame, payments: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """References of attached payments (purchase_seq) and manual ones (payment_seq) out of one series.
+
+    Of payments entered at the same moment, those attached to purchases come first.
+    """
+    new = attached_payments(purchases).select(F.lit(0).alias("source"), "seq", "created_at").unionByName(
+        payments.select(F.lit(1).alias("source"), "seq", "created_at"))
+    refs = number_payments(new, ledger, "source", "seq")
+    return tuple(refs.where(F.col("source") == source).select(F.col("seq").alias(name), "reference")
+                 for source, name in enumerate(("purchase_seq", "payment_seq")))
 
 
-def post_payments(payments: DataFrame, ledger: DataFrame, prefix: str = PAYMENT_PREFIX) -> DataFrame:
+def post_payments(payments: DataFrame, ledger: DataFrame, refs: DataFrame | None = None) -> DataFrame:
     """Ledger entries for a batch of manual payments (seq, supplier, date, amount, mode, note,
     created_at): type Payment, a continuing daily reference, remarks '<mode> - <note>'.
 
-    The amount is not checked, as on the payment form.
+    The amount is not checked, as on the payment form.  ``refs`` (payment_seq, reference) replaces the numbering.
     """
-    refs = number_payments(payments.select(F.col("seq").alias("payment_seq"), "created_at"),
-                           ledger, "payment_seq", prefix)
+    if refs is None:
+        refs = number_payments(payments.select(F.col("seq").alias("payment_seq"), "created_at"), ledger, "payment_seq")
     x = payments.join(refs, payments["seq"] == refs["payment_seq"])
     return x.select(
         "payment_seq", F.lit(PAYMENT).alias("type"), "supplier", "date",
@@ -300,8 +314,11 @@ def accessory_inward(purchases: DataFrame) -> DataFrame:
     )
 
 
-def ledger_entries(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
-    """New ledger entries: a Bill per accepted purchase, a Payment per attached payment."""
+def ledger_entries(purchases: DataFrame, ledger: DataFrame, refs: DataFrame | None = None) -> DataFrame:
+    """New ledger entries: a Bill per accepted purchase, a Payment per attached payment.
+
+    ``refs`` (purchase_seq, reference) replaces the numbering of the payments.
+    """
     acc = accepted_purchases(purchases)
     bills = acc.select(
         F.col("seq").alias("purchase_seq"), F.lit(BILL).alias("type"), "supplier", "date",
@@ -310,9 +327,8 @@ def ledger_entries(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
         F.concat(F.lit("Smart Entry | Stock: "), F.col("stock_type")).alias("remarks"),
         "created_at",
     )
-    refs = payment_refs(purchases, ledger)
-    pays = (acc.where(F.col("payment").isNotNull() & (F.col("payment.amount") > 0))
-            .join(refs, acc["seq"] == refs["purchase_seq"], "inner")
+    refs = payment_refs(purchases, ledger) if refs is None else refs
+    pays = (attached_payments(purchases).join(refs, F.col("seq") == F.col("purchase_seq"))
             .select(
                 "purchase_seq", F.lit(PAYMENT).alias("type"), "supplier", "date",
                 F.col("payment.amount").cast(AMOUNT).alias("amount"),
@@ -322,3 +338,56 @@ def ledger_entries(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
                 "created_at",
             ))
     return bills.unionByName(pays)
+
+
+def account_changes(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """What each account owed before new entries (supplier, type, amount, reference), their sums, and what it owes after.
+
+    Every supplier of the ledger or the entries gets a row.  Both sides are summed before they meet.
+    """
+    signed = lambda df: credit_debit(df.select("supplier", "type", "amount", "reference"))
+    before = signed(ledger).groupBy("supplier").agg(F.sum(F.col("credit") - F.col("debit")).alias("opening"))
+    new = signed(entries).groupBy("supplier").agg(
+        F.sum("credit").alias("billed"), F.sum("debit").alias("paid"),
+        F.sort_array(F.collect_list(F.when(F.col("type") == PAYMENT, F.col("reference")))).alias("payment_refs"))
+    sums = {c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)") for c in ("opening", "billed", "paid")}
+    return before.join(new, "supplier", "full").select(
+        "supplier", *(v.alias(c) for c, v in sums.items()),
+        (sums["opening"] + sums["billed"] - sums["paid"]).cast("decimal(28,2)").alias("closing"),
+        F.coalesce("payment_refs", F.array().cast("array<string>")).alias("payment_refs"))
+
+
+def unpaid_bills(ledger: DataFrame) -> DataFrame:
+    """Bills above 0 that payments have not settled, when the oldest are settled first.
+
+    A supplier's payments and debit notes, whatever their dates, settle the bills in order of date and seq.  ``unpaid`` is
+    what is left of a bill, ``age_days`` its age on the latest date of the ledger.
+    """
+    bills = ledger.where((F.col("type") == BILL) & (F.col("amount") > 0)).select("seq", "supplier", "date", "reference", "amount")
+    billed = running_sums(bills, ["supplier"], ["date", "seq"], {"billed": F.col("amount")}, period=F.trunc("date", "month"))
+    settled = credit_debit(ledger.select("supplier", "type", "amount")).groupBy("supplier").agg(
+        F.greatest(F.sum("debit"), F.lit(0)).alias("settled"))
+    today = F.broadcast(ledger.agg(F.max("date").alias("today")))  # one row
+    left = F.least(F.col("amount"), F.col("billed") - F.col("settled"))
+    return billed.join(settled, "supplier").join(today).where(left > 0).select(
+        "seq", "supplier", "date", "reference", "amount", left.cast(AMOUNT).alias("unpaid"),
+        F.datediff("today", "date").alias("age_days"))
+
+
+# ---------------------------------------------------------------- fabric without a bill
+
+def receipt_reason() -> Column:
+    """First reason a fabric receipt (supplier, fabric_name) is rejected, or null when it is accepted."""
+    return F.when(is_blank("supplier"), "missing supplier").when(is_blank("fabric_name"), "missing fabric")
+
+
+def receipt_summary(receipts: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Every receipt (seq and the columns of ``rolls_from_receipts``) with its reason or the numbers of its ``rolls``.
+
+    Rolls carry the receipt's seq.
+    """
+    taken = rolls.groupBy("seq").agg(
+        F.sort_array(F.collect_list(F.struct("roll_pos", "roll_no"))).alias("taken"), F.sum("quantity").alias("quantity"))
+    return receipts.select("seq", receipt_reason().alias("reason")).join(taken, "seq", "left").select(
+        "seq", "reason", F.coalesce(F.col("taken.roll_no"), F.array().cast("array<string>")).alias("roll_nos"),
+        F.coalesce("quantity", F.lit(0)).cast("decimal(24,3)").alias("quantity"))

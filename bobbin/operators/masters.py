@@ -36,8 +36,3 @@ def item_fabric_options(styles: DataFrame, rolls: DataFrame) -> DataFrame:
     x = needs.join(in_stock, needs["fabric"] == in_stock["fabric_name"], "left")
     return x.select("item_code", "fabric",
                     F.coalesce(F.col("colors"), F.array().cast("array<string>")).alias("colors"))
-
-
-def append_rows(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Master tables accept every insert: the new rows are appended without a duplicate check."""
-    return table.unionByName(new_rows, allowMissingColumns=True)

@@ -40,6 +40,10 @@ MOVE_COLUMNS = ["seq", "lot_no", "from_stage", "to_stage", "karigar", "qty", "va
 DELTA_COLUMNS = ["seq", "lot_no", "from_stage", "to_stage", "qty", "variant"]
 
 
+# What columns hold in rows that were stored without them.
+MOVE_DEFAULTS = {"karigar": "-"}
+
+
 def conform_moves(moves: DataFrame) -> DataFrame:
     """Move logs written by older versions name the stages ``from`` and ``to``; map them to
     ``from_stage`` and ``to_stage`` (taking the new name where a row has both)."""
@@ -143,6 +147,26 @@ def wip_totals(wip: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in ("cut", "stitch", "finish")])
 
 
+def daily_process_flow(lots: DataFrame, moves: DataFrame) -> DataFrame:
+    """Pieces that came into each process, went out and remained, for every day with an entry or exit.
+
+    A stage's process is its name before the worker.  Cut pieces come into Cutting on the day their lot was created.
+    Entries and exits are summed per process and day first; only those sums are put in order.
+    """
+    lots_r = resolved_lots(lots, ["size_breakdown", "date_created"])
+    cut = lots_r.select(F.lit(CUTTING).alias("stage"), F.to_date("date_created").alias("day"),
+                        F.explode("size_breakdown").alias("variant", "pieces_in")).drop("variant")
+    moved = unique_moves(moves, [*DELTA_COLUMNS, "timestamp"]).join(lots_r.select("lot_no"), "lot_no", "left_semi")
+    day = F.to_date("timestamp").alias("day")
+    passed = (moved.select(F.col("to_stage").alias("stage"), day, F.col("qty").alias("pieces_in"))
+              .unionByName(moved.select(F.col("from_stage").alias("stage"), day, F.col("qty").alias("pieces_out")),
+                           allowMissingColumns=True).unionByName(cut, allowMissingColumns=True))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    daily = passed.groupBy(F.substring_index("stage", " - ", 1).alias("process"), "day").agg(total("pieces_in"), total("pieces_out"))
+    so_far = Window.partitionBy("process").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("pieces", F.sum(F.col("pieces_in") - F.col("pieces_out")).over(so_far).cast("bigint"))
+
+
 def lot_stock_matrix(stock: DataFrame) -> DataFrame:
     """Variant x stage grid per lot, in long-array form.
 
@@ -236,17 +260,19 @@ def _size_breakdown(color: Column, sizes: Column) -> Column:
         F.coalesce(e["qty"], F.lit(0).cast("bigint")).alias("value"))))
 
 
+def requested_pieces(requests: DataFrame) -> DataFrame:
+    """Accepted requests with their pieces per colour and size, and in total."""
+    accepted = requests.where(request_reason().isNull())
+    total = F.aggregate(F.map_values("size_breakdown"), F.lit(0).cast("bigint"), lambda a, v: a + v)
+    return accepted.withColumn("size_breakdown", _size_breakdown(F.col("color"), F.col("sizes"))).withColumn("total_qty", total)
+
+
 def launch_lots(requests: DataFrame, lots: DataFrame) -> DataFrame:
     """New Active lots for accepted requests, with all pieces at Cutting."""
     numbers = assign_lot_numbers(requests, lots)
-    acc = requests.where(request_reason().isNull())
-    x = acc.join(numbers, acc["seq"] == numbers["request_seq"])
-    brk = _size_breakdown(F.col("color"), F.col("sizes"))
-    x = x.withColumn("size_breakdown", brk)
-    total = F.aggregate(F.map_values("size_breakdown"), F.lit(0).cast("bigint"), lambda a, v: a + v)
+    x = requested_pieces(requests).join(numbers, F.col("seq") == F.col("request_seq"))
     return x.select(
-        "request_seq", "lot_no", "item_name", "item_code", "color",
-        total.alias("total_qty"), "size_breakdown",
+        "request_seq", "lot_no", "item_name", "item_code", "color", "total_qty", "size_breakdown",
         F.lit(ACTIVE).alias("status"), "created_by",
         F.col("roll_ids").alias("consumed_rolls"),
         F.col("created_at").alias("date_created"))

@@ -39,12 +39,6 @@ def fabric_stock_summary(rolls: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("roll_count")))
 
 
-def append_rolls(rolls: DataFrame, new_rolls: DataFrame, path: str) -> None:
-    """Write the roll table with the new rolls appended."""
-    rolls.select(*ROLL_COLUMNS).unionByName(new_rolls.select(*ROLL_COLUMNS)).write.mode(
-        "overwrite").parquet(path)
-
-
 def consume_rolls(rolls: DataFrame, lots: DataFrame) -> DataFrame:
     """Mark every roll listed by any lot as Consumed, whatever its status was."""
     used = (lots.select(F.explode("consumed_rolls").alias("roll_id"))
@@ -89,17 +83,15 @@ def accessory_balances(moves: DataFrame) -> DataFrame:
     )
 
 
-def append_accessory_log(moves: DataFrame, inward: DataFrame) -> DataFrame:
-    """The accessory move log with the purchase inward rows appended after the existing ones.
+def accessory_log_rows(moves: DataFrame, inward: DataFrame) -> DataFrame:
+    """The purchase inward rows as they are appended to the accessory move log.
 
-    New rows get seq = (the log's highest seq) + (purchase seq): unique, after every existing
+    Rows get seq = (the log's highest seq) + (purchase seq): unique, after every existing
     row and in purchase order, without a numbering pass.
     """
     top = moves.agg(F.max("seq")).first()[0] or 0
-    new_rows = inward.select(
-        (F.lit(top) + F.col("purchase_seq")).cast("bigint").alias("seq"),
-        "name", "type", "qty", "uom", "remarks", "date")
-    return moves.select("seq", "name", "type", "qty", "uom", "remarks", "date").unionByName(new_rows)
+    return inward.select((F.lit(top) + F.col("purchase_seq")).cast("bigint").alias("seq"),
+                         "name", "type", "qty", "uom", "remarks", "date")
 
 
 def fabric_use_by_style(lots: DataFrame, rolls: DataFrame) -> DataFrame:
@@ -119,3 +111,18 @@ def fabric_use_by_style(lots: DataFrame, rolls: DataFrame) -> DataFrame:
         F.sum("rolls").alias("rolls"), F.sum("quantity").cast("decimal(28,3)").alias("quantity"),
         F.coalesce(F.sum("pieces"), F.lit(0)).alias("pieces"))
     return used.withColumn("per_piece", F.col("quantity").cast("double") / F.nullif("pieces", F.lit(0)))
+
+
+def fabric_to_buy(requested: DataFrame, use_by_style: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Fabric that requested lots (item_code, total_qty) will need, by the use per piece so far, and what stock lacks.
+
+    Requested item codes without a known use per piece add nothing.
+    """
+    pieces = requested.groupBy("item_code").agg(F.coalesce(F.sum("total_qty"), F.lit(0)).alias("pieces"))
+    needs = use_by_style.where("per_piece IS NOT NULL").select("item_code", "fabric_name", "per_piece").join(pieces, "item_code")
+    needed = needs.groupBy("fabric_name").agg(
+        F.sum("pieces").cast("bigint").alias("pieces"), F.sum(F.col("pieces") * F.col("per_piece")).alias("needed"))
+    in_stock = available(rolls).groupBy("fabric_name").agg(F.sum("quantity").alias("available"))
+    lacking = F.greatest(F.col("needed") - F.col("available").cast("double"), F.lit(0.0))
+    return needed.join(in_stock, "fabric_name", "left").withColumn(
+        "available", F.coalesce("available", F.lit(0)).cast("decimal(28,3)")).withColumn("to_buy", lacking)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobbin.operators import accounts as acc
 from bobbin.operators import stock
 from bobbin.plans.sql import blank
 from bobbin.session import run_folder
+from bobbin.sources.batches import GrowingTable
 from bobbin.sources.tables import read_table, write_and_reload
 
 
@@ -203,16 +204,33 @@ FROM pays LEFT JOIN base ON pays.day = base.day
 """
 
 
-def post_payments(spark: SparkSession, base: str) -> DataFrame:
-    """Post manual payments: the new entries are appended to the ledger as files of their own, and returned."""
-    ledger, folder = _ledger(spark, base), run_folder(spark, "post_payments")
-    entries = write_and_reload(acc.post_payments(read_table(spark, base, "payments"), ledger), folder + "/entries")
-    top = ledger.agg(F.max("seq")).first()[0] or 0
-    entries.select((F.lit(top) + F.col("payment_seq")).alias("seq"), "supplier", "date", "type", "amount", "reference",
-                   "remarks", "created_at").write.mode("append").parquet(folder + "/supplier_ledger")
+def _growing(spark: SparkSession, base: str, folder: str, *names: str) -> list[GrowingTable]:
+    """Tables under ``folder`` that postings append to; new ones begin with the rows stored under ``base``."""
+    return [GrowingTable(spark, f"{folder}/{name}").start(read_table(spark, base, name)) for name in names]
+
+
+def post_payment_batch(payments: DataFrame, ledger: GrowingTable, batch: str, folder: str) -> DataFrame:
+    """Append the entries of manual payments to the ledger as one batch; they are also kept in ``folder`` and returned."""
+    old = ledger.read(without=batch)
+    entries = write_and_reload(acc.post_payments(payments, old), folder + "/entries")
+    ledger.append(_numbered(entries, old, F.col("payment_seq")), batch)
     return entries
 
 
+def _numbered(entries: DataFrame, ledger: DataFrame, place: Column, *more: str) -> DataFrame:
+    """Entries as ledger rows that follow the existing ones: seq = highest seq + ``place``."""
+    top = ledger.agg(F.max("seq")).first()[0] or 0
+    return entries.select((F.lit(top) + place).cast("bigint").alias("seq"), "supplier", "date", "type", "amount", "reference",
+                          "remarks", *more, "created_at")
+
+
+def post_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Post manual payments: the new entries are appended to the supplier ledger and returned."""
+    folder = run_folder(spark, "post_payments")
+    [ledger] = _growing(spark, base, folder, "supplier_ledger")
+    return post_payment_batch(read_table(spark, base, "payments"), ledger, "payments", folder)
+
+
 POST_PAYMENTS_SQL = """
 WITH base AS (
   SELECT CAST(created_at AS DATE) AS day, count(*) AS base FROM supplier_ledger
@@ -227,11 +245,11 @@ FROM payments LEFT JOIN base ON CAST(created_at AS DATE) = base.day
 
 def receive_purchase_rolls(spark: SparkSession, base: str) -> DataFrame:
     """Fabric rolls received with accepted fabric purchases; also appended to the roll table."""
-    rolls = acc.received_rolls(_purchases(spark, base))
     folder = run_folder(spark, "receive_purchase_rolls")
-    written = write_and_reload(rolls, folder + "/received")
-    stock.append_rolls(read_table(spark, base, "fabric_rolls"), written, folder + "/fabric_rolls")
-    return written
+    received = write_and_reload(acc.received_rolls(_purchases(spark, base)), folder + "/received")
+    [rolls] = _growing(spark, base, folder, "fabric_rolls")
+    rolls.append(received.select(*stock.ROLL_COLUMNS), "purchases")
+    return received
 
 
 RECEIVE_PURCHASE_ROLLS_SQL = f"""
@@ -252,8 +270,9 @@ FROM x
 
 def accessory_inward_from_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Inward accessory log rows from accepted accessory purchases, also appended to the accessory move log."""
-    inward, folder = acc.accessory_inward(_purchases(spark, base)), run_folder(spark, "accessory_inward")
-    stock.append_accessory_log(read_table(spark, base, "accessory_moves"), inward).write.parquet(folder + "/accessory_moves")
+    inward = acc.accessory_inward(_purchases(spark, base))
+    [log] = _growing(spark, base, run_folder(spark, "accessory_inward"), "accessory_moves")
+    log.append(stock.accessory_log_rows(log.read(without="purchases"), inward), "purchases")
     return inward
 
 
@@ -265,39 +284,39 @@ FROM purchases WHERE {_ACCEPTED} AND stock_type = 'Accessory' AND stock_data IS
 """
 
 
-def post_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Post accepted purchases: ledger entries, received rolls and accessory stock.
+def post_purchase_batch(spark: SparkSession, base: str, purchases: DataFrame, batch: str, folder: str,
+                        payments: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Append what accepted purchases bring to the tables under ``folder``, as one batch.
 
-    Rejected purchases write nothing.  The new ledger, roll table, accessory log and accessory
-    stock are written under a fresh run folder; the new ledger entries are returned.
+    Bills and payments go to the ledger, rolls to the fabric stock, accessories to their log and stock.  Rejected
+    purchases write nothing.  Manual ``payments`` are posted with them, in one series of references.  Returns the ledger
+    entries of the purchases and of the payments.  Posting a batch again replaces it.
     """
-    purchases = _purchases(spark, base)
-    ledger = _ledger(spark, base)
-    folder = run_folder(spark, "post_purchases")
-    entries = write_and_reload(acc.ledger_entries(purchases, ledger), folder + "/entries")
+    ledger, rolls, log = _growing(spark, base, folder, "supplier_ledger", "fabric_rolls", "accessory_moves")
+    old = ledger.read(without=batch)
+    refs = manual_refs = manual = None
+    if payments is not None:
+        refs, manual_refs = acc.joint_payment_refs(purchases, payments, old)
+    entries = write_and_reload(acc.ledger_entries(purchases, old, refs), folder + "/entries")
     # Bill entries carry their priced lines, in the number type the ledger table stores.
-    item_type = dict(ledger.dtypes).get("items", "array<struct<tax:double>>")
-    amount_type = "double" if "tax:double" in item_type else acc.EXACT
-    lines = purchases.select(F.col("seq").alias("_pseq"), acc.priced_items(F.col("lines"), amount_type).alias("items"))
-    top = ledger.agg(F.max("seq")).first()[0] or 0
-    new_rows = entries.join(lines, entries["purchase_seq"] == lines["_pseq"], "left").select(
-        # New entries follow the existing ones: seq = highest seq + purchase seq, and a
-        # Payment sorts right after its Bill.
-        (F.lit(top) + F.col("purchase_seq") * 2 + F.when(F.col("type") == "Payment", 1).otherwise(0))
-        .cast("bigint").alias("seq"),
-        "supplier", "date", "type", "amount", "reference", "remarks",
-        F.when(F.col("type") == "Bill", F.col("items")).alias("items"), "created_at")
-    ledger.unionByName(new_rows, allowMissingColumns=True).write.mode("overwrite").parquet(
-        folder + "/supplier_ledger")
-    rolls = acc.received_rolls(purchases)
-    stock.append_rolls(read_table(spark, base, "fabric_rolls"), rolls, folder + "/fabric_rolls")
-    inward = acc.accessory_inward(purchases)
-    moves = read_table(spark, base, "accessory_moves")
-    log = stock.append_accessory_log(moves, inward)
-    log.write.mode("overwrite").parquet(folder + "/accessory_moves")
-    stock.accessory_balances(spark.read.parquet(folder + "/accessory_moves")).write.mode(
-        "overwrite").parquet(folder + "/accessories")
-    return entries
+    amount_type = "double" if "tax:double" in dict(old.dtypes).get("items", "tax:double") else acc.EXACT
+    lines = purchases.select(F.col("seq").alias("purchase_seq"), acc.priced_items(F.col("lines"), amount_type).alias("items"))
+    # Each purchase has three places: its bill, its payment, and the manual payment of that seq.
+    new = _numbered(entries.join(lines, "purchase_seq", "left").withColumn("items", F.when(F.col("type") == acc.BILL, F.col("items"))),
+                    old, F.col("purchase_seq") * 3 + F.when(F.col("type") == acc.PAYMENT, 1).otherwise(0), "items")
+    if payments is not None:
+        manual = write_and_reload(acc.post_payments(payments, old, manual_refs), folder + "/payments")
+        new = new.unionByName(_numbered(manual, old, F.col("payment_seq") * 3 + 2), allowMissingColumns=True)
+    ledger.append(new, batch)
+    rolls.append(acc.received_rolls(purchases).select(*stock.ROLL_COLUMNS), batch)
+    log.append(stock.accessory_log_rows(log.read(without=batch), acc.accessory_inward(purchases)), batch)
+    stock.accessory_balances(log.read()).write.mode("overwrite").parquet(folder + "/accessories")
+    return entries, manual
+
+
+def post_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Post accepted purchases to the ledger, the roll table and the accessory stock; returns the new ledger entries."""
+    return post_purchase_batch(spark, base, _purchases(spark, base), "purchases", run_folder(spark, "post_purchases"))[0]
 
 
 _BILL_AMOUNT = f"(SELECT grand_total FROM ({BILL_TOTALS_SQL}) bt WHERE bt.seq = p.seq)"
@@ -311,3 +330,60 @@ SELECT p.seq, 'Payment', supplier, date, CAST(payment.amount AS DECIMAL(18,2)),
   'Auto-Payment for Bill ' || bill_no || ' (' || coalesce(payment.mode, '') || ')', created_at
 FROM purchases p JOIN ({ASSIGN_PAYMENT_REFS_SQL}) r ON r.purchase_seq = p.seq
 """
+
+
+def post_supplier_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Post all waiting purchase bills and manual payments in one run; what each account owed before and after."""
+    purchases, payments = _purchases(spark, base), read_table(spark, base, "payments")
+    entries, manual = post_purchase_batch(spark, base, purchases, "accounts", run_folder(spark, "post_supplier_accounts"), payments)
+    return acc.account_changes(_ledger(spark, base), entries.drop("purchase_seq").unionByName(manual.drop("payment_seq")))
+
+
+POST_SUPPLIER_ACCOUNTS_SQL = f"""
+WITH new AS (
+  SELECT seq, 0 AS source, supplier, CAST(payment.amount AS DECIMAL(18,2)) AS amount, created_at FROM purchases
+  WHERE {_ACCEPTED} AND payment IS NOT NULL AND payment.amount > 0
+  UNION ALL SELECT seq, 1, supplier, amount, created_at FROM payments),
+base AS (
+  SELECT CAST(created_at AS DATE) AS day, count(*) AS base FROM supplier_ledger
+  WHERE type IN ('Payment', 'Debit Note') GROUP BY 1),
+paid AS (
+  SELECT supplier, amount, 'PAY-' || strftime(created_at, '%Y%m%d') || '-' || printf('%03d', coalesce(base.base, 0) + row_number()
+    OVER (PARTITION BY CAST(created_at AS DATE) ORDER BY created_at, source, seq)) AS reference
+  FROM new LEFT JOIN base ON CAST(created_at AS DATE) = base.day),
+p AS (SELECT supplier, sum(coalesce(amount, 0)) AS paid, list_sort(list(reference)) AS refs FROM paid GROUP BY supplier),
+b AS (SELECT supplier, sum(coalesce(amount, 0)) AS billed FROM ({POST_PURCHASES_SQL}) WHERE type = 'Bill' GROUP BY supplier),
+o AS (SELECT supplier, total_credit - total_debit AS opening FROM ({SUPPLIER_BALANCE_SUMMARY_SQL})),
+s AS (SELECT supplier FROM p UNION SELECT supplier FROM b UNION SELECT supplier FROM o)
+SELECT s.supplier, CAST(coalesce(opening, 0) AS DECIMAL(28,2)) AS opening, CAST(coalesce(billed, 0) AS DECIMAL(28,2)) AS billed,
+  CAST(coalesce(paid, 0) AS DECIMAL(28,2)) AS paid,
+  CAST(coalesce(opening, 0) + coalesce(billed, 0) - coalesce(paid, 0) AS DECIMAL(28,2)) AS closing, coalesce(refs, []) AS payment_refs
+FROM s LEFT JOIN o ON s.supplier = o.supplier LEFT JOIN b ON s.supplier = b.supplier LEFT JOIN p ON s.supplier = p.supplier
+"""
+
+
+def unpaid_supplier_bills(spark: SparkSession, base: str) -> DataFrame:
+    """What is still owed on each supplier bill when payments settle the oldest first."""
+    return acc.unpaid_bills(_ledger(spark, base))
+
+
+UNPAID_SUPPLIER_BILLS_SQL = f"""
+WITH s AS (SELECT supplier, greatest(total_debit, 0) AS settled FROM ({SUPPLIER_BALANCE_SUMMARY_SQL})),
+b AS (SELECT *, sum(amount) OVER (PARTITION BY supplier ORDER BY date, seq) AS billed
+      FROM supplier_ledger WHERE type = 'Bill' AND amount > 0)
+SELECT seq, b.supplier, date, reference, amount, CAST(least(amount, billed - settled) AS DECIMAL(18,2)) AS unpaid,
+  CAST((SELECT max(date) FROM supplier_ledger) - date AS INTEGER) AS age_days
+FROM b JOIN s ON b.supplier = s.supplier WHERE billed > settled
+"""
+
+
+def take_in_rolls(receipts: DataFrame, rolls: GrowingTable, batch: str, folder: str) -> DataFrame:
+    """Check fabric receipts that came without a bill, add the accepted ones' rolls to stock as one batch, and report each.
+
+    Rejected receipts are kept apart under ``folder`` with their reason.
+    """
+    reason = acc.receipt_reason()
+    receipts.withColumn("reason", reason).where("reason IS NOT NULL").write.mode("overwrite").parquet(folder + "/rejected_receipts")
+    new = write_and_reload(acc.rolls_from_receipts(receipts.where(reason.isNull())), folder + "/received")
+    rolls.append(new.select(*stock.ROLL_COLUMNS), batch)
+    return acc.receipt_summary(receipts, new)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bobbin.operators import masters
+from bobbin.operators import masters, names
+from bobbin.plans.sql import WS, blank, trim
 from bobbin.operators.accounts import sorted_names
-from bobbin.plans.sql import trim
 from bobbin.session import run_folder
+from bobbin.sources.batches import GrowingTable
 from bobbin.sources.tables import read_table, write_and_reload
 
 
@@ -82,12 +83,38 @@ FROM n LEFT JOIN c ON n.fabric = c.fabric_name
 """
 
 
-def append_master_rows(table: DataFrame, new_rows: DataFrame, out_path: str) -> DataFrame:
-    """Append ``new_rows`` to a master table without any duplicate check; writes and returns it."""
-    return write_and_reload(masters.append_rows(table, new_rows), out_path)
+def append_master_rows(table: GrowingTable, new_rows: DataFrame, batch: str) -> DataFrame:
+    """Append ``new_rows`` to a master table without any duplicate check; returns the whole table."""
+    table.append(new_rows, batch)
+    return table.read()
 
 
 def append_style_rows(spark: SparkSession, base: str, new_rows: DataFrame) -> DataFrame:
     """Append a batch of style rows to the style master under a fresh run folder."""
-    return append_master_rows(_styles(spark, base), new_rows,
-                              run_folder(spark, "append_master_rows") + "/styles")
+    styles = GrowingTable(spark, run_folder(spark, "append_master_rows") + "/styles").start(_styles(spark, base))
+    return append_master_rows(styles, new_rows, "styles")
+
+
+def unify_names(spark: SparkSession, base: str) -> DataFrame:
+    """One spelling for each name; also writes the tables with the unified names."""
+    folder = run_folder(spark, "unify_names")
+    tables = {name: read_table(spark, base, name) for columns in names.NAME_COLUMNS.values() for name, _ in columns}
+    found = write_and_reload(names.unify_names(tables), folder + "/names")
+    for name, table in tables.items():
+        names.with_unified_names(table, name, found).write.parquet(f"{folder}/{name}")
+    return found
+
+
+def _unify_names_sql() -> str:
+    spellings = " UNION ALL ".join(f"SELECT '{kind}' AS kind, {column} AS spelling FROM {table}"
+                                   for kind, columns in names.NAME_COLUMNS.items() for table, column in columns)
+    return f"""
+WITH s AS (SELECT kind, spelling, count(*) AS uses FROM ({spellings}) WHERE NOT {blank('spelling')} GROUP BY ALL),
+t AS (SELECT *, regexp_replace({trim('spelling')}, '{WS}+', ' ', 'g') AS tidied FROM s),
+n AS (SELECT kind, tidied, lower(tidied) AS same, sum(uses) AS n FROM t GROUP BY ALL),
+b AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY kind, same ORDER BY n DESC, tidied) = 1)
+SELECT t.kind, spelling, uses, b.tidied AS unified FROM t JOIN b ON t.kind = b.kind AND lower(t.tidied) = b.same
+"""
+
+
+UNIFY_NAMES_SQL = _unify_names_sql()

@@ -9,7 +9,10 @@ from bobbin.operators import production as prod
 from bobbin.operators import stock
 from bobbin.operators.sequence import number_rows
 from bobbin.plans.sql import blank
+from bobbin.plans.stock import FABRIC_USE_BY_STYLE_SQL
 from bobbin.session import ensure_checkpoint_dir, run_folder
+from bobbin.sources.archives import read_archive
+from bobbin.sources.batches import GrowingTable
 from bobbin.sources.tables import read_table, write_and_reload
 
 
@@ -215,8 +218,8 @@ def launch_lots(spark: SparkSession, base: str) -> DataFrame:
     appended = number_rows(new, ["request_seq"], "_n").select(
         "lot_no", (F.lit(top) + F.col("_n")).cast("bigint").alias("seq"),
         *[c for c in prod.LOT_COLUMNS if c not in ("lot_no", "seq")])
-    lots.select(*prod.LOT_COLUMNS).unionByName(appended.select(*prod.LOT_COLUMNS)).write.mode(
-        "overwrite").parquet(folder + "/lots")
+    GrowingTable(spark, folder + "/lots").start(lots.select(*prod.LOT_COLUMNS)).append(
+        appended.select(*prod.LOT_COLUMNS), "requests")
     prod.opening_stock(new).write.mode("overwrite").parquet(folder + "/stage_stock_opening")
     rolls = read_table(spark, base, "fabric_rolls")
     stock.consume_rolls(rolls, new).write.mode("overwrite").parquet(folder + "/fabric_rolls")
@@ -256,3 +259,44 @@ UNION ALL SELECT 'shared roll', NULL, NULL, NULL, roll_id, qty FROM listed WHERE
 UNION ALL SELECT 'unconsumed roll', NULL, NULL, NULL, roll_id, qty FROM listed
   WHERE roll_id IN (SELECT roll_id FROM fabric_rolls WHERE status IS DISTINCT FROM 'Consumed')
 """
+
+
+def daily_process_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Pieces that came into each process, went out and remained, day by day."""
+    return prod.daily_process_flow(_lots(spark, base), _moves(spark, base))
+
+
+DAILY_PROCESS_FLOW_SQL = f"""
+WITH r AS {_RESOLVED}, m AS (SELECT * FROM {_MOVES} WHERE lot_no IN (SELECT lot_no FROM r)),
+e AS (
+  SELECT 'Cutting' AS stage, CAST(date_created AS DATE) AS day, unnest(map_values(size_breakdown)) AS i, 0 AS o FROM r
+  UNION ALL SELECT to_stage, CAST(timestamp AS DATE), qty, 0 FROM m
+  UNION ALL SELECT from_stage, CAST(timestamp AS DATE), 0, qty FROM m),
+d AS (SELECT split_part(stage, ' - ', 1) AS process, day, sum(i) AS i, sum(o) AS o FROM e GROUP BY ALL)
+SELECT process, day, CAST(coalesce(i, 0) AS BIGINT) AS pieces_in, CAST(o AS BIGINT) AS pieces_out,
+  CAST(sum(coalesce(i, 0) - o) OVER (PARTITION BY process ORDER BY day) AS BIGINT) AS pieces FROM d
+"""
+
+
+def fabric_to_buy(spark: SparkSession, base: str) -> DataFrame:
+    """Fabric the waiting lot requests will need, and how much of it stock lacks."""
+    rolls = read_table(spark, base, "fabric_rolls")
+    return stock.fabric_to_buy(prod.requested_pieces(_requests(spark, base)),
+                               stock.fabric_use_by_style(_lots(spark, base), rolls), rolls)
+
+
+FABRIC_TO_BUY_SQL = f"""
+WITH r AS (SELECT item_code, coalesce(sum(total_qty), 0) AS pieces FROM ({LAUNCH_LOTS_SQL}) GROUP BY item_code),
+n AS (SELECT u.fabric_name, CAST(sum(r.pieces) AS BIGINT) AS pieces, sum(r.pieces * u.per_piece) AS needed
+      FROM ({FABRIC_USE_BY_STYLE_SQL}) u JOIN r ON u.item_code = r.item_code WHERE u.per_piece IS NOT NULL GROUP BY u.fabric_name),
+a AS (SELECT fabric_name, sum(quantity) AS available FROM fabric_rolls WHERE status = 'Available' GROUP BY fabric_name)
+SELECT n.fabric_name, pieces, needed, CAST(coalesce(available, 0) AS DECIMAL(28,3)) AS available,
+  greatest(needed - CAST(coalesce(available, 0) AS DOUBLE), 0) AS to_buy
+FROM n LEFT JOIN a ON n.fabric_name = a.fabric_name
+"""
+
+
+def merge_move_archive(spark: SparkSession, archive: str, out_path: str) -> DataFrame:
+    """Lot moves of all files under ``archive``, in the old and the new layout, as one history; writes and returns it."""
+    moves = prod.conform_moves(read_archive(spark, archive, prod.MOVE_DEFAULTS))
+    return write_and_reload(prod.unique_moves(moves), out_path)

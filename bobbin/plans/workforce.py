@@ -12,6 +12,7 @@ from bobbin.operators import workforce as wf
 from bobbin.operators.accounts import sorted_names
 from bobbin.operators.production import conform_moves
 from bobbin.session import run_folder
+from bobbin.sources.archives import read_archive
 from bobbin.sources.tables import read_table, write_and_reload
 
 # The month paid when no month is named: December, so the window runs into January.
@@ -170,3 +171,8 @@ def staff_by_role(spark: SparkSession, base: str, role: str = "Stitching Karigar
 
 
 STAFF_BY_ROLE_SQL = "SELECT name FROM staff WHERE role = 'Stitching Karigar'"
+
+
+def merge_attendance_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Attendance of all files under ``archive``; days stored without a column for clocking out show '-' there."""
+    return read_archive(spark, archive, {"out_time": "-"}).select("staff", "day", "in_time", "out_time")
