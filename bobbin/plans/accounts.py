@@ -10,7 +10,7 @@ from bobbin.operators import stock
 from bobbin.plans.sql import blank
 from bobbin.session import run_folder
 from bobbin.sources.batches import GrowingTable
-from bobbin.sources.tables import read_table, write_and_reload
+from bobbin.sources.tables import keep_rejected, read_table, write_and_reload
 
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -93,10 +93,8 @@ def validate_purchases(spark: SparkSession, base: str) -> DataFrame:
     Rejected bills are also kept apart, whole and with their reason, under a fresh run folder.
     """
     purchases = _purchases(spark, base)
-    verdicts = acc.validate_purchases(purchases)
-    rejected = verdicts.where("not accepted").select("seq", "reason")
-    purchases.join(rejected, "seq").write.parquet(run_folder(spark, "validate_purchases") + "/rejected_purchases")
-    return verdicts
+    keep_rejected(purchases, acc.purchase_reason(), run_folder(spark, "validate_purchases") + "/rejected_purchases")
+    return acc.validate_purchases(purchases)
 
 
 _REASON = f"""CASE WHEN {blank('supplier')} THEN 'missing supplier'
@@ -383,7 +381,7 @@ def take_in_rolls(receipts: DataFrame, rolls: GrowingTable, batch: str, folder:
     Rejected receipts are kept apart under ``folder`` with their reason.
     """
     reason = acc.receipt_reason()
-    receipts.withColumn("reason", reason).where("reason IS NOT NULL").write.mode("overwrite").parquet(folder + "/rejected_receipts")
+    keep_rejected(receipts, reason, folder + "/rejected_receipts")
     new = write_and_reload(acc.rolls_from_receipts(receipts.where(reason.isNull())), folder + "/received")
     rolls.append(new.select(*stock.ROLL_COLUMNS), batch)
     return acc.receipt_summary(receipts, new)

@@ -13,7 +13,7 @@ from bobbin.plans.stock import FABRIC_USE_BY_STYLE_SQL
 from bobbin.session import ensure_checkpoint_dir, run_folder
 from bobbin.sources.archives import read_archive
 from bobbin.sources.batches import GrowingTable
-from bobbin.sources.tables import read_table, write_and_reload
+from bobbin.sources.tables import keep_rejected, read_table, write_and_reload
 
 
 def _lots(spark: SparkSession, base: str) -> DataFrame:
@@ -45,17 +45,30 @@ SELECT lot_no, stage, variant, CAST(sum(qty) AS BIGINT) AS qty FROM cells GROUP
 """
 
 
-def post_lot_moves(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the move log to stage stock: writes the move history and the stage stock table.
+def post_move_batch(spark: SparkSession, lots: DataFrame, moves: DataFrame, batch: str, folder: str) -> DataFrame:
+    """Add a batch of moves to the move history under ``folder`` and return the stage stock after it.
 
-    Moves are de-duplicated by seq before they are applied, so rerunning after a stop counts
-    no move twice.  Returns the stage stock as written.
+    The history and its net pieces per lot, stage and variant grow by one batch each.  Stage stock is made from the net
+    pieces, so older moves are not read again but for the seqs among which a copy of a new move could be.  Moves that another
+    batch has are left out, and posting a batch again replaces it.
     """
-    folder = run_folder(spark, "post_lot_moves")
-    history = write_and_reload(prod.unique_moves(_moves(spark, base)), folder + "/lot_moves")
-    lots_r = prod.resolved_lots(_lots(spark, base), ["size_breakdown"])
-    st = prod.stage_stock_from(lots_r, prod.move_deltas(history))
-    return write_and_reload(st, folder + "/stage_stock")
+    moves = prod.unique_moves(moves)
+    history = GrowingTable(spark, folder + "/lot_moves").start(moves.limit(0))
+    net_pieces = GrowingTable(spark, folder + "/net_moves").start(prod.move_deltas(moves.limit(0)))
+    first, last = moves.agg(F.min("seq"), F.max("seq")).first()
+    posted = history.read(without=batch, schema=moves.schema).where(F.col("seq").between(first, last)).select("seq")
+    new = write_and_reload(moves.join(posted, "seq", "left_anti").select(moves.columns), f"{folder}/posted/{batch}")
+    history.append(new, batch)
+    deltas = prod.move_deltas(new)
+    net_pieces.append(deltas, batch)
+    total = net_pieces.read(schema=deltas.schema).groupBy(*prod.STOCK_KEY).agg(F.sum("qty").alias("qty"))
+    stage_stock = prod.stage_stock_from(prod.resolved_lots(lots, ["size_breakdown"]), total)
+    return write_and_reload(stage_stock, folder + "/stage_stock")
+
+
+def post_lot_moves(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the move log to stage stock: writes the move history and the stage stock table, and returns the stock."""
+    return post_move_batch(spark, _lots(spark, base), _moves(spark, base), "moves", run_folder(spark, "post_lot_moves"))
 
 
 POST_LOT_MOVES_SQL = LOT_STAGE_STOCK_SQL
@@ -176,10 +189,8 @@ def validate_lot_requests(spark: SparkSession, base: str) -> DataFrame:
     Rejected requests are also kept apart, whole and with their reason, under a fresh run folder.
     """
     requests = _requests(spark, base)
-    verdicts = prod.validate_lot_requests(requests)
-    rejected = verdicts.where("not accepted").select("seq", "reason")
-    requests.join(rejected, "seq").write.parquet(run_folder(spark, "validate_lot_requests") + "/rejected_requests")
-    return verdicts
+    keep_rejected(requests, prod.request_reason(), run_folder(spark, "validate_lot_requests") + "/rejected_requests")
+    return prod.validate_lot_requests(requests)
 
 
 _REQ_REASON = f"""CASE WHEN {blank('item_name')} THEN 'missing item' WHEN {blank('item_code')} THEN 'missing code'

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The folders' column; names carry a letter, so that none is read as a number or a date.
 BATCH = "batch"
@@ -25,9 +26,13 @@ class GrowingTable:
         stored.withColumn(BATCH, F.lit("stored")).write.mode("ignore").partitionBy(BATCH).parquet(self.path)
         return self
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows, or those of all batches but one.  Columns that only some batches have are null in the others."""
-        rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
+    def read(self, without: str | None = None, schema: StructType | None = None) -> DataFrame:
+        """All rows, or those of all batches but one.  Columns that only some batches have are null in the others.
+
+        A table that may still be empty needs its ``schema``.
+        """
+        reader = self.spark.read.option("mergeSchema", True)
+        rows = (reader if schema is None else reader.schema(StructType([*schema, StructField(BATCH, StringType())]))).parquet(self.path)
         return (rows if without is None else rows.where(F.col(BATCH) != f"of {without}")).drop(BATCH)
 
     def append(self, rows: DataFrame, batch: str) -> None:

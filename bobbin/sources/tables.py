@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,3 +19,8 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     later readers start from the files, not from the lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def keep_rejected(entries: DataFrame, reason: Column, path: str) -> None:
+    """Write the entries that have a reason to be rejected, whole and with that reason."""
+    entries.withColumn("reason", reason).where("reason IS NOT NULL").write.mode("overwrite").parquet(path)

@@ -21,6 +21,9 @@ CASES = [
     (accounts.supplier_names, accounts.SUPPLIER_NAMES_SQL),
     (accounts.gst_slab_list, accounts.GST_SLAB_LIST_SQL),
     (accounts.accessory_inward_from_purchases, accounts.ACCESSORY_INWARD_FROM_PURCHASES_SQL),
+    (accounts.post_payments, accounts.POST_PAYMENTS_SQL),
+    (accounts.post_supplier_accounts, accounts.POST_SUPPLIER_ACCOUNTS_SQL),
+    (accounts.unpaid_supplier_bills, accounts.UNPAID_SUPPLIER_BILLS_SQL),
     (catalog.feed_row_actions, catalog.FEED_ROW_ACTIONS_SQL),
     (catalog.feed_amounts_clean, catalog.FEED_AMOUNTS_CLEAN_SQL),
     (catalog.feed_variant_rows, catalog.FEED_VARIANT_ROWS_SQL),
@@ -46,6 +49,9 @@ CASES = [
     (production.assign_lot_numbers, production.ASSIGN_LOT_NUMBERS_SQL),
     (production.launch_lots, production.LAUNCH_LOTS_SQL),
     (production.production_audit, production.PRODUCTION_AUDIT_SQL),
+    (production.daily_process_flow, production.DAILY_PROCESS_FLOW_SQL),
+    (production.fabric_to_buy, production.FABRIC_TO_BUY_SQL),
+    (masters.unify_names, masters.UNIFY_NAMES_SQL),
     (stock.fabric_use_by_style, stock.FABRIC_USE_BY_STYLE_SQL),
     (stock.fabric_stock_summary, stock.FABRIC_STOCK_SUMMARY_SQL),
     (stock.available_rolls, stock.AVAILABLE_ROLLS_SQL),
