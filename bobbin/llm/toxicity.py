@@ -3,6 +3,10 @@
 The features are rates: insulting words, insults close to the second person, capitals, punctuation and
 disguised spelling.  They are counted on byte arrays in the tasks; Spark's own learners fit the
 trees and the isotonic calibration on a table of features, never on texts.
+
+A fixed list of insults knows few languages, so a second lexicon is learned: the words that far more toxic texts than
+others hold.  Documents are dealt into folds, and each is read with the words learned from the other folds, so that a
+word never counts because of the text's own label.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bobbin.llm.arrow_text import slices, split_words, word_hashes
 from bobbin.llm.language_id import fold
+from bobbin.llm.near_duplicates import near_duplicates
 from bobbin.session import run_folder
 from bobbin.sources.tables import read_table, write_and_reload
 
@@ -35,7 +40,16 @@ SECOND_PERSON = "you your yours yourself youre u ur du dich dir dein deine tu to
 # An insult counts as close to the second person within so many words.
 NEAR = 5
 
-FEATURES = ("insults", "disguised", "aimed", "repeated", "capitals", "exclamations", "questions", "punctuation",
+# Labelled texts that words and trees are learned from, at most.
+LABELLED = 200_000
+FOLDS = 5
+# A learned word stands in so many toxic texts at least, and the words of a fold are at most so many.
+LEAST_TEXTS = 3
+LEARNED_WORDS = 1000
+# How many standard errors a word's log odds lie above even odds at least.
+CLEARLY = 3.0
+
+FEATURES = ("learned", "learned_share", "insults", "disguised", "aimed", "repeated", "capitals", "exclamations", "questions", "punctuation",
             "digits", "symbols", "words")
 
 _LETTERS = np.zeros(256, dtype=bool)
@@ -66,8 +80,9 @@ def _sums(flags: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
 
 
-def text_features(data: np.ndarray, offsets: np.ndarray, insults: np.ndarray, persons: np.ndarray) -> np.ndarray:
-    """One row of ``FEATURES`` for each text."""
+def text_features(data: np.ndarray, offsets: np.ndarray, insults: np.ndarray, persons: np.ndarray,
+                  folds: np.ndarray, learned: list[np.ndarray]) -> np.ndarray:
+    """One row of ``FEATURES`` for each text; ``learned`` has the words for each fold."""
     hashes, bad, first = _hits(data, offsets, insults)
     n_words = np.diff(first)
     plain = _sums(bad, first)
@@ -84,7 +99,13 @@ def text_features(data: np.ndarray, offsets: np.ndarray, insults: np.ndarray, pe
     size = np.maximum(1, np.diff(offsets))
     letters = np.maximum(1, _sums(_LETTERS[data], offsets))
     per_word = 100 / np.maximum(1, n_words)
+    marked = np.zeros(len(hashes), dtype=bool)
+    for fold, words in enumerate(learned):
+        own = folds[row] == fold
+        marked[own] = np.isin(hashes[own], words)
+    marks = _sums(marked, first)
     return np.column_stack([
+        np.minimum(marks, 10), marks * per_word,
         plain * per_word, np.maximum(0, found - plain) * per_word, aimed * per_word, np.minimum(plain + aimed, 10),
         _sums(_UPPER[data], offsets) / letters,
         _sums(data == 33, offsets) * per_word, _sums(data == 63, offsets) * per_word,
@@ -92,20 +113,85 @@ def text_features(data: np.ndarray, offsets: np.ndarray, insults: np.ndarray, pe
         _sums(_SYMBOLS[data], offsets) / size, np.log1p(n_words)])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], learned: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     insults, persons = _hashes_of(INSULTS), _hashes_of(SECOND_PERSON)
     for batch in batches:
+        folds = batch.column(2).to_numpy()
         for first, data, offsets in slices(batch.column(1)):
-            rows = text_features(data, offsets, insults, persons)
+            rows = text_features(data, offsets, insults, persons, folds[first:first + len(offsets) - 1], learned)
             ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(rows)), pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))],
                 names=["doc_id", "features"])
 
 
-def toxicity_features(docs: DataFrame) -> DataFrame:
+def _word_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other texts of each fold hold each word, as sums of a slice."""
+    none = np.zeros(0, dtype=np.uint64)
+    for batch in batches:
+        folds, labels = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        for at, data, offsets in slices(batch.column(0)):
+            hashes, _, first = _hits(data, offsets, none)
+            row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            order = np.lexsort((hashes, row))
+            hashes, row = hashes[order], row[order]
+            new = np.ones(len(row), dtype=bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+            hashes, row = hashes[new], at + row[new]
+            for fold in range(FOLDS):
+                own = folds[row] == fold
+                words, place = np.unique(hashes[own], return_inverse=True)
+                toxic = np.bincount(place, weights=labels[row[own]], minlength=len(words)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(np.full(len(words), fold, dtype=np.int32)), pa.array(toxic),
+                     pa.array(np.bincount(place, minlength=len(words)) - toxic)], names=["word", "fold", "toxic", "other"])
+
+
+def _fold_of_text() -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(FOLDS)).cast("int")
+
+
+def labelled_sample(labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """At most ``most`` rows of ``labels`` (doc_id, label), spread over all of them; null labels are left out."""
+    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
+    share = most / max(1, labels.count())
+    return labels if share >= 1 else labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(most)
+
+
+def learn_words(docs: DataFrame, sample: DataFrame) -> list[np.ndarray]:
+    """For each fold, hashes of the words that mark toxic texts among the labelled texts of the other folds.
+
+    Of toxic texts that are near copies one counts, since all words of a text copied often would seem to mark it.
+    """
+    toxic = docs.join(F.broadcast(sample.where("label = 1")), "doc_id", "left_semi")
+    copies = near_duplicates(toxic).where("NOT kept").select("doc_id")
+    once = write_and_reload(sample.join(copies, "doc_id", "left_anti"), run_folder(docs.sparkSession, "toxicity_words"))
+    texts = docs.join(F.broadcast(once), "doc_id").select("text", _fold_of_text().alias("fold"), "label")
+    counts = texts.mapInArrow(_word_texts, "word long, fold int, toxic long, other long").groupBy("word").agg(
+        *(F.sum(F.when(F.col("fold") == f, F.col(c))).alias(f"{c}{f}") for f in range(FOLDS) for c in ("toxic", "other")),
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= LEAST_TEXTS)
+    sizes = {(r.fold, r.label): r["count"] for r in texts.groupBy("fold", "label").count().collect()}
+    left = {}
+    for f in range(FOLDS):
+        toxic, other = (F.col(c) - F.coalesce(f"{c}{f}", F.lit(0)) for c in ("toxic", "other"))
+        all_toxic, all_other = (1 + sum(n for (fold, label), n in sizes.items() if fold != f and (label == 1) == kind)
+                                for kind in (True, False))
+        odds = F.log((toxic + 0.5) / all_toxic) - F.log((other + 0.5) / all_other)
+        left[f"left{f}"] = F.when(toxic >= LEAST_TEXTS, odds / F.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5)))
+    scored = counts.select("word", F.explode(F.array(*(
+        F.struct(F.lit(f).alias("fold"), left[f"left{f}"].alias("clear")) for f in range(FOLDS)))).alias("x")).select("word", "x.*")
+    best = Window.partitionBy("fold").orderBy(F.desc("clear"), "word")
+    found = scored.where(F.col("clear") >= CLEARLY).withColumn("place", F.row_number().over(best)).where(
+        F.col("place") <= LEARNED_WORDS).select("fold", "word").toArrow()
+    folds, words = found["fold"].to_numpy(), found["word"].to_numpy().view(np.uint64)
+    return [np.sort(words[folds == f]) for f in range(FOLDS)]
+
+
+def toxicity_features(docs: DataFrame, learned: list[np.ndarray] | None = None) -> DataFrame:
     """doc_id and a feature vector for every whole text; null text is empty."""
-    rows = docs.select("doc_id", "text").mapInArrow(_features, "doc_id long, features array<double>")
+    learned = learned or [np.zeros(0, dtype=np.uint64)] * FOLDS
+    rows = docs.select("doc_id", "text", _fold_of_text().alias("fold")).mapInArrow(
+        lambda batches: _features(batches, learned), "doc_id long, features array<double>")
     return rows.select("doc_id", array_to_vector("features").alias("features"))
 
 
@@ -116,7 +202,7 @@ def train_toxicity(labelled: DataFrame) -> tuple[GBTClassificationModel, Isotoni
     """
     labelled = labelled.where(F.col("label").isNotNull()).select(
         "features", F.col("label").cast("double").alias("label"),
-        (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates")).coalesce(4).cache()
+        (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates")).cache()
     kinds = {(r.calibrates, r.label) for r in labelled.select("calibrates", "label").distinct().collect()}
     if len(kinds) < 4:
         return None
@@ -148,10 +234,11 @@ def score_toxicity(features: DataFrame, model: tuple[GBTClassificationModel, Iso
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four of five folds."""
-    features = write_and_reload(toxicity_features(read_table(spark, sf_dir, "documents")),
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold("doc_id", 5) == 0
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    sample = write_and_reload(labelled_sample(labels), run_folder(spark, "toxicity_labels"))
+    features = write_and_reload(toxicity_features(docs, learn_words(docs.select("doc_id", "text"), sample)),
                                 run_folder(spark, "toxicity_features"))
-    held_out = fold("doc_id", 5) == 0
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(features.where(~held_out).join(labels, "doc_id"))
+    model = train_toxicity(features.join(F.broadcast(sample), "doc_id"))
     return score_toxicity(features, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
