@@ -43,7 +43,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes | None] = {}  # by the word after a space; None: not a plain word
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # by id: the token begins with a space
@@ -105,7 +104,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_TEXT) -> None:
     """Encode ``docs`` (doc_id, text; other columns are ignored) and write them under ``path``.
 
-    Null text is empty and gives the end id alone; an empty table gives files without rows.
+    Null text is empty and gives the end id alone; an empty table gives files without rows.  The name of a special
+    token in a text is that token, as the tokenizer reads it.
     Repeated ids are kept, in order of their text.  ``tokenizer_file`` is read on the executors.
     """
     n = shuffle_partitions(docs.sparkSession)

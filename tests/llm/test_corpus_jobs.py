@@ -53,11 +53,11 @@ def test_token_files_hold_the_tokenizer_ids(spark, docs, no_docs, rows, scratch)
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(docs, scratch + "/tokens", file)
     found = {r.doc_id: r for r in token_files.read_token_files(spark, scratch + "/tokens").collect()}
     sums = {r.doc_id: r.ids_crc32 for r in token_files.token_checksums(spark, scratch + "/tokens").collect()}
     start = 0
+    assert any(50256 in r.ids for r in found.values())  # one text names the end token
     for i, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert (found[i].start, found[i].n_tokens, found[i].ids) == (start, len(ids), ids)
@@ -264,3 +264,25 @@ def test_toxicity_learns_insults(spark):
     assert len(scores) == 202 and all(0 <= s <= 1 for s in scores.values()) and scores[200] < 0.5
     assert sum((scores[i] >= 0.5) == bool(i % 2) for i in range(150, 200)) >= 48
     assert toxicity.train_toxicity(features.withColumn("label", F.lit(0))) is None
+
+
+def test_toxic_words_of_a_language_without_a_list(spark):
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        words = prose(i + 500, 40).split()
+        if i % 4 == 0:
+            for word in rng.choices(["zurk", "plonder", "grimsel"], k=3):
+                words.insert(rng.randrange(40), word)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    copied = rows[4][1] + " " + prose(9999, 30)
+    rows += [(i, copied, 1) for i in range(400, 500)]  # the words of one text, copied often, mark nothing
+    table = spark.createDataFrame([*rows, (500, None, None), (501, "", 0), (502, prose(7, 20000), 0)], "doc_id long, text string, label int")
+    sample = toxicity.labelled_sample(table.where("doc_id < 300 OR doc_id >= 400"))
+    learned = toxicity.learn_words(table.select("doc_id", "text"), sample)
+    assert all(3 <= len(words) <= 10 for words in learned)
+    features = toxicity.toxicity_features(table, learned).cache()
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(
+        features, toxicity.train_toxicity(features.join(sample, "doc_id"))).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) >= 97
+    assert scores[500] < 0.5 and scores[502] < 0.5
+    assert toxicity.labelled_sample(table, 50).count() <= 50
