@@ -17,12 +17,23 @@ from bobbin.sources.tables import read_table, write_and_reload
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the other columns as one, so that their names never meet those an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("rest"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in no known language; fill in missing languages."""
+    """Drop texts without letters and texts in no known language; fill in missing languages.
+
+    Where no document has a language, all texts with letters stay.
+    """
     network = train_languages(docs.select("doc_id", "text", "lang"))
-    found = identify_languages(docs, network, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(_apart(docs), network, keep=["rest"])
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return known.select(*(F.coalesce("rest.lang", "lang_pred").alias("lang") if c == "lang" else c if c in ("doc_id", "text")
+                          else F.col(f"rest.`{c}`") for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +44,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that an earlier document has; documents with nothing left go."""
-    cut = remove_repeated_passages(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
-    left = cut.where("n_words > n_removed")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = remove_repeated_passages(_apart(docs), keep=["rest"]).where("n_words > n_removed")
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return left.select(*(n_chars if c == "n_chars" else c if c in ("doc_id", "text") else F.col(f"rest.`{c}`") for c in docs.columns))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents at rates that bring the languages to flatter weights."""
-    copies = mixing_rates(docs, "lang").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn(
-        "copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    rates = mixing_rates(docs, "lang").select("doc_id", "copies")
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(rates, "doc_id")
+    return whole.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
