@@ -13,7 +13,7 @@ from tests.test_golden import LOT_SCHEMA, MOVE_SCHEMA, PURCHASE_SCHEMA
 def test_scans_on_empty(spark):
     df = spark.createDataFrame([], "k string, t long")
     assert number_rows(df, ["t"], "n").count() == 0
-    assert previous_state(df, ["k"], ["t"], F.lit(True), "b").columns == ["k", "t", "b"]
+    assert previous_state(df, ["k"], ["t"], F.lit(True), "b", period=F.lit(0)).columns == ["k", "t", "b"]
 
 
 def test_upload_with_empty_catalog_and_feed(spark):

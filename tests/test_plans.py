@@ -38,10 +38,13 @@ def test_plan_shape(spark, data_root, job):
         assert part.strip() or "_scan_part" in order, f"unpartitioned window ordered by {order}"
 
 
-def test_window_check_sees_windows(spark, data_root):
-    plan = _plan(accounts.supplier_ledger_statement(spark, os.path.join(data_root, "sf0.001")))
+@pytest.mark.parametrize("job", [accounts.supplier_ledger_statement, accounts.supplier_statement_report, production.lot_history])
+def test_running_sums_by_period_need_no_sampling(spark, data_root, job):
+    """Rows are ordered within a key's period only, and nothing is sampled into ranges or checkpointed."""
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     found = WINDOW.findall(plan)
-    assert found and all("_scan_part" in part or "_scan_part" in order for part, order in found)
+    assert any("_scan_part" in part for part, _ in found) and all(part.strip() for part, _ in found)
+    assert "rangepartitioning" not in plan and "Scan ExistingRDD" not in plan
 
 
 def test_pushdown_and_pruning(spark, data_root):
