@@ -71,11 +71,10 @@ class SuffixAutomaton:
         return found
 
 
-def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for row, data, offsets in slices(column):
         starts, ends, first = split_words(data, offsets)
-        hashes = word_hashes(data, starts, ends)
-        yield row, hashes.astype(np.uint32), hashes, first
+        yield row, word_hashes(data, starts, ends), first
 
 
 def first_documents(shards: list[Shard], window: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
@@ -91,7 +90,7 @@ def first_documents(shards: list[Shard], window: int) -> Iterator[list[tuple[np.
         yield found
 
 
-REPEATED_PASSAGES = Repeats(WINDOW, ANCHOR, _words, first_documents)
+REPEATED_PASSAGES = Repeats(WINDOW, ANCHOR, np.uint64, _words, lambda words: words, first_documents)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataF
     words joined by a space.  Null text has no words and stays null.  Rows with one id do not cut each other.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
-    spans = repeated_spans(docs.select("doc_id", "text"), REPEATED_PASSAGES, np.uint32, within=False)
+    spans = repeated_spans(docs.select("doc_id", "text"), REPEATED_PASSAGES, within=False)
     result = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
     return docs.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans", *keep).mapInArrow(
         _cut, StructType([*result, *docs.select(*keep).schema]))

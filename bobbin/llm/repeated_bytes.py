@@ -102,12 +102,7 @@ def first_places(shards: list[Shard], window: int) -> Iterator[list[tuple[np.nda
         yield found
 
 
-def _bytes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    for row, data, offsets in slices(column):
-        yield row, data, _BYTE_VALUES[data], offsets
-
-
-REPEATED_BYTES = Repeats(WINDOW, ANCHOR, _bytes, first_places)
+REPEATED_BYTES = Repeats(WINDOW, ANCHOR, np.uint8, slices, lambda data: _BYTE_VALUES[data], first_places)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +131,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     valid UTF-8, so it is binary.  Null text is empty.  Rows with one id count as one document that starts anew.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = repeated_spans(docs, REPEATED_BYTES, np.uint8, within=True)
+    spans = repeated_spans(docs, REPEATED_BYTES, within=True)
     return docs.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, kept_bytes binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 

@@ -6,6 +6,9 @@ repeat can only lie in stretches that share an anchor, and each window is in exa
 distinct stretches of an anchor are a shard, which a string index in one task resolves; equal stretches
 enter it once, however many there are.  Where a shard has too many of them, they are cut into parts whose
 windows lie alike around the anchor, and longer text that all windows of a part share takes the anchor's place.
+
+Documents are read once to find stretches and once more for the text of those distinct ones that share an anchor
+with others; parts are cut from that text.
 """
 
 from __future__ import annotations
@@ -40,14 +43,16 @@ class Shard:
 class Repeats:
     """What counts as a repeat: the symbols of a text, the window, and the index that resolves shards.
 
-    ``symbols`` gives, part by part of a text column, the first row, an array of symbols that fit 32 bits, a
-    64-bit value of each, and each row's first symbol.  ``resolve`` takes shards and gives, for every
+    ``symbols`` gives, part by part of a text column, the first row, an array of symbols of type ``symbol``, and each
+    row's first symbol; ``values`` gives a 64-bit value of each symbol.  ``resolve`` takes shards and gives, for every
     stretch of each, the first document and place of each of its windows.
     """
 
     window: int
     anchor: int
-    symbols: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]
+    symbol: type
+    symbols: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+    values: Callable[[np.ndarray], np.ndarray]
     resolve: Callable[[list[Shard], int], Iterator[list[tuple[np.ndarray, np.ndarray]]]]
     # A shard with more distinct stretches is too large for one index and is cut into parts.
     largest_shard: int = 500
@@ -94,8 +99,8 @@ def stretches(symbols: np.ndarray, first: np.ndarray, length: int, gram: int) ->
 
 def _found(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, _, values, first in kind.symbols(batch.column(1)):
-            row, start, windows, anchor, content = stretches(values, first, kind.window, kind.anchor)
+        for at, symbols, first in kind.symbols(batch.column(1)):
+            row, start, windows, anchor, content = stretches(kind.values(symbols), first, kind.window, kind.anchor)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at + row)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
                  pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
@@ -117,41 +122,45 @@ def _present(wanted: list[list[dict]], values: np.ndarray, first: np.ndarray, ki
     return [(int(rows[k]), int(begin[k]), wholes[k]) for k in there]
 
 
-def _parts(batches: Iterator[pa.RecordBatch], kind: Repeats, width: int) -> Iterator[pa.RecordBatch]:
-    """Cut the wanted stretches where the anchor's place in the window passes a multiple of ``width``."""
-    for batch in batches:
-        wanted = batch.column(2).to_pylist()
-        for at, _, values, first in kind.symbols(batch.column(1)):
-            cut, present = [], _present(wanted[at:at + len(first) - 1], values, first, kind)
-            for number, (i, begin, x) in enumerate(present):
-                anchor = begin + int(gram_hashes(values[begin:begin + kind.window], kind.anchor).argmin())
-                block = (anchor - np.arange(begin, begin + x["windows"])) // width
-                starts = np.flatnonzero(np.diff(block, prepend=-1))
-                cut.append(np.stack([np.full(len(starts), i), begin + starts, np.diff(starts, append=len(block)),
-                                     anchor - block[starts] * width, np.full(len(starts), number), starts]))
-            row, start, windows, shared, whole, place = np.concatenate(cut, axis=1) if cut else np.zeros((6, 0), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at + row)), pa.array((start - first[row]).astype(np.int32)),
-                 pa.array(windows.astype(np.int32)),
-                 pa.array(spans_hash(values, shared, shared + kind.window - width + 1).view(np.int64)),
-                 pa.array(spans_hash(values, start, start + windows + kind.window - 1).view(np.int64)),
-                 *(pa.array([x[c] for _, _, x in present], pa.int64()).take(pa.array(whole)) for c in ("anchor", "content")),
-                 pa.array(place.astype(np.int32))],
-                names=["doc_id", "start", "windows", "anchor", "content", "whole_anchor", "whole_content", "place"])
-
-
-def _shard_texts(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
     """Symbols of the wanted stretches."""
-    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
     for batch in batches:
         wanted = batch.column(2).to_pylist()
-        for at, symbols, values, first in kind.symbols(batch.column(1)):
-            out = [(batch.column(0)[at + i].as_py(), x["start"], x["anchor"], x["content"],
+        for at, symbols, first in kind.symbols(batch.column(1)):
+            out = [(batch.column(0)[at + i].as_py(), x["start"], x["windows"], x["anchor"], x["content"],
                     symbols[begin:begin + x["windows"] + kind.window - 1].tobytes())
-                   for i, begin, x in _present(wanted[at:at + len(first) - 1], values, first, kind)]
-            columns = zip(*out) if out else [[]] * 5
+                   for i, begin, x in _present(wanted[at:at + len(first) - 1], kind.values(symbols), first, kind)]
+            columns = zip(*out) if out else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["doc_id", "start", "anchor", "content", "symbols"])
+                                             names=["doc_id", "start", "windows", "anchor", "content", "symbols"])
+
+
+def _parts(batches: Iterator[pa.RecordBatch], kind: Repeats, width: int) -> Iterator[pa.RecordBatch]:
+    """Cut stretches where the anchor's place in the window passes a multiple of ``width``.
+
+    Parts of one window that share a key are equal, so nobody reads their symbols and they have none.
+    """
+    for batch in batches:
+        cut, texts = [], []
+        for number, text in enumerate(batch.column(5).to_pylist()):
+            symbols = np.frombuffer(text, dtype=kind.symbol)
+            values, windows = kind.values(symbols), len(symbols) - kind.window + 1
+            anchor = int(gram_hashes(values[:kind.window], kind.anchor).argmin())
+            block = (anchor - np.arange(windows)) // width
+            begin = np.flatnonzero(np.diff(block, prepend=-1))
+            size, shared = np.diff(begin, append=windows), anchor - block[begin] * width
+            end = begin + size + kind.window - 1
+            cut.append(np.stack([np.full(len(begin), number), begin, size,
+                                 spans_hash(values, shared, shared + kind.window - width + 1).view(np.int64),
+                                 spans_hash(values, begin, end).view(np.int64)]))
+            texts += [symbols[i:j].tobytes() if width > 1 else None for i, j in zip(begin.tolist(), end.tolist())]
+        whole, place, windows, anchor, content = np.concatenate(cut, axis=1) if cut else np.zeros((5, 0), dtype=np.int64)
+        doc, start, _, whole_anchor, whole_content = (c.take(pa.array(whole)) for c in batch.columns[:5])
+        yield pa.RecordBatch.from_arrays(
+            [doc, pa.array((start.to_numpy() + place).astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(anchor),
+             pa.array(content), pa.array(texts, pa.binary()), whole_anchor, whole_content, pa.array(place.astype(np.int32))],
+            names=["doc_id", "start", "windows", "anchor", "content", "symbols", "whole_anchor", "whole_content", "place"])
 
 
 def _runs(docs: np.ndarray, at: np.ndarray) -> list[dict]:
@@ -161,7 +170,7 @@ def _runs(docs: np.ndarray, at: np.ndarray) -> list[dict]:
     return [{"place": int(i), "doc": int(docs[i]), "at": int(at[i])} for i in np.flatnonzero(new)]
 
 
-def _resolved(batches: Iterator[pa.RecordBatch], kind: Repeats, symbol: np.dtype) -> Iterator[pa.RecordBatch]:
+def _resolved(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
     """Resolve the shards of a partition that is sorted by anchor, document and place."""
     shards, contents, size = [], [], 0
 
@@ -179,7 +188,7 @@ def _resolved(batches: Iterator[pa.RecordBatch], kind: Repeats, symbol: np.dtype
                     yield results()
                     shards, contents, size = [], [], 0
                 shards.append(Shard(anchor, [], [], []))
-            text = np.frombuffer(text, dtype=symbol)
+            text = np.frombuffer(text, dtype=kind.symbol)
             for held, x in ((shards[-1].docs, doc), (shards[-1].starts, start), (shards[-1].texts, text), (contents, content)):
                 held.append(x)
             size += len(text)
@@ -187,42 +196,44 @@ def _resolved(batches: Iterator[pa.RecordBatch], kind: Repeats, symbol: np.dtype
         yield results()
 
 
-def _of_documents(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """doc_id, text and the list of stretches of every document that has any."""
-    wanted = stretches.groupBy("doc_id").agg(
-        F.collect_list(F.struct(*(c for c in stretches.columns if c != "doc_id"))).alias("wanted"))
-    return docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted")
+def _with_texts(docs: DataFrame, stretches: DataFrame, kind: Repeats) -> DataFrame:
+    """Stretches with their symbols, read from the documents they are in."""
+    wanted = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "content")).alias("wanted"))
+    return docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        lambda batches: _texts(batches, kind), f"{STRETCH}, symbols binary")
+
 
+def first_occurrences(found: DataFrame, kind: Repeats, part_windows: tuple[int, ...], docs: DataFrame | None = None) -> DataFrame:
+    """For every stretch whose anchor is repeated, (anchor, content, runs): where its windows occur first.
 
-def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol: np.dtype,
-                      part_windows: tuple[int, ...]) -> DataFrame:
-    """For every stretch whose anchor is repeated, (anchor, content, runs): where its windows occur first."""
-    spark, key = docs.sparkSession, ["anchor", "content"]
+    Stretches come with their symbols, or without them and with the documents to read them from.
+    """
+    spark, key = found.sparkSession, ["anchor", "content"]
     shards = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
     shards = write_and_reload(shards.where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alone")),
                               run_folder(spark, "anchors"))
-    contents = write_and_reload(found.join(shards, "anchor").groupBy(*key, "alone").agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("at")).select(*key, "alone", "at.*"), run_folder(spark, "stretches"))
-    alone = contents.where("alone").select(*key, F.array(F.struct(
-        F.lit(0).alias("place"), F.col("doc_id").alias("doc"), F.col("start").alias("at"))).cast(RUNS).alias("runs"))
+    # Equal stretches become one before they meet their anchor, so a common line brings one row.
+    distinct = found.groupBy(*key).agg(F.min(F.struct(*(c for c in (
+        "doc_id", "start", "windows", "symbols") if c in found.columns))).alias("at"))
+    contents = write_and_reload(distinct.join(shards, "anchor").select(*key, "alone", "at.*"), run_folder(spark, "stretches"))
+    own = F.array(F.struct(F.lit(0).alias("place"), F.col("doc_id").alias("doc"), F.col("start").alias("at"))).cast(RUNS)
+    alone = contents.where("alone").select(*key, own.alias("runs"))
     shared = contents.where("not alone").drop("alone")
+    if docs is not None:
+        shared = write_and_reload(_with_texts(docs, shared, kind), run_folder(spark, "texts"))
     crowded = write_and_reload(shared.groupBy("anchor").count().where(F.col("count") > kind.largest_shard).select("anchor"),
                                run_folder(spark, "crowded"))
-    texts = _of_documents(docs, shared.join(crowded, "anchor", "left_anti")).mapInArrow(
-        lambda batches: _shard_texts(batches, kind), "doc_id long, start int, anchor long, content long, symbols binary")
-    resolved = texts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").select(
-        *key, "doc_id", "start", "symbols").mapInArrow(
-        lambda batches: _resolved(batches, kind, symbol), f"anchor long, content long, runs {RUNS}")
-    firsts = alone.union(resolved)
+    firsts = alone.union(shared.join(crowded, "anchor", "left_anti").select(*key, "doc_id", "start", "symbols").repartition(
+        "anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
+        lambda batches: _resolved(batches, kind), f"anchor long, content long, runs {RUNS}"))
     if part_windows and not crowded.isEmpty():
-        large = shared.join(crowded, "anchor", "left_semi")
-        parts = write_and_reload(_of_documents(docs, large).mapInArrow(
+        large = shared.join(crowded, "anchor", "left_semi").select("doc_id", "start", "windows", *key, "symbols")
+        parts = write_and_reload(large.mapInArrow(
             lambda batches: _parts(batches, kind, part_windows[0]),
-            f"{STRETCH}, whole_anchor long, whole_content long, place int"), run_folder(spark, "parts"))
+            f"{STRETCH}, symbols binary, whole_anchor long, whole_content long, place int"), run_folder(spark, "parts"))
         # A part that meets no other is itself where its windows occur first.
-        own = F.array(F.struct(F.lit(0).alias("place"), F.col("doc_id").alias("doc"), F.col("start").alias("at"))).cast(RUNS)
         placed = parts.withColumnRenamed("place", "part_place").join(
-            first_occurrences(docs, parts, kind, symbol, part_windows[1:]), key, "left").select(
+            first_occurrences(parts, kind, part_windows[1:]), key, "left").select(
             "whole_anchor", "whole_content", F.transform(F.coalesce("runs", own), lambda run: F.struct(
                 (F.col("part_place") + run["place"]).alias("place"), run["doc"].alias("doc"), run["at"].alias("at"))).alias("runs"))
         firsts = firsts.union(placed.groupBy("whole_anchor", "whole_content").agg(
@@ -230,15 +241,15 @@ def first_occurrences(docs: DataFrame, found: DataFrame, kind: Repeats, symbol:
     return write_and_reload(firsts, run_folder(spark, "first_occurrences"))
 
 
-def repeated_spans(docs: DataFrame, kind: Repeats, symbol: type, within: bool) -> DataFrame:
+def repeated_spans(docs: DataFrame, kind: Repeats, within: bool) -> DataFrame:
     """doc_id and spans: the runs of symbols of each document that earlier text already has.
 
     ``docs`` has doc_id (long) and text.  Earlier text is that of documents with a smaller id and, where ``within`` is
     set, also the same document before.  Spans hold start and end, may overlap, and come for documents that have any.
     """
-    spark, symbol = docs.sparkSession, np.dtype(symbol)
-    found = write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind), STRETCH), run_folder(spark, "found"))
-    firsts = first_occurrences(docs, found, kind, symbol, kind.part_windows)
+    found = write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind), STRETCH),
+                             run_folder(docs.sparkSession, "found"))
+    firsts = first_occurrences(found, kind, kind.part_windows, docs)
     ends = F.transform("runs", lambda run, i: F.struct(
         (F.col("start") + run["place"]).alias("start"),
         (F.col("start") + F.coalesce(F.get("runs", i + 1)["place"], F.col("windows")) + kind.window - 1).alias("end"),
