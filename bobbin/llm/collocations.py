@@ -5,8 +5,9 @@ with that same run.  Equal passages are cut alike, so the distinct chunks and ho
 dictionary that states repeated text once.  Phrases are counted inside distinct chunks, times the chunk's
 frequency; one that starts in the run shared with the next chunk is left to that chunk.
 
-A first pass counts words and pairs in hash buckets.  A bucket that stays below the smallest count wanted rules
-out all that fall into it, and every longer phrase around them, so the second pass names and counts few phrases.
+A first pass counts phrases of up to ``COUNTED`` words in hash buckets.  A bucket that stays below the smallest count
+wanted rules out all that fall into it, and every longer phrase around them, so the second pass names and counts few
+phrases.  Common words make most pairs common too, but not most runs of three, which is why these are counted as well.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ OVERLAP = LONGEST - 1
 CHUNK_WORDS = 64
 LEAST_COUNT = 100
 BEST = 2000
+# Longest phrases of the first pass.
+COUNTED = 3
 # Buckets of the first pass: their bitmap takes 8 MB whatever the size of the corpus.
 BUCKETS = 1 << 26
 # A task hands on its counts once it holds so many.
@@ -112,7 +115,7 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """How often the words and pairs of each bucket occur, as sums of this task."""
+    """How often the phrases of each bucket occur, as sums of this task."""
     held, size = [], 0
 
     def sums():
@@ -121,7 +124,7 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
 
     for batch in batches:
         for words in _dictionary_words(batch):
-            for length in (1, 2):
+            for length in range(1, COUNTED + 1):
                 keys, whole = words.phrases(length)
                 own = np.flatnonzero(whole & words.counts[:len(keys)])
                 held.append(((keys[own] % np.uint64(buckets)).astype(np.uint32), words.weight[own]))
@@ -164,11 +167,9 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch], bitmap, buckets: int) -> I
             may = None
             for length in range(1, LONGEST + 1):
                 keys, whole = words.phrases(length)
-                if length <= 2:
-                    may = whole & frequent(keys)
-                    pairs = may
-                else:  # all pairs within are frequent
-                    may = may[:len(keys)] & pairs[length - 2:len(keys) + length - 2] & whole
+                if may is not None:  # so must be the phrases without the last and without the first word
+                    whole = whole & may[:len(keys)] & may[1:len(keys) + 1]
+                may = whole & frequent(keys) if length <= COUNTED else whole
                 own = np.flatnonzero(may & words.counts[:len(keys)])
                 if not len(own):
                     continue
