@@ -70,15 +70,16 @@ def resolve_roll_picks(rolls: DataFrame, picks: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("roll_id")).alias("roll_ids"))
 
 
-def accessory_balances(moves: DataFrame) -> DataFrame:
-    """Balance per accessory name: Inward adds, anything else subtracts; null qty counts 0.
-
-    The unit is that of the latest move (by seq) that names one.
-    """
+def signed_quantity() -> Column:
+    """What an accessory move adds to the balance: Inward adds, anything else subtracts; null counts 0."""
     qty = F.coalesce(F.col("qty"), F.lit(0).cast("decimal(14,3)"))
-    signed = F.when(F.col("type") == "Inward", qty).otherwise(-qty)
+    return F.when(F.col("type") == "Inward", qty).otherwise(-qty)
+
+
+def accessory_balances(moves: DataFrame) -> DataFrame:
+    """Balance per accessory name, with the unit of the latest move (by seq) that names one."""
     return moves.groupBy("name").agg(
-        F.sum(signed).cast("decimal(28,3)").alias("quantity"),
+        F.sum(signed_quantity()).cast("decimal(28,3)").alias("quantity"),
         F.max_by("uom", F.when(F.col("uom").isNotNull(), F.col("seq"))).alias("uom"),
     )
 

@@ -1,8 +1,9 @@
-"""Streaming jobs that keep stage stock, supplier balances, attendance, accessory balances
-and the catalog current as their logs stream in.
+"""Streaming jobs that keep stage stock, supplier balances, attendance, accessory balances,
+piece rates and the catalog current as their logs stream in.
 
-Each job reads its log as a stream; every micro-batch folds its rows into the current table
-(``VersionedTable``) and writes the new version.  By default a job consumes what has
+Each job reads its log as a stream; every micro-batch folds its rows into totals by key
+(``KeyedTotals``), which rewrites only the buckets that hold the batch's keys; the catalog is
+kept as whole versions (``VersionedTable``).  By default a job consumes what has
 arrived and stops; with ``every`` it keeps running, one micro-batch per interval.  The
 stream checkpoint keeps progress and operator state (the moves already seen), so a restart
 neither loses nor repeats rows.
@@ -21,6 +22,7 @@ from bobbin.operators import accounts, production, stock, workforce
 from bobbin.operators import catalog_merge as merge
 from bobbin.session import run_folder
 from bobbin.sources.tables import read_table
+from bobbin.sources.totals import KeyedTotals
 from bobbin.sources.versioned import VersionedTable
 from bobbin.streaming.runner import run_until_caught_up, table_stream
 
@@ -37,24 +39,19 @@ def keep_stage_stock(spark: SparkSession, read_lots: Callable[[], DataFrame], mo
     Net moves are kept for every lot number, known or not, and meet the lots as ``read_lots``
     finds them when the stock is written: lots may be added at any time, also after their moves.
     """
-    nets = VersionedTable(spark, out_dir + "/net_moves")
+    nets = KeyedTotals(spark, out_dir + "/net_moves", "lot_no string, stage string, variant string, qty bigint",
+                       {"qty": F.sum("qty")})
     table = VersionedTable(spark, out_dir + "/stage_stock")
     moves = table_stream(spark, moves_folder, moves_name, max_files).dropDuplicates(["seq"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        prev = nets.read(below=batch_id)
-        deltas = production.move_deltas(batch)
-        both = deltas if prev is None else prev.unionByName(deltas)
-        nets.commit(both.groupBy(*production.STOCK_KEY).agg(F.sum("qty").alias("qty")), batch_id)
+        nets.post(production.move_deltas(batch), batch_id)
         if every:
             write_stock()
 
     def write_stock() -> None:
-        net = nets.read()
-        if net is None:
-            net = spark.createDataFrame([], "lot_no string, stage string, variant string, qty bigint")
         lots = production.resolved_lots(read_lots(), ["size_breakdown"])
-        table.replace(production.stage_stock_from(lots, net))
+        table.replace(production.stage_stock_from(lots, nets.read()))
 
     run_until_caught_up(moves, fold, checkpoint, every=every)
     if not every:
@@ -73,20 +70,16 @@ def stage_stock_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_supplier_balances(spark: SparkSession, ledger_folder: str, out_dir: str, checkpoint: str,
                            *, ledger_name: str | None = "supplier_ledger",
-                           max_files: int | None = None, every: str | None = None) -> VersionedTable:
+                           max_files: int | None = None, every: str | None = None) -> KeyedTotals:
     """Keep per-supplier totals, closing balance and side current as ledger entries arrive."""
-    table = VersionedTable(spark, out_dir + "/supplier_totals")
+    table = KeyedTotals(
+        spark, out_dir + "/supplier_totals", "supplier string, total_credit decimal(28,2), total_debit decimal(28,2)",
+        {c: F.sum(c) for c in ("total_credit", "total_debit")}, view=accounts.balance_side)
     entries = table_stream(spark, ledger_folder, ledger_name, max_files)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        sums = accounts.credit_debit(batch).groupBy("supplier").agg(
-            F.sum("credit").alias("total_credit"), F.sum("debit").alias("total_debit"))
-        prev = table.read(below=batch_id)
-        both = sums if prev is None else prev.select(*sums.columns).unionByName(sums)
-        new = both.groupBy("supplier").agg(
-            F.sum("total_credit").cast("decimal(28,2)").alias("total_credit"),
-            F.sum("total_debit").cast("decimal(28,2)").alias("total_debit"))
-        table.commit(accounts.balance_side(new), batch_id)
+        table.post(accounts.credit_debit(batch).select(
+            "supplier", F.col("credit").alias("total_credit"), F.col("debit").alias("total_debit")), batch_id)
 
     run_until_caught_up(entries, fold, checkpoint, every=every)
     return table
@@ -103,28 +96,22 @@ def supplier_balance_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_attendance(spark: SparkSession, punches_folder: str, out_dir: str, checkpoint: str,
                     *, punches_name: str | None = "punches",
-                    max_files: int | None = None, every: str | None = None) -> VersionedTable:
+                    max_files: int | None = None, every: str | None = None) -> KeyedTotals:
     """Keep the attendance table current as punches arrive, from first In, last In and last Out per (staff, day).
 
     min and max ignore repeated copies, so no de-duplication state is needed.
     """
-    folds = VersionedTable(spark, out_dir + "/attendance_folds")
-    table = VersionedTable(spark, out_dir + "/attendance")
     punches = table_stream(spark, punches_folder, punches_name, max_files)
+    at = f"struct<ts:{punches.schema['ts'].dataType.simpleString()},seq:bigint>"
+    table = KeyedTotals(
+        spark, out_dir + "/attendance", f"staff string, day date, first_in {at}, last_in {at}, last_out {at}",
+        {"first_in": F.min("first_in"), "last_in": F.max("last_in"), "last_out": F.max("last_out")},
+        view=workforce.attendance_rows)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        p = batch.where(F.col("action").isin("In", "Out"))
-        at = F.struct("ts", "seq")
-        g = p.groupBy("staff", F.to_date("ts").alias("day")).agg(
-            F.min(F.when(F.col("action") == "In", at)).alias("first_in"),
-            F.max(F.when(F.col("action") == "In", at)).alias("last_in"),
-            F.max(F.when(F.col("action") == "Out", at)).alias("last_out"))
-        prev = folds.read(below=batch_id)
-        both = g if prev is None else prev.unionByName(g)
-        new = both.groupBy("staff", "day").agg(
-            F.min("first_in").alias("first_in"), F.max("last_in").alias("last_in"),
-            F.max("last_out").alias("last_out"))
-        table.commit(workforce.attendance_rows(folds.commit(new, batch_id)), batch_id)
+        came, left = (F.when(F.col("action") == action, F.struct("ts", "seq")) for action in ("In", "Out"))
+        table.post(batch.where(F.col("action").isin("In", "Out")).select(
+            "staff", F.to_date("ts").alias("day"), came.alias("first_in"), came.alias("last_in"), left.alias("last_out")), batch_id)
 
     run_until_caught_up(punches, fold, checkpoint, every=every)
     return table
@@ -141,21 +128,17 @@ def attendance_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_accessory_balances(spark: SparkSession, moves_folder: str, out_dir: str, checkpoint: str,
                             *, moves_name: str | None = "accessory_moves",
-                            max_files: int | None = None, every: str | None = None) -> VersionedTable:
+                            max_files: int | None = None, every: str | None = None) -> KeyedTotals:
     """Keep accessory balances and units current as stock moves arrive."""
-    table = VersionedTable(spark, out_dir + "/accessories")
+    table = KeyedTotals(
+        spark, out_dir + "/accessories", "name string, quantity decimal(28,3), uom string, uom_seq bigint",
+        {"quantity": F.sum("quantity"), "uom": F.max_by("uom", "uom_seq"), "uom_seq": F.max("uom_seq")},
+        view=lambda totals: totals.drop("uom_seq"))
     moves = table_stream(spark, moves_folder, moves_name, max_files)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        unit_seq = F.when(F.col("uom").isNotNull(), F.col("seq"))
-        part = stock.accessory_balances(batch).join(
-            batch.groupBy("name").agg(F.max(unit_seq).alias("uom_seq")), "name")
-        prev = table.read(below=batch_id)
-        both = part if prev is None else prev.unionByName(part)
-        new = both.groupBy("name").agg(
-            F.sum("quantity").cast("decimal(28,3)").alias("quantity"),
-            F.max_by("uom", "uom_seq").alias("uom"), F.max("uom_seq").alias("uom_seq"))
-        table.commit(new, batch_id)
+        table.post(batch.select("name", stock.signed_quantity().alias("quantity"), "uom",
+                                F.when(F.col("uom").isNotNull(), F.col("seq")).alias("uom_seq")), batch_id)
 
     run_until_caught_up(moves, fold, checkpoint, every=every)
     return table
@@ -165,7 +148,30 @@ def accessory_balance_stream(spark: SparkSession, base: str) -> DataFrame:
     """Accessory balances kept current by streaming the move log."""
     folder = run_folder(spark, "accessory_balance_stream")
     t = keep_accessory_balances(spark, base, folder, folder + "/checkpoint")
-    return t.read().select("name", "quantity", "uom")
+    return t.read()
+
+
+# ---------------------------------------------------------------- piece rates
+
+def keep_piece_rates(spark: SparkSession, updates_folder: str, out_dir: str, checkpoint: str,
+                     *, updates_name: str | None = "rate_updates",
+                     max_files: int | None = None, every: str | None = None) -> KeyedTotals:
+    """Keep the rate card current as rate updates arrive, in any order; updates without a rate change nothing."""
+    updates = table_stream(spark, updates_folder, updates_name, max_files)
+    when = updates.schema["updated_at"].dataType.simpleString()
+    latest = {c: F.max_by(c, "seq") for c in ("rate", "updated_at")}
+    table = KeyedTotals(
+        spark, out_dir + "/piece_rates", f"item string, process string, rate decimal(14,2), updated_at {when}, seq bigint",
+        {**latest, "seq": F.max("seq")}, view=lambda totals: totals.drop("seq"))
+    run_until_caught_up(updates, lambda batch, batch_id: table.post(
+        batch.where("rate IS NOT NULL").select(*table.schema.names), batch_id), checkpoint, every=every)
+    return table
+
+
+def piece_rate_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The rate card kept current by streaming rate updates."""
+    folder = run_folder(spark, "piece_rate_stream")
+    return keep_piece_rates(spark, base, folder, folder + "/checkpoint").read()
 
 
 # ---------------------------------------------------------------- catalog feeds

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bobbin.operators import accounts, production, stock, workforce
+from bobbin.sources.totals import KeyedTotals
 from bobbin.streaming import jobs
 from tests.support import rows_of
 
@@ -101,6 +102,40 @@ def test_accessory_balance_stream(spark, small, scratch):
     assert rows_of(got.collect()) == rows_of(stock.accessory_balances(moves).collect())
 
 
+def test_piece_rate_stream(spark, small, scratch):
+    updates = spark.read.parquet(os.path.join(small, "rate_updates.parquet"))
+    folder = tempfile.mkdtemp(prefix="rates-", dir=scratch)
+    paths = _split_into_files(updates, folder, 3, seed=5)
+    t = jobs.keep_piece_rates(spark, _stage(spark, folder, paths, 3), folder + "/out", folder + "/ckpt", updates_name=None,
+                              max_files=1)
+    assert rows_of(t.read().collect()) == rows_of(workforce.current_piece_rates(updates).collect())
+
+
+def _files(folder):
+    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(folder)
+            for f in names if f.endswith(".parquet")}
+
+
+def test_totals_rewrite_only_the_buckets_of_a_batch(spark, scratch):
+    t = KeyedTotals(spark, os.path.join(scratch, "totals"), "k string, n bigint", {"n": F.sum("n")}, buckets=8)
+    post = lambda rows, version: t.post(spark.createDataFrame(rows, "k string, n bigint"), version)
+    read = lambda: {r.k: r.n for r in t.read().collect()}
+    assert read() == {}
+    post([], 0)
+    assert read() == {}
+    post([(str(i), 1) for i in range(40)] + [(None, 5), (None, 6)], 1)
+    before = _files(t.path)
+    for _ in range(2):  # the second time, the batch is posted again after a stop
+        post([("7", 10), ("7", 1), ("new", 3)], 2)
+        assert read() == {**{str(i): 1 for i in range(40)}, None: 11, "7": 12, "new": 3}
+    after = _files(t.path)
+    assert before.items() <= after.items() and 1 <= len(after) - len(before) <= 2
+    post([], 3)
+    post([("new", -3)], 4)
+    assert read()["new"] == 0 and read()["7"] == 12
+    assert {r.k: r.n for r in t.totals(below=2).collect()}["7"] == 1
+
+
 def test_replayed_batch_rebuilds_the_same_version(spark, scratch):
     from bobbin.sources.versioned import VersionedTable
     t = VersionedTable(spark, os.path.join(scratch, "versions"))
