@@ -248,6 +248,30 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mixing_rates(table.where("lang is null"), "lang").first().copies == 1
 
 
+def test_mixing_of_many_sources_equals_a_direct_solution(spark):
+    sources = [f"s{i}" for i in range(12)]
+    rng = random.Random(3)
+    rows = [(i, prose(i + 2000, rng.randint(1, 80)), "s0" if i % 3 == 0 else rng.choice(sources)) for i in range(600)]
+    rows += [(600, None, "s1"), (601, "", None), (602, prose(8, 20000), "s2"), (603, prose(9, 50), None), rows[5], rows[5]]
+    table = spark.createDataFrame([(*r, 1.0, 2, 3) for r in rows], "doc_id long, text string, source string, rate double, copies int, p0 int")
+    rated = mixing.mixing_rates(table, "source").orderBy("doc_id").collect()
+    assert [r.doc_id for r in rated] == list(range(604))
+    shares = np.array([[r.domains[s] for s in sources] for r in rated])
+    tokens = np.array([r.n_tokens for r in rated], dtype=float)
+    assert np.allclose(shares.sum(1), 1) and shares[0, 0] >= mixing.STATED
+    stated = [r[2] for r in rows[:604] if r[1] is not None and r[2] is not None] + [rows[5][2]] * 2
+    assert np.allclose(shares[601], [stated.count(s) / len(stated) for s in sources])  # no words, no source: as all documents
+    sizes = tokens @ shares
+    goals = sizes ** mixing.FLATTENING / (sizes ** mixing.FLATTENING).sum() * sizes.sum()
+    direct = 1 - shares @ np.linalg.solve((shares * tokens[:, None]).T @ shares, sizes - goals)
+    rates = np.array([r.rate for r in rated])
+    assert direct.min() > 0 and np.allclose(rates, direct / direct.min(), rtol=0.01)
+    assert rates.min() == 1 and all(r.copies >= 1 for r in rated)
+    # A source without weight goes, as far as its documents belong to it.
+    without = {r.doc_id: r.rate for r in mixing.mixing_rates(table, "source", {s: 1.0 for s in sources[1:]}).collect()}
+    assert without[0] < 0.3 * without[1]
+
+
 def test_toxicity_learns_insults(spark):
     rng = random.Random(9)
     rows = []
