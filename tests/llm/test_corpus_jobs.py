@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bobbin.llm import (
-    components, language_id, line_quality, mixing, near_duplicates, packing, passages, repeated_bytes, token_files,
+    byte_pairs, components, language_id, line_quality, mixing, near_duplicates, packing, passages, repeated_bytes, token_files,
     toxicity, vector_search,
 )
 
@@ -218,6 +218,35 @@ def test_packing_keeps_every_token_once(docs, no_docs, rows):
     assert packing.pack_sequences(no_docs).count() == 0
 
 
+def test_packed_sequences_hold_the_ids_of_whole_texts(spark, docs, no_docs, rows):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    twice = docs.union(docs.where("doc_id = 14")).union(docs.where("doc_id = 13").withColumn("doc_id", F.lit(None).cast("long")))
+    packed = packing.pack_tokens(twice, rank_file, capacities=(64, 512, 4096)).collect()
+    assert len({s.sequence_id for s in packed}) == len(packed)
+    found = {}
+    for s in packed:
+        assert len(s.ids) == s.n_tokens == sum(s.lengths) and s.capacity == min(c for c in (64, 512, 4096) if c >= s.n_tokens)
+        at = 0
+        for doc_id, start, length in zip(s.doc_ids, s.starts, s.lengths):
+            found.setdefault(doc_id, []).append((start, s.ids[at:at + length]))
+            at += length
+    assert len(found.pop(14)) == 2
+    encoder = byte_pairs.encoding(rank_file)
+    for doc_id, text in [*rows, (None, rows[3][1])]:
+        if doc_id != 14:
+            ids = [i for _, piece in sorted(found.pop(doc_id)) for i in piece]
+            assert ids.pop() == 2 and encoder.decode(ids) == (text or "") and ids == encoder.encode_ordinary(text or "")
+    assert not found and packing.pack_tokens(no_docs, rank_file).count() == 0
+
+
+def test_runs_of_packed_tokens_number_their_sequences_apart():
+    texts = [np.full(n, i, dtype=np.uint32) for i, n in enumerate([5, 300, 1, 700, 64, 64])]
+    batches = list(packing._sequences([*range(6)], texts, 100, (64, 256)))
+    ids = [i for b in batches for row in b.column(3).to_pylist() for i in row]
+    assert sorted(ids) == sorted(i for t in texts for i in t.tolist())
+    assert [i for b in batches for i in b.column(0).to_pylist()] == list(range(100, 100 + sum(b.num_rows for b in batches)))
+
+
 def languages(spark, n=120):
     rng = random.Random(5)
     kinds = {"xx": ["ka", "to", "mi", "ru", "ne"], "yy": ["schl", "ung", "cht", "ei", "str"]}

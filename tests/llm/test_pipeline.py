@@ -43,5 +43,6 @@ def test_texts_stay_where_no_language_is_known(spark, base):
 
 
 def test_whole_run(spark, base):
-    pieces = corpus_pipeline.run(spark, base).collect()
-    assert {r.doc_id for r in pieces} == {*range(80), 84}
+    sequences = corpus_pipeline.run(spark, base).collect()
+    assert {i for s in sequences for i in s.doc_ids} == {*range(80), 84}
+    assert all(len(s.ids) == s.n_tokens <= s.capacity for s in sequences)
