@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobbin.llm.language_id import UNDETERMINED, identify_languages, train_languages
 from bobbin.llm.mixing import mixing_rates
 from bobbin.llm.near_duplicates import near_duplicates
-from bobbin.llm.packing import pack_sequences
+from bobbin.llm.packing import pack_tokens
 from bobbin.llm.passages import remove_repeated_passages
 from bobbin.session import run_folder
 from bobbin.sources.tables import read_table, write_and_reload
@@ -49,23 +51,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return left.select(*(n_chars if c == "n_chars" else c if c in ("doc_id", "text") else F.col(f"rest.`{c}`") for c in docs.columns))
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents at rates that bring the languages to flatter weights."""
-    rates = mixing_rates(docs, "lang").select("doc_id", "copies")
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat documents at rates that bring the sources to flatter weights."""
+    rates = mixing_rates(docs, "source").select("doc_id", "copies")
     whole = docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(rates, "doc_id")
     return whole.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return pack_sequences(docs)
+    """Pack all documents into training sequences of token ids."""
+    return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
     ("language", keep_known_languages),
     ("near_duplicates", keep_one_of_each_group),
     ("repeated_passages", cut_repeated_passages),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("packing", pack),
 ]
 
