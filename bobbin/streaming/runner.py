@@ -12,16 +12,16 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table.
 
-    ``folder`` holds the table's files; when ``name`` is given only ``<name>.parquet`` in it
-    is read (the layout of a warehouse folder with one file per table).
+    ``folder`` holds the table's files; when ``name`` is given only ``<name>.parquet`` in it is read (the layout of a
+    warehouse folder), which may be one file or a folder of files.
     """
-    reader = spark.readStream
-    pattern = f"{name}.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = reader.schema(schema).option("pathGlobFilter", pattern)
+    # As a pattern the path may name a file as well as a folder; a stream takes a plain path for a folder.
+    path = f"{folder.rstrip('/')}/{name}[.]parquet" if name else folder
+    schema = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None],
