@@ -198,8 +198,12 @@ def keep_catalog(spark: SparkSession, catalog: DataFrame, feed_folder: str, out_
 
 
 def catalog_feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog kept current by applying feed files as they arrive."""
+    """The catalog kept current by applying feed files as they arrive.
+
+    The files of a stored table are no sheets: one may hold many sheets or only part of one, so what has arrived is
+    applied together, in sheet order.
+    """
     folder = run_folder(spark, "catalog_feed_stream")
     t = keep_catalog(spark, read_table(spark, base, "catalog_products"), base, folder,
-                     folder + "/checkpoint")
+                     folder + "/checkpoint", max_files=None)
     return t.read()

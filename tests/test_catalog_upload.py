@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+import tempfile
 from decimal import Decimal
 
 import pytest
 
 from bobbin.operators import catalog_merge as merge
 from bobbin.operators.catalog import CATALOG_COLUMNS, FEED_COLUMNS
+from bobbin.streaming import jobs
 from tests import catalog_model
 
 AS_OF = dt.datetime(2025, 5, 1, 12, 0)
@@ -42,10 +44,13 @@ def feed_row(row_no, action=None, sku=None, variation=None, image="http://img/x"
     return d
 
 
+def _frame(spark, rows, columns, schema):
+    return spark.createDataFrame([tuple(d[c] for c in columns) for d in rows], schema)
+
+
 def run(spark, catalog, feed):
-    cat_df = spark.createDataFrame([tuple(d[c] for c in CATALOG_COLUMNS) for d in catalog], CATALOG_SCHEMA)
-    feed_df = spark.createDataFrame(
-        [tuple(d[c] for c in ["feed_file", "row_no", *FEED_COLUMNS]) for d in feed], FEED_SCHEMA)
+    cat_df = _frame(spark, catalog, CATALOG_COLUMNS, CATALOG_SCHEMA)
+    feed_df = _frame(spark, feed, ["feed_file", "row_no", *FEED_COLUMNS], FEED_SCHEMA)
     res = merge.catalog_merge(cat_df, feed_df, as_of=AS_OF)
     rows = sorted((tuple(r) for r in res.catalog.collect()), key=repr)
     outs = sorted(((r.feed_file, r.row_no, r.size_pos, r.outcome, r.error, r.sku)
@@ -166,3 +171,15 @@ def test_numbers_are_dealt_alike_in_blocks(spark, block):
     inserts = spark.createDataFrame([(i, again[i], want[i]) for i in want], "i long, again long, number long")
     got = merge.deal_numbers(inserts, spark.createDataFrame(free, "number long, since long"), 79, block)
     assert {r.i: r.group_number for r in got.collect()} == want
+
+
+def test_stream_keeps_sheet_order_over_the_files_of_a_table(spark, scratch):
+    base = tempfile.mkdtemp(prefix="feed-", dir=scratch)
+    _frame(spark, [product("TEE")], CATALOG_COLUMNS, CATALOG_SCHEMA).write.parquet(base + "/catalog_products.parquet")
+    # One sheet, whose later rows are in the file that was written first.
+    for part in ([feed_row(4, sku="CAP", variation="S"), feed_row(5, action="delete", sku="TEE")],
+                 [feed_row(2, action="update", sku="TEE", stock="7"), feed_row(3, action="delete", sku="CAP")]):
+        _frame(spark, part, ["feed_file", "row_no", *FEED_COLUMNS], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            base + "/catalog_feed.parquet")
+    found = jobs.catalog_feed_stream(spark, base)
+    assert [r.sku for r in found.collect()] == ["CAP"]
