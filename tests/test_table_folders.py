@@ -1,23 +1,30 @@
 """Streams read tables that are stored as folders of several files, as Spark writes them."""
 
+import datetime as dt
 import tempfile
 from decimal import Decimal
 
 import pytest
 
-from bobbin.plans import stock
+from bobbin.plans import stock, workforce
 from bobbin.streaming import jobs
 from tests.support import rows_of
 
+AT, HOUR = dt.datetime(2025, 3, 5, 9), dt.timedelta(hours=1)
+
 TABLES = {
     "accessory_moves": (
         "seq long, name string, type string, qty decimal(14,3), uom string",
         [(1, "Zip", "Inward", Decimal(9), "Pcs"), (2, "Zip", "Issue", Decimal(4), None), (3, "Lace", "Inward", Decimal(2), "Mtr")]),
+    "punches": (
+        "seq long, staff string, action string, ts timestamp_ntz",
+        [(1, "Asha", "In", AT), (2, "Asha", "Out", AT + HOUR), (3, "Ravi", "In", AT), (4, "Asha", "In", AT + HOUR)]),
 }
 
 
 @pytest.mark.parametrize("stream, batch, tables", [
     (jobs.accessory_balance_stream, stock.apply_accessory_moves, ["accessory_moves"]),
+    (jobs.attendance_stream, workforce.fold_attendance, ["punches"]),
 ])
 def test_stream_reads_a_table_of_several_files(spark, scratch, stream, batch, tables):
     base = tempfile.mkdtemp(prefix="tables-", dir=scratch)
