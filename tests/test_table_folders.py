@@ -19,12 +19,16 @@ TABLES = {
     "punches": (
         "seq long, staff string, action string, ts timestamp_ntz",
         [(1, "Asha", "In", AT), (2, "Asha", "Out", AT + HOUR), (3, "Ravi", "In", AT), (4, "Asha", "In", AT + HOUR)]),
+    "rate_updates": (
+        "seq long, item string, process string, rate decimal(14,2), updated_at timestamp_ntz",
+        [(1, "Kurta", "Stitching", Decimal(8), AT), (2, "Kurta", "Stitching", Decimal(9), AT + HOUR), (3, "Shirt", "Packing", Decimal(2), AT)]),
 }
 
 
 @pytest.mark.parametrize("stream, batch, tables", [
     (jobs.accessory_balance_stream, stock.apply_accessory_moves, ["accessory_moves"]),
     (jobs.attendance_stream, workforce.fold_attendance, ["punches"]),
+    (jobs.piece_rate_stream, workforce.current_piece_rates, ["rate_updates"]),
 ])
 def test_stream_reads_a_table_of_several_files(spark, scratch, stream, batch, tables):
     base = tempfile.mkdtemp(prefix="tables-", dir=scratch)
