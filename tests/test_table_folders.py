@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from bobbin.plans import stock, workforce
+from bobbin.plans import production, stock, workforce
 from bobbin.streaming import jobs
 from tests.support import rows_of
 
@@ -22,6 +22,10 @@ TABLES = {
     "rate_updates": (
         "seq long, item string, process string, rate decimal(14,2), updated_at timestamp_ntz",
         [(1, "Kurta", "Stitching", Decimal(8), AT), (2, "Kurta", "Stitching", Decimal(9), AT + HOUR), (3, "Shirt", "Packing", Decimal(2), AT)]),
+    "lot_moves": (
+        "seq long, lot_no string, from_stage string, to_stage string, qty long, variant string",
+        [(1, "LOT1", "Cutting", "Packing - Asha", 4, "Red_S"), (1, "LOT1", "Cutting", "Packing - Asha", 4, "Red_S"), (2, "LOT1", "Cutting", "Packing - Ravi", 3, "Red_S")]),
+    "lots": ("seq long, lot_no string, size_breakdown map<string, long>", [(1, "LOT1", {"Red_S": 10}), (2, "LOT2", {"Blue_M": 5})]),
 }
 
 
@@ -29,6 +33,7 @@ TABLES = {
     (jobs.accessory_balance_stream, stock.apply_accessory_moves, ["accessory_moves"]),
     (jobs.attendance_stream, workforce.fold_attendance, ["punches"]),
     (jobs.piece_rate_stream, workforce.current_piece_rates, ["rate_updates"]),
+    (jobs.stage_stock_stream, production.lot_stage_stock, ["lots", "lot_moves"]),
 ])
 def test_stream_reads_a_table_of_several_files(spark, scratch, stream, batch, tables):
     base = tempfile.mkdtemp(prefix="tables-", dir=scratch)
