@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from bobbin.plans import production, stock, workforce
+from bobbin.plans import accounts, production, stock, workforce
 from bobbin.streaming import jobs
 from tests.support import rows_of
 
@@ -25,6 +25,9 @@ TABLES = {
     "lot_moves": (
         "seq long, lot_no string, from_stage string, to_stage string, qty long, variant string",
         [(1, "LOT1", "Cutting", "Packing - Asha", 4, "Red_S"), (1, "LOT1", "Cutting", "Packing - Asha", 4, "Red_S"), (2, "LOT1", "Cutting", "Packing - Ravi", 3, "Red_S")]),
+    "supplier_ledger": (
+        "seq long, supplier string, type string, amount decimal(18,2)",
+        [(1, "Weave Co", "Bill", Decimal(90)), (2, "Weave Co", "Payment", Decimal(40)), (3, "Dye Co", "Bill", Decimal(7))]),
     "lots": ("seq long, lot_no string, size_breakdown map<string, long>", [(1, "LOT1", {"Red_S": 10}), (2, "LOT2", {"Blue_M": 5})]),
 }
 
@@ -34,6 +37,7 @@ TABLES = {
     (jobs.attendance_stream, workforce.fold_attendance, ["punches"]),
     (jobs.piece_rate_stream, workforce.current_piece_rates, ["rate_updates"]),
     (jobs.stage_stock_stream, production.lot_stage_stock, ["lots", "lot_moves"]),
+    (jobs.supplier_balance_stream, accounts.supplier_balance_summary, ["supplier_ledger"]),
 ])
 def test_stream_reads_a_table_of_several_files(spark, scratch, stream, batch, tables):
     base = tempfile.mkdtemp(prefix="tables-", dir=scratch)
