@@ -151,18 +151,21 @@ def daily_process_flow(lots: DataFrame, moves: DataFrame) -> DataFrame:
     """Pieces that came into each process, went out and remained, for every day with an entry or exit.
 
     A stage's process is its name before the worker.  Cut pieces come into Cutting on the day their lot was created.
-    Entries and exits are summed per process and day first; only those sums are put in order.
+    Moves are summed per lot, day and processes before they meet the lots, so a lot with a large share of the moves costs no
+    more than others; only the sums per process and day are put in order.
     """
     lots_r = resolved_lots(lots, ["size_breakdown", "date_created"])
-    cut = lots_r.select(F.lit(CUTTING).alias("stage"), F.to_date("date_created").alias("day"),
+    cut = lots_r.select(F.lit(CUTTING).alias("process"), F.to_date("date_created").alias("day"),
                         F.explode("size_breakdown").alias("variant", "pieces_in")).drop("variant")
-    moved = unique_moves(moves, [*DELTA_COLUMNS, "timestamp"]).join(lots_r.select("lot_no"), "lot_no", "left_semi")
-    day = F.to_date("timestamp").alias("day")
-    passed = (moved.select(F.col("to_stage").alias("stage"), day, F.col("qty").alias("pieces_in"))
-              .unionByName(moved.select(F.col("from_stage").alias("stage"), day, F.col("qty").alias("pieces_out")),
+    process = lambda stage: F.substring_index(stage, " - ", 1)
+    moved = unique_moves(moves, [*DELTA_COLUMNS, "timestamp"]).groupBy(
+        "lot_no", F.to_date("timestamp").alias("day"), process("from_stage").alias("source"), process("to_stage").alias("target")).agg(
+        F.sum("qty").alias("qty")).join(lots_r.select("lot_no"), "lot_no")
+    passed = (moved.select(F.col("target").alias("process"), "day", F.col("qty").alias("pieces_in"))
+              .unionByName(moved.select(F.col("source").alias("process"), "day", F.col("qty").alias("pieces_out")),
                            allowMissingColumns=True).unionByName(cut, allowMissingColumns=True))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-    daily = passed.groupBy(F.substring_index("stage", " - ", 1).alias("process"), "day").agg(total("pieces_in"), total("pieces_out"))
+    daily = passed.groupBy("process", "day").agg(total("pieces_in"), total("pieces_out"))
     so_far = Window.partitionBy("process").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("pieces", F.sum(F.col("pieces_in") - F.col("pieces_out")).over(so_far).cast("bigint"))
 

@@ -1,8 +1,10 @@
 """Physical plan checks: no Python evaluation, filters and column pruning reach the Parquet
 scans, and every window is partitioned except those over the small per-segment carry table."""
 
+import datetime as dt
 import os
 import re
+import tempfile
 
 import pytest
 
@@ -54,3 +56,17 @@ def test_pushdown_and_pruning(spark, data_root):
     assert "ReadSchema: struct<seq:bigint,lot_no:string,to_stage:string,karigar:string,qty:bigint,timestamp:timestamp_ntz>" in plan
     plan = _plan(stock.fabric_stock_summary(spark, base))
     assert "EqualTo(status,Available)" in plan
+
+
+@pytest.mark.parametrize("job", [production.daily_process_flow])
+def test_moves_are_summed_before_they_meet_the_lots(spark, scratch, job):
+    """A lot with a large share of all moves then joins as a few sums, not with all its moves in one task."""
+    base = tempfile.mkdtemp(prefix="moves-", dir=scratch)
+    at = dt.datetime(2025, 3, 5)
+    spark.createDataFrame([(1, "LOT1", "Active", {"Red_S": 10}, at)], "seq long, lot_no string, status string, "
+                          "size_breakdown map<string, long>, date_created timestamp_ntz").write.parquet(base + "/lots.parquet")
+    spark.createDataFrame([(1, "LOT1", "Cutting", "Packing - Asha", 4, "Red_S", at)], "seq long, lot_no string, from_stage string, "
+                          "to_stage string, qty long, variant string, timestamp timestamp_ntz").write.parquet(base + "/lot_moves.parquet")
+    steps = re.findall(r"(Join \w+|Aggregate.*|Relation)", job(spark, base)._jdf.queryExecution().optimizedPlan().toString())
+    joins = [i for i, step in enumerate(steps) if step.startswith("Join")]
+    assert joins and all("sum(" in steps[i + 1] for i in joins)
