@@ -92,7 +92,8 @@ def stage_stock_from(lots_r: DataFrame, deltas: DataFrame) -> DataFrame:
 
     ``lots_r`` needs lot_no and size_breakdown of each resolved lot.
     """
-    known = deltas.join(lots_r.select("lot_no"), "lot_no", "left_semi")
+    # An inner join, as lots are unique: a semi join may be moved before the sums, where one lot can hold a large share of the rows.
+    known = deltas.join(lots_r.select("lot_no"), "lot_no")
     both = opening_stock(lots_r).unionByName(known.select(*STOCK_KEY, "qty"))
     return both.groupBy(*STOCK_KEY).agg(F.sum("qty").cast("bigint").alias("qty"))
 

@@ -58,7 +58,7 @@ def test_pushdown_and_pruning(spark, data_root):
     assert "EqualTo(status,Available)" in plan
 
 
-@pytest.mark.parametrize("job", [production.daily_process_flow])
+@pytest.mark.parametrize("job", [production.daily_process_flow, production.movable_stock, production.lot_stage_stock])
 def test_moves_are_summed_before_they_meet_the_lots(spark, scratch, job):
     """A lot with a large share of all moves then joins as a few sums, not with all its moves in one task."""
     base = tempfile.mkdtemp(prefix="moves-", dir=scratch)
