@@ -115,16 +115,24 @@ def _feed_rows(feed: DataFrame) -> DataFrame:
     ).withColumn("size_count", F.size("sizes")).drop("_file_no")
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join by shuffles: a table that grows with the feed must not go through the driver as a broadcast."""
+    return df.hint("merge")
+
+
+def _group() -> Column:
+    """The group of an insert: the one given, or the number it took."""
+    return F.coalesce(F.col("given_group"), F.concat(F.lit(GROUP_PREFIX), F.col("group_number").cast("string")))
+
+
 def _variants(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Insert attempts of accepted rows, one per size, with the SKU each would get."""
-    a = rows.join(accepted.where("accepted").drop("accepted"), "i")
-    group = F.coalesce(F.col("given_group"),
-                       F.concat(F.lit(GROUP_PREFIX), F.col("group_number").cast("string")))
-    x = a.select("i", "sku", "size_count", "group_number", group.alias("group_id"),
+    a = rows.join(_shuffled(accepted.where("accepted").drop("accepted")), "i")
+    x = a.select("i", "sku", "size_count", "group_number", _group().alias("group_id"),
                  F.posexplode("sizes").alias("p", "size"))
     vsku = F.when(F.col("sku").isNotNull(), cat.variant_sku(F.col("sku"), F.col("size"), F.col("size_count"))) \
         .otherwise(F.concat(F.col("group_id"), F.lit("-"), F.col("size")))
-    return x.select("i", (F.col("p") + 1).cast("int").alias("sub"), "size", "group_id", "group_number", vsku.alias("key"))
+    return x.select("i", (F.col("p") + 1).cast("int").alias("sub"), "group_number", vsku.alias("key"))
 
 
 def _existence(rows: DataFrame, variants: DataFrame, catalog_skus: DataFrame) -> DataFrame:
@@ -234,7 +242,7 @@ def deal_numbers(inserts: DataFrame, free: DataFrame, top: int, block: int = NUM
 
 
 def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: DataFrame, top: int, n: int):
-    """Which insert rows pass and the numbers they take, with the variants and events that follow from them."""
+    """Which insert rows pass and the numbers they take, with the events that follow from them."""
     def numbered(accepted: DataFrame, released: DataFrame) -> DataFrame:
         wanting = accepted.where("accepted AND given_group IS NULL").select("i").join(released, "i", "left")
         return _by_row(accepted.join(deal_numbers(wanting, free, top), "i", "left").select("i", "accepted", "group_number"), n)
@@ -247,29 +255,28 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: D
     rounds = 0
     while True:
         rounds += 1
-        variants = _variants(rows, accepted)
-        ev = _existence(rows, variants, catalog_skus).checkpoint()
+        ev = _existence(rows, _variants(rows, accepted), catalog_skus).checkpoint()
         found = numbered(_acceptance(rows, ev), _released(ev, deletes))
         was = accepted.select("i", F.struct("accepted", "group_number").alias("was"))
         if found.join(was, "i").where(~F.struct("accepted", "group_number").eqNullSafe(F.col("was"))).isEmpty():
-            # This round started from what it found, so its variants and events are the final ones.
-            return accepted, variants, ev, rounds
+            # This round started from what it found, so its events are the final ones.
+            return accepted, ev, rounds
         accepted = found
 
 
-def _product_rows(rows: DataFrame, inserted: DataFrame, as_of, maker: cat.MakerProfile) -> DataFrame:
+def _product_rows(sheets: DataFrame, inserted: DataFrame, as_of, maker: cat.MakerProfile) -> DataFrame:
     """New products: text as it stands in the sheet, null where the cell is blank and has no default."""
-    x = inserted.join(rows, "i")
+    x = sheets.join(inserted, "i")
     sort_index = F.when(F.col("given_group").isNotNull(), F.lit(0)).otherwise(F.col("group_number"))
 
     def tok(c: str, default: str | None = None) -> Column:
         return F.when(filled(c), F.col(c)).otherwise(F.lit(default))
 
     cols = {
-        "sku": F.col("key"), "group_id": F.col("v_group_id"), "sort_index": sort_index.cast("bigint"),
+        "sku": F.col("key"), "group_id": _group(), "sort_index": sort_index.cast("bigint"),
         "product_name": tok("product_name"), "image_link_1": tok("image_link_1"),
         "image_link_2": tok("image_link_2"), "image_link_3": tok("image_link_3"),
-        "image_link_4": tok("image_link_4"), "color": tok("color"), "variation": F.col("size"),
+        "image_link_4": tok("image_link_4"), "color": tok("color"), "variation": F.get("sizes", F.col("sub") - 1),
         "gst_rate": clean_amount("gst_rate", 5, 2), "hsn": tok("hsn"),
         "product_weight": tok("product_weight"), "fabric": tok("fabric"),
         "category": tok("categories", maker.category), "ideal_for": tok("ideal_for"),
@@ -326,7 +333,9 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
     n = shuffle_partitions(spark)
-    rows = _by_row(_feed_rows(feed), n)
+    sheets = _by_row(_feed_rows(feed), n)
+    # What the rounds read again and again, without the cells that only new products and patches need.
+    rows = sheets.select("i", "feed_file", "row_no", "cls", "sku", "has_image", "given_group", "sizes", "size_count").checkpoint()
     deletes = rows.where((F.col("cls") == cat.DELETE) & F.col("sku").isNotNull()).select("i", F.col("sku").alias("key"))
     stored = _stored_numbers(catalog, deletes).checkpoint()
     wanting = rows.where((F.col("cls") == cat.INSERT) & F.col("given_group").isNull()).count()
@@ -336,14 +345,12 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     free = span.join(stored.withColumn("stored", F.lit(True)), "number", "left").where(
         "stored IS NULL OR since IS NOT NULL").select("number", F.coalesce("since", F.lit(0)).alias("since")).checkpoint()
     catalog_skus = _relevant_catalog_skus(catalog, rows, top).checkpoint()
-    accepted, variants, ev, rounds = _solve(rows, catalog_skus, deletes, free, top, n)
+    accepted, ev, rounds = _solve(rows, catalog_skus, deletes, free, top, n)
 
     # -- outcomes
     row_ev = ev.where(F.col("sub") == 0)
-    ins_ev = ev.where(F.col("kind") == "I").join(variants.select("i", "sub", "size", F.col("group_id").alias("v_group_id")),
-                                                 ["i", "sub"])
-    base = rows.select("i", "feed_file", "row_no", "cls", "sku", "has_image")
-    row_out = base.join(row_ev.select("i", "exists"), "i", "left")
+    ins_ev = ev.where(F.col("kind") == "I")
+    row_out = rows.join(row_ev.select("i", "exists"), "i", "left")
     e = F.col("exists")
     err = (F.when((F.col("cls") == cat.DELETE) & ~F.coalesce(e, F.lit(False)), ERR_DELETE)
            .when((F.col("cls") == cat.UPDATE) & ~F.coalesce(e, F.lit(False)), ERR_UPDATE)
@@ -357,33 +364,33 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
         F.when(err == ERR_IMAGE, F.lit(NEW_SKU_LABEL)).otherwise(F.col("sku")).alias("sku"),
         outcome.alias("outcome"), err.alias("error"),
         F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("string").alias("found_in"))
-    var_out = ins_ev.join(base.select("i", "feed_file", "row_no"), "i").select(
+    var_out = rows.select("i", "feed_file", "row_no", "given_group").join(ins_ev, "i").select(
         "feed_file", "row_no", F.col("sub").alias("size_pos"), F.lit(cat.INSERT).alias("action_class"),
         F.col("key").alias("sku"),
         F.when(e, "error").otherwise("inserted").alias("outcome"),
         F.when(e, F.lit(ERR_COLLISION)).alias("error"),
-        F.col("v_group_id").alias("group_id"),
+        _group().alias("group_id"),
         F.when(e, F.col("found_in")).alias("found_in"))
     outcomes = row_out.unionByName(var_out)
 
     # -- new catalog
     deletes = ev.where(F.col("kind") == "D").groupBy("key").agg(F.max("i").alias("last_delete"))
     old = catalog.join(deletes.select(F.col("key").alias("sku")), "sku", "left_anti")
-    made = ins_ev.where(~e).select("i", "sub", "key", "size", "v_group_id", "group_number")
+    made = ins_ev.where(~e).select("i", "sub", "key", "group_number")
     made = (made.join(deletes, "key", "left")
             .where(F.col("last_delete").isNull() | (F.col("last_delete") < F.col("i")))
             .drop("last_delete"))
-    created = _product_rows(rows, made, as_of, maker)
+    created = _product_rows(sheets, made, as_of, maker)
     # Patches: successful updates after the surviving row was created (old rows: all of them).
     born = made.select(F.col("key").alias("sku"), F.col("i").alias("born"))
     ups = (row_ev.where((F.col("kind") == "U") & e).select("i", F.col("key").alias("sku"))
            .join(born, "sku", "left")
            .where(F.col("born").isNull() | (F.col("i") > F.col("born"))))
-    ups = ups.join(rows.drop("sku"), "i")
+    ups = sheets.drop("sku").join(ups, "i")
     patches = cat.patch_values(ups, F.col("i"))
     new_catalog = cat.apply_patches(old.select(*cat.CATALOG_COLUMNS).unionByName(
         created.select(*cat.CATALOG_COLUMNS)), patches, as_of)
-    allocations = accepted.where("group_number IS NOT NULL").join(base.select("i", "feed_file", "row_no"), "i").select(
+    allocations = accepted.where("group_number IS NOT NULL").join(rows.select("i", "feed_file", "row_no"), "i").select(
         "feed_file", "row_no", "group_number",
         F.concat(F.lit(GROUP_PREFIX), F.col("group_number").cast("string")).alias("group_id"))
     return UploadResult(catalog=new_catalog, outcomes=outcomes, allocations=allocations, rounds=rounds)

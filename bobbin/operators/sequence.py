@@ -125,12 +125,13 @@ def previous_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], sta
     Rows whose own ``state`` is null leave the state unchanged, so this is the value a sequential pass would hold
     just before reaching each row.  With ``latest_first`` the pass runs backwards: the next state after each row.
     """
-    x = _by_period(df.withColumn("_state", state), keys, period)
     place = [F.col(c).desc() if latest_first else F.col(c) for c in order]
+    x = _by_period(df.withColumn("_state", state), keys, period)
     before = Window.partitionBy(PART).orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     last = F.min_by if latest_first else F.max_by
     # Rows without a state have no place among those a period's last state is taken from.
     carries = x.groupBy(PART).agg(last("_state", F.when(F.col("_state").isNotNull(), F.struct(*order))).alias("_last")).select(
         PART, F.last("_last", ignorenulls=True).over(_earlier_periods(keys, latest_first)).alias("_carry"))
-    found = x.withColumn("_before", F.last("_state", ignorenulls=True).over(before)).join(carries, PART)
+    # There may be as many carries as keys, too many for a broadcast, which goes through the driver.
+    found = x.withColumn("_before", F.last("_state", ignorenulls=True).over(before)).join(carries.hint("merge"), PART)
     return found.select(*df.columns, F.coalesce("_before", "_carry").alias(out))

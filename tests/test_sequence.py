@@ -60,6 +60,13 @@ def test_previous_state(spark, width, latest_first):
     assert {r.id: r.before for r in got} == want
 
 
+def test_carries_are_not_broadcast(spark, capsys):
+    df = spark.createDataFrame(_rows(2), "id long, k string, t int, v long, s boolean")
+    previous_state(df, ["k"], ["t", "id"], F.col("s"), "before", period=F.col("t")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
 def test_hot_key_is_split_over_segments(spark):
     from bobbin.operators.sequence import PART, _segments
     rows = [(i, "hot" if i % 3 else f"k{i}", i) for i in range(3000)]
