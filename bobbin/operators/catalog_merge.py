@@ -350,7 +350,7 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     # -- outcomes
     row_ev = ev.where(F.col("sub") == 0)
     ins_ev = ev.where(F.col("kind") == "I")
-    row_out = rows.join(row_ev.select("i", "exists"), "i", "left")
+    row_out = rows.join(_shuffled(row_ev.select("i", "exists")), "i", "left")
     e = F.col("exists")
     err = (F.when((F.col("cls") == cat.DELETE) & ~F.coalesce(e, F.lit(False)), ERR_DELETE)
            .when((F.col("cls") == cat.UPDATE) & ~F.coalesce(e, F.lit(False)), ERR_UPDATE)
@@ -364,7 +364,7 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
         F.when(err == ERR_IMAGE, F.lit(NEW_SKU_LABEL)).otherwise(F.col("sku")).alias("sku"),
         outcome.alias("outcome"), err.alias("error"),
         F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("string").alias("found_in"))
-    var_out = rows.select("i", "feed_file", "row_no", "given_group").join(ins_ev, "i").select(
+    var_out = rows.select("i", "feed_file", "row_no", "given_group").join(_shuffled(ins_ev), "i").select(
         "feed_file", "row_no", F.col("sub").alias("size_pos"), F.lit(cat.INSERT).alias("action_class"),
         F.col("key").alias("sku"),
         F.when(e, "error").otherwise("inserted").alias("outcome"),

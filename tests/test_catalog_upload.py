@@ -134,6 +134,15 @@ def test_matches_row_at_a_time_model(spark, seed):
     assert outs == sorted(want_outs, key=repr)
 
 
+@pytest.mark.parametrize("result", ["outcomes"])
+def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
+    _, _, res = run(spark, [product("TEE"), product("DRC101-S", 101)], [
+        feed_row(2, sku="CAP", variation="S,M"), feed_row(3, variation="S"), feed_row(4, action="update", sku="TEE", stock="7")])
+    getattr(res, result).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_chains_of_dependent_rows(spark):
     # Whether each row is accepted depends on the one before it.
     catalog = [product("Z", 0, "G9")]
