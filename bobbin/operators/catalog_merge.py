@@ -161,7 +161,7 @@ def _acceptance(rows: DataFrame, ev: DataFrame) -> DataFrame:
     dup = ev.where(F.col("kind") == "C").select("i", F.col("exists").alias("dup"))
     ins = rows.where(F.col("cls") == cat.INSERT).select("i", "given_group", "has_image")
     ok = F.coalesce(~F.col("dup"), F.lit(True)) & F.col("has_image")
-    return ins.join(dup, "i", "left").select("i", "given_group", ok.alias("accepted"))
+    return ins.join(_shuffled(dup), "i", "left").select("i", "given_group", ok.alias("accepted"))
 
 
 def _by_row(df: DataFrame, n: int) -> DataFrame:
@@ -249,7 +249,7 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: D
 
     # First guess: only the old catalog matters, and no number gets free again.
     known = catalog_skus.withColumnRenamed("key", "sku")
-    ins = rows.where(F.col("cls") == cat.INSERT).join(known, "sku", "left")
+    ins = rows.where(F.col("cls") == cat.INSERT).join(_shuffled(known), "sku", "left")
     accepted = numbered(ins.select("i", "given_group", (F.col("in_catalog").isNull() & F.col("has_image")).alias("accepted")),
                         rows.sparkSession.createDataFrame([], "i long, again long, number long"))
     rounds = 0
@@ -316,7 +316,7 @@ def _relevant_catalog_skus(catalog: DataFrame, rows: DataFrame, top: int) -> Dat
                   F.concat("given_group", F.lit("-"), "size").alias("key")))
               .where(F.col("key").isNotNull()).distinct())
     skus = catalog.select(F.col("sku").alias("key")).where(F.col("key").isNotNull())
-    by_feed = skus.join(static, "key", "left_semi")
+    by_feed = skus.join(_shuffled(static), "key", "left_semi")
     sizes = exploded.where(F.col("given_group").isNull()).select("size").distinct()
     parsed = skus.select(
         "key",

@@ -143,6 +143,12 @@ def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_checking_inserts_broadcasts_no_rows(spark, capsys):
+    rows = spark.createDataFrame([(5, "insert", None, True)], "i long, cls string, given_group string, has_image boolean")
+    merge._acceptance(rows, spark.createDataFrame([(5, "C", False)], "i long, kind string, exists boolean")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_chains_of_dependent_rows(spark):
     # Whether each row is accepted depends on the one before it.
     catalog = [product("Z", 0, "G9")]
