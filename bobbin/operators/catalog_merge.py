@@ -184,12 +184,12 @@ def _released(ev: DataFrame, deletes: DataFrame) -> DataFrame:
     """Inserts whose number gets free again, and from which row on: no product has it and their sheet has ended."""
     taken = ev.where((F.col("kind") == "I") & F.col("group_number").isNotNull()).select(
         "i", "sub", "key", "group_number", (~F.col("exists")).alias("inserted"))
-    may_go = taken.join(deletes.select("key").distinct(), "key", "left_semi")
+    may_go = taken.join(_shuffled(deletes.select("key").distinct()), "key", "left_semi")
     passes = may_go.unionByName(deletes.select("i", "key", F.lit(0).alias("sub")), allowMissingColumns=True)
     gone = previous_state(passes, ["key"], ["i", "sub"], F.when(F.col("inserted").isNull(), F.col("i")), "gone",
                           period=_scan_block(), latest_first=True).where("inserted").select("i", "sub", "gone")
     sheet_end = (F.expr(f"i div {ROWS_PER_FILE}") + 1) * ROWS_PER_FILE
-    return taken.join(gone, ["i", "sub"], "left").groupBy("i", "group_number").agg(
+    return taken.join(_shuffled(gone), ["i", "sub"], "left").groupBy("i", "group_number").agg(
         F.bool_or(F.col("inserted") & F.col("gone").isNull()).alias("stays"), F.max("gone").alias("gone")).where(
         "NOT stays").select("i", F.greatest("gone", sheet_end).alias("again"), F.col("group_number").alias("number"))
 
@@ -258,7 +258,7 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: D
         ev = _existence(rows, _variants(rows, accepted), catalog_skus).checkpoint()
         found = numbered(_acceptance(rows, ev), _released(ev, deletes))
         was = accepted.select("i", F.struct("accepted", "group_number").alias("was"))
-        if found.join(was, "i").where(~F.struct("accepted", "group_number").eqNullSafe(F.col("was"))).isEmpty():
+        if found.join(_shuffled(was), "i").where(~F.struct("accepted", "group_number").eqNullSafe(F.col("was"))).isEmpty():
             # This round started from what it found, so its events are the final ones.
             return accepted, ev, rounds
         accepted = found

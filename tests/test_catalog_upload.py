@@ -143,6 +143,13 @@ def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_released_numbers_broadcast_no_variants(spark, capsys):
+    ev = spark.createDataFrame([(5, 1, "DRC101-S", "I", 101, False)], "i long, sub int, key string, kind string, group_number long, exists boolean")
+    deletes = spark.createDataFrame([(6, "DRC101-S")], "i long, key string")
+    merge._released(ev, deletes).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_checking_inserts_broadcasts_no_rows(spark, capsys):
     rows = spark.createDataFrame([(5, "insert", None, True)], "i long, cls string, given_group string, has_image boolean")
     merge._acceptance(rows, spark.createDataFrame([(5, "C", False)], "i long, kind string, exists boolean")).explain()
