@@ -176,7 +176,7 @@ def _stored_numbers(catalog: DataFrame, deletes: DataFrame) -> DataFrame:
     """Group numbers of catalog rows and, once feed rows delete all of a number's rows, since when it is free."""
     first = deletes.groupBy(F.col("key").alias("sku")).agg(F.min("i").alias("gone"))
     held = catalog.where(F.col("sort_index") >= FIRST_GROUP_NUMBER).select(F.col("sort_index").alias("number"), "sku")
-    return held.join(first, "sku", "left").groupBy("number").agg(
+    return held.join(_shuffled(first), "sku", "left").groupBy("number").agg(
         F.when(F.count("gone") == F.count(F.lit(1)), F.max("gone")).alias("since"))
 
 
@@ -234,7 +234,7 @@ def deal_numbers(inserts: DataFrame, free: DataFrame, top: int, block: int = NUM
         steps = steps.withColumn("left", F.sum("step").over(so_far))
         steps = steps.withColumn("low", F.least(F.lit(0), F.min("left").over(before)))
         served = steps.where("step < 0 AND left >= low").groupBy("i").agg(F.min("bound").alias("block"))
-        inserts = inserts.select("i", "again").join(served, "i")
+        inserts = inserts.select("i", "again").join(_shuffled(served), "i")
     else:
         inserts = inserts.select("i", "again", F.lit(0).cast("long").alias("block"))
     return free.unionByName(inserts, allowMissingColumns=True).groupBy("block").applyInArrow(
@@ -244,8 +244,8 @@ def deal_numbers(inserts: DataFrame, free: DataFrame, top: int, block: int = NUM
 def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: DataFrame, top: int, n: int):
     """Which insert rows pass and the numbers they take, with the events that follow from them."""
     def numbered(accepted: DataFrame, released: DataFrame) -> DataFrame:
-        wanting = accepted.where("accepted AND given_group IS NULL").select("i").join(released, "i", "left")
-        return _by_row(accepted.join(deal_numbers(wanting, free, top), "i", "left").select("i", "accepted", "group_number"), n)
+        wanting = accepted.where("accepted AND given_group IS NULL").select("i").join(_shuffled(released), "i", "left")
+        return _by_row(accepted.join(_shuffled(deal_numbers(wanting, free, top)), "i", "left").select("i", "accepted", "group_number"), n)
 
     # First guess: only the old catalog matters, and no number gets free again.
     known = catalog_skus.withColumnRenamed("key", "sku")
@@ -342,7 +342,7 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     # Each number below the lowest free one is in use or taken by one of the inserts.
     top = FIRST_GROUP_NUMBER + stored.count() + wanting
     span = spark.range(FIRST_GROUP_NUMBER, top + 1, numPartitions=n).withColumnRenamed("id", "number")
-    free = span.join(stored.withColumn("stored", F.lit(True)), "number", "left").where(
+    free = span.join(_shuffled(stored.withColumn("stored", F.lit(True))), "number", "left").where(
         "stored IS NULL OR since IS NOT NULL").select("number", F.coalesce("since", F.lit(0)).alias("since")).checkpoint()
     catalog_skus = _relevant_catalog_skus(catalog, rows, top).checkpoint()
     accepted, ev, rounds = _solve(rows, catalog_skus, deletes, free, top, n)
@@ -390,7 +390,7 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
     patches = cat.patch_values(ups, F.col("i"))
     new_catalog = cat.apply_patches(old.select(*cat.CATALOG_COLUMNS).unionByName(
         created.select(*cat.CATALOG_COLUMNS)), patches, as_of)
-    allocations = accepted.where("group_number IS NOT NULL").join(rows.select("i", "feed_file", "row_no"), "i").select(
+    allocations = accepted.where("group_number IS NOT NULL").join(_shuffled(rows.select("i", "feed_file", "row_no")), "i").select(
         "feed_file", "row_no", "group_number",
         F.concat(F.lit(GROUP_PREFIX), F.col("group_number").cast("string")).alias("group_id"))
     return UploadResult(catalog=new_catalog, outcomes=outcomes, allocations=allocations, rounds=rounds)

@@ -134,7 +134,7 @@ def test_matches_row_at_a_time_model(spark, seed):
     assert outs == sorted(want_outs, key=repr)
 
 
-@pytest.mark.parametrize("result", ["outcomes"])
+@pytest.mark.parametrize("result", ["outcomes", "allocations"])
 def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
     _, _, res = run(spark, [product("TEE"), product("DRC101-S", 101)], [
         feed_row(2, sku="CAP", variation="S,M"), feed_row(3, variation="S"), feed_row(4, action="update", sku="TEE", stock="7")])
@@ -143,6 +143,12 @@ def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_dealing_numbers_broadcasts_no_inserts(spark, capsys):
+    inserts = spark.createDataFrame([(5, None, None), (6, None, None)], "i long, again long, number long")
+    merge.deal_numbers(inserts, spark.createDataFrame([(1, 0), (2, 0)], "number long, since long"), 2, 1).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_released_numbers_broadcast_no_variants(spark, capsys):
     ev = spark.createDataFrame([(5, 1, "DRC101-S", "I", 101, False)], "i long, sub int, key string, kind string, group_number long, exists boolean")
     deletes = spark.createDataFrame([(6, "DRC101-S")], "i long, key string")
