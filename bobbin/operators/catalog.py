@@ -141,7 +141,8 @@ def apply_patches(catalog: DataFrame, patches: DataFrame, as_of) -> DataFrame:
     fields = PATCH_TEXT + list(PATCH_AMOUNTS) + PATCH_COUNTS
     p = patches.select(F.col("sku").alias("_psku"), *[F.col(f).alias(f"_p_{f}") for f in fields],
                        F.lit(True).alias("_hit"))
-    x = catalog.join(p, catalog["sku"] == p["_psku"], "left")
+    # Patches grow with the feed: too many for a broadcast, which goes through the driver.
+    x = catalog.join(p.hint("merge"), catalog["sku"] == p["_psku"], "left")
     cols = []
     for c in CATALOG_COLUMNS:
         if c in fields:

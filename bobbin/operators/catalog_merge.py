@@ -59,6 +59,8 @@ ROWS_PER_FILE = 1 << 40
 # SKU scans are cut into blocks of so many sheet rows, group numbers are dealt in blocks of so many.
 ROWS_PER_SCAN = 1 << 12
 NUMBERS_PER_BLOCK = 1 << 16
+# A scan is cut only where a SKU has more events than this.
+EVENTS_PER_SCAN = 1 << 20
 
 
 def used_group_numbers(catalog: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def _variants(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     return x.select("i", (F.col("p") + 1).cast("int").alias("sub"), "group_number", vsku.alias("key"))
 
 
-def _existence(rows: DataFrame, variants: DataFrame, catalog_skus: DataFrame) -> DataFrame:
+def _existence(rows: DataFrame, variants: DataFrame, catalog_skus: DataFrame, period: Column | None) -> DataFrame:
     """All keyed events with whether their SKU exists just before them and why."""
     row_events = rows.where(F.col("sku").isNotNull()).select(
         "i", F.lit(0).alias("sub"), F.col("sku").alias("key"),
@@ -146,15 +148,23 @@ def _existence(rows: DataFrame, variants: DataFrame, catalog_skus: DataFrame) ->
     stored = catalog_skus.select(F.lit(0).cast("long").alias("i"), F.lit(0).alias("sub"), "key", F.lit("K").alias("kind"))
     ev = row_events.unionByName(ins, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
     setter = F.when(F.col("kind").isin("I", "D", "K"), F.col("kind"))
-    ev = previous_state(ev, ["key"], ["i", "sub"], setter, "before", period=_scan_block()).where("kind <> 'K'")
+    ev = previous_state(ev, ["key"], ["i", "sub"], setter, "before", period=period).where("kind <> 'K'")
     return ev.select(
         "i", "sub", "key", "kind", "group_number",
         F.coalesce(F.col("before") != "D", F.lit(False)).alias("exists"),
         F.when(F.col("before") == "K", "catalog").when(F.col("before").isNotNull(), "upload").alias("found_in"))
 
 
-def _scan_block() -> Column:
-    return F.expr(f"i div {ROWS_PER_SCAN}")
+def _scan_block(rows: DataFrame) -> Column | None:
+    """The blocks of sheet rows that cut the scans, or None where no SKU has so many events that one task should not take them.
+
+    A row's events name its own SKU and, for an insert, that SKU or its group with each size.  A group number that a row
+    takes is not taken again within the sheet, so the SKUs made from it get few events beside those that name them.
+    """
+    sizes = F.when((F.col("cls") == cat.INSERT) & F.col("has_image"), F.size("sizes")).otherwise(0)
+    named = rows.groupBy(F.coalesce("sku", "given_group").alias("name")).agg(F.sum(sizes + 1).alias("events"))
+    crowded = not named.where(F.col("name").isNotNull() & (F.col("events") > EVENTS_PER_SCAN)).isEmpty()
+    return F.expr(f"i div {ROWS_PER_SCAN}") if crowded else None
 
 
 def _acceptance(rows: DataFrame, ev: DataFrame) -> DataFrame:
@@ -180,14 +190,14 @@ def _stored_numbers(catalog: DataFrame, deletes: DataFrame) -> DataFrame:
         F.when(F.count("gone") == F.count(F.lit(1)), F.max("gone")).alias("since"))
 
 
-def _released(ev: DataFrame, deletes: DataFrame) -> DataFrame:
+def _released(ev: DataFrame, deletes: DataFrame, period: Column | None) -> DataFrame:
     """Inserts whose number gets free again, and from which row on: no product has it and their sheet has ended."""
     taken = ev.where((F.col("kind") == "I") & F.col("group_number").isNotNull()).select(
         "i", "sub", "key", "group_number", (~F.col("exists")).alias("inserted"))
     may_go = taken.join(_shuffled(deletes.select("key").distinct()), "key", "left_semi")
     passes = may_go.unionByName(deletes.select("i", "key", F.lit(0).alias("sub")), allowMissingColumns=True)
     gone = previous_state(passes, ["key"], ["i", "sub"], F.when(F.col("inserted").isNull(), F.col("i")), "gone",
-                          period=_scan_block(), latest_first=True).where("inserted").select("i", "sub", "gone")
+                          period=period, latest_first=True).where("inserted").select("i", "sub", "gone")
     sheet_end = (F.expr(f"i div {ROWS_PER_FILE}") + 1) * ROWS_PER_FILE
     return taken.join(_shuffled(gone), ["i", "sub"], "left").groupBy("i", "group_number").agg(
         F.bool_or(F.col("inserted") & F.col("gone").isNull()).alias("stays"), F.max("gone").alias("gone")).where(
@@ -252,11 +262,12 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: D
     ins = rows.where(F.col("cls") == cat.INSERT).join(_shuffled(known), "sku", "left")
     accepted = numbered(ins.select("i", "given_group", (F.col("in_catalog").isNull() & F.col("has_image")).alias("accepted")),
                         rows.sparkSession.createDataFrame([], "i long, again long, number long"))
+    period = _scan_block(rows)
     rounds = 0
     while True:
         rounds += 1
-        ev = _existence(rows, _variants(rows, accepted), catalog_skus).checkpoint()
-        found = numbered(_acceptance(rows, ev), _released(ev, deletes))
+        ev = _existence(rows, _variants(rows, accepted), catalog_skus, period).checkpoint()
+        found = numbered(_acceptance(rows, ev), _released(ev, deletes, period))
         was = accepted.select("i", F.struct("accepted", "group_number").alias("was"))
         if found.join(_shuffled(was), "i").where(~F.struct("accepted", "group_number").eqNullSafe(F.col("was"))).isEmpty():
             # This round started from what it found, so its events are the final ones.
@@ -266,7 +277,7 @@ def _solve(rows: DataFrame, catalog_skus: DataFrame, deletes: DataFrame, free: D
 
 def _product_rows(sheets: DataFrame, inserted: DataFrame, as_of, maker: cat.MakerProfile) -> DataFrame:
     """New products: text as it stands in the sheet, null where the cell is blank and has no default."""
-    x = sheets.join(inserted, "i")
+    x = sheets.join(_shuffled(inserted), "i")
     sort_index = F.when(F.col("given_group").isNotNull(), F.lit(0)).otherwise(F.col("group_number"))
 
     def tok(c: str, default: str | None = None) -> Column:
@@ -375,18 +386,18 @@ def catalog_merge(catalog: DataFrame, feed: DataFrame, *, as_of=DEFAULT_AS_OF,
 
     # -- new catalog
     deletes = ev.where(F.col("kind") == "D").groupBy("key").agg(F.max("i").alias("last_delete"))
-    old = catalog.join(deletes.select(F.col("key").alias("sku")), "sku", "left_anti")
+    old = catalog.join(_shuffled(deletes.select(F.col("key").alias("sku"))), "sku", "left_anti")
     made = ins_ev.where(~e).select("i", "sub", "key", "group_number")
-    made = (made.join(deletes, "key", "left")
+    made = (made.join(_shuffled(deletes), "key", "left")
             .where(F.col("last_delete").isNull() | (F.col("last_delete") < F.col("i")))
             .drop("last_delete"))
     created = _product_rows(sheets, made, as_of, maker)
     # Patches: successful updates after the surviving row was created (old rows: all of them).
     born = made.select(F.col("key").alias("sku"), F.col("i").alias("born"))
     ups = (row_ev.where((F.col("kind") == "U") & e).select("i", F.col("key").alias("sku"))
-           .join(born, "sku", "left")
+           .join(_shuffled(born), "sku", "left")
            .where(F.col("born").isNull() | (F.col("i") > F.col("born"))))
-    ups = sheets.drop("sku").join(ups, "i")
+    ups = sheets.drop("sku").join(_shuffled(ups), "i")
     patches = cat.patch_values(ups, F.col("i"))
     new_catalog = cat.apply_patches(old.select(*cat.CATALOG_COLUMNS).unionByName(
         created.select(*cat.CATALOG_COLUMNS)), patches, as_of)

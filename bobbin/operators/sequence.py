@@ -119,13 +119,17 @@ def number_rows(df: DataFrame, order: Sequence[ColumnLike], out: str, *,
 
 
 def previous_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column, out: str, *,
-                   period: Column, latest_first: bool = False) -> DataFrame:
+                   period: Column | None, latest_first: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``state`` among strictly earlier rows of the same key.
 
     Rows whose own ``state`` is null leave the state unchanged, so this is the value a sequential pass would hold
     just before reaching each row.  With ``latest_first`` the pass runs backwards: the next state after each row.
+    Without a ``period`` one task passes over all rows of a key, which is cheaper where no key has very many.
     """
     place = [F.col(c).desc() if latest_first else F.col(c) for c in order]
+    if period is None:
+        earlier = Window.partitionBy(*keys).orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.last(state, ignorenulls=True).over(earlier))
     x = _by_period(df.withColumn("_state", state), keys, period)
     before = Window.partitionBy(PART).orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     last = F.min_by if latest_first else F.max_by

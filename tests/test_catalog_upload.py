@@ -134,7 +134,18 @@ def test_matches_row_at_a_time_model(spark, seed):
     assert outs == sorted(want_outs, key=repr)
 
 
-@pytest.mark.parametrize("result", ["outcomes", "allocations"])
+@pytest.mark.parametrize("seed", [2, 5])
+def test_scans_cut_for_a_crowded_sku_match_the_model(spark, monkeypatch, seed):
+    monkeypatch.setattr(merge, "EVENTS_PER_SCAN", 1)
+    monkeypatch.setattr(merge, "ROWS_PER_SCAN", 4)
+    catalog, feed = random_case(seed)
+    rows, outs, _ = run(spark, catalog, feed)
+    want_rows, want_outs = catalog_model.upload(catalog, feed, AS_OF)
+    assert rows == sorted(want_rows, key=repr)
+    assert outs == sorted(want_outs, key=repr)
+
+
+@pytest.mark.parametrize("result", ["outcomes", "allocations", "catalog"])
 def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
     _, _, res = run(spark, [product("TEE"), product("DRC101-S", 101)], [
         feed_row(2, sku="CAP", variation="S,M"), feed_row(3, variation="S"), feed_row(4, action="update", sku="TEE", stock="7")])
@@ -152,7 +163,7 @@ def test_dealing_numbers_broadcasts_no_inserts(spark, capsys):
 def test_released_numbers_broadcast_no_variants(spark, capsys):
     ev = spark.createDataFrame([(5, 1, "DRC101-S", "I", 101, False)], "i long, sub int, key string, kind string, group_number long, exists boolean")
     deletes = spark.createDataFrame([(6, "DRC101-S")], "i long, key string")
-    merge._released(ev, deletes).explain()
+    merge._released(ev, deletes, None).explain()
     assert "Broadcast" not in capsys.readouterr().out
 
 

@@ -67,6 +67,13 @@ def test_carries_are_not_broadcast(spark, capsys):
 
 
 @pytest.mark.parametrize("latest_first", [False, True])
+def test_previous_state_in_one_pass(spark, latest_first):
+    df = spark.createDataFrame(_rows(4), "id long, k string, t int, v long, s boolean")
+    whole, cut = (previous_state(df, ["k"], ["t", "id"], F.col("s"), "before", period=p, latest_first=latest_first)
+                  for p in (None, F.col("t")))
+    assert rows_of(whole.collect()) == rows_of(cut.collect())
+
+
 def test_hot_key_is_split_over_segments(spark):
     from bobbin.operators.sequence import PART, _segments
     rows = [(i, "hot" if i % 3 else f"k{i}", i) for i in range(3000)]
