@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import heapq
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
 # Row numbers of one feed file stay below this bound; larger ones are an error.
 ROWS_PER_FILE = 1 << 40
-# SKU scans are cut into blocks of so many sheet rows, group numbers are dealt in blocks of so many.
+# SKU scans are cut into blocks of so many sheet rows, group numbers are dealt in blocks of at least so many.
 ROWS_PER_SCAN = 1 << 12
 NUMBERS_PER_BLOCK = 1 << 16
 # A scan is cut only where a SKU has more events than this.
@@ -222,14 +223,16 @@ def _deal(events: pa.Table) -> pa.Table:
     return pa.table({"i": pa.array(rows, pa.int64()), "group_number": pa.array(numbers, pa.int64())})
 
 
-def deal_numbers(inserts: DataFrame, free: DataFrame, top: int, block: int = NUMBERS_PER_BLOCK) -> DataFrame:
+def deal_numbers(inserts: DataFrame, free: DataFrame, top: int, block: int | None = None) -> DataFrame:
     """i and group_number: each insert, in order, takes the lowest number free just before it.
 
     ``free`` holds number (up to ``top``) and since, the row from which it is free.  ``inserts`` holds i and, where the
     number it takes gets free again, again (from which row) and number (the last one known, which tells the block).
     Numbers are dealt block by block in parallel.  Blocks up to a bound serve an insert unless there the numbers freed
-    so far, less the inserts so far, fall to a new low; the first bound that serves it names its block.
+    so far, less the inserts so far, fall to a new low; the first bound that serves it names its block.  As each bound
+    looks at all inserts, ``block`` grows by default with the root of ``top``, and so does the number of bounds.
     """
+    block = block or max(NUMBERS_PER_BLOCK, math.isqrt(NUMBERS_PER_BLOCK * top))
     last = top // block
     block_of = F.expr(f"number div {block}").alias("block")
     free = free.select(F.col("since").alias("i"), "number", block_of)

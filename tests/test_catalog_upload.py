@@ -173,6 +173,17 @@ def test_checking_inserts_broadcasts_no_rows(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_number_blocks_grow_with_the_numbers(spark, monkeypatch):
+    # With blocks of fixed size, every insert would be looked at once for each block.
+    monkeypatch.setattr(merge, "NUMBERS_PER_BLOCK", 4)
+    asked = []
+    monkeypatch.setattr(merge.F, "sequence", lambda first, last, f=merge.F.sequence: asked.append(last) or f(first, last))
+    inserts = spark.createDataFrame([(i, None, None) for i in range(2, 22)], "i long, again long, number long")
+    free = spark.createDataFrame([(n, 0) for n in range(400)], "number long, since long")
+    assert sorted(tuple(r) for r in merge.deal_numbers(inserts, free, 399).collect()) == [(i, i - 2) for i in range(2, 22)]
+    assert "10" in str(asked[0]) and "99" not in str(asked[0])
+
+
 def test_chains_of_dependent_rows(spark):
     # Whether each row is accepted depends on the one before it.
     catalog = [product("Z", 0, "G9")]
