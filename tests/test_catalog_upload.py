@@ -145,32 +145,37 @@ def test_scans_cut_for_a_crowded_sku_match_the_model(spark, monkeypatch, seed):
     assert outs == sorted(want_outs, key=repr)
 
 
+def final_plan(df, capsys):
+    """The plan that ran: Spark turns joins into broadcasts once it has seen how small a side is."""
+    df.collect()
+    df.explain()
+    return capsys.readouterr().out
+
+
 @pytest.mark.parametrize("result", ["outcomes", "allocations", "catalog"])
 def test_no_table_of_feed_size_is_broadcast(spark, capsys, result):
     _, _, res = run(spark, [product("TEE"), product("DRC101-S", 101)], [
         feed_row(2, sku="CAP", variation="S,M"), feed_row(3, variation="S"), feed_row(4, action="update", sku="TEE", stock="7")])
-    getattr(res, result).explain()
-    plan = capsys.readouterr().out
+    plan = final_plan(getattr(res, result), capsys)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_dealing_numbers_broadcasts_no_inserts(spark, capsys):
     inserts = spark.createDataFrame([(5, None, None), (6, None, None)], "i long, again long, number long")
-    merge.deal_numbers(inserts, spark.createDataFrame([(1, 0), (2, 0)], "number long, since long"), 2, 1).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    dealt = merge.deal_numbers(inserts, spark.createDataFrame([(1, 0), (2, 0)], "number long, since long"), 2, 1)
+    assert "Broadcast" not in final_plan(dealt, capsys)
 
 
 def test_released_numbers_broadcast_no_variants(spark, capsys):
     ev = spark.createDataFrame([(5, 1, "DRC101-S", "I", 101, False)], "i long, sub int, key string, kind string, group_number long, exists boolean")
     deletes = spark.createDataFrame([(6, "DRC101-S")], "i long, key string")
-    merge._released(ev, deletes, None).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    assert "Broadcast" not in final_plan(merge._released(ev, deletes, None), capsys)
 
 
 def test_checking_inserts_broadcasts_no_rows(spark, capsys):
     rows = spark.createDataFrame([(5, "insert", None, True)], "i long, cls string, given_group string, has_image boolean")
-    merge._acceptance(rows, spark.createDataFrame([(5, "C", False)], "i long, kind string, exists boolean")).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    ev = spark.createDataFrame([(5, "C", False)], "i long, kind string, exists boolean")
+    assert "Broadcast" not in final_plan(merge._acceptance(rows, ev), capsys)
 
 
 def test_number_blocks_grow_with_the_numbers(spark, monkeypatch):

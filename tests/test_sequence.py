@@ -62,7 +62,9 @@ def test_previous_state(spark, width, latest_first):
 
 def test_carries_are_not_broadcast(spark, capsys):
     df = spark.createDataFrame(_rows(2), "id long, k string, t int, v long, s boolean")
-    previous_state(df, ["k"], ["t", "id"], F.col("s"), "before", period=F.col("t")).explain()
+    found = previous_state(df, ["k"], ["t", "id"], F.col("s"), "before", period=F.col("t"))
+    found.collect()
+    found.explain()
     assert "Broadcast" not in capsys.readouterr().out
 
 
