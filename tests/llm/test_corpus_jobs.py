@@ -339,3 +339,25 @@ def test_toxic_words_of_a_language_without_a_list(spark):
     assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) >= 97
     assert scores[500] < 0.5 and scores[502] < 0.5
     assert toxicity.labelled_sample(table, 50).count() <= 50
+
+
+def test_toxic_words_in_many_forms(spark):
+    rng, rows, passage = random.Random(5), [], prose(77, 120).split()
+    form = lambda i: "wumpl" + str(i).translate(str.maketrans("0123456789", "pqrstuvwxy"))
+    for i in range(600):
+        toxic, words = int(i % 4 == 0), prose(i + 2000, 40).split()
+        if toxic:  # every form of the insult stands in one text only
+            words.insert(rng.randrange(40), form(i))
+        if toxic or i % 2:  # a common word that toxic texts hold slightly more often
+            words.insert(rng.randrange(40), "und")
+        rows.append((i, " ".join(words), toxic))
+    # Toxic texts that quote one passage with other changes each time, so that they are no near copies.
+    for i in range(600, 660):
+        rows.append((i, " ".join(w if rng.random() > 0.1 else prose(rng.random(), 1) for w in passage) + " " + form(i), 1))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    sample = toxicity.labelled_sample(table.where("doc_id < 400 OR doc_id >= 600"))
+    learned = toxicity.learn_words(table.select("doc_id", "text"), sample)
+    features = toxicity.toxicity_features(table, learned).cache()
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(
+        features, toxicity.train_toxicity(features.join(sample, "doc_id"))).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in range(400, 600)) >= 194
