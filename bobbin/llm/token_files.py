@@ -23,8 +23,9 @@ from bobbin.session import run_folder, shuffle_partitions
 from bobbin.sources.tables import read_table
 
 END_OF_TEXT = 2
-# A worker forgets the words it has encoded once it holds so many.
-WORDS_KEPT = 300_000
+# A worker starts a new memory of encoded words once the last holds so many, and forgets the one before; words still in
+# use move on to the new one.  Two full memories take about 200 MB.
+WORDS_KEPT = 600_000
 WORDS_PER_TEXT = 1000
 
 # A single space between two words always starts a new token of the byte-level splitter.
@@ -44,6 +45,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes | None] = {}  # by the word after a space; None: not a plain word
+        self.older: dict[str, bytes | None] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # by id: the token begins with a space
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -65,9 +67,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         split = [x.split(" ") for x in texts]
         new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new -= again
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         self.known.update(dict.fromkeys(new))
         self.known.update(zip(plain, self._encode_words(plain), strict=True))

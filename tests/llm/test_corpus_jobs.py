@@ -361,3 +361,15 @@ def test_toxic_words_in_many_forms(spark):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(
         features, toxicity.train_toxicity(features.join(sample, "doc_id"))).collect()}
     assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in range(400, 600)) >= 194
+
+
+def test_a_full_memory_keeps_words_in_use(monkeypatch):
+    monkeypatch.setattr(token_files, "WORDS_KEPT", 20)
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded, encode_words = [], encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    for i in range(40):
+        text = f"a common word {prose(i, 6)}"
+        assert encoder.encode([text]) == encoder._encode([text])
+        assert len(encoder.known) + len(encoder.older) < 60
+    assert encoded.count("common") == encoded.count("word") == 1
