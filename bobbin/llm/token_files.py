@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -68,22 +69,22 @@ class WordEncoder:
         """Little-endian 32-bit ids of each text."""
         if len(self.known) > WORDS_KEPT:
             self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         split = [x.split(" ") for x in texts]
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        new -= again
+        new = set(chain.from_iterable(split)).difference(known)
+        again = [w for w in new if w in older]  # an intersection would walk the whole older memory for each few texts
+        known.update(zip(again, map(older.__getitem__, again)))
+        new.difference_update(again)
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._encode_words(plain), strict=True))
+        known.update(dict.fromkeys(new.difference(plain)))
+        known.update(zip(plain, self._encode_words(plain), strict=True))
         heads = self._encode([words[0] for words in split])
         out = []
         for text, words, head in zip(texts, split, heads):
-            ids = [self.known[w] for w in words[1:]]
-            if None in ids or (ids and (not words[0] or words[0][-1].isspace())):
-                out.append(b"".join(self._encode(_WORD_BORDER.split(text))))
-            else:
-                out.append(head + b"".join(ids))
+            ids = [head, *map(known.__getitem__, islice(words, 1, None))]
+            if None in ids or (len(ids) > 1 and (not words[0] or words[0][-1].isspace())):
+                ids = self._encode(_WORD_BORDER.split(text))
+            out.append(b"".join(ids))
         return out
 
 
