@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bobbin.llm.arrow_text import gram_hashes, mix, slices, split_words, word_hashes
+from bobbin.llm.bitmaps import bucket_bitmap, in_bitmap
 from bobbin.session import run_folder
 from bobbin.sources.tables import read_table, write_and_reload
 
@@ -139,21 +140,13 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
 def _frequent_buckets(counted: DataFrame, least: int, buckets: int) -> np.ndarray:
     """A bitmap of the buckets that occur at least ``least`` times; its size follows ``buckets`` alone."""
     full = counted.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    parts = full.groupBy(F.expr("bucket div 64").alias("place")).agg(
-        F.expr("bit_or(shiftleft(1L, bucket % 64))").alias("bits")).toArrow()
-    bitmap = np.zeros(-(-buckets // 64), dtype=np.int64)
-    bitmap[parts["place"].to_numpy()] = parts["bits"].to_numpy()
-    return bitmap.view(np.uint8)
+    return bucket_bitmap(full, buckets)
 
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch], bitmap, buckets: int) -> Iterator[pa.RecordBatch]:
     """Language, phrase, number of words and sum of this task for phrases that may be frequent."""
     bits, names, held = bitmap.value, {}, []
 
-    def frequent(keys):
-        bucket = keys % np.uint64(buckets)
-        return (bits[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def sums():
         keys, counts = _summed(*(np.concatenate(x) for x in zip(*held)))
         lang, phrase, length = zip(*map(names.__getitem__, keys.tolist()))
@@ -169,7 +162,7 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch], bitmap, buckets: int) -> I
                 keys, whole = words.phrases(length)
                 if may is not None:  # so must be the phrases without the last and without the first word
                     whole = whole & may[:len(keys)] & may[1:len(keys) + 1]
-                may = whole & frequent(keys) if length <= COUNTED else whole
+                may = whole & in_bitmap(bits, keys % np.uint64(buckets)) if length <= COUNTED else whole
                 own = np.flatnonzero(may & words.counts[:len(keys)])
                 if not len(own):
                     continue

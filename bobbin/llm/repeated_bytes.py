@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bobbin.llm.arrow_text import _BYTE_VALUES, slices
-from bobbin.llm.repeats import Repeats, Shard, kept_symbols, repeated_spans
+from bobbin.llm.arrow_text import _BYTE_VALUES, gram_hashes, mix, slices
+from bobbin.llm.repeats import Repeats, Shard, kept_symbols, repeated_spans, spans_hash
 from bobbin.sources.tables import read_table
 
 WINDOW = 100
 ANCHOR = 32
+# By how many places the anchor may differ in windows that are compared by what they share.
+ALIKE = 8
 # No byte of UTF-8 text has this value.
 _END = 255
 
@@ -41,6 +43,8 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
     ``window``.
     """
     n = len(ends)
+    if not n:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint8)
     begins = np.concatenate([[0], ends[:-1]])
     end_of = np.append(np.repeat(ends, ends - begins), len(text))
     padded = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(window, text.dtype)]), window)
@@ -75,22 +79,57 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
         shared[changed] = np.minimum(same, np.minimum(end_of[a] - a, end_of[b] - b))
 
 
+def may_share(text: np.ndarray, ends: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """Which texts may have a window in common with another text of the same anchor.
+
+    Equal windows have the anchor at the same place in them.  Windows that have it within ``ALIKE`` places of each other
+    share all but a few bytes, so texts that have none of these shorter strings in common have no window in common.
+    Texts in which the anchor is not found, as it is not a run of ``ANCHOR`` bytes, may always share one.
+    """
+    n, values = len(ends), _BYTE_VALUES[text]
+    begins = np.concatenate([[0], ends[:-1]])
+    owner = np.repeat(np.arange(n), ends - begins)
+    grams = gram_hashes(values, ANCHOR)
+    hits = np.flatnonzero(grams == anchors[owner[:len(grams)]])
+    number, at = np.unique(owner[hits], return_index=True)
+    place = hits[at]
+    may = np.ones(n, dtype=bool)
+    may[number] = False
+    found = []
+    for before in range(0, window - ANCHOR + 1, ALIKE):
+        there = np.flatnonzero(np.maximum(place - before - ALIKE + 1, begins[number]) <= np.minimum(
+            place - before, ends[number] - window))
+        found.append((number[there], place[there] - before, np.full(len(there), before)))
+    number, start, before = (np.concatenate(x) for x in zip(*found))
+    keys = mix(spans_hash(values, start, start + window - ALIKE + 1) + anchors[number] + before.astype(np.uint64))
+    _, key, count = np.unique(keys, return_inverse=True, return_counts=True)
+    may[number[count[key] > 1]] = True
+    return may
+
+
 def first_places(shards: list[Shard], window: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """Sort the texts of all shards together and take the earliest of each run of equal windows."""
+    """Sort the texts of all shards together and take the earliest of each run of equal windows.
+
+    Texts that cannot share a window are left out of the sort: each of their windows occurs first where it is.
+    """
     texts = [t for s in shards for t in s.texts]
     sizes = np.array([len(t) for t in texts])
     text, ends = np.concatenate(texts), np.cumsum(sizes)
     owner = np.repeat(np.arange(len(texts)), sizes)
     docs = np.array([d for s in shards for d in s.docs])[owner]
     at = np.array([p for s in shards for p in s.starts])[owner] + np.arange(len(text)) - (ends - sizes)[owner]
-    starts, shared = suffix_order(text, ends, window)
+    anchors = np.repeat(np.array([s.anchor for s in shards], dtype=np.int64).view(np.uint64), [len(s.texts) for s in shards])
+    sorted_texts = may_share(text, ends, anchors, window)
+    places = np.flatnonzero(sorted_texts[owner])
+    starts, shared = suffix_order(text[places], np.cumsum(sizes[sorted_texts]), window)
+    starts = places[starts]
     whole = ends[owner[starts]] - starts >= window
     group = np.cumsum((shared < window)[whole])
     starts = starts[whole]
     order = np.lexsort((at[starts], docs[starts], group))
     leads = np.ones(len(order), dtype=bool)
     leads[1:] = group[order][1:] != group[order][:-1]
-    first = np.zeros(len(text), dtype=np.int64)
+    first = np.arange(len(text))
     first[starts[order]] = starts[order][np.flatnonzero(leads)[np.cumsum(leads) - 1]]
     number = 0
     for shard in shards:

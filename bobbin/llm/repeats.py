@@ -7,8 +7,8 @@ distinct stretches of an anchor are a shard, which a string index in one task re
 enter it once, however many there are.  Where a shard has too many of them, they are cut into parts whose
 windows lie alike around the anchor, and longer text that all windows of a part share takes the anchor's place.
 
-Documents are read once to find stretches and once more for the text of those distinct ones that share an anchor
-with others; parts are cut from that text.
+Most anchors occur once.  Documents are read first to count anchors alone, then to find the stretches of those that are
+repeated, and once more for the text of those distinct ones that share an anchor with others; parts are cut from that text.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bobbin.llm.arrow_text import _BASE, _INVERSE, _powers, gram_hashes, mix
+from bobbin.llm.bitmaps import bucket_bitmap, in_bitmap
 from bobbin.session import run_folder
 from bobbin.sources.tables import write_and_reload
 
 STRETCH = "doc_id long, start int, windows int, anchor long, content long"
+# Repeated anchors are marked in a bitmap of 32 MB whatever the size of the corpus.  An anchor that only shares its bucket
+# with a repeated one is found out by the exact count that follows.
+ANCHOR_BUCKETS = 1 << 28
 RUNS = "array<struct<place:int,doc:long,at:int>>"
 
 
@@ -97,16 +101,37 @@ def stretches(symbols: np.ndarray, first: np.ndarray, length: int, gram: int) ->
         symbols, starts, after + length - 1)
 
 
-def _found(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], kind: Repeats) -> Iterator[pa.RecordBatch]:
+    """The anchor of every stretch."""
+    for batch in batches:
+        for _, symbols, first in kind.symbols(batch.column(0)):
+            anchor = stretches(kind.values(symbols), first, kind.window, kind.anchor)[3]
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64))], names=["anchor"])
+
+
+def _found(batches: Iterator[pa.RecordBatch], kind: Repeats, repeated) -> Iterator[pa.RecordBatch]:
+    """The stretches whose anchor is in the bitmap."""
     for batch in batches:
         for at, symbols, first in kind.symbols(batch.column(1)):
-            row, start, windows, anchor, content = stretches(kind.values(symbols), first, kind.window, kind.anchor)
+            found = stretches(kind.values(symbols), first, kind.window, kind.anchor)
+            may = in_bitmap(repeated.value, found[3] & np.uint64(ANCHOR_BUCKETS - 1))
+            row, start, windows, anchor, content = (x[may] for x in found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at + row)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
                  pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
                 names=["doc_id", "start", "windows", "anchor", "content"])
 
 
+def repeated_stretches(docs: DataFrame, kind: Repeats) -> DataFrame:
+    """The stretches of ``docs`` (doc_id, text) whose anchor is repeated, and a few others."""
+    spark = docs.sparkSession
+    anchors = docs.select("text").mapInArrow(lambda batches: _anchors(batches, kind), "anchor long")
+    twice = anchors.groupBy("anchor").count().where("count > 1")
+    repeated = spark.sparkContext.broadcast(bucket_bitmap(
+        twice.select(F.col("anchor").bitwiseAND(F.lit(ANCHOR_BUCKETS - 1)).alias("bucket")), ANCHOR_BUCKETS))
+    return write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind, repeated), STRETCH), run_folder(spark, "found"))
+
+
 def _present(wanted: list[list[dict]], values: np.ndarray, first: np.ndarray, kind: Repeats) -> list[tuple[int, int, dict]]:
     """Row, first symbol and entry of each wanted stretch.
 
@@ -247,8 +272,7 @@ def repeated_spans(docs: DataFrame, kind: Repeats, within: bool) -> DataFrame:
     ``docs`` has doc_id (long) and text.  Earlier text is that of documents with a smaller id and, where ``within`` is
     set, also the same document before.  Spans hold start and end, may overlap, and come for documents that have any.
     """
-    found = write_and_reload(docs.mapInArrow(lambda batches: _found(batches, kind), STRETCH),
-                             run_folder(docs.sparkSession, "found"))
+    found = repeated_stretches(docs, kind)
     firsts = first_occurrences(found, kind, kind.part_windows, docs)
     ends = F.transform("runs", lambda run, i: F.struct(
         (F.col("start") + run["place"]).alias("start"),

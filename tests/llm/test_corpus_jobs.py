@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bobbin.llm import (
-    byte_pairs, components, language_id, line_quality, mixing, near_duplicates, packing, passages, repeated_bytes, token_files,
-    toxicity, vector_search,
+    byte_pairs, components, language_id, line_quality, mixing, near_duplicates, packing, passages, repeated_bytes, repeats,
+    token_files, toxicity, vector_search,
 )
 
 SCHEMA = "doc_id long, text string, start int, n_words string"  # the last two clash with result columns
@@ -373,3 +373,38 @@ def test_a_full_memory_keeps_words_in_use(monkeypatch):
         assert encoder.encode([text]) == encoder._encode([text])
         assert len(encoder.known) + len(encoder.older) < 60
     assert encoded.count("common") == encoded.count("word") == 1
+
+
+def test_new_words_are_looked_up_without_walking_the_older_memory():
+    class Unwalked(dict):
+        def __iter__(self):
+            raise AssertionError("the older memory was read whole")
+
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a common word and others"
+    encoder.encode([text])
+    encoder.older, encoder.known = Unwalked(encoder.known), {}
+    assert encoder.encode([text]) == encoder._encode([text])
+
+
+def test_stretches_that_occur_once_are_not_kept(spark):
+    # Made up for the test: texts of random words, the last two with a passage in common.
+    texts = [prose(100 + i, 200) + (" " + prose(3, 40) if i >= 18 else "") for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.repeated_stretches(docs, repeated_bytes.REPEATED_BYTES).collect()
+    assert {r.doc_id for r in found} == {18, 19} and len(found) < 60
+
+
+def test_texts_without_a_common_window_are_not_sorted(monkeypatch):
+    # Made up for the test: texts around one anchor, of which only the first two agree for a whole window.
+    window, anchor = 100, "the same thirty-two bytes, always"[:repeated_bytes.ANCHOR]
+    texts = [prose(1, 40)[:60] + anchor + prose(2, 40)[:60], prose(3, 40)[:30] + prose(1, 40)[30:60] + anchor + prose(2, 40)[:60],
+             prose(4, 40)[:60] + anchor + prose(5, 40)[:60], prose(6, 40)[:60] + anchor + prose(2, 40)[:30] + prose(7, 40)[:30]]
+    texts = [np.frombuffer(x.encode(), dtype=np.uint8) for x in texts]
+    key = repeats.gram_hashes(repeated_bytes.REPEATED_BYTES.values(texts[0][60:60 + len(anchor)]), len(anchor)).view(np.int64)[0]
+    sizes, suffix_order = [], repeated_bytes.suffix_order
+    monkeypatch.setattr(repeated_bytes, "suffix_order", lambda text, ends, w: sizes.append(len(ends)) or suffix_order(text, ends, w))
+    for some, sort, first in ((texts, 2, [1] * 30 + [0] * 23), (texts[1:], 0, [1] * 53)):
+        shard = repeats.Shard(int(key), list(range(4))[-len(some):], [0] * len(some), some)
+        found = next(repeated_bytes.first_places([shard], window))
+        assert sizes.pop() == sort and found[-3][0].tolist() == first
